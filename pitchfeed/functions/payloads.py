@@ -1,11 +1,14 @@
 """JSON payloads: a strict reading of them, and the form in which posts are written to topics.
 
 ``from_json`` alone is not exact enough. It ignores text after the object, turns a bare ``NaN`` (how
-publishers write a missing cell) into text, and rewrites ``12345678.0`` as ``1.2345678E7``. The payload is
-therefore tidied and put in an envelope first, all without leaving the JVM.
+publishers write a missing cell) into text, and rewrites ``12345678.0`` as ``1.2345678E7``. Patterns can
+prevent all that, but cost several times as much as parsing. So every payload gets a quick reading, which
+also settles whether it is valid, and only the few whose values that may have changed get a careful one.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,40 +16,64 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITING = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
+# With the space, an invalid escape such as \NaN stays invalid.
+_NAN_STAND_IN = " null"
 # Steps over whole strings, so that the letters NaN inside a string are left alone.
 _BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
-# The JSON numbers that Spark would read as a value and write again in its own notation.
-_INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)|-0"
+_FRACTION = r"-?\d++[.eE][-+.\deE]++"
+_LONGEST_DOUBLE = 24
 
 
-def payload_text(payload: Column) -> Column:
-    """The payload as standard JSON text, with null for each bare ``NaN``; null if it is not UTF-8."""
-    return F.regexp_replace(F.try_validate_utf8(payload.cast("string")), _BARE_NAN, "$1null")
+def quick_reading(payload: Column, fields: Sequence[str]) -> Column:
+    """Parse the payload inside an envelope, whose end is only reached if nothing trails or is cut off.
 
-
-def open_envelope(payload: Column, fields: Sequence[str]) -> Column:
-    """Parse the payload once, reading ``fields`` as text. :func:`sole_object` interprets the result."""
-    member = rf'("(?:{"|".join(fields)})"\s*+:\s*+)({_INEXACT_NUMBER})'
-    text = F.regexp_replace(payload_text(payload), member, '$1"$2"')
-    members = ", ".join(f"`{name}` string" for name in fields)
+    :func:`sole_object` takes the ``fields`` out of the result.
+    """
+    text = F.replace(F.try_validate_utf8(payload.cast("string")), F.lit("NaN"), F.lit(_NAN_STAND_IN))
     return F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}')),
-        f"values array<struct<{members}>>, reached_end boolean, fault string",
+        f"values array<struct<{_as_text(fields)}>>, reached_end boolean, fault string",
         {**_STRICT, "columnNameOfCorruptRecord": "fault"},
     )
 
 
 def sole_object(envelope: Column) -> Column:
-    """The payload's fields if it was exactly one whole JSON object; otherwise null."""
+    """The fields of a :func:`quick_reading` if the payload was exactly one whole JSON object; otherwise null."""
     whole = envelope["reached_end"] & envelope["fault"].isNull() & (F.size(envelope["values"]) == 1)
     return F.when(whole, F.get(envelope["values"], 0))
 
 
-def typed_member(payload: Column, name: str, data_type: str) -> Column:
-    """One top-level member of a readable payload if its JSON value is of ``data_type``; otherwise null."""
-    return F.from_json(payload_text(payload), f"`{name}` {data_type}", _STRICT)[name]
+def may_be_inexact(values: Sequence[Column]) -> Column:
+    """Whether any quickly read value could be a rewritten fraction, or a text that had ``NaN`` in it."""
+
+    def doubtful(value: Column) -> Column:
+        starts_like_number = value.between("-", ":") & (F.octet_length(value) <= _LONGEST_DOUBLE)
+        return (starts_like_number & value.contains(".")) | value.contains(_NAN_STAND_IN)
+
+    return reduce(or_, map(doubtful, values))
+
+
+def careful_reading(payload: Column, fields: Sequence[str]) -> Column:
+    """The fields of a valid payload, with strings untouched and fractions exactly as they were written."""
+    member = rf'("(?:{"|".join(fields)})"\s*+:\s*+)({_FRACTION})'
+    text = F.regexp_replace(_without_bare_nan(payload), member, '$1"$2"')
+    return F.from_json(text, _as_text(fields), _STRICT)
+
+
+def typed_members(payload: Column, schema: str) -> Column:
+    """Members of a valid payload as a struct. One whose JSON value is not of its declared type is null."""
+    return F.from_json(_without_bare_nan(payload), schema, _STRICT)
 
 
 def to_message(*fields: Column | str) -> Column:
     """A compact JSON object of the fields in order, nulls omitted and times as ``...T10:00:00.000Z``."""
     return F.to_json(F.struct(*fields), _WRITING)
+
+
+def _without_bare_nan(payload: Column) -> Column:
+    text = payload.cast("string")
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)
+
+
+def _as_text(fields: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in fields)

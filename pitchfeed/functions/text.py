@@ -3,13 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.tags import TEAM_WORDS
-
 _MENTION = r"@(?<![A-Za-z0-9_]@)([A-Za-z0-9_]+)"
 _RETWEET_PREFIX = r"\ART @([A-Za-z0-9_]+): "
 _MARKUP = r"https?://\S+|[@#]\S+|&\w+;"
 _WORD = r"\p{L}[\p{L}\p{M}]{2,}"
-_UNTAGGED_WORD = rf"(?<!\S)(?!#|\S*?(?:{'|'.join(TEAM_WORDS.values())}))\S+"
+# Any run of white space but a single plain space.
+_ODD_SPACING = r"\s(?:\s+|(?<! ))"
 
 
 def mentions(text: Column | str = "text") -> Column:
@@ -36,12 +35,12 @@ def retweeted_text(text: Column | str = "text") -> Column:
 
 def slogan(text: Column | str = "text") -> Column:
     """The text with differences of case and spacing taken out."""
-    return F.trim(F.regexp_replace(F.lower(text), r"\s{2,}|[\t-\r]", " "))
+    return F.trim(F.regexp_replace(F.lower(text), _ODD_SPACING, " "))
 
 
-def untagged_words(text: Column | str = "text") -> Column:
-    """Lower-cased words between white space, less hashtags and words that spell out a team."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_UNTAGGED_WORD), 0)
+def tokens(text: Column | str = "text") -> Column:
+    """The lower-cased pieces between white space."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
 
 
 def plain_words(text: Column | str = "text") -> Column:

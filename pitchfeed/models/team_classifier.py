@@ -6,8 +6,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.tags import sole_team
-from pitchfeed.functions.text import looks_retweeted, untagged_words
+from pitchfeed.functions.tags import TEAM_WORDS, sole_team
+from pitchfeed.functions.text import looks_retweeted, tokens
 from pitchfeed.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -28,13 +28,15 @@ def predict_teams(archive: DataFrame) -> tuple[DataFrame, float | None]:
     """
     label = F.col("label")
     split = F.when(label.isNull(), "unlabelled").when(F.col("row_id") % 5 == 0, "test").otherwise("train")
-    words = F.array_append(F.array_distinct(untagged_words()), None)
-    feature = F.when(F.col("word").isNull(), _PRIOR_FEATURE).otherwise(F.pmod(F.xxhash64("word"), F.lit(_FEATURES)))
+    word = F.col("word")
+    gives_team_away = F.greatest(word.startswith("#"), *[word.contains(name) for name in TEAM_WORDS.values()])
+    feature = F.when(word == "", _PRIOR_FEATURE).otherwise(F.pmod(F.xxhash64("word"), F.lit(_FEATURES)))
     features = (
         archive.where(~looks_retweeted())
         .withColumn("label", sole_team())
         .withColumn("split", split)
-        .withColumn("word", F.explode(words))
+        .withColumn("word", F.explode(F.array_append(F.array_distinct(tokens()), "")))
+        .where(~gives_team_away)
         .select("row_id", "label", "split", feature.alias("feature"))
     )
     weights = _log_odds(features.where(F.col("split") == "train"))

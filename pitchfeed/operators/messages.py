@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.payloads import open_envelope, sole_object, to_message, typed_member
+from pitchfeed.functions import payloads
 from pitchfeed.functions.times import parse_time
 from pitchfeed.operators.columns import evaluate_once
 from pitchfeed.schemas import POST_FIELDS
@@ -19,10 +19,12 @@ def decode(messages: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFram
     A payload is readable if it is one whole UTF-8 JSON object; otherwise all its fields are null. Absent
     members, nulls and bare ``NaN`` are null. Ask only for the fields that are needed: the rest are skipped.
     """
-    opened = evaluate_once(messages, "_envelope", open_envelope(F.col("payload"), fields))
-    post = sole_object(F.col("_envelope"))
-    members = [post[name].alias(name) for name in fields]
-    return opened.select(*messages.columns, post.isNotNull().alias("readable"), *members)
+    payload, post = F.col("payload"), F.col("_post")
+    opened = evaluate_once(messages, "_envelope", payloads.quick_reading(payload, fields))
+    quick = opened.withColumn("_post", payloads.sole_object(F.col("_envelope")))
+    doubtful = payloads.may_be_inexact([post[name] for name in fields])
+    exact = evaluate_once(quick, "_post", F.when(doubtful, payloads.careful_reading(payload, fields)).otherwise(post))
+    return exact.select(*messages.columns, post.isNotNull().alias("readable"), "_post.*")
 
 
 def readable_posts(messages: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
@@ -32,12 +34,12 @@ def readable_posts(messages: DataFrame, fields: Sequence[str] = POST_FIELDS) ->
 
 def raw_payload() -> Column:
     """A post as the raw topic carries it: the 13 fields."""
-    return to_message(*POST_FIELDS)
+    return payloads.to_message(*POST_FIELDS)
 
 
 def routed_payload() -> Column:
     """A post as the derived topics carry it: the 13 fields, then its event time as ``timestamp``."""
-    return to_message(*POST_FIELDS, parse_time().alias("timestamp"))
+    return payloads.to_message(*POST_FIELDS, parse_time().alias("timestamp"))
 
 
 def decode_routed(messages: DataFrame) -> DataFrame:
@@ -51,9 +53,6 @@ def decode_windows(messages: DataFrame) -> DataFrame:
 
     ``count`` is null unless it is a 64-bit integer, and ``usernames`` is null unless it is a list.
     """
-    readable, payload = F.col("readable"), F.col("payload")
-    typed = {
-        "count": F.when(readable, typed_member(payload, "count", "bigint")),
-        "usernames": F.when(readable, typed_member(payload, "usernames", "array<string>")),
-    }
-    return decode(messages, ("start_time", "end_time")).withColumns(typed).drop("readable")
+    typed = payloads.typed_members(F.col("payload"), "count bigint, usernames array<string>")
+    decoded = evaluate_once(decode(messages, ("start_time", "end_time")), "_typed", F.when(F.col("readable"), typed))
+    return decoded.select(*messages.columns, "start_time", "end_time", "_typed.*")
