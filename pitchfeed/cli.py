@@ -6,16 +6,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchfeed.jobs.batch_load import load_posts
-from pitchfeed.jobs.publisher import publish_archive, publish_records
+from pitchfeed.jobs.batch_load import run_batch_job
+from pitchfeed.jobs.publisher import as_archive, publish_archive, publish_records, replay_archive
 from pitchfeed.jobs.streaming_route import run_streaming_route
 from pitchfeed.operators import routes
 from pitchfeed.operators.archive import first_records, first_rows
 from pitchfeed.plans.catalog import all_plans
-from pitchfeed.schemas import RAW_TOPIC, WINDOW_TOPIC
+from pitchfeed.schemas import GEO_TOPIC, RAW_TOPIC, TEAM_TOPIC, WINDOW_TOPIC
 from pitchfeed.session import build_session
 from pitchfeed.settings import MissingSettings
 from pitchfeed.sinks.jdbc import open_store
+from pitchfeed.sinks.tables import BATCH_METRICS, RESULT_TABLES
 from pitchfeed.sources.brokers import open_broker
 from pitchfeed.sources.exports import read_exports
 from pitchfeed.streaming import live_tables, post_flows, windows
@@ -34,11 +35,13 @@ _LIVE_TABLES = {
     "closed-windows": (RAW_TOPIC, windows.run_closed_windows),
     "current-windows": (WINDOW_TOPIC, windows.run_current_windows),
     "distinct-posts": (RAW_TOPIC, post_flows.run_distinct_posts),
+    "running-totals": (GEO_TOPIC, post_flows.run_running_totals),
     "team-counts": (RAW_TOPIC, live_tables.run_team_sliding_counts),
     "trending-tags": (RAW_TOPIC, live_tables.run_trending_tags),
     "verified-authors": (RAW_TOPIC, live_tables.run_verified_authors),
     "window-counts": (RAW_TOPIC, windows.run_live_counts),
 }
+_ORDER_SENSITIVE_TABLES = ("closed-windows", "running-totals", "window-counts")
 _ARGUMENTS = {
     "--exports": {"required": True, "help": "CSV export, or folder of them"},
     "--archive": {"required": True, "help": "Parquet table of row_id and the 13 post fields"},
@@ -49,6 +52,9 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--interval": {"help": "keep running with a batch this often, such as '10 seconds'"},
     "--first": {"type": int, "metavar": "N", "help": "trial run on the first N posts only"},
+    "--rate": {"type": float, "metavar": "N", "help": "send at most N messages a second, in order"},
+    "--show": {"type": int, "metavar": "N", "default": 20, "help": "log the newest N rows of each batch"},
+    "--max-disorder": {"help": "forget messages once both topics have moved on by this, such as '10 minutes'"},
     "--group": {"help": "start from this consumer group's committed offsets, and commit new ones"},
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},
 }
@@ -76,8 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load CSV exports into the three batch tables and log the run's cost."""
-    store = open_store(spark, arguments.target)
-    load_posts(_exports(spark, arguments), store)
+    run_batch_job(spark, arguments.exports, arguments.target, arguments.first)
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,14 +92,22 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Send the records of CSV exports to the raw topic."""
-    publish_records(_exports(spark, arguments), open_broker(spark, arguments.broker))
+    records, broker = _exports(spark, arguments), open_broker(spark, arguments.broker)
+    if arguments.rate is None:
+        publish_records(records, broker)
+    else:
+        replay_archive(as_archive(records), broker, arguments.rate)
 
 
 def _publish_archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Send an archive's posts to the raw topic, in archive order."""
-    archive = spark.read.parquet(arguments.archive)
-    chosen = archive if arguments.first is None else first_rows(archive, arguments.first).drop("position")
-    publish_archive(chosen, open_broker(spark, arguments.broker))
+    archive, broker = spark.read.parquet(arguments.archive), open_broker(spark, arguments.broker)
+    if arguments.first is not None:
+        archive = first_rows(archive, arguments.first).drop("position")
+    if arguments.rate is None:
+        publish_archive(archive, broker)
+    else:
+        replay_archive(archive, broker, arguments.rate)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -107,19 +120,27 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the posts of one derived topic in its table."""
     consumer, store = _CONSUMERS[arguments.consumer], open_store(spark, arguments.target)
     messages = open_broker(spark, arguments.broker).stream(consumer.topic)
-    run_consumer(consumer, messages, store, _stream_options(arguments), arguments.group)
+    run_consumer(consumer, messages, store, _stream_options(arguments), arguments.group, arguments.show)
 
 
 def _show_windows(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Decode, store and show the messages of the window-count topic."""
     messages = open_broker(spark, arguments.broker).stream(WINDOW_TOPIC)
-    windows.run_window_consumer(messages, arguments.table, _stream_options(arguments))
+    windows.run_window_consumer(messages, arguments.table, _stream_options(arguments), arguments.show)
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep one of the live tables up to date."""
     topic, job = _LIVE_TABLES[arguments.live_table]
-    job(open_broker(spark, arguments.broker).stream(topic), arguments.table, _stream_options(arguments))
+    messages = open_broker(spark, arguments.broker).stream(topic, arguments.live_table in _ORDER_SENSITIVE_TABLES)
+    job(messages, arguments.table, _stream_options(arguments))
+
+
+def _pair(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Join the location and team topics, to see which team posts come from which city."""
+    broker, disorder = open_broker(spark, arguments.broker), arguments.max_disorder
+    geo, team = (broker.stream(topic, at_once=disorder is not None) for topic in (GEO_TOPIC, TEAM_TOPIC))
+    post_flows.run_city_team_pairs(geo, team, arguments.table, _stream_options(arguments), max_disorder=disorder)
 
 
 def _end_to_end(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -133,6 +154,12 @@ def _reset(spark: SparkSession, arguments: argparse.Namespace) -> None:
     open_store(spark, arguments.target).reset()
 
 
+def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Check that the target can be reached, and print the rows of its seven tables."""
+    for name, rows in open_store(spark, arguments.target).row_counts((*RESULT_TABLES, BATCH_METRICS)).items():
+        print(f"{name}: {rows}")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named plan on a folder of Parquet tables."""
     result = all_plans()[arguments.plan].run(spark, arguments.data)
@@ -165,15 +192,17 @@ def _parser() -> argparse.ArgumentParser:
     streaming = ("--checkpoint", "--interval")
     add("batch", _batch, "--exports", "--target", "--first")
     add("watch", _watch, "--exports", "--target", *streaming)
-    add("publish", _publish, "--exports", "--broker", "--first")
-    add("publish-archive", _publish_archive, "--archive", "--broker", "--first")
+    add("publish", _publish, "--exports", "--broker", "--first", "--rate")
+    add("publish-archive", _publish_archive, "--archive", "--broker", "--first", "--rate")
     add("stream", _stream, "--broker", *streaming)
-    consume = add("consume", _consume, "--broker", "--target", *streaming, "--group")
+    consume = add("consume", _consume, "--broker", "--target", *streaming, "--group", "--show")
     consume.add_argument("consumer", choices=_CONSUMERS)
-    add("show-windows", _show_windows, "--broker", "--table", *streaming)
+    add("show-windows", _show_windows, "--broker", "--table", *streaming, "--show")
     add("follow", _follow, "--broker", "--table", *streaming).add_argument("live_table", choices=_LIVE_TABLES)
+    add("pair", _pair, "--broker", "--table", *streaming, "--max-disorder")
     add("end-to-end", _end_to_end, "--exports", "--target", "--first")
     add("reset", _reset, "--target")
+    add("status", _status, "--target")
     add("run", _run, "--data", "--output").add_argument("plan", choices=sorted(all_plans()), metavar="plan")
     commands.add_parser("plans", help="List the named plans.")
     return parser

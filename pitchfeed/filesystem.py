@@ -33,6 +33,11 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def has_children(spark: SparkSession, folder: str) -> bool:
+    system, location = _locate(spark, folder)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
 def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
     """Rename ``source`` to ``target`` in one step. Return False, changing nothing, if ``target`` exists."""
     system, location = _locate(spark, target)

@@ -65,6 +65,18 @@ def typed_members(payload: Column, schema: str) -> Column:
     return F.from_json(_without_bare_nan(payload), schema, _STRICT)
 
 
+def member_types(payload: Column) -> Column:
+    """The top-level members of a valid payload, as a map from name to JSON type. Bare ``NaN`` is a ``null``."""
+    members = F.from_json(_without_bare_nan(payload), "map<string, variant>", _STRICT)
+    return F.transform_values(members, lambda _, value: _json_type(value))
+
+
+def may_say_true(payload: Column) -> Column:
+    """False only if no value of the payload can read ``true``, in any case or with escaped letters."""
+    text = payload.cast("string")
+    return text.rlike("(?i)true") | text.contains("\\u00")
+
+
 def to_message(*fields: Column | str) -> Column:
     """A compact JSON object of the fields in order, nulls omitted and times as ``...T10:00:00.000Z``."""
     return F.to_json(F.struct(*fields), _WRITING)
@@ -75,5 +87,11 @@ def _without_bare_nan(payload: Column) -> Column:
     return F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)
 
 
+def _json_type(value: Column) -> Column:
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    named = F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
+    return named.when(kind.isNull() | (kind == "VOID"), "null").otherwise("number")
+
+
 def _as_text(fields: Sequence[str]) -> str:
     return ", ".join(f"`{name}` string" for name in fields)

@@ -18,6 +18,7 @@ _LIST = rf"\A\[\s*+(?:(?:{_QUOTED})\s*+(?:,\s*+|(?=\])))*+\]\z"
 # These two are applied to valid lists only.
 _ELEMENT = r"""(?s)(['"])((?:[^'"\\]++|\\.|(?!\1)['"])*+)\1"""
 _ESCAPE = r"""\\(['"\\])"""
+_BARE_TAG = r"[\p{L}\p{M}\p{N}_]+"
 
 
 def is_tag_list(hashtags: Column | str = "hashtags") -> Column:
@@ -70,5 +71,14 @@ def team_class(hashtags: Column | str = "hashtags") -> Column:
 
 def team_tags_text(hashtags: Column | str = "hashtags") -> Column:
     """The tags that name a team, written as the team table holds them: ``[RCB, GoCSK]``, no apostrophes."""
-    kept = F.filter(tag_list(hashtags), lambda tag: names_any_team(tag))
+    return _team_tags_text(tag_list(hashtags))
+
+
+def salvaged_team_tags_text(hashtags: Column | str = "hashtags") -> Column:
+    """Like :func:`team_tags_text` for a text that is no valid list: its words are taken for its tags."""
+    return _team_tags_text(F.regexp_extract_all(hashtags, F.lit(_BARE_TAG), 0))
+
+
+def _team_tags_text(tags: Column) -> Column:
+    kept = F.filter(tags, lambda tag: names_any_team(tag))
     return F.concat(F.lit("["), F.replace(F.array_join(kept, ", "), F.lit("'")), F.lit("]"))

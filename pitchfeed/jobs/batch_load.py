@@ -13,6 +13,7 @@ from pitchfeed.functions.places import names_city
 from pitchfeed.functions.tags import names_any_team
 from pitchfeed.functions.times import epoch_seconds
 from pitchfeed.metrics import CostMeter, RunCost
+from pitchfeed.operators.archive import first_records
 from pitchfeed.settings import require
 from pitchfeed.sinks import tables
 from pitchfeed.sinks.jdbc import open_store
@@ -46,11 +47,17 @@ class LoadReport(NamedTuple):
     cost: RunCost
 
 
-def run_batch_job(spark: SparkSession, input_folder: str | None, target: str | None) -> LoadReport:
-    """Load the CSV exports under ``input_folder`` into ``target``: a folder, a JDBC URL or ``postgres``."""
+def run_batch_job(
+    spark: SparkSession, input_folder: str | None, target: str | None, first: int | None = None
+) -> LoadReport:
+    """Load the CSV exports under ``input_folder`` into ``target``: a folder, a JDBC URL or ``postgres``.
+
+    All records are loaded, unless a trial run asks for the ``first`` few.
+    """
     require(input_folder=input_folder, target=target)
     store = open_store(spark, target)
-    return load_posts(read_exports(spark, input_folder), store)
+    records = read_exports(spark, input_folder)
+    return load_posts(records if first is None else first_records(records, first), store)
 
 
 def load_posts(posts: DataFrame, store: Store) -> LoadReport:

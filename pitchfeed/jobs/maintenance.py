@@ -53,8 +53,9 @@ def write_parsed_messages(messages: DataFrame, path: str) -> DataFrame:
     spark = messages.sparkSession
     posts = FolderTable(spark, f"{path}/posts", parsed.schema)
     posts.replace(parsed)
-    FolderTable(spark, f"{path}/quarantine", "msg_id bigint, payload binary").replace(posts.read().where("NOT readable"))
-    return posts.read().drop("payload")
+    stored = posts.read()
+    FolderTable(spark, f"{path}/quarantine", "msg_id bigint, payload binary").replace(stored.where("NOT readable"))
+    return stored.drop("payload")
 
 
 def append_city_posts(posts: DataFrame, store: Store) -> int:

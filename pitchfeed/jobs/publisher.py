@@ -1,24 +1,50 @@
 """The publisher: send posts to the raw topic, one JSON message each, unfiltered and unchanged."""
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.operators.messages import raw_payload
 from pitchfeed.operators.ordered import with_position
-from pitchfeed.schemas import RAW_TOPIC
+from pitchfeed.schemas import POST_FIELDS, RAW_TOPIC
 from pitchfeed.sources.brokers import Broker
+from pitchfeed.workspace import materialize, materialize_counted
 
 
 def publish_archive(archive: DataFrame, broker: Broker, topic: str = RAW_TOPIC) -> None:
     """Publish in ``row_id`` order, numbering the messages without gaps after those already in the topic."""
-    _publish(with_position(archive, "row_id"), F.col("position"), broker, topic)
+    broker.publish(_messages(with_position(archive, "row_id"), F.col("position"), broker, topic))
 
 
 def publish_records(records: DataFrame, broker: Broker, topic: str = RAW_TOPIC) -> None:
     """Publish records straight from a file scan, with no shuffle. Each file's records keep their order."""
-    _publish(records, F.monotonically_increasing_id() + 1, broker, topic)
+    broker.publish(_messages(records, F.monotonically_increasing_id() + 1, broker, topic))
+
+
+def replay_archive(
+    archive: DataFrame, broker: Broker, per_second: float, seconds_between: float = 5, topic: str = RAW_TOPIC
+) -> None:
+    """Publish in ``row_id`` order at no more than ``per_second`` messages, to rehearse a match day.
+
+    The messages are stored in order first, so that each delivery is a range that the scan can skip to.
+    """
+    if per_second <= 0:
+        raise ValueError("per_second must be above 0")
+    first_id = broker.last_msg_id(topic) + 1
+    numbered = _messages(with_position(archive, "row_id"), F.col("position"), broker, topic)
+    messages, count = materialize_counted(numbered.sortWithinPartitions("msg_id"), "replay")
+    step, started = max(int(per_second * seconds_between), 1), time.monotonic()
+    for sent in range(0, count, step):
+        time.sleep(max(started + sent / per_second - time.monotonic(), 0))
+        broker.publish(messages.where(F.col("msg_id").between(first_id + sent, first_id + sent + step - 1)))
+
+
+def as_archive(records: DataFrame) -> DataFrame:
+    """Records straight from a file scan as a stored archive, whose ``row_id`` keeps each file's order."""
+    return materialize(records.select(F.monotonically_increasing_id().alias("row_id"), *POST_FIELDS), "archive")
 
 
-def _publish(posts: DataFrame, number: Column, broker: Broker, topic: str) -> None:
+def _messages(posts: DataFrame, number: Column, broker: Broker, topic: str) -> DataFrame:
     msg_id = number + broker.last_msg_id(topic)
-    broker.publish(posts.select(F.lit(topic).alias("topic"), msg_id.alias("msg_id"), raw_payload().alias("payload")))
+    return posts.select(F.lit(topic).alias("topic"), msg_id.alias("msg_id"), raw_payload().alias("payload"))

@@ -22,8 +22,10 @@ def score_like_verified(archive: DataFrame) -> tuple[DataFrame, float | None]:
     every score is 0.5; without both among the held-out authors, there is no area.
     """
     split, label = F.col("split"), F.col("label")
-    labelled = latest_profiles(archive).withColumns(
-        {"split": F.when(F.col("row_id") % 5 == 0, "test").otherwise("train"), "label": F.col("verified").cast("double")}
+    labelled = (
+        latest_profiles(archive)
+        .withColumn("split", F.when(F.col("row_id") % 5 == 0, "test").otherwise("train"))
+        .withColumn("label", F.col("verified").cast("double"))
     )
     has_both_classes = {
         name: F.max(F.when(split == name, label)) > F.min(F.when(split == name, label)) for name in ("train", "test")
@@ -47,7 +49,8 @@ def segment_authors(archive: DataFrame, segments: int = 4, seed: int = 0) -> Dat
     if not authors:
         return profiles.withColumn("segment", F.lit(0))
     points = _with_features(profiles)
-    clustered = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster").fit(points).transform(points)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster").fit(points)
+    clustered = model.transform(points)
     in_order = clustered.groupBy("cluster").agg(F.min("user_name").alias("first")).orderBy("first").take(segments)
     segment = F.array_position(F.lit([row["cluster"] for row in in_order]), F.col("cluster")) - 1
     return clustered.select(*profiles.columns, segment.cast("int").alias("segment"))

@@ -9,6 +9,7 @@ from pitchfeed.functions.tags import tag_list
 from pitchfeed.functions.times import day_of, parse_time
 from pitchfeed.operators.groups import task_bundle, top_per_group
 from pitchfeed.schemas import POST_FIELDS, POST_IDENTITY
+from pitchfeed.session import parallel_tasks
 
 # The number of posts in a trial run.
 TRIAL_POSTS = 1500
@@ -34,9 +35,16 @@ def typed_posts(archive: DataFrame) -> DataFrame:
 
 
 def first_rows(archive: DataFrame, count: int = TRIAL_POSTS) -> DataFrame:
-    """The ``count`` rows with the smallest ``row_id``, numbered from 1 in ``position``."""
+    """The ``count`` rows with the smallest ``row_id``, numbered from 1 in ``position``.
+
+    A plain sort and limit would read all columns and send ``count`` rows of every scan task to one reducer.
+    Here the ids alone give the last ``row_id``, and the filter on it lets the scan skip nearly everything.
+    """
+    ids = archive.select("row_id").coalesce(parallel_tasks(archive.sparkSession))
+    last_id = ids.orderBy("row_id").limit(count).agg(F.max("row_id")).first()[0]
+    first = archive.where(F.col("row_id") <= last_id).orderBy("row_id").limit(count)
     position = F.row_number().over(Window.orderBy("row_id")).cast("long")
-    return archive.orderBy("row_id").limit(count).select("row_id", position.alias("position"), *POST_FIELDS)
+    return first.select("row_id", position.alias("position"), *POST_FIELDS)
 
 
 def first_records(records: DataFrame, count: int = TRIAL_POSTS) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import is_verified
-from pitchfeed.functions.places import CITIES, city_of
+from pitchfeed.functions.places import CITIES, city_of, names_city
 from pitchfeed.operators.columns import evaluate_once
 from pitchfeed.operators.folds import sum_of
 from pitchfeed.operators.ordered import with_preceding
 from pitchfeed.workspace import materialize
 
+RUNNING_TOTALS = {f"{city.lower()}_count": city for city in CITIES}
+
 
 def with_city(posts: DataFrame) -> DataFrame:
     """Keep the posts from Delhi or Mumbai, and add their ``city``."""
@@ -26,6 +28,16 @@ def city_totals(posts: DataFrame) -> DataFrame:
 def running_city_totals(posts: DataFrame, order: str) -> DataFrame:
     """For each post with a city, both cities' totals up to and including it along the column ``order``."""
     located = materialize(with_city(posts).select(order, "city"), "located-posts")
-    own = {f"{city.lower()}_count": (F.col("city") == city).cast("long") for city in CITIES}
+    own = {name: (F.col("city") == city).cast("long") for name, city in RUNNING_TOTALS.items()}
     before = with_preceding(located, order=[order], **{name: sum_of(value) for name, value in own.items()})
     return before.withColumns({name: F.col(name) + value for name, value in own.items()})
+
+
+def near_misses(posts: DataFrame) -> DataFrame:
+    """Locations that hold a city's name without getting a city, such as ``mumbaikar``, and who gives them."""
+    location = F.lower("user_location")
+    resembles = F.coalesce(*[F.when(location.contains(city.lower()), city) for city in CITIES])
+    missed = posts.where(resembles.isNotNull() & ~names_city())
+    return missed.groupBy(location.alias("location"), resembles.alias("resembles")).agg(
+        F.count("*").alias("posts"), F.count_distinct("user_name").alias("authors")
+    )

@@ -73,7 +73,8 @@ def team_leanings(posts: DataFrame, steps: int = 10) -> DataFrame:
     neighbours add up to the list's total less its own score.
     """
     members, member_count = materialize_counted(_memberships(posts), "tag-memberships")
-    anchors = members.where("anchored").select("src", "anchored", *[F.col(f"own_{s}").alias(s) for s in _SCORES.values()])
+    own_scores = [F.col(f"own_{score}").alias(score) for score in _SCORES.values()]
+    anchors = members.where("anchored").select("src", "anchored", *own_scores)
     free = members.where(~F.col("anchored"))
     same_list = Window.partitionBy("dst")
     with laid_out(free, member_count) as attach:

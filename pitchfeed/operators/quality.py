@@ -1,4 +1,4 @@
-"""Checks on raw posts before they are loaded."""
+"""Checks on raw posts and payloads before they are loaded."""
 
 from collections.abc import Callable
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import parse_count
 from pitchfeed.functions.literals import small_frame
+from pitchfeed.functions.payloads import member_types
 from pitchfeed.functions.tags import is_tag_list
-from pitchfeed.functions.times import epoch_seconds
+from pitchfeed.functions.times import day_of, epoch_seconds
+from pitchfeed.operators.messages import readable_posts
 from pitchfeed.schemas import POST_FIELDS
 
 _DIGEST_BYTES = 32
@@ -77,3 +79,18 @@ def infer_types(records: DataFrame, file_names: DataFrame) -> DataFrame:
     candidates = [F.when(F.col("all_fit").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
     inferred = F.coalesce(*candidates, F.lit("string")).alias("inferred_type")
     return columns.select("file_name", "field", "filled", inferred)
+
+
+def member_drift(messages: DataFrame) -> DataFrame:
+    """Per day of arrival, how many readable messages carry each member with each JSON type.
+
+    ``declared`` is false for members that the jobs ignore because they are not among the 13 post fields.
+    """
+    readable = readable_posts(messages, POST_FIELDS[:1])
+    members = F.explode(member_types(F.col("payload"))).alias("member", "json_type")
+    counted = (
+        readable.select(day_of("received_at").alias("day"), members)
+        .groupBy("day", "member", "json_type")
+        .agg(F.count("*").alias("messages"))
+    )
+    return counted.withColumn("declared", F.col("member").isin(*POST_FIELDS))

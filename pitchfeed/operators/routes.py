@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import is_exactly_true, is_verified
 from pitchfeed.functions.places import city_of, names_city
-from pitchfeed.functions.tags import is_tag_list, names_any_team, names_team_in_brackets, team_tags_text
+from pitchfeed.functions.tags import (
+    is_tag_list,
+    names_any_team,
+    names_team_in_brackets,
+    salvaged_team_tags_text,
+    team_tags_text,
+)
 from pitchfeed.operators.columns import evaluate_once
-from pitchfeed.operators.messages import decode, routed_payload
+from pitchfeed.operators.messages import decode, readable_posts, routed_payload
 from pitchfeed.schemas import GEO_TOPIC, QUARANTINE_TOPIC, TEAM_TOPIC, VERIFIED_TOPIC
 from pitchfeed.sinks.tables import GEO_LOCATION, TEAM_MENTIONS, VERIFIED_TWEETS, Table
 
@@ -108,6 +114,13 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("msg_id", "topic", "reason", "payload")
 
 
+def salvaged_team_mentions(messages: DataFrame) -> DataFrame:
+    """The team messages that were only rejected for a broken tag list, repaired into ``team_mentions`` rows."""
+    posts = readable_posts(messages, ("user_name", "text", "hashtags")).dropna(subset=["user_name", "text"])
+    broken = posts.where(names_any_team() & ~is_tag_list())
+    return broken.select("msg_id", "user_name", "text", salvaged_team_tags_text().alias("hashtags"))
+
+
 def route_differences(posts: DataFrame) -> DataFrame:
     """``row_id, route, reason`` wherever the batch job keeps a post that streaming loses or changes."""
     missing_field = F.when(F.col("user_name").isNull() | F.col("text").isNull(), "missing_field")

@@ -20,7 +20,11 @@ def activity_slots(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     return (
         with_event_time(with_author(posts))
         .groupBy("user_name", slot)
-        .agg(F.min("event_time").alias("first_post"), F.max("event_time").alias("last_post"), F.count("*").alias("posts"))
+        .agg(
+            F.min("event_time").alias("first_post"),
+            F.max("event_time").alias("last_post"),
+            F.count("*").alias("posts"),
+        )
     )
 
 
@@ -32,7 +36,11 @@ def join_slots(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
         slots.withColumn("after_long_pause", pause > gap_seconds)
         .withColumn("session", F.count_if("after_long_pause").over(timeline))
         .groupBy("user_name", "session")
-        .agg(F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"), F.sum("posts").alias("posts"))
+        .agg(
+            F.min("first_post").alias("first_post"),
+            F.max("last_post").alias("last_post"),
+            F.sum("posts").alias("posts"),
+        )
         .drop("session")
     )
 

@@ -11,7 +11,6 @@ from pitchfeed.functions.times import HOUR, day_of, period_start
 from pitchfeed.operators.columns import evaluate_once, per_team, with_author, with_event_time
 from pitchfeed.operators.groups import task_bundle
 from pitchfeed.operators.watchlist import Watchlist, per_watched_team
-from pitchfeed.operators.windows import verified_events
 
 # 2^14 slots give distinct counts a standard error of 0.8%; small counts are all but exact.
 _DISTINCT_PRECISION = 14
@@ -52,10 +51,10 @@ def rolling_reach(summaries: DataFrame, days: int = 7) -> DataFrame:
     return reach.where(F.col("posts").isNotNull())
 
 
-def hourly_verified_authors(posts: DataFrame) -> DataFrame:
-    """Verified ``posts`` and estimated distinct ``authors`` per hour, of a batch or of a stream."""
+def hourly_authors(events: DataFrame) -> DataFrame:
+    """``posts`` and estimated distinct ``authors`` per hour of ``event_time``, of a batch or of a stream."""
     authors = F.hll_sketch_estimate(F.hll_sketch_agg(_author(), _DISTINCT_PRECISION))
-    hours = verified_events(posts).groupBy(period_start("event_time", HOUR).alias("hour_start"))
+    hours = events.groupBy(period_start("event_time", HOUR).alias("hour_start"))
     return hours.agg(F.count("*").alias("posts"), authors.alias("authors"))
 
 
@@ -65,10 +64,11 @@ def frequent_tags(posts: DataFrame, min_share: float = 0.0045) -> DataFrame:
     With the default, every tag from 0.5% up is certain to be reported, and none below 0.4%.
     """
     tracked = F.lit(_TRACKED_TAGS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("tag"), tracked)
     bundles = (
         posts.select(F.explode(tag_set()).alias("tag"))
         .groupBy(task_bundle())
-        .agg(F.call_function("approx_top_k_accumulate", F.col("tag"), tracked).alias("sketch"), F.count("*").alias("uses"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("uses"))
     )
     # Grouping by a constant gives no row, instead of an empty sketch, when there are no tags.
     merged = bundles.groupBy(F.lit(True)).agg(

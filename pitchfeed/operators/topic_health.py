@@ -1,19 +1,23 @@
 """How well topics are delivered and read: lost offsets, delays, late posts and consumer lag."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import fingerprint
-from pitchfeed.functions.times import HOUR, day_of, period_start
+from pitchfeed.functions.times import DAY, HOUR, MINUTE, day_of, period_start
 from pitchfeed.operators.columns import with_event_time
 from pitchfeed.operators.folds import last_of, max_of
 from pitchfeed.operators.groups import broadcast_if_small
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.ordered import with_preceding
-from pitchfeed.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS, verified_events
+from pitchfeed.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS, verified_arrivals
 from pitchfeed.schemas import POST_IDENTITY
 from pitchfeed.workspace import materialize
 
+TRIAL_LIMITS = (10, MINUTE, 5 * MINUTE, HOUR, 6 * HOUR, DAY)
+
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """One row for each stretch of offsets that is missing between two messages of a partition."""
@@ -37,13 +41,39 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def late_posts(messages: DataFrame) -> DataFrame:
     """The verified posts whose window the lateness limit had already passed when they arrived."""
-    events = verified_events(readable_posts(messages, ("user_name", "user_verified", "date")))
-    arrivals = materialize(events.select("msg_id", "user_name", "event_time"), "verified-arrivals")
-    compared = with_preceding(arrivals, order=["msg_id"], newest_seen=max_of(F.col("event_time")))
-    newest = F.unix_seconds("newest_seen")
-    window_end = F.unix_seconds(period_start("event_time", WINDOW_SECONDS)) + WINDOW_SECONDS
-    late = compared.where(window_end <= newest - LATENESS_SECONDS)
-    return late.withColumn("seconds_behind", newest - F.unix_seconds("event_time"))
+    late = _with_newest_seen(messages).where(_seconds_overdue() >= LATENESS_SECONDS)
+    return late.withColumn("seconds_behind", F.unix_seconds("newest_seen") - F.unix_seconds("event_time"))
+
+
+def losses_by_limit(messages: DataFrame, limits: Sequence[int] = TRIAL_LIMITS) -> DataFrame:
+    """For each lateness limit in seconds, the verified posts it could drop and the windows they belong to."""
+    windows = (
+        _with_newest_seen(messages)
+        .withColumn("overdue", _seconds_overdue())
+        .withColumn("limit_seconds", F.explode(F.lit(list(limits))))
+        .groupBy("limit_seconds", period_start("event_time", WINDOW_SECONDS))
+        .agg(F.count("*").alias("posts"), F.count_if(F.col("overdue") >= F.col("limit_seconds")).alias("late"))
+    )
+    return windows.groupBy("limit_seconds").agg(
+        F.sum("posts").alias("posts"),
+        F.sum("late").alias("late_posts"),
+        (F.sum("late") / F.sum("posts")).alias("late_share"),
+        F.count_if(F.col("late") > 0).alias("short_windows"),
+    )
+
+
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Per ``topic`` and partition: messages, payload bytes, share of the topic and the busiest minute."""
+    per_minute = messages.groupBy("topic", "partition_no", period_start("received_at", MINUTE).alias("minute")).agg(
+        F.count("*").alias("messages"), F.sum(F.zeroifnull(F.octet_length("payload"))).alias("payload_bytes")
+    )
+    partitions = per_minute.groupBy("topic", "partition_no").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.max("messages").alias("peak_messages"),
+        F.max_by("minute", F.struct("messages", -F.unix_seconds("minute"))).alias("peak_minute"),
+    )
+    return partitions.withColumn("topic_share", F.col("messages") / F.sum("messages").over(Window.partitionBy("topic")))
 
 
 def arrival_delays(messages: DataFrame) -> DataFrame:
@@ -135,3 +165,15 @@ def reconcile(archive: DataFrame, messages: DataFrame) -> DataFrame:
         (F.sum(archived) - F.count_if(archived > 0)).alias("archive_repeats"),
         (F.sum(sent) - F.count_if(sent > 0)).alias("topic_repeats"),
     )
+
+
+def _with_newest_seen(messages: DataFrame) -> DataFrame:
+    """The verified posts, each with the greatest event time among those that arrived before it."""
+    arrivals = materialize(verified_arrivals(messages), "verified-arrivals")
+    return with_preceding(arrivals, order=["msg_id"], newest_seen=max_of(F.col("event_time")))
+
+
+def _seconds_overdue() -> Column:
+    """How far the stream had moved past the end of the post's window."""
+    window_end = F.unix_seconds(period_start("event_time", WINDOW_SECONDS)) + WINDOW_SECONDS
+    return F.unix_seconds("newest_seen") - window_end

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import is_verified
+from pitchfeed.functions.payloads import may_say_true
 from pitchfeed.functions.times import format_time
 from pitchfeed.operators.columns import with_event_time
+from pitchfeed.operators.messages import readable_posts
 
 # The window length, and how long a stream waits for posts that arrive out of order.
 WINDOW_SECONDS = 10
@@ -17,6 +19,16 @@ def verified_events(posts: DataFrame) -> DataFrame:
     return with_event_time(posts.where(is_verified()))
 
 
+def verified_arrivals(messages: DataFrame) -> DataFrame:
+    """``msg_id, user_name, event_time`` of the verified posts among raw messages.
+
+    Most posts are not verified, and a look at their bytes spares them from being parsed at all.
+    """
+    candidates = messages.where(may_say_true(F.col("payload")))
+    posts = readable_posts(candidates, ("user_name", "user_verified", "date"))
+    return verified_events(posts).select("msg_id", "user_name", "event_time")
+
+
 def with_lateness_limit(events: DataFrame) -> DataFrame:
     return events.withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
 

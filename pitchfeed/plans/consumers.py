@@ -9,11 +9,13 @@ from pitchfeed.operators import routes
 from pitchfeed.operators.cities import running_city_totals
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.plans import sql
-from pitchfeed.plans.scratch import from_the_start, new_store, new_table_path
-from pitchfeed.schemas import GEO_TOPIC
+from pitchfeed.plans.scratch import from_the_start, new_broker, new_store, new_table_path
+from pitchfeed.schemas import GEO_TOPIC, TEAM_TOPIC
 from pitchfeed.sinks.tables import GROUP_OFFSETS, REJECTED_MESSAGES, VERIFIED_TWEETS, with_message_position
+from pitchfeed.sources.replay import deliveries
 from pitchfeed.sources.tables import read_table, stream_backlog, stream_table
 from pitchfeed.streaming.consumers import VERIFIED_GROUP, run_consumer
+from pitchfeed.streaming.post_flows import run_running_totals
 from pitchfeed.streaming.windows import run_current_windows, run_window_consumer
 
 _COMPLETE_POSTS_SQL = f"(SELECT * FROM {sql.TOPIC_POSTS} WHERE user_name IS NOT NULL AND text IS NOT NULL)"
@@ -88,10 +90,23 @@ FROM {sql.messages("topic_messages")}
 WHERE topic IN ('VerifiedUserCheck', 'GeoLocation', 'TeamSpecific') AND reason IS NOT NULL"""
 
 
+def team_rejects_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team mentions recovered from the messages that the team consumer rejects for a broken tag list."""
+    return routes.salvaged_team_mentions(_backlog(spark, data_dir, TEAM_TOPIC))
+
+
+TEAM_REJECTS_SALVAGE_SQL = rf"""
+WITH broken AS (
+    SELECT msg_id, user_name, text,
+        [word FOR word IN regexp_extract_all(hashtags, '[\pL\pM\pN_]+') IF regexp_matches(lower(word), 'rcb|csk')]
+        AS team_tags
+    FROM {_COMPLETE_POSTS_SQL} WHERE topic = 'TeamSpecific' AND tags IS NULL)
+SELECT msg_id, user_name, text, {sql.TEAM_TAGS_TEXT} AS hashtags FROM broken WHERE len(team_tags) > 0"""
+
+
 def running_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Delhi and Mumbai totals after each message of the location topic."""
-    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == GEO_TOPIC)
-    return running_city_totals(readable_posts(messages, ("user_location",)), "msg_id")
+    return running_city_totals(readable_posts(_backlog(spark, data_dir, GEO_TOPIC), ("user_location",)), "msg_id")
 
 
 RUNNING_CITY_COUNTS_SQL = f"""
@@ -101,6 +116,18 @@ SELECT msg_id, city,
 FROM {sql.TOPIC_POSTS} WHERE topic = 'GeoLocation' AND city IS NOT NULL"""
 
 
+def stream_running_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same running totals kept by a stream, which gets the topic in two deliveries with a restart between."""
+    broker, path, options = new_broker(spark), new_table_path(spark), from_the_start(spark)
+    for delivery in deliveries(_backlog(spark, data_dir, GEO_TOPIC), "msg_id", 2):
+        broker.publish(delivery)
+        totals = run_running_totals(broker.stream(GEO_TOPIC, at_once=True), path, options)
+    return totals
+
+
+STREAM_RUNNING_CITY_COUNTS_SQL = RUNNING_CITY_COUNTS_SQL
+
+
 def window_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and show every message of the window-count topic."""
     messages = stream_table(spark, data_dir, "window_messages")
@@ -125,6 +152,10 @@ SELECT start_time, end_time, count, usernames, msg_id FROM ({WINDOW_CONSUMER_JOB
 WHERE count IS NOT NULL QUALIFY msg_id = max(msg_id) OVER (PARTITION BY start_time)"""
 
 
+def _backlog(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
+
+
 def _consume_backlog(spark: SparkSession, data_dir: str, consumer: routes.Consumer) -> DataFrame:
     store = new_store(spark)
     run_consumer(consumer, stream_backlog(spark, data_dir, consumer.topic), store, from_the_start(spark))

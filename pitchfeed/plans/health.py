@@ -1,14 +1,19 @@
 """Checks on the data and its delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchfeed.operators import quality, topic_health
 from pitchfeed.plans import sql
-from pitchfeed.schemas import POST_FIELDS
+from pitchfeed.schemas import POST_FIELDS, RAW_TOPIC
 from pitchfeed.sources.exports import parse_exports
 from pitchfeed.sources.tables import read_table
 
 _FIELD_NAMES_SQL = f"unnest({list(POST_FIELDS)})"
+_NEWEST_SEEN_SQL = f"""(
+SELECT msg_id, user_name, event_time,
+    max(event_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+FROM {sql.RAW_POSTS} WHERE verified AND event_time IS NOT NULL)"""
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +54,55 @@ def late_verified_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_VERIFIED_POSTS_SQL = f"""
-WITH compared AS (
-    SELECT msg_id, user_name, event_time,
-        max(event_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
-    FROM {sql.RAW_POSTS} WHERE verified AND event_time IS NOT NULL)
-SELECT *, date_diff('second', event_time, newest_seen) AS seconds_behind FROM compared
+SELECT *, date_diff('second', event_time, newest_seen) AS seconds_behind FROM {_NEWEST_SEEN_SQL}
 WHERE {sql.WINDOW_START} + INTERVAL 10 SECOND <= newest_seen - INTERVAL 60 SECOND"""
 
 
+def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lateness limits from ten seconds to a day would cost the window counts in dropped posts."""
+    return topic_health.losses_by_limit(read_table(spark, data_dir, "raw_messages"))
+
+
+LATENESS_LIMIT_LOSSES_SQL = f"""
+WITH judged AS (
+    SELECT *, {sql.WINDOW_START} + INTERVAL 10 SECOND <= newest_seen - to_seconds(limit_seconds) AS late
+    FROM (SELECT *, unnest([10, 60, 300, 3600, 21600, 86400]) AS limit_seconds FROM {_NEWEST_SEEN_SQL}))
+SELECT limit_seconds, count(*) AS posts, count(*) FILTER (late) AS late_posts, late_posts / posts AS late_share,
+    count(DISTINCT {sql.WINDOW_START}) FILTER (late) AS short_windows
+FROM judged GROUP BY limit_seconds"""
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the raw and the derived topics use their partitions, and the peak that each must take."""
+    raw = read_table(spark, data_dir, "raw_messages").withColumn("topic", F.lit(RAW_TOPIC))
+    return topic_health.partition_load(raw.unionByName(read_table(spark, data_dir, "topic_messages")))
+
+
+TOPIC_PARTITION_LOAD_SQL = f"""
+WITH minutes AS (
+    SELECT topic, partition_no, date_trunc('minute', {sql.utc("received_at")}) AS minute, count(*) AS n,
+        coalesce(sum(octet_length(payload)), 0) AS size
+    FROM (SELECT *, 'ipl_raw' AS topic FROM raw_messages UNION ALL BY NAME FROM topic_messages) GROUP BY ALL)
+SELECT topic, partition_no, sum(n)::BIGINT AS messages, sum(size)::BIGINT AS payload_bytes, max(n) AS peak_messages,
+    first(minute ORDER BY n DESC, minute) AS peak_minute,
+    sum(n) / sum(sum(n)) OVER (PARTITION BY topic) AS topic_share
+FROM minutes GROUP BY topic, partition_no"""
+
+
+def payload_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which members the raw topic's payloads carry each day, and as what JSON type, to notice a changed publisher."""
+    return quality.member_drift(read_table(spark, data_dir, "raw_messages"))
+
+
+PAYLOAD_MEMBER_DRIFT_SQL = f"""
+WITH members AS (
+    SELECT received_at::DATE AS day, key AS member,
+        CASE WHEN type = 'NULL' OR value::VARCHAR = 'NaN' THEN 'null' WHEN type = 'VARCHAR' THEN 'string'
+             WHEN type IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(type) ELSE 'number' END AS json_type
+    FROM {sql.json_objects("raw_messages")}, json_each(body))
+SELECT *, count(*) AS messages, member IN {POST_FIELDS} AS declared FROM members GROUP BY ALL"""
+
+
 def arrival_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long posts take to reach the raw topic, hour by hour, to choose a lateness limit by."""
     return topic_health.arrival_delays(read_table(spark, data_dir, "raw_messages"))

@@ -30,7 +30,8 @@ STREAM_WINDOW_JOB_SQL = sql.window_summaries(sql.RAW_POSTS)
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each verified 10-second window once, when the one-minute lateness limit has passed it."""
-    return _follow_raw_topic(spark, data_dir, windows.run_closed_windows)
+    messages = stream_table(spark, data_dir, "raw_messages", at_once=True)
+    return windows.run_closed_windows(messages, new_table_path(spark), from_the_start(spark))
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""
@@ -47,7 +48,7 @@ def stream_windows_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     broker, path, options = new_broker(spark), new_table_path(spark), from_the_start(spark)
     for delivery in deliveries(messages, "msg_id", 4):
         broker.publish(delivery)
-        counts, _ = windows.run_live_counts(broker.stream(RAW_TOPIC), path, options)
+        counts, _ = windows.run_live_counts(broker.stream(RAW_TOPIC, at_once=True), path, options)
     return counts
 
 

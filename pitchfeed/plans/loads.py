@@ -19,7 +19,7 @@ from pitchfeed.workspace import new_folder
 
 def csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV exports in the declared post schema, multi-line posts kept whole."""
-    return read_exports(spark, export_folder(spark, data_dir))
+    return read_exports(spark, export_folder(spark, data_dir, keep_names=True))
 
 
 CSV_READ_SQL = f"SELECT file_name, {sql.FIELDS} FROM {sql.RECORDS}"

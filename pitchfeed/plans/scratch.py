@@ -27,8 +27,8 @@ def from_the_start(spark: SparkSession) -> StreamOptions:
     return StreamOptions(new_folder(spark, "positions"))
 
 
-def export_folder(spark: SparkSession, data_dir: str) -> str:
+def export_folder(spark: SparkSession, data_dir: str, keep_names: bool = False) -> str:
     """A folder that holds the exports of the ``tweet_files`` table as files."""
-    folder = new_folder(spark, "exports")
-    unpack_exports(read_table(spark, data_dir, "tweet_files"), folder)
+    folder, files = new_folder(spark, "exports"), read_table(spark, data_dir, "tweet_files")
+    unpack_exports(files if keep_names else files.drop("file_name"), folder)
     return folder

@@ -2,17 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+# Results are the same without these settings, so the library also works in a session made elsewhere.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+BATCH_BYTES_SETTING = "spark.pitchfeed.bytesPerBatch"
+_BATCH_BYTES_PER_TASK = 512 * 2**20
+
 
 def build_session(name: str = "pitchfeed") -> SparkSession:
     """Return a session for the jobs. Master, memory and partition counts come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -22,3 +26,13 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. The core count alone is too low while executors are still joining."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much input a stream takes at a time, so that a backlog is cached, and after a crash redone, in parts."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or parallel_tasks(spark) * _BATCH_BYTES_PER_TASK)

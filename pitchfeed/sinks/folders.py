@@ -37,10 +37,10 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """The rows stored so far, unaffected by later writes. A table never written to is empty."""
-        generation = self._generation()
-        if generation == 0:
+        folder = self._folder(self._generation())
+        if not filesystem.has_children(self._spark, folder):
             return self._no_rows()
-        return self._spark.read.schema(self._schema).parquet(self._folder(generation)).select(*self._schema.names)
+        return self._spark.read.schema(self._schema).parquet(folder).select(*self._schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None, written: Callable[[], None] | None = None) -> bool:
         """Add rows, unless a load of this label is there already. Return whether they were added.
@@ -48,25 +48,33 @@ class FolderTable:
         ``rows`` is computed even then, because a repeated stream batch must still advance its state.
         ``written`` is called once the files are complete and before readers can see them.
         """
-        return self._write(rows, max(self._generation(), 1), label or uuid.uuid4().hex, written)
+        load = _LOAD + (label or f"single-{uuid.uuid4().hex}")
+        with filesystem.staging_folder(self._spark, self._path) as staging:
+            self._write(rows, f"{staging}/{load}")
+            if written:
+                written()
+            target = f"{self._folder(max(self._generation(), 1))}/{load}"
+            return filesystem.move_if_absent(self._spark, f"{staging}/{load}", target)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        self._write(rows, self._generation() + 1, "base")
+        self._start_generation(lambda folder: self._write(rows, f"{folder}/{_LOAD}base"))
 
     def clear(self) -> None:
-        self.replace(self._no_rows())
+        """Empty the table, or create it empty."""
+        self._start_generation(lambda folder: filesystem.make_folder(self._spark, folder))
 
-    def _write(
-        self, rows: DataFrame, generation: int, label: str, written: Callable[[], None] | None = None
-    ) -> bool:
+    def _start_generation(self, fill: Callable[[str], None]) -> None:
+        """The generation's own folder is renamed into place, so that a crash cannot leave a new but empty one."""
+        target = self._folder(self._generation() + 1)
         with filesystem.staging_folder(self._spark, self._path) as staging:
-            declared = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-            declared.write.parquet(f"{staging}/rows", partitionBy=self._partition_by)
-            if written:
-                written()
-            target = f"{self._folder(generation)}/{_LOAD}{label}"
-            return filesystem.move_if_absent(self._spark, f"{staging}/rows", target)
+            fill(f"{staging}/next")
+            if not filesystem.move_if_absent(self._spark, f"{staging}/next", target):
+                raise OSError(f"another job has replaced the table at {self._path}")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        declared = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
+        declared.write.parquet(folder, partitionBy=self._partition_by)
 
     def _generation(self) -> int:
         names = filesystem.child_names(self._spark, self._path, _GENERATION)

@@ -98,8 +98,8 @@ class FolderStore(Store):
         def claim_ids() -> None:
             greatest = max(last_id, ids.get["greatest"] or 0)
             if greatest > last_id:
-                marks = self._mark(table, last_id), self._mark(table, greatest)
-                if not (filesystem.exists(self._spark, marks[0]) and filesystem.move_if_absent(self._spark, *marks)):
+                old, new = self._mark(table, last_id), self._mark(table, greatest)
+                if not (filesystem.exists(self._spark, old) and filesystem.move_if_absent(self._spark, old, new)):
                     raise OSError(f"another job is appending to {table.name}")
 
         return self._open(table).append(rows.observe(ids, F.max("id").alias("greatest")), label, claim_ids)

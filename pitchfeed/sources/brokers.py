@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from pitchfeed import filesystem
 from pitchfeed.schemas import MESSAGE
+from pitchfeed.session import bytes_per_batch, parallel_tasks
+from pitchfeed.sources.file_streams import file_stream
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
+_USUAL_MESSAGE_BYTES = 512
 
 
 class Broker(Protocol):
@@ -20,8 +23,11 @@ class Broker(Protocol):
     def read(self, topic: str) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self, topic: str) -> DataFrame:
-        """The topic from its earliest message, passing over offsets that are lost."""
+    def stream(self, topic: str, at_once: bool = False) -> DataFrame:
+        """The topic from its earliest message, passing over offsets that are lost.
+
+        A backlog is taken in batches of bounded size, unless it is wanted ``at_once``.
+        """
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send ``topic, msg_id, payload`` rows. ``label`` names the delivery, should it be repeated."""
@@ -37,17 +43,15 @@ class FolderBroker:
     A delivery appears in a topic in one rename, and a repeated label adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_bytes_per_batch: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
-        self._pace = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
 
     def read(self, topic: str) -> DataFrame:
         return self._spark.read.schema(MESSAGE).parquet(self._folder(topic), recursiveFileLookup=True)
 
-    def stream(self, topic: str) -> DataFrame:
-        reader = self._spark.readStream.schema(MESSAGE).options(**self._pace)
-        return reader.parquet(self._folder(topic), recursiveFileLookup=True)
+    def stream(self, topic: str, at_once: bool = False) -> DataFrame:
+        return file_stream(self._spark, MESSAGE, at_once).parquet(self._folder(topic), recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         label = label or uuid.uuid4().hex
@@ -67,7 +71,7 @@ class FolderBroker:
                 filesystem.move_if_absent(self._spark, f"{written}/{part}", target)
 
     def last_msg_id(self, topic: str) -> int:
-        if not filesystem.child_names(self._spark, self._folder(topic)):
+        if not filesystem.has_children(self._spark, self._folder(topic)):
             return 0
         return self.read(topic).agg(F.max("msg_id")).first()[0] or 0
 
@@ -89,14 +93,23 @@ class KafkaBroker:
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def read_options(self, topic: str) -> dict[str, str]:
-        return {"subscribe": topic, "startingOffsets": "earliest", "failOnDataLoss": "false"} | self._connection
+    def read_options(self, topic: str, at_once: bool = True) -> dict[str, str]:
+        """The source's options. ``minPartitions`` lets many tasks share a topic of one partition, or a hot one."""
+        options = {
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            "minPartitions": str(parallel_tasks(self._spark)),
+        }
+        if not at_once:
+            options["maxOffsetsPerTrigger"] = str(max(bytes_per_batch(self._spark) // _USUAL_MESSAGE_BYTES, 1))
+        return options | self._connection
 
     def read(self, topic: str) -> DataFrame:
         return from_kafka_records(self._spark.read.load(format="kafka", **self.read_options(topic)))
 
-    def stream(self, topic: str) -> DataFrame:
-        return from_kafka_records(self._spark.readStream.load(format="kafka", **self.read_options(topic)))
+    def stream(self, topic: str, at_once: bool = False) -> DataFrame:
+        return from_kafka_records(self._spark.readStream.load(format="kafka", **self.read_options(topic, at_once)))
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         to_kafka_records(messages).write.save(format="kafka", **self._connection)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchfeed.schemas import POST, POST_FIELDS
+from pitchfeed.sources.file_streams import file_stream
 
 _CELLS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
 # Left to guess the line end, Spark rewrites CRLF inside quoted cells and trips over files that mix both
@@ -28,7 +29,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_exports`, as a stream that takes each file once. Files must appear whole."""
-    return _records(spark.readStream.schema(POST).options(**_FILES).csv(folder))
+    return _records(file_stream(spark, POST).options(**_FILES).csv(folder))
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
@@ -40,29 +41,43 @@ def parse_exports(files: DataFrame) -> DataFrame:
     records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record")
     cells = F.from_csv("record", POST, _CELLS)
     return (
-        files.select(*kept, records)
+        _on_all_cores(files)
+        .select(*kept, records)
         .where(F.col("record_no") > 0)
         .select(*kept, "record_no", F.inline(F.array(cells)))
     )
 
 
 def unpack_exports(files: DataFrame, folder: str) -> None:
-    """Add each ``content`` to ``folder`` as a file that the readers above know by its ``file_name``."""
+    """Add each ``content`` to ``folder`` as a file. The readers above report its ``file_name``, if it has one."""
     # Spark chooses file names itself, so the export's name goes on the enclosing folder. The leading
     # mark keeps an empty name apart from a missing one.
-    named = files.select(F.concat(F.lit("-"), "file_name").alias(_NAME_FOLDER), "content")
-    named.write.mode("append").partitionBy(_NAME_FOLDER).option("maxRecordsPerFile", 1).text(folder)
+    names = {_NAME_FOLDER: F.concat(F.lit("-"), "file_name")} if "file_name" in files.columns else {}
+    writer = _on_all_cores(files.withColumns(names).select(*names, "content")).write.mode("append")
+    writer.partitionBy(*names).option("maxRecordsPerFile", 1).text(folder)
+
+
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """A table of many exports may be so small as to have one partition, and each row is a lot of work."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    blank_crlf_line = F.col(POST_FIELDS[0]).eqNullSafe("\r")
-    cells = [_without_line_end(F.col(name)).alias(name) for name in POST_FIELDS]
+    blank_crlf_line = F.col(POST_FIELDS[0]).eqNullSafe("\r") & _is_last_cell(POST_FIELDS[0])
+    cells = [_without_line_end(name).alias(name) for name in POST_FIELDS]
     return lines.where(~blank_crlf_line).select(_file_name().alias("file_name"), *cells)
 
 
-def _without_line_end(cell: Column) -> Column:
+def _without_line_end(name: str) -> Column:
+    cell = F.col(name)
     shortened = F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))
-    return F.when(cell.endswith("\r"), shortened).otherwise(cell)
+    return F.when(cell.endswith("\r") & _is_last_cell(name), shortened).otherwise(cell)
+
+
+def _is_last_cell(name: str) -> Column:
+    later = POST_FIELDS[POST_FIELDS.index(name) + 1 :]
+    return F.coalesce(*later).isNull() if later else F.lit(True)
 
 
 def _file_name() -> Column:

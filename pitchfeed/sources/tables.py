@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchfeed.schemas import MESSAGE, POST
+from pitchfeed.sources.file_streams import file_stream
 
 SCHEMAS = {
     "tweets": f"row_id bigint, {POST}",
@@ -26,10 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
     """The table as a stream, read in place: its present files first, then those that are added."""
     # A file stream wants a folder or a pattern. The braces make a pattern that fits a single file too.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, SCHEMAS[name], at_once).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_backlog(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:

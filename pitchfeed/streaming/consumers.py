@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,10 @@ from pitchfeed.metrics import CostMeter, RunCost
 from pitchfeed.operators.groups import broadcast_if_small
 from pitchfeed.operators.routes import Consumer
 from pitchfeed.operators.topic_health import committed_positions
+from pitchfeed.sinks.console import log_newest
 from pitchfeed.sinks.stores import Store
 from pitchfeed.sinks.tables import GROUP_OFFSETS, REJECTED_MESSAGES
-from pitchfeed.streaming.runner import StreamOptions, start_output, wait_for
+from pitchfeed.streaming.runner import StreamOptions, start_output, start_together, wait_for
 from pitchfeed.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -33,12 +35,13 @@ class ConsumerReport(NamedTuple):
 
 
 class ConsumerRun:
-    """One run of a consumer: stores each batch exactly once and keeps count."""
+    """One run of a consumer: stores each batch exactly once, logs its ``show`` newest posts, and keeps count."""
 
-    def __init__(self, consumer: Consumer, messages: DataFrame, store: Store) -> None:
+    def __init__(self, consumer: Consumer, messages: DataFrame, store: Store, show: int = 0) -> None:
         self._consumer = consumer
         self._messages = messages
         self._store = store
+        self._show = show
         self._meter = CostMeter(messages.sparkSession)
         self._outcomes: Counter[str | None] = Counter()
         self._city_totals: Counter[str] = Counter()
@@ -67,6 +70,7 @@ class ConsumerRun:
                 self._store.append(REJECTED_MESSAGES, rejects, label)
             is_new = self._store.append(table, batch.where(fit), label)
             self._after_storing(batch, label)
+            log_newest(batch.where(fit).select("msg_id", *table.columns), self._show)
         for reason, city_name, count in tallies if is_new else []:
             self._outcomes[reason] += count
             if city_name:
@@ -83,7 +87,7 @@ class GroupRun(ConsumerRun):
     A partition without a commit is read whole. Positions move past skipped messages too.
     """
 
-    def __init__(self, consumer: Consumer, messages: DataFrame, store: Store, group: str) -> None:
+    def __init__(self, consumer: Consumer, messages: DataFrame, store: Store, group: str, show: int = 0) -> None:
         self._reader = {"group_name": F.lit(group), "topic": F.lit(consumer.topic)}
         commits = store.read(GROUP_OFFSETS).where((F.col("group_name") == group) & (F.col("topic") == consumer.topic))
         starts = materialize(committed_positions(commits, "id").select("partition_no", "next_offset"), "starts")
@@ -92,7 +96,7 @@ class GroupRun(ConsumerRun):
             .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
             .drop("next_offset")
         )
-        super().__init__(consumer, unread, store)
+        super().__init__(consumer, unread, store, show)
 
     def _after_storing(self, batch: DataFrame, label: str) -> None:
         reached = batch.groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
@@ -102,7 +106,7 @@ class GroupRun(ConsumerRun):
 def run_consumers(runs: list[ConsumerRun], options: StreamOptions) -> list[ConsumerReport]:
     """Run consumers side by side. Their reports are logged however they stop, and returned if that is cleanly."""
     try:
-        wait_for([run.start(options) for run in runs], options)
+        wait_for(start_together([partial(run.start, options) for run in runs]), options)
     finally:
         reports = [run.report() for run in runs]
         for report in reports:
@@ -111,12 +115,17 @@ def run_consumers(runs: list[ConsumerRun], options: StreamOptions) -> list[Consu
 
 
 def run_consumer(
-    consumer: Consumer, messages: DataFrame, store: Store, options: StreamOptions, group: str | None = None
+    consumer: Consumer,
+    messages: DataFrame,
+    store: Store,
+    options: StreamOptions,
+    group: str | None = None,
+    show: int = 0,
 ) -> ConsumerReport:
     """Store the posts of the consumer's topic, from its earliest message or from where ``group`` left off.
 
     Messages that cannot be stored go to the reject table with the reason. After a stop or a crash, the same
     ``options`` resume without losing or repeating a message.
     """
-    run = GroupRun(consumer, messages, store, group) if group else ConsumerRun(consumer, messages, store)
+    run = GroupRun(consumer, messages, store, group, show) if group else ConsumerRun(consumer, messages, store, show)
     return run_consumers([run], options)[0]

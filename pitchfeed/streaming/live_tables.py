@@ -13,8 +13,9 @@ from pitchfeed.operators.cities import city_totals
 from pitchfeed.operators.groups import broadcast_if_small, newest_per_key
 from pitchfeed.operators.hashtags import hourly_tag_counts, trending_board
 from pitchfeed.operators.messages import readable_posts
-from pitchfeed.operators.sketches import hourly_verified_authors
+from pitchfeed.operators.sketches import hourly_authors
 from pitchfeed.operators.teams import sliding_counts
+from pitchfeed.operators.windows import verified_arrivals
 from pitchfeed.sinks.folders import KeyedTable
 from pitchfeed.streaming.runner import (
     StreamOptions,
@@ -43,7 +44,7 @@ def run_team_sliding_counts(messages: DataFrame, path: str, options: StreamOptio
 
 def run_verified_authors(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
     """Verified posts and estimated distinct authors per hour. An hour's state is a sketch of bounded size."""
-    hours = hourly_verified_authors(readable_posts(messages, ("user_name", "user_verified", "date")))
+    hours = hourly_authors(verified_arrivals(messages))
     return upsert_stream(hours, "verified-authors", path, options, ["hour_start"])
 
 
@@ -90,6 +91,6 @@ def run_trending_tags(messages: DataFrame, path: str, options: StreamOptions) ->
 
 def _in_hours_near(rows: DataFrame, changed: DataFrame, shifts: list[int]) -> DataFrame:
     """The rows whose hour lies one of ``shifts`` hours after a changed one."""
-    shifted = changed.select("hour_start", F.explode(F.lit(shifts)).alias("shift"))
-    hours = shifted.select(F.timestamp_seconds(F.unix_seconds("hour_start") + F.col("shift") * HOUR).alias("hour_start"))
-    return rows.join(broadcast_if_small(hours.distinct()), "hour_start", "left_semi")
+    shifted = [F.timestamp_seconds(F.unix_seconds("hour_start") + shift * HOUR) for shift in shifts]
+    hours = changed.select(F.explode(F.array(*shifted)).alias("hour_start")).distinct()
+    return rows.join(broadcast_if_small(hours), "hour_start", "left_semi")

@@ -1,11 +1,11 @@
-"""Streams that pass posts on: without copies, joined across topics, or routed by a watch list."""
+"""Streams that pass posts on: without copies, with running totals, joined, or routed by a watch list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import fingerprint
 from pitchfeed.functions.times import MINUTE, period_number
-from pitchfeed.operators.cities import with_city
+from pitchfeed.operators.cities import RUNNING_TOTALS, running_city_totals, with_city
 from pitchfeed.operators.groups import salt
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.watchlist import Watchlist, route_to_watched_teams
@@ -29,6 +29,28 @@ def run_distinct_posts(messages: DataFrame, path: str, options: StreamOptions) -
     return append_stream(distinct.select(*POST_FIELDS), "distinct-posts", path, options)
 
 
+def run_running_totals(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
+    """Append each city post's ``msg_id`` with both cities' totals up to it to the table at ``path``.
+
+    Posts count in the order of their batches, and by ``msg_id`` inside each. The totals carry on after a restart.
+    """
+    columns = ["msg_id bigint", "city string", *[f"{name} bigint" for name in RUNNING_TOTALS]]
+    table = FolderTable(messages.sparkSession, path, ", ".join(columns))
+    greatest = [F.zeroifnull(F.max(name)).alias(name) for name in RUNNING_TOTALS]
+    totals = table.read().agg(*greatest).first().asDict()
+
+    def append(posts: DataFrame, label: str) -> None:
+        reached = Observation()
+        carried_on = {name: F.col(name) + total for name, total in totals.items()}
+        counted = running_city_totals(posts, "msg_id").withColumns(carried_on)
+        if table.append(counted.observe(reached, *greatest), label):
+            totals.update({name: max(totals[name], total) for name, total in reached.get.items()})
+
+    posts = readable_posts(messages, ("user_location",)).select("msg_id", "user_location")
+    wait_for([start_output(posts, "running-totals", options, append)], options)
+    return table.read()
+
+
 def run_city_team_pairs(
     geo_messages: DataFrame,
     team_messages: DataFrame,

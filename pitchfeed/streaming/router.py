@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchfeed.operators.routes import route
 from pitchfeed.sources.brokers import Broker
-from pitchfeed.streaming.runner import StreamOptions, start_output, wait_for
+from pitchfeed.streaming.runner import StreamOptions, start_output, start_together, wait_for
 from pitchfeed.streaming.windows import start_window_snapshots
 
 
@@ -15,12 +15,12 @@ def start_stream_job(messages: DataFrame, broker: Broker, options: StreamOptions
     The three post topics and the quarantine share one query, which needs no shuffle, cache or state.
     The window counts keep state and have a query of their own.
     """
-    routing = start_output(route(messages), "routing", options, broker.publish)
-    try:
-        return [routing, start_window_snapshots(messages, broker, options)]
-    except Exception:
-        routing.stop()
-        raise
+    return start_together(
+        [
+            lambda: start_output(route(messages), "routing", options, broker.publish),
+            lambda: start_window_snapshots(messages, broker, options),
+        ]
+    )
 
 
 def run_stream_job(messages: DataFrame, broker: Broker, options: StreamOptions) -> None:

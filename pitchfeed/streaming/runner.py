@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,17 @@ def start_output(
         return writer.start(checkpointLocation=f"{options.checkpoint}/{name}")
 
 
+def start_together(starters: Sequence[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start all of a job's queries or none: if one cannot start, those before it are stopped."""
+    with ExitStack() as unless_all_start:
+        queries = []
+        for start in starters:
+            queries.append(start())
+            unless_all_start.callback(queries[-1].stop)
+        unless_all_start.pop_all()
+    return queries
+
+
 def batch_number(label: str) -> int:
     """The number, from 0, of the batch that :func:`start_output` gave this label."""
     return int(label.rpartition("-")[2])

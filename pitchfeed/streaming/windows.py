@@ -5,8 +5,8 @@ windows and live counts forget a window once the lateness limit has passed it. S
 1970, so those two treat anything dated earlier as late.
 """
 
+import itertools
 import logging
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,25 +17,19 @@ from pitchfeed.functions.payloads import to_message
 from pitchfeed.functions.times import epoch_seconds, period_number
 from pitchfeed.operators import windows
 from pitchfeed.operators.groups import newest_per_key
-from pitchfeed.operators.messages import WINDOW_FIELDS, decode_windows, readable_posts
+from pitchfeed.operators.messages import WINDOW_FIELDS, decode_windows
 from pitchfeed.schemas import WINDOW_TOPIC
+from pitchfeed.sinks.console import log_newest
 from pitchfeed.sinks.folders import FolderTable, KeyedTable
 from pitchfeed.sources.brokers import Broker, FolderBroker
-from pitchfeed.streaming.runner import (
-    ObservedTotal,
-    StreamOptions,
-    batch_number,
-    counts_table,
-    start_output,
-    wait_for,
-)
+from pitchfeed.streaming.runner import ObservedTotal, StreamOptions, counts_table, start_output, wait_for
 from pitchfeed.workspace import cached
 
 log = logging.getLogger(__name__)
 
 WINDOW = "start_time string, end_time string, count bigint, usernames array<string>"
 
-# A snapshot message's id is its batch, then its window counted from the year 1, which fits in 35 bits.
+# A snapshot message's id is the snapshot's number, then its window counted from the year 1, which fits in 35 bits.
 _WINDOW_BITS = 35
 _SECONDS_FROM_YEAR_1_TO_1970 = 62_135_596_800
 
@@ -49,10 +43,11 @@ class LateReport(NamedTuple):
 
 def start_window_snapshots(messages: DataFrame, broker: Broker, options: StreamOptions) -> StreamingQuery:
     """After every batch, publish all windows so far to the window-count topic, in time order."""
+    snapshot_numbers = itertools.count((broker.last_msg_id(WINDOW_TOPIC) >> _WINDOW_BITS) + 1)
 
     def publish(counted: DataFrame, label: str) -> None:
         since_year_1 = epoch_seconds("start_time") + _SECONDS_FROM_YEAR_1_TO_1970
-        msg_id = period_number(since_year_1, windows.WINDOW_SECONDS) + (batch_number(label) << _WINDOW_BITS)
+        msg_id = period_number(since_year_1, windows.WINDOW_SECONDS) + (next(snapshot_numbers) << _WINDOW_BITS)
         snapshot = windows.window_summaries(counted).select(
             F.lit(WINDOW_TOPIC).alias("topic"),
             msg_id.alias("msg_id"),
@@ -61,7 +56,7 @@ def start_window_snapshots(messages: DataFrame, broker: Broker, options: StreamO
         )
         broker.publish(snapshot.orderBy("msg_id"), label)
 
-    counted = windows.posts_per_window_and_author(_verified_events(messages))
+    counted = windows.posts_per_window_and_author(windows.verified_arrivals(messages))
     return start_output(counted, "window-snapshots", options, publish, "complete")
 
 
@@ -78,14 +73,14 @@ def run_closed_windows(messages: DataFrame, path: str, options: StreamOptions) -
     def append(closed: DataFrame, label: str) -> None:
         table.append(windows.window_summaries(closed), label)
 
-    counted = windows.posts_per_window_and_author(windows.with_lateness_limit(_verified_events(messages)))
+    counted = windows.posts_per_window_and_author(windows.with_lateness_limit(windows.verified_arrivals(messages)))
     wait_for([start_output(counted, "closed-windows", options, append)], options)
     return table.read()
 
 
 def run_live_counts(messages: DataFrame, path: str, options: StreamOptions) -> tuple[DataFrame, LateReport]:
     """Keep ``window_start, count`` current in the table at ``path``, dropping posts that come too late."""
-    events = _verified_events(messages).select("event_time").observe("events", F.count(F.lit(1)).alias("posts"))
+    events = windows.verified_arrivals(messages).observe("events", F.count(F.lit(1)).alias("posts"))
     counts = (
         windows.with_lateness_limit(events)
         .groupBy(windows.event_window())
@@ -107,15 +102,10 @@ def run_live_counts(messages: DataFrame, path: str, options: StreamOptions) -> t
     return table.read(), report
 
 
-def run_window_consumer(
-    messages: DataFrame,
-    path: str,
-    options: StreamOptions,
-    show: Callable[[DataFrame], None] | None = None,
-) -> DataFrame:
-    """Decode every window-count message into the table at ``path``, skipping bad ones, and ``show`` each batch.
+def run_window_consumer(messages: DataFrame, path: str, options: StreamOptions, show: int = 20) -> DataFrame:
+    """Decode every window-count message into the table at ``path``, skipping bad ones.
 
-    By default a batch's newest windows are shown in the log.
+    After each batch, the log has the number that was skipped and the ``show`` newest windows.
     """
     table = FolderTable(messages.sparkSession, path, f"msg_id bigint, {WINDOW}")
     usable = F.col("start_time").isNotNull()
@@ -124,7 +114,7 @@ def run_window_consumer(
         with cached(batch):
             table.append(batch.where(usable), label)
             log.info("skipped %d bad window messages", batch.where(~usable).count())
-            (show or _log_newest)(batch.where(usable))
+            log_newest(batch.where(usable), show)
 
     decoded = decode_windows(messages).select("msg_id", *WINDOW_FIELDS)
     wait_for([start_output(decoded, "window-consumer", options, store)], options)
@@ -142,13 +132,3 @@ def run_current_windows(messages: DataFrame, path: str, options: StreamOptions)
     query = start_output(usable, "current-windows", options, lambda batch, label: table.upsert(newest(batch), label))
     wait_for([query], options)
     return table.read()
-
-
-def _verified_events(messages: DataFrame) -> DataFrame:
-    posts = readable_posts(messages, ("user_name", "user_verified", "date"))
-    return windows.verified_events(posts).select("user_name", "event_time")
-
-
-def _log_newest(decoded: DataFrame, count: int = 20) -> None:
-    for window in decoded.orderBy(F.desc("msg_id")).take(count):
-        log.info("%s to %s: %s posts by %s", *[window[name] for name in WINDOW_FIELDS])
