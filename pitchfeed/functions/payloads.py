@@ -25,22 +25,23 @@ _LONGEST_DOUBLE = 24
 
 
 def quick_reading(payload: Column, fields: Sequence[str]) -> Column:
-    """Parse the payload inside an envelope, whose end is only reached if nothing trails or is cut off.
+    """Parse the payload inside an envelope, whose seal is only reached if nothing trails or is cut off.
 
-    :func:`sole_object` takes the ``fields`` out of the result.
+    The seal is the payload's hash, which the payload cannot imitate. :func:`sole_object` checks it and takes
+    the ``fields`` out of the result.
     """
     text = F.replace(F.try_validate_utf8(payload.cast("string")), F.lit("NaN"), F.lit(_NAN_STAND_IN))
     return F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}')),
-        f"values array<struct<{_as_text(fields)}>>, reached_end boolean, fault string",
+        F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), F.xxhash64(payload).cast("string"), F.lit("}")),
+        f"values array<struct<{_as_text(fields)}>>, seal bigint, fault string",
         {**_STRICT, "columnNameOfCorruptRecord": "fault"},
     )
 
 
-def sole_object(envelope: Column) -> Column:
+def sole_object(envelope: Column, payload: Column) -> Column:
     """The fields of a :func:`quick_reading` if the payload was exactly one whole JSON object; otherwise null."""
-    whole = envelope["reached_end"] & envelope["fault"].isNull() & (F.size(envelope["values"]) == 1)
-    return F.when(whole, F.get(envelope["values"], 0))
+    intact = (envelope["seal"] == F.xxhash64(payload)) & envelope["fault"].isNull()
+    return F.when(intact & (F.size(envelope["values"]) == 1), F.get(envelope["values"], 0))
 
 
 def may_be_inexact(values: Sequence[Column]) -> Column:

@@ -21,7 +21,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFram
     """
     payload, post = F.col("payload"), F.col("_post")
     opened = evaluate_once(messages, "_envelope", payloads.quick_reading(payload, fields))
-    quick = opened.withColumn("_post", payloads.sole_object(F.col("_envelope")))
+    quick = opened.withColumn("_post", payloads.sole_object(F.col("_envelope"), payload))
     doubtful = payloads.may_be_inexact([post[name] for name in fields])
     exact = evaluate_once(quick, "_post", F.when(doubtful, payloads.careful_reading(payload, fields)).otherwise(post))
     return exact.select(*messages.columns, post.isNotNull().alias("readable"), "_post.*")

@@ -28,7 +28,7 @@ def _author() -> Column:
 
 
 def daily_team_summaries(posts: DataFrame) -> DataFrame:
-    """Per team and day, the authors' ``posts`` and a sketch of the ``authors`` of about 8 KB at most."""
+    """Per team and day, the authors' ``posts`` and a sketch of the ``authors`` of about 16 KB at most."""
     return (
         with_event_time(per_team(with_author(posts)))
         .groupBy("team", day_of("event_time").alias("day"))

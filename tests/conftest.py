@@ -1,24 +1,33 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchfeed.sinks.stores import FolderStore
+from pitchfeed.sources.brokers import FolderBroker
 from pitchfeed.streaming.runner import StreamOptions
+from tests import awkward
+from tests.support import Feed, session_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """A session in a zone far from UTC, since no result may depend on the zone."""
+    folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("pitchfeed-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -29,24 +38,43 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def options(tmp_path):
     return StreamOptions(str(tmp_path / "positions"))
 
 
+@pytest.fixture
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path / "feed")
+
+
+@pytest.fixture
+def table_path(tmp_path):
+    return str(tmp_path / "table")
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return FolderStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def broker(spark, tmp_path):
+    return FolderBroker(spark, str(tmp_path / "topics"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as undo:
+        yield lambda settings: undo.enter_context(session_settings(spark, settings))

@@ -1,6 +1,8 @@
 """Builders for small inputs, and comparisons of results."""
 
 import json
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pitchfeed.schemas import MESSAGE
 from pitchfeed.sources.tables import SCHEMAS
@@ -81,6 +84,43 @@ class Feed:
         return self._spark.readStream.schema(MESSAGE).parquet(str(self._folder))
 
 
+def verified(name, clock, **fields):
+    """A verified post by ``name`` at that time of day."""
+    return {"user_name": name, "user_verified": "True", "date": at(clock), "text": "words"} | fields
+
+
+@contextmanager
+def crashing(options):
+    """Options under which the job fails between writing its first batch and saving its position."""
+
+    def crash(output):
+        raise RuntimeError(f"planned crash of {output}")
+
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        yield replace(options, after_batch=crash)
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def evaluate(spark, column, values, name="value"):
+    """What ``column`` gives for each of the texts, in their order."""
+    inputs = frame(spark, list(enumerate(values)), f"place bigint, {name} string")
+    return [result for _, result in rows(inputs.select("place", column))]
+
+
 def rows(result, *columns, ordered=False):
     """A DataFrame or Arrow table as tuples, sorted unless ``ordered``, with times as plain UTC."""
     if columns:
