@@ -18,7 +18,7 @@ from pitchfeed.settings import MissingSettings
 from pitchfeed.sinks.jdbc import open_store
 from pitchfeed.sinks.tables import BATCH_METRICS, RESULT_TABLES
 from pitchfeed.sources.brokers import open_broker
-from pitchfeed.sources.exports import read_exports
+from pitchfeed.sources.exports import read_exports, read_exports_in_order
 from pitchfeed.streaming import live_tables, post_flows, windows
 from pitchfeed.streaming.consumers import run_consumer
 from pitchfeed.streaming.export_ingest import run_export_ingest
@@ -92,11 +92,11 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Send the records of CSV exports to the raw topic."""
-    records, broker = _exports(spark, arguments), open_broker(spark, arguments.broker)
+    broker = open_broker(spark, arguments.broker)
     if arguments.rate is None:
-        publish_records(records, broker)
+        publish_records(_exports(spark, arguments), broker)
     else:
-        replay_archive(as_archive(records), broker, arguments.rate)
+        replay_archive(as_archive(_exports(spark, arguments, in_order=True)), broker, arguments.rate)
 
 
 def _publish_archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -169,9 +169,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    records = read_exports(spark, arguments.exports)
-    return records if arguments.first is None else first_records(records, arguments.first)
+def _exports(spark: SparkSession, arguments: argparse.Namespace, in_order: bool = False) -> DataFrame:
+    if arguments.first is not None:
+        return first_records(read_exports_in_order(spark, arguments.exports), arguments.first)
+    return (read_exports_in_order if in_order else read_exports)(spark, arguments.exports)
 
 
 def _stream_options(arguments: argparse.Namespace) -> StreamOptions:

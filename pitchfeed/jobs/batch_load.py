@@ -18,7 +18,7 @@ from pitchfeed.settings import require
 from pitchfeed.sinks import tables
 from pitchfeed.sinks.jdbc import open_store
 from pitchfeed.sinks.stores import Store
-from pitchfeed.sources.exports import read_exports
+from pitchfeed.sources.exports import read_exports, read_exports_in_order
 from pitchfeed.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -56,8 +56,9 @@ def run_batch_job(
     """
     require(input_folder=input_folder, target=target)
     store = open_store(spark, target)
-    records = read_exports(spark, input_folder)
-    return load_posts(records if first is None else first_records(records, first), store)
+    if first is None:
+        return load_posts(read_exports(spark, input_folder), store)
+    return load_posts(first_records(read_exports_in_order(spark, input_folder), first), store)
 
 
 def load_posts(posts: DataFrame, store: Store) -> LoadReport:

@@ -18,7 +18,7 @@ def publish_archive(archive: DataFrame, broker: Broker, topic: str = RAW_TOPIC)
 
 
 def publish_records(records: DataFrame, broker: Broker, topic: str = RAW_TOPIC) -> None:
-    """Publish records straight from a file scan, with no shuffle. Each file's records keep their order."""
+    """Publish records with no shuffle. Those of one partition keep their order."""
     broker.publish(_messages(records, F.monotonically_increasing_id() + 1, broker, topic))
 
 

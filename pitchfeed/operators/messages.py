@@ -20,11 +20,13 @@ def decode(messages: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFram
     members, nulls and bare ``NaN`` are null. Ask only for the fields that are needed: the rest are skipped.
     """
     payload, post = F.col("payload"), F.col("_post")
-    opened = evaluate_once(messages, "_envelope", payloads.quick_reading(payload, fields))
-    quick = opened.withColumn("_post", payloads.sole_object(F.col("_envelope"), payload))
     doubtful = payloads.may_be_inexact([post[name] for name in fields])
-    exact = evaluate_once(quick, "_post", F.when(doubtful, payloads.careful_reading(payload, fields)).otherwise(post))
-    return exact.select(*messages.columns, post.isNotNull().alias("readable"), "_post.*")
+    parsed = (
+        messages.withColumn("_envelope", payloads.quick_reading(payload, fields))
+        .withColumn("_post", payloads.sole_object(F.col("_envelope"), payload))
+        .withColumn("_post", F.when(doubtful, payloads.careful_reading(payload, fields)).otherwise(post))
+    )
+    return evaluate_once(parsed, "_post", post).select(*messages.columns, post.isNotNull().alias("readable"), "_post.*")
 
 
 def readable_posts(messages: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:

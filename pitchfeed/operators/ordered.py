@@ -29,7 +29,7 @@ def with_preceding(rows: DataFrame, *, order: Sequence[str], by: Sequence[str] =
     key = F.array("_group", *order)
     keyed = rows.withColumn("_group", group)
     cuts = cut_points(keyed, key, min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS))
-    blocked = keyed.withColumn("_block", _block_number(key, cuts))
+    blocked = _with_block(keyed, key, cuts)
 
     # Only a group that holds a cut point can span blocks, which leaves at most two summaries per block.
     cut_groups = ", ".join(f"{group}L" for group in {cut[0] for cut in cuts} or {0})
@@ -90,15 +90,15 @@ def cut_points(rows: DataFrame, key: Column, blocks: int) -> list[tuple[int, ...
     return sorted({keys[len(keys) * block // blocks] for block in range(blocks)})[1:]
 
 
-def _block_number(key: Column, cuts: list[tuple[int, ...]]) -> Column:
-    """How many cut points are at or below ``key``, by binary search."""
-    points = constant(cuts, "array<array<bigint>>")
-    strides = constant([2**bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(points, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def _with_block(rows: DataFrame, key: Column, cuts: list[tuple[int, ...]]) -> DataFrame:
+    """Add ``_block``, the number of cut points at or below ``key``: a binary search that finds a bit per step."""
+    block = F.col("_block")
+    rows = rows.withColumn("_block", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = constant(cuts[2**bit - 1 :: 2 ** (bit + 1)], "array<array<bigint>>")
+        in_upper_half = (F.get(midpoints, block) <= key).eqNullSafe(True)
+        rows = rows.withColumn("_block", 2 * block + in_upper_half.cast("int"))
+    return rows
 
 
 def _summary(fold: Fold, key: Column) -> Column:

@@ -94,9 +94,10 @@ class JdbcStore(Store):
         staging = Table(f"staging_{uuid.uuid4().hex}", table.columns | {"row_key": "bigint"}, stamped=False)
         self.create(staging)
         try:
-            keyed = rows.select(*table.columns, F.monotonically_increasing_id().alias("row_key"))
             # A shuffle, since merely merging partitions would also narrow the work that precedes the write.
-            writer = keyed.repartition(self._connections, "row_key").write
+            # The sort makes a retried task give its rows the same keys.
+            shares = rows.select(*table.columns).repartition(self._connections).sortWithinPartitions(*table.columns)
+            writer = shares.withColumn("row_key", F.monotonically_increasing_id()).write
             writer.jdbc(self._url, staging.name, mode="append", properties=self._properties)
             return self._move_rows(staging, table, f"{table.name}/{label or staging.name}")
         finally:

@@ -8,27 +8,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchfeed.schemas import POST, POST_FIELDS
+from pitchfeed.session import parallel_tasks
+from pitchfeed.sources.csv_records import records_from_lines, records_in
 from pitchfeed.sources.file_streams import file_stream
 
 _CELLS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
 # Left to guess the line end, Spark rewrites CRLF inside quoted cells and trips over files that mix both
 # kinds. With LF fixed, a CRLF record only leaves its CR on the last cell, where _records takes it off.
-_FILES = {**_CELLS, "header": "true", "multiLine": "true", "lineSep": "\n", "recursiveFileLookup": "true"}
-# A record runs to the first line end outside quotes.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
+_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_FILES = {**_CELLS, **_LINES, "header": "true", "multiLine": "true"}
 _NAME_FOLDER = "export"
 
+# No file below this size is worth dividing.
+LARGE_FILE_BYTES = 256 * 2**20
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_exports(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """``file_name`` and the 13 fields of every record under ``folder``.
 
-    Because cells can span lines, a file is read by one task; files are read in parallel.
+    Because cells can span lines, Spark's reader gives a file to one task. A large file that also exceeds a
+    task's share of the folder is instead read in parts, at the price of a shuffle.
     """
+    size, cells = F.col("_metadata.file_size"), spark.read.schema(POST).options(**_FILES).csv(folder)
+    if cells.where(size > large_file_bytes).isEmpty():
+        return _records(cells)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    limit = max(large_file_bytes, files.agg(F.sum("length")).first()[0] // parallel_tasks(spark))
+    large = records_from_lines(spark.read.options(**_LINES).text(folder).where(size > limit))
+    return _records(cells.where(size <= limit)).union(large.select(_file_name("path"), _cells("record")))
+
+
+def read_exports_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_exports`, with each file's records in one partition and in their own order."""
     return _records(spark.read.schema(POST).options(**_FILES).csv(folder))
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_exports`, as a stream that takes each file once. Files must appear whole."""
+    """Like :func:`read_exports_in_order`, as a stream that takes each file once. Files must appear whole."""
     return _records(file_stream(spark, POST).options(**_FILES).csv(folder))
 
 
@@ -38,14 +54,8 @@ def parse_exports(files: DataFrame) -> DataFrame:
     The result has the other columns of ``files``, ``record_no`` (from 1 in each file) and the 13 fields.
     """
     kept = [name for name in files.columns if name != "content"]
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record")
-    cells = F.from_csv("record", POST, _CELLS)
-    return (
-        _on_all_cores(files)
-        .select(*kept, records)
-        .where(F.col("record_no") > 0)
-        .select(*kept, "record_no", F.inline(F.array(cells)))
-    )
+    records = files.select(*kept, F.posexplode(records_in("content")).alias("record_no", "record"))
+    return _on_all_cores(records.where(F.col("record_no") > 0)).select(*kept, "record_no", _cells("record"))
 
 
 def unpack_exports(files: DataFrame, folder: str) -> None:
@@ -57,16 +67,20 @@ def unpack_exports(files: DataFrame, folder: str) -> None:
     writer.partitionBy(*names).option("maxRecordsPerFile", 1).text(folder)
 
 
-def _on_all_cores(files: DataFrame) -> DataFrame:
-    """A table of many exports may be so small as to have one partition, and each row is a lot of work."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """A table of many exports may be small enough for one partition and still be a lot of work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _cells(record: str) -> Column:
+    return F.inline(F.array(F.from_csv(record, POST, _CELLS)))
 
 
 def _records(lines: DataFrame) -> DataFrame:
     blank_crlf_line = F.col(POST_FIELDS[0]).eqNullSafe("\r") & _is_last_cell(POST_FIELDS[0])
     cells = [_without_line_end(name).alias(name) for name in POST_FIELDS]
-    return lines.where(~blank_crlf_line).select(_file_name().alias("file_name"), *cells)
+    return lines.where(~blank_crlf_line).select(_file_name("_metadata.file_path"), *cells)
 
 
 def _without_line_end(name: str) -> Column:
@@ -80,14 +94,14 @@ def _is_last_cell(name: str) -> Column:
     return F.coalesce(*later).isNull() if later else F.lit(True)
 
 
-def _file_name() -> Column:
-    path = F.substring_index("_metadata.file_path", "/", -2)
+def _file_name(full_path: str) -> Column:
+    path = F.substring_index(full_path, "/", -2)
     prefix = f"{_NAME_FOLDER}=-"
     folder_name = F.substr(F.substring_index(path, "/", 1), F.lit(len(prefix) + 1))
     # A path is escaped once as a URI; a name in a partition folder was escaped once before that.
     unpacked_name = _unescape(_unescape(folder_name))
     own_name = _unescape(F.substring_index(path, "/", -1))
-    return F.when(path.startswith(prefix), unpacked_name).otherwise(own_name)
+    return F.when(path.startswith(prefix), unpacked_name).otherwise(own_name).alias("file_name")
 
 
 def _unescape(text: Column) -> Column:

@@ -1,28 +1,32 @@
-"""Both CSV readers, against hand-made files and against Python's own reader."""
+"""The CSV readers, against Python's own reader and against files, some broken, made up for the tests."""
 
 import csv
 import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchfeed.operators.archive import first_records
 from pitchfeed.schemas import POST_FIELDS
-from pitchfeed.sources.exports import parse_exports, read_exports, unpack_exports
+from pitchfeed.sources.exports import parse_exports, read_exports, read_exports_in_order, unpack_exports
 from tests.awkward import FILE_NAMES, as_csv
 from tests.support import assert_same_rows, frame, rows
 
 FILES = "file_name string, content string"
 
 
-@pytest.fixture(params=["from a folder", "from a table"])
-def read(request, spark, tmp_path):
+@pytest.fixture(params=["whole files", "files in parts", "from a table"])
+def read(request, spark, tmp_path, configure):
     def records(contents):
         if request.param == "from a table":
             return parse_exports(frame(spark, contents.items(), FILES))
         for name, content in contents.items():
             (tmp_path / name).write_bytes(content.encode())
-        return read_exports(spark, str(tmp_path))
+        if request.param == "whole files":
+            return read_exports(spark, str(tmp_path))
+        configure({"spark.sql.files.maxPartitionBytes": "37", "spark.sql.files.maxPartitionNum": "8"})
+        return read_exports(spark, str(tmp_path), large_file_bytes=0)
 
     return records
 
@@ -58,6 +62,15 @@ def test_a_broken_or_empty_file_does_not_affect_the_others(read):
     assert rows(records, "file_name", "user_name") == [("good.csv", "asha")]
 
 
+def test_only_a_file_far_larger_than_the_others_is_divided(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for name, count in [("large.csv", 20_000), ("small.csv", 500)]:
+        (tmp_path / name).write_text(as_csv([[number, "two\nlines" * (number % 9 == 0)] for number in range(count)]))
+    records = read_exports(spark, str(tmp_path), large_file_bytes=1000).withColumn("task", F.spark_partition_id())
+    tasks = records.groupBy("file_name").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert rows(tasks) == [("large.csv", 20_000, True), ("small.csv", 500, False)]
+
+
 def test_unpacked_files_keep_any_name(spark, table_path):
     unpack_exports(frame(spark, [(name, "h\nasha") for name in FILE_NAMES], FILES), table_path)
     assert rows(read_exports(spark, table_path), "file_name") == sorted((name,) for name in FILE_NAMES)
@@ -66,5 +79,5 @@ def test_unpacked_files_keep_any_name(spark, table_path):
 def test_a_trial_takes_the_first_records_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text(as_csv([[f"b{n}"] for n in range(50)]))
     (tmp_path / "a.csv").write_text(as_csv([["z"], ["y"]]))
-    trial = first_records(read_exports(spark, str(tmp_path)), 4)
+    trial = first_records(read_exports_in_order(spark, str(tmp_path)), 4)
     assert rows(trial, "user_name", ordered=True) == [("z",), ("y",), ("b0",), ("b1",)]
