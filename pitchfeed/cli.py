@@ -156,7 +156,9 @@ def _reset(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Check that the target can be reached, and print the rows of its seven tables."""
-    for name, rows in open_store(spark, arguments.target).row_counts((*RESULT_TABLES, BATCH_METRICS)).items():
+    store = open_store(spark, arguments.target)
+    print(f"connected to: {store.describe()}")
+    for name, rows in store.row_counts((*RESULT_TABLES, BATCH_METRICS)).items():
         print(f"{name}: {rows}")
 
 

@@ -21,6 +21,8 @@ _NAN_STAND_IN = " null"
 # Steps over whole strings, so that the letters NaN inside a string are left alone.
 _BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 _FRACTION = r"-?\d++[.eE][-+.\deE]++"
+# A member whose fraction is not as plain as 1234.0, which is the only kind that surely comes back unchanged.
+_UNUSUAL_FRACTION = r'"\s*+:\s*+-?+(?!\d{1,7}\.0[\s,}])\d++[.eE]'
 _LONGEST_DOUBLE = 24
 
 
@@ -44,14 +46,15 @@ def sole_object(envelope: Column, payload: Column) -> Column:
     return F.when(intact & (F.size(envelope["values"]) == 1), F.get(envelope["values"], 0))
 
 
-def may_be_inexact(values: Sequence[Column]) -> Column:
+def may_be_inexact(payload: Column, values: Sequence[Column]) -> Column:
     """Whether any quickly read value could be a rewritten fraction, or a text that had ``NaN`` in it."""
 
-    def doubtful(value: Column) -> Column:
-        starts_like_number = value.between("-", ":") & (F.octet_length(value) <= _LONGEST_DOUBLE)
-        return (starts_like_number & value.contains(".")) | value.contains(_NAN_STAND_IN)
+    def looks_like_fraction(value: Column) -> Column:
+        return (F.octet_length(value) <= _LONGEST_DOUBLE) & value.contains(".") & value.between("-", ":")
 
-    return reduce(or_, map(doubtful, values))
+    had_nan = reduce(or_, [value.contains(_NAN_STAND_IN) for value in values])
+    has_fraction = reduce(or_, map(looks_like_fraction, values))
+    return had_nan | F.when(has_fraction, payload.cast("string").rlike(_UNUSUAL_FRACTION))
 
 
 def careful_reading(payload: Column, fields: Sequence[str]) -> Column:
@@ -83,6 +86,11 @@ def to_message(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _WRITING)
 
 
+def from_message(payload: Column, schema: str) -> Column:
+    """The inverse of :func:`to_message`, without the checks that other publishers' payloads need."""
+    return F.from_json(payload.cast("string"), schema, _WRITING)
+
+
 def _without_bare_nan(payload: Column) -> Column:
     text = payload.cast("string")
     return F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)

@@ -1,10 +1,9 @@
 """The batch job: select verified, city and team posts into their three tables, and log what the run cost."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import database_boolean, is_verified
@@ -19,7 +18,6 @@ from pitchfeed.sinks import tables
 from pitchfeed.sinks.jdbc import open_store
 from pitchfeed.sinks.stores import Store
 from pitchfeed.sources.exports import read_exports, read_exports_in_order
-from pitchfeed.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +63,7 @@ def load_posts(posts: DataFrame, store: Store) -> LoadReport:
     """Append the three selections of ``posts`` to the store, and the run's cost to its history."""
     spark = posts.sparkSession
     meter = CostMeter(spark)
-    with cached(marked(posts)) as rows:
-        counts = store_selections(rows, store)
+    counts = store_selections(marked(posts), store)
     cost = meter.read()
     columns = ", ".join(f"{name} double" for name in RunCost._fields)
     store.append(tables.BATCH_METRICS, small_frame(spark, [cost._asdict()], columns))
@@ -74,34 +71,31 @@ def load_posts(posts: DataFrame, store: Store) -> LoadReport:
     return LoadReport(counts, cost)
 
 
-def marked(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The posts with a flag per selection, slim enough to cache while the tables are written.
-
-    Rows that fit no selection stay, to be counted, but without their text.
-    """
-    flags = {name: test() for name, (test, _) in SELECTIONS.items()}
-    selected = F.greatest(*flags)
-    return posts.withColumns(flags).select(
-        *keep,
-        *flags,
-        epoch_seconds().isNull().alias("bad_date"),
-        *[F.when(selected, F.col(name)).alias(name) for name in _STORED_FIELDS],
-    )
+def marked(posts: DataFrame, *keep: str) -> DataFrame:
+    """The fields that the tables store and the ``keep`` columns, with a flag per selection and for a bad date."""
+    flags = [test().alias(name) for name, (test, _) in SELECTIONS.items()]
+    return posts.select(*keep, *_STORED_FIELDS, *flags, epoch_seconds().isNull().alias("bad_date"))
 
 
 def store_selections(rows: DataFrame, store: Store, label: str | None = None) -> LoadCounts:
-    """Append :func:`marked` rows to their tables. Those whose flag is no boolean go to the reject table."""
-    tallies = [F.count("*"), *[F.count_if(name) for name in (*SELECTIONS, "bad_date")], F.count_if(_rejected())]
-    counts = LoadCounts(*rows.agg(*tallies).first())
-    accepted = rows.where(~_rejected()).withColumn("user_verified", database_boolean("user_verified"))
-    for name, (_, table) in SELECTIONS.items():
-        store.append(table, accepted.where(name), label)
+    """Append :func:`marked` rows to their tables and count them, all in one pass over the rows.
+
+    A selected row whose flag is no boolean goes to the reject table instead.
+    """
+    flags = {"verified_as_written": F.col("user_verified"), "user_verified": database_boolean("user_verified")}
+    rejected = F.greatest(*SELECTIONS) & F.col("user_verified").isNull() & F.col("verified_as_written").isNotNull()
+    tallies = [F.count(F.lit(1)), *map(F.count_if, [*SELECTIONS, "bad_date", rejected])]
+    destinations = [F.when(F.col(name) & ~rejected, table.name) for name, (_, table) in SELECTIONS.items()]
+
+    observation = Observation()
+    addressed = (
+        rows.withColumns(flags | {"reason": F.lit("bad_user_verified")})
+        .observe(observation, *[tally.alias(name) for name, tally in zip(LoadCounts._fields, tallies)])
+        .withColumn("table_name", F.explode(F.array(*destinations, F.when(rejected, tables.REJECTED_RECORDS.name))))
+        .dropna(subset="table_name")
+    )
+    store.append_each([*tables.BATCH_TABLES, tables.REJECTED_RECORDS], addressed, label)
+    counts = LoadCounts(**observation.get)
     if counts.rejected_rows:
-        rejects = rows.where(_rejected()).withColumn("reason", F.lit("bad_user_verified"))
-        store.append(tables.REJECTED_RECORDS, rejects, label)
         log.info("skipped %d records whose user_verified is no boolean", counts.rejected_rows)
     return counts
-
-
-def _rejected() -> Column:
-    return F.col("user_verified").isNotNull() & database_boolean("user_verified").isNull()

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import fingerprint
@@ -15,7 +15,7 @@ from pitchfeed.schemas import POST, POST_FIELDS, POST_IDENTITY
 from pitchfeed.sinks.folders import FolderTable, KeyedTable
 from pitchfeed.sinks.stores import Store
 from pitchfeed.sinks.tables import GEO_LOCATION, REJECTED_RECORDS
-from pitchfeed.workspace import materialize, materialize_counted
+from pitchfeed.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -60,15 +60,12 @@ def write_parsed_messages(messages: DataFrame, path: str) -> DataFrame:
 
 def append_city_posts(posts: DataFrame, store: Store) -> int:
     """Append the Delhi and Mumbai posts to ``geo_location``. Return how many lacked a name or a text."""
-    located = with_city(posts).withColumnRenamed("city", "location")
-    incomplete = F.col("user_name").isNull() | F.col("text").isNull()
-    store.append(GEO_LOCATION, located.where(~incomplete))
-    rejects, skipped = materialize_counted(
-        located.where(incomplete).withColumn("reason", GEO_LOCATION.missing_value()).select(*REJECTED_RECORDS.columns),
-        "incomplete-posts",
-    )
+    located = with_city(posts).withColumnsRenamed({"city": "location", "user_verified": "verified_as_written"})
+    checked = located.withColumn("reason", GEO_LOCATION.missing_value()).select("location", *REJECTED_RECORDS.columns)
+    rejects = Observation()
+    store.append_or_reject(GEO_LOCATION, REJECTED_RECORDS, checked.observe(rejects, F.count("reason").alias("rows")))
+    skipped = rejects.get["rows"]
     if skipped:
-        store.append(REJECTED_RECORDS, rejects)
         log.info("skipped %d city posts that lack a name or a text", skipped)
     return skipped
 

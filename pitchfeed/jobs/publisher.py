@@ -2,7 +2,7 @@
 
 import time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.operators.messages import raw_payload
@@ -14,12 +14,13 @@ from pitchfeed.workspace import materialize, materialize_counted
 
 def publish_archive(archive: DataFrame, broker: Broker, topic: str = RAW_TOPIC) -> None:
     """Publish in ``row_id`` order, numbering the messages without gaps after those already in the topic."""
-    broker.publish(_messages(with_position(archive, "row_id"), F.col("position"), broker, topic))
+    broker.send(topic, _numbered_messages(archive, broker.last_msg_id(topic)))
 
 
 def publish_records(records: DataFrame, broker: Broker, topic: str = RAW_TOPIC) -> None:
     """Publish records with no shuffle. Those of one partition keep their order."""
-    broker.publish(_messages(records, F.monotonically_increasing_id() + 1, broker, topic))
+    msg_id = F.monotonically_increasing_id() + (broker.last_msg_id(topic) + 1)
+    broker.send(topic, records.select(msg_id.alias("msg_id"), raw_payload().alias("payload")))
 
 
 def replay_archive(
@@ -32,12 +33,12 @@ def replay_archive(
     if per_second <= 0:
         raise ValueError("per_second must be above 0")
     first_id = broker.last_msg_id(topic) + 1
-    numbered = _messages(with_position(archive, "row_id"), F.col("position"), broker, topic)
+    numbered = _numbered_messages(archive, first_id - 1)
     messages, count = materialize_counted(numbered.sortWithinPartitions("msg_id"), "replay")
     step, started = max(int(per_second * seconds_between), 1), time.monotonic()
     for sent in range(0, count, step):
         time.sleep(max(started + sent / per_second - time.monotonic(), 0))
-        broker.publish(messages.where(F.col("msg_id").between(first_id + sent, first_id + sent + step - 1)))
+        broker.send(topic, messages.where(F.col("msg_id").between(first_id + sent, first_id + sent + step - 1)))
 
 
 def as_archive(records: DataFrame) -> DataFrame:
@@ -45,6 +46,6 @@ def as_archive(records: DataFrame) -> DataFrame:
     return materialize(records.select(F.monotonically_increasing_id().alias("row_id"), *POST_FIELDS), "archive")
 
 
-def _messages(posts: DataFrame, number: Column, broker: Broker, topic: str) -> DataFrame:
-    msg_id = number + broker.last_msg_id(topic)
-    return posts.select(F.lit(topic).alias("topic"), msg_id.alias("msg_id"), raw_payload().alias("payload"))
+def _numbered_messages(archive: DataFrame, last_id: int) -> DataFrame:
+    numbered = with_position(archive, "row_id")
+    return numbered.select((F.col("position") + last_id).alias("msg_id"), raw_payload().alias("payload"))

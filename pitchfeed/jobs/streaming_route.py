@@ -5,7 +5,6 @@ from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchfeed.functions.literals import small_frame
 from pitchfeed.jobs.batch_load import load_posts
@@ -52,10 +51,10 @@ def run_recovery_drill(messages: DataFrame) -> FolderBroker:
     position is saved. The third resumes. The topics should equal those of one uninterrupted run.
     """
     broker, options = _empty_topics(messages.sparkSession)
-    parts = deliveries(messages.withColumn("topic", F.lit(RAW_TOPIC)), "msg_id", 3)
+    parts = deliveries(messages, "msg_id", 3)
     for number, run in enumerate((run_stream_job, _run_until_crash, run_stream_job)):
         if number < len(parts):
-            broker.publish(parts[number])
+            broker.send(RAW_TOPIC, parts[number])
         run(broker.stream(RAW_TOPIC), broker, options)
     return broker
 

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pitchfeed.functions import payloads
 from pitchfeed.functions.times import parse_time
 from pitchfeed.operators.columns import evaluate_once
-from pitchfeed.schemas import POST_FIELDS
-
-WINDOW_FIELDS = ("start_time", "end_time", "count", "usernames")
+from pitchfeed.schemas import POST_FIELDS, ROUTED_POST
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
@@ -20,7 +18,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFram
     members, nulls and bare ``NaN`` are null. Ask only for the fields that are needed: the rest are skipped.
     """
     payload, post = F.col("payload"), F.col("_post")
-    doubtful = payloads.may_be_inexact([post[name] for name in fields])
+    doubtful = payloads.may_be_inexact(payload, [post[name] for name in fields])
     parsed = (
         messages.withColumn("_envelope", payloads.quick_reading(payload, fields))
         .withColumn("_post", payloads.sole_object(F.col("_envelope"), payload))
@@ -44,10 +42,14 @@ def routed_payload() -> Column:
     return payloads.to_message(*POST_FIELDS, parse_time().alias("timestamp"))
 
 
+def decode_own(messages: DataFrame, schema: str) -> DataFrame:
+    """Add the members in ``schema`` of messages that these jobs encoded, at half the cost of :func:`decode`."""
+    return messages.select("*", F.inline(F.array(payloads.from_message(F.col("payload"), schema))))
+
+
 def decode_routed(messages: DataFrame) -> DataFrame:
     """The inverse of :func:`routed_payload`."""
-    posts = readable_posts(messages, (*POST_FIELDS, "timestamp"))
-    return posts.withColumn("timestamp", F.col("timestamp").try_cast("timestamp"))
+    return decode_own(messages, ROUTED_POST)
 
 
 def decode_windows(messages: DataFrame) -> DataFrame:

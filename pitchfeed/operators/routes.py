@@ -20,6 +20,9 @@ from pitchfeed.operators.messages import decode, readable_posts, routed_payload
 from pitchfeed.schemas import GEO_TOPIC, QUARANTINE_TOPIC, TEAM_TOPIC, VERIFIED_TOPIC
 from pitchfeed.sinks.tables import GEO_LOCATION, TEAM_MENTIONS, VERIFIED_TWEETS, Table
 
+# Why a consumer may be unable to store a message, in the order in which the reasons are tried.
+REJECT_REASONS = ("bad_payload", "no_city", "bad_list", "no_team_tag", "no_user_name", "no_text")
+
 
 def route(messages: DataFrame) -> DataFrame:
     """Turn raw messages into ``topic, msg_id, payload``: one row for each topic that a post fits.

@@ -120,7 +120,7 @@ def stream_running_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same running totals kept by a stream, which gets the topic in two deliveries with a restart between."""
     broker, path, options = new_broker(spark), new_table_path(spark), from_the_start(spark)
     for delivery in deliveries(_backlog(spark, data_dir, GEO_TOPIC), "msg_id", 2):
-        broker.publish(delivery)
+        broker.send(GEO_TOPIC, delivery)
         totals = run_running_totals(broker.stream(GEO_TOPIC, at_once=True), path, options)
     return totals
 

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchfeed.operators.watchlist import Watchlist
 from pitchfeed.plans import sql
@@ -44,10 +43,9 @@ closed AS (
 
 def stream_windows_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live window counts with bounded memory while the raw topic arrives in four deliveries."""
-    messages = read_table(spark, data_dir, "raw_messages").withColumn("topic", F.lit(RAW_TOPIC))
     broker, path, options = new_broker(spark), new_table_path(spark), from_the_start(spark)
-    for delivery in deliveries(messages, "msg_id", 4):
-        broker.publish(delivery)
+    for delivery in deliveries(read_table(spark, data_dir, "raw_messages"), "msg_id", 4):
+        broker.send(RAW_TOPIC, delivery)
         counts, _ = windows.run_live_counts(broker.stream(RAW_TOPIC, at_once=True), path, options)
     return counts
 

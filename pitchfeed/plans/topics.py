@@ -10,10 +10,10 @@ from pitchfeed.jobs import streaming_route
 from pitchfeed.jobs.maintenance import write_parsed_messages
 from pitchfeed.jobs.publisher import publish_archive
 from pitchfeed.operators import routes
-from pitchfeed.operators.messages import decode, decode_routed, routed_payload
+from pitchfeed.operators.messages import decode_own, decode_routed, routed_payload
 from pitchfeed.plans import sql
 from pitchfeed.plans.scratch import export_folder, from_the_start, new_broker, new_store, new_table_path
-from pitchfeed.schemas import POST_FIELDS, POST_TOPICS, RAW_TOPIC, WINDOW_TOPIC
+from pitchfeed.schemas import POST, POST_FIELDS, POST_TOPICS, RAW_TOPIC, WINDOW_TOPIC
 from pitchfeed.sinks.tables import STREAM_TABLES
 from pitchfeed.sources.brokers import Broker
 from pitchfeed.sources.exports import read_exports
@@ -33,7 +33,7 @@ def archive_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every archived post to the raw topic in archive order, and read the topic back."""
     broker = new_broker(spark)
     publish_archive(read_table(spark, data_dir, "tweets"), broker)
-    return decode(broker.read(RAW_TOPIC)).select(F.col("msg_id").alias("position"), *POST_FIELDS)
+    return decode_own(broker.read(RAW_TOPIC), POST).select(F.col("msg_id").alias("position"), *POST_FIELDS)
 
 
 ARCHIVE_PUBLISH_JOB_SQL = f"SELECT row_number() OVER (ORDER BY row_id) AS position, {sql.FIELDS} FROM tweets"
@@ -75,7 +75,7 @@ def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the stream job through a clean stop and a crash, then count its outputs per topic and day."""
     broker = streaming_route.run_recovery_drill(read_table(spark, data_dir, "raw_messages"))
     day = F.coalesce(day_of(parse_time()).cast("string"), F.lit("unknown"))
-    posts = decode(_post_topics(broker), ("date",)).select("topic", day.alias("day"), F.lit(1).alias("count"))
+    posts = decode_own(_post_topics(broker), "date string").select("topic", day.alias("day"), F.lit(1).alias("count"))
     windows = latest_snapshot(broker).select(F.lit(WINDOW_TOPIC), F.substring_index("start_time", " ", 1), "count")
     return posts.union(windows).groupBy("topic", "day").agg(F.sum("count").alias("posts"))
 

@@ -18,10 +18,15 @@ POST_FIELDS = (
     "is_retweet",
 )
 POST = ", ".join(f"{name} string" for name in POST_FIELDS)
+# On the derived topics a post also carries its event time.
+ROUTED_POST = f"{POST}, timestamp timestamp"
 
 # Posts carry no id. Two rows that agree on these fields are versions of the same post.
 POST_IDENTITY = ("user_name", "date", "text")
 
+WINDOW_FIELDS = ("start_time", "end_time", "count", "usernames")
+WINDOW = "start_time string, end_time string, count bigint, usernames array<string>"
+
 MESSAGE = "msg_id bigint, partition_no bigint, msg_offset bigint, received_at timestamp, payload binary"
 
 # Topic names, as publishers and consumers know them.

@@ -42,19 +42,19 @@ class FolderTable:
             return self._no_rows()
         return self._spark.read.schema(self._schema).parquet(folder).select(*self._schema.names)
 
-    def append(self, rows: DataFrame, label: str | None = None, written: Callable[[], None] | None = None) -> bool:
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows, unless a load of this label is there already. Return whether they were added.
 
         ``rows`` is computed even then, because a repeated stream batch must still advance its state.
-        ``written`` is called once the files are complete and before readers can see them.
         """
-        load = _LOAD + (label or f"single-{uuid.uuid4().hex}")
         with filesystem.staging_folder(self._spark, self._path) as staging:
-            self._write(rows, f"{staging}/{load}")
-            if written:
-                written()
-            target = f"{self._folder(max(self._generation(), 1))}/{load}"
-            return filesystem.move_if_absent(self._spark, f"{staging}/{load}", target)
+            self._write(rows, f"{staging}/rows")
+            return self.adopt(f"{staging}/rows", label)
+
+    def adopt(self, staged: str, label: str | None = None) -> bool:
+        """Like :meth:`append`, for a folder of Parquet files that was just staged on the same file system."""
+        load = _LOAD + (label or f"single-{uuid.uuid4().hex}")
+        return filesystem.move_if_absent(self._spark, staged, f"{self._folder(max(self._generation(), 1))}/{load}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""

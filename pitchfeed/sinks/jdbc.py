@@ -31,9 +31,7 @@ _DIALECTS = {
     "derby": _Dialect("org.apache.derby.jdbc.EmbeddedDriver", {"string": "CLOB", "binary": "BLOB"}),
 }
 
-_FINISHED_LOADS = Table(
-    "finished_loads", {"load": "VARCHAR(400) PRIMARY KEY"}, numbered=False, stamped=False
-)
+_FINISHED_LOADS = Table("finished_loads", {"load": "VARCHAR(400) PRIMARY KEY"}, numbered=False, stamped=False)
 
 
 class JdbcStore(Store):
@@ -56,6 +54,11 @@ class JdbcStore(Store):
         self._connections = connections
         self._creating = threading.Lock()
 
+    def describe(self) -> str:
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            return f"{catalog.getDatabaseProductName()} {catalog.getDatabaseProductVersion()}"
+
     def exists(self, table: Table) -> bool:
         with self._transaction() as connection:
             catalog = connection.getMetaData()

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from pitchfeed import filesystem
 from pitchfeed.sinks.folders import FolderTable
 from pitchfeed.sinks.tables import BATCH_METRICS, RESULT_TABLES, Table
+from pitchfeed.workspace import cached
 
 _LAST_ID = "_last_id-"
 _MAX_WRITE_TASKS = 2**21
 
 
 class Store(ABC):
+    """The tables of one target. Jobs write through these methods, whether it is a folder or a database."""
+
+    @abstractmethod
+    def describe(self) -> str:
+        """What and where the store is. Fails if it cannot be reached."""
+
     @abstractmethod
     def exists(self, table: Table) -> bool: ...
 
@@ -37,6 +44,24 @@ class Store(ABC):
         Return False, adding nothing, if rows were added to the table under this label before.
         """
 
+    def append_each(self, tables: Sequence[Table], rows: DataFrame, label: str | None = None) -> dict[str, bool]:
+        """Add every row to the table that its ``table_name`` names, computing ``rows`` only once.
+
+        Each table takes its share as in :meth:`append`. Return, by table name, whether the share was new.
+        """
+        with cached(rows):
+            # Filling the cache in an action of its own also completes whatever observes the rows.
+            rows.count()
+            shares = {table.name: rows.where(F.col("table_name") == table.name) for table in tables}
+            return {table.name: self.append(table, shares[table.name], label) for table in tables}
+
+    def append_or_reject(
+        self, table: Table, rejects: Table, rows: DataFrame, label: str | None = None
+    ) -> dict[str, bool]:
+        """:meth:`append_each` for rows that go to ``table`` unless they have a ``reason`` not to."""
+        destination = F.when(F.col("reason").isNull(), table.name).otherwise(rejects.name)
+        return self.append_each([rejects, table], rows.withColumn("table_name", destination), label)
+
     def reset(self, tables: Sequence[Table] = (*RESULT_TABLES, BATCH_METRICS)) -> None:
         """Create those of the tables that are missing and empty the others, except for the run history."""
         for table in tables:
@@ -64,6 +89,9 @@ class FolderStore(Store):
         self._spark = spark
         self._root = root
 
+    def describe(self) -> str:
+        return f"Parquet tables in {self._root}"
+
     def exists(self, table: Table) -> bool:
         return self._open(table).exists()
 
@@ -77,48 +105,77 @@ class FolderStore(Store):
         return self._open(table).read()
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> bool:
-        rows = rows.select(*table.columns).withColumn("timestamp", F.current_timestamp())
-        if not table.numbered:
-            return self._open(table).append(rows, label)
-        last_id = self.last_id(table)
-        return self._append_numbered(table, rows.withColumn("id", _ids_after(last_id)), last_id, label)
+        return self.append_each([table], rows.withColumn("table_name", F.lit(table.name)), label)[table.name]
 
-    def restore(self, table: Table, rows: DataFrame) -> None:
-        """Add rows that were stored elsewhere, keeping their ids and insertion times."""
-        self._append_numbered(table, rows, self.last_id(table), None)
+    def append_each(self, tables: Sequence[Table], rows: DataFrame, label: str | None = None) -> dict[str, bool]:
+        """One pass writes all the tables, with no cache and no shuffle.
 
-    def _append_numbered(self, table: Table, rows: DataFrame, last_id: int, label: str | None) -> bool:
-        """Append, moving the table's id mark before the rows appear, so that a crash only leaves a gap.
-
-        The mark saves scanning the table for its greatest id at every append. If another writer has moved
-        it in the meantime, the rename fails and nothing is added.
+        Files that are written together share one schema. Columns that their own table lacks are null in them.
         """
-        ids = Observation()
-
-        def claim_ids() -> None:
-            greatest = max(last_id, ids.get["greatest"] or 0)
-            if greatest > last_id:
-                old, new = self._mark(table, last_id), self._mark(table, greatest)
-                if not (filesystem.exists(self._spark, old) and filesystem.move_if_absent(self._spark, old, new)):
-                    raise OSError(f"another job is appending to {table.name}")
+        last_ids = {table.name: self.last_id(table) for table in tables if table.numbered}
+        generated = {"id": _ids_after(max(last_ids.values(), default=0)), "timestamp": F.current_timestamp()}
+        return self._write(tables, rows.withColumns(generated), last_ids, label)
 
-        return self._open(table).append(rows.observe(ids, F.max("id").alias("greatest")), label, claim_ids)
+    def restore(self, table: Table, rows: DataFrame) -> None:
+        """Add rows that were stored elsewhere, keeping their ids and insertion times."""
+        self._write([table], rows.withColumn("table_name", F.lit(table.name)), {table.name: self.last_id(table)})
 
     def last_id(self, table: Table) -> int:
         """No row of the table has a greater id, and every row appended from now on will."""
         marks = filesystem.child_names(self._spark, f"{self._root}/{table.name}", _LAST_ID)
         if not marks:
-            filesystem.make_folder(self._spark, self._mark(table, 0))
+            filesystem.make_folder(self._spark, self._mark(table.name, 0))
         return max((int(mark.removeprefix(_LAST_ID)) for mark in marks), default=0)
 
-    def _mark(self, table: Table, last_id: int) -> str:
-        return f"{self._root}/{table.name}/{_LAST_ID}{last_id}"
+    def _write(
+        self, tables: Sequence[Table], rows: DataFrame, last_ids: dict[str, int], label: str | None = None
+    ) -> dict[str, bool]:
+        """Stage the rows, claim their ids and only then let readers see them, so that a crash only leaves a gap."""
+        ids, stored = Observation(), _declared_columns(rows, tables)
+        if last_ids:
+            stored = stored.observe(ids, F.max("id").alias("greatest"))
+        with filesystem.staging_folder(self._spark, self._root) as staging:
+            shares = {table.name: f"{staging}/rows/table_name={table.name}" for table in tables}
+            if len(tables) == 1:
+                stored.drop("table_name").write.parquet(shares[tables[0].name])
+            else:
+                stored.write.partitionBy("table_name").parquet(f"{staging}/rows")
+            for name, last_id in last_ids.items():
+                self._claim_ids(name, last_id, ids.get["greatest"] or 0)
+            return {table.name: self._adopt(table, shares[table.name], label) for table in tables}
+
+    def _adopt(self, table: Table, share: str, label: str | None) -> bool:
+        """A share without rows has no folder, and nothing in it can be a repeat."""
+        return not filesystem.exists(self._spark, share) or self._open(table).adopt(share, label)
+
+    def _claim_ids(self, table_name: str, last_id: int, greatest: int) -> None:
+        """Move the table's id mark, which saves scanning the table for its greatest id at every append.
+
+        If another writer has moved it in the meantime, the rename fails and nothing is added.
+        """
+        if greatest > last_id:
+            old, new = self._mark(table_name, last_id), self._mark(table_name, greatest)
+            if not (filesystem.exists(self._spark, old) and filesystem.move_if_absent(self._spark, old, new)):
+                raise OSError(f"another job is appending to {table_name}")
+
+    def _mark(self, table_name: str, last_id: int) -> str:
+        return f"{self._root}/{table_name}/{_LAST_ID}{last_id}"
 
     def _open(self, table: Table) -> FolderTable:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in table.stored_columns.items())
         return FolderTable(self._spark, f"{self._root}/{table.name}", schema)
 
 
+def _declared_columns(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """``table_name`` and the columns of all the tables, each filled only in the rows of a table that has it."""
+    columns = []
+    for name, data_type in dict(column for table in tables for column in table.stored_columns.items()).items():
+        owners = [table.name for table in tables if name in table.stored_columns]
+        value = F.col(name) if len(owners) == len(tables) else F.when(F.col("table_name").isin(owners), F.col(name))
+        columns.append(value.cast(data_type).alias(name))
+    return rows.select("table_name", *columns)
+
+
 def _ids_after(last_id: int) -> Column:
     """Distinct ids above ``last_id``, with no shuffle and no counting pass.
 

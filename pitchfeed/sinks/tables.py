@@ -75,7 +75,7 @@ RESULT_TABLES = STREAM_TABLES + BATCH_TABLES
 # Rows that could not be stored. Several jobs append at once, so these tables hand out no ids.
 REJECTED_RECORDS = Table(
     "rejected_records",
-    dict.fromkeys(["reason", "user_name", "text", "user_location", "hashtags", "user_verified"], "string"),
+    dict.fromkeys(["reason", "user_name", "text", "user_location", "hashtags", "verified_as_written"], "string"),
     numbered=False,
 )
 REJECTED_MESSAGES = Table(

@@ -29,8 +29,11 @@ class Broker(Protocol):
         A backlog is taken in batches of bounded size, unless it is wanted ``at_once``.
         """
 
+    def send(self, topic: str, messages: DataFrame, label: str | None = None) -> None:
+        """Add ``msg_id, payload`` rows to one topic. ``label`` names the delivery, should it be repeated."""
+
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Send ``topic, msg_id, payload`` rows. ``label`` names the delivery, should it be repeated."""
+        """Like :meth:`send`, to all the topics that a ``topic`` column names, in one pass."""
 
     def last_msg_id(self, topic: str) -> int:
         """The number after which a publisher continues numbering its messages."""
@@ -53,19 +56,18 @@ class FolderBroker:
     def stream(self, topic: str, at_once: bool = False) -> DataFrame:
         return file_stream(self._spark, MESSAGE, at_once).parquet(self._folder(topic), recursiveFileLookup=True)
 
+    def send(self, topic: str, messages: DataFrame, label: str | None = None) -> None:
+        with filesystem.staging_folder(self._spark, self._root) as staging:
+            written = f"{staging}/messages"
+            _as_received(messages).write.parquet(written)
+            filesystem.move_if_absent(self._spark, written, f"{self._root}/{topic}/{label or uuid.uuid4().hex}")
+
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         label = label or uuid.uuid4().hex
-        stored = messages.select(
-            "topic",
-            "msg_id",
-            F.lit(0).cast("long").alias("partition_no"),
-            F.col("msg_id").alias("msg_offset"),
-            F.current_timestamp().alias("received_at"),
-            F.col("payload").cast("binary"),
-        )
+        by_topic = _as_received(messages, "topic").sortWithinPartitions("topic", "msg_id")
         with filesystem.staging_folder(self._spark, self._root) as staging:
             written = f"{staging}/messages"
-            stored.sortWithinPartitions("topic", "msg_id").write.partitionBy("topic").parquet(written)
+            by_topic.write.partitionBy("topic").parquet(written)
             for part in filesystem.child_names(self._spark, written, "topic="):
                 target = f"{self._root}/{part.removeprefix('topic=')}/{label}"
                 filesystem.move_if_absent(self._spark, f"{written}/{part}", target)
@@ -111,6 +113,9 @@ class KafkaBroker:
     def stream(self, topic: str, at_once: bool = False) -> DataFrame:
         return from_kafka_records(self._spark.readStream.load(format="kafka", **self.read_options(topic, at_once)))
 
+    def send(self, topic: str, messages: DataFrame, label: str | None = None) -> None:
+        self.publish(messages.withColumn("topic", F.lit(topic)))
+
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         to_kafka_records(messages).write.save(format="kafka", **self._connection)
 
@@ -118,6 +123,17 @@ class KafkaBroker:
         return 0
 
 
+def _as_received(messages: DataFrame, *keep: str) -> DataFrame:
+    return messages.select(
+        *keep,
+        "msg_id",
+        F.lit(0).cast("long").alias("partition_no"),
+        F.col("msg_id").alias("msg_offset"),
+        F.current_timestamp().alias("received_at"),
+        F.col("payload").cast("binary"),
+    )
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's columns as messages. ``msg_id`` is unique in the topic and rises within each partition."""
     return records.select(

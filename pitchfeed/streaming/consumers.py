@@ -2,16 +2,19 @@
 
 import logging
 from collections import Counter
+from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchfeed.functions.places import CITIES
 from pitchfeed.metrics import CostMeter, RunCost
 from pitchfeed.operators.groups import broadcast_if_small
-from pitchfeed.operators.routes import Consumer
+from pitchfeed.operators.routes import REJECT_REASONS, Consumer
 from pitchfeed.operators.topic_health import committed_positions
 from pitchfeed.sinks.console import log_newest
 from pitchfeed.sinks.stores import Store
@@ -34,73 +37,95 @@ class ConsumerReport(NamedTuple):
     cost: RunCost
 
 
+class GroupPositions:
+    """Where a consumer group stands on one topic, by the store's commit log."""
+
+    def __init__(self, store: Store, group: str, topic: str) -> None:
+        self._store = store
+        self._group = group
+        self._topic = topic
+
+    def unread(self, messages: DataFrame) -> DataFrame:
+        """The messages from the group's latest commits on. A partition without a commit is read whole."""
+        own = (F.col("group_name") == self._group) & (F.col("topic") == self._topic)
+        positions = committed_positions(self._store.read(GROUP_OFFSETS).where(own), "id")
+        starts = materialize(positions.select("partition_no", "next_offset"), "starts")
+        return (
+            messages.join(broadcast_if_small(starts), "partition_no", "left")
+            .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
+            .drop("next_offset")
+        )
+
+    def commit(self, batch: DataFrame, label: str) -> None:
+        """Move the group past every message of the batch, skipped ones included."""
+        reached = batch.groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
+        commits = reached.withColumns({"group_name": F.lit(self._group), "topic": F.lit(self._topic)})
+        self._store.append(GROUP_OFFSETS, commits, label)
+
+
 class ConsumerRun:
-    """One run of a consumer: stores each batch exactly once, logs its ``show`` newest posts, and keeps count."""
+    """One run of a consumer, which stores each batch exactly once and keeps count.
+
+    Posts, rejects and counts all come from a single pass over a batch. It is cached only if a ``group`` has to
+    commit its position afterwards, or if the ``show`` newest posts are to be logged.
+    """
 
-    def __init__(self, consumer: Consumer, messages: DataFrame, store: Store, show: int = 0) -> None:
+    def __init__(
+        self, consumer: Consumer, messages: DataFrame, store: Store, group: str | None = None, show: int = 0
+    ) -> None:
         self._consumer = consumer
         self._messages = messages
         self._store = store
-        self._show = show
         self._meter = CostMeter(messages.sparkSession)
-        self._outcomes: Counter[str | None] = Counter()
+        self._stored = 0
+        self._skipped: Counter[str] = Counter()
+        self._cities = CITIES if "location" in consumer.table.columns else ()
         self._city_totals: Counter[str] = Counter()
-        self._has_cities = "location" in consumer.table.columns
-        if self._has_cities and store.exists(consumer.table):
+        if self._cities and store.exists(consumer.table):
             self._city_totals.update(dict(store.read(consumer.table).groupBy("location").count().collect()))
 
-    def start(self, options: StreamOptions) -> StreamingQuery:
-        judged = self._consumer.judge_messages(self._messages)
-        kept = dict.fromkeys(["msg_id", "partition_no", "msg_offset", "reason", *self._consumer.table.columns])
-        slim = judged.select(*kept, F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))
-        return start_output(slim, self._consumer.table.name, options, self._store_batch)
-
-    def report(self) -> ConsumerReport:
-        skipped = {reason: count for reason, count in self._outcomes.items() if reason}
-        return ConsumerReport(self._outcomes[None], skipped, dict(self._city_totals), self._meter.read())
-
-    def _store_batch(self, batch: DataFrame, label: str) -> None:
-        table, fit = self._consumer.table, F.col("reason").isNull()
-        with cached(batch):
-            # A handful of rows: one for each reason, and one for each city of the posts that fit.
-            city = F.when(fit, F.col("location")) if self._has_cities else F.lit(None)
-            tallies = batch.groupBy("reason", city).count().collect()
-            if any(reason for reason, _, _ in tallies):
-                rejects = batch.where(~fit).withColumn("topic", F.lit(self._consumer.topic))
-                self._store.append(REJECTED_MESSAGES, rejects, label)
-            is_new = self._store.append(table, batch.where(fit), label)
-            self._after_storing(batch, label)
-            log_newest(batch.where(fit).select("msg_id", *table.columns), self._show)
-        for reason, city_name, count in tallies if is_new else []:
-            self._outcomes[reason] += count
-            if city_name:
-                self._city_totals[city_name] += count
-        log.info("%s so far: %s", table.name, self.report())
-
-    def _after_storing(self, batch: DataFrame, label: str) -> None:
-        """Spark's checkpoint is the only position that a plain run keeps."""
-
-
-class GroupRun(ConsumerRun):
-    """A run that starts at a consumer group's positions in the store's commit log, and commits new ones.
-
-    A partition without a commit is read whole. Positions move past skipped messages too.
-    """
+        self._follow_ups: list[Callable[[DataFrame, str], None]] = []
+        if group:
+            positions = GroupPositions(store, group, consumer.topic)
+            self._messages = positions.unread(messages)
+            self._follow_ups.append(positions.commit)
+        if show:
+            shown = ["msg_id", *consumer.table.columns]
+            self._follow_ups.append(lambda batch, _: log_newest(batch.where("reason IS NULL").select(shown), show))
 
-    def __init__(self, consumer: Consumer, messages: DataFrame, store: Store, group: str, show: int = 0) -> None:
-        self._reader = {"group_name": F.lit(group), "topic": F.lit(consumer.topic)}
-        commits = store.read(GROUP_OFFSETS).where((F.col("group_name") == group) & (F.col("topic") == consumer.topic))
-        starts = materialize(committed_positions(commits, "id").select("partition_no", "next_offset"), "starts")
-        unread = (
-            messages.join(broadcast_if_small(starts), "partition_no", "left")
-            .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
-            .drop("next_offset")
+    def start(self, options: StreamOptions) -> StreamingQuery:
+        table, reason = self._consumer.table, F.col("reason")
+        judged = self._consumer.judge_messages(self._messages).select(
+            *dict.fromkeys(["msg_id", "partition_no", "msg_offset", "reason", *table.columns]),
+            F.lit(self._consumer.topic).alias("topic"),
+            F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
         )
-        super().__init__(consumer, unread, store, show)
+        return start_output(judged, table.name, options, self._take_batch)
 
-    def _after_storing(self, batch: DataFrame, label: str) -> None:
-        reached = batch.groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
-        self._store.append(GROUP_OFFSETS, reached.withColumns(self._reader), label)
+    def report(self) -> ConsumerReport:
+        return ConsumerReport(self._stored, dict(self._skipped), dict(self._city_totals), self._meter.read())
+
+    def _take_batch(self, batch: DataFrame, label: str) -> None:
+        with cached(batch) if self._follow_ups else nullcontext():
+            self._store_and_count(batch, label)
+            for follow_up in self._follow_ups:
+                follow_up(batch, label)
+        log.info("%s so far: %s", self._consumer.table.name, self.report())
+
+    def _store_and_count(self, batch: DataFrame, label: str) -> None:
+        table, reason = self._consumer.table, F.col("reason")
+        tests = {"stored": reason.isNull()} | {name: reason == name for name in REJECT_REASONS}
+        tests |= {city: reason.isNull() & (F.col("location") == city) for city in self._cities}
+        observation = Observation()
+        counted = batch.observe(observation, *[F.count_if(test).alias(name) for name, test in tests.items()])
+        is_new = self._store.append_or_reject(table, REJECTED_MESSAGES, counted, label)
+
+        tallies = observation.get
+        if is_new[table.name]:
+            self._stored += tallies["stored"]
+            self._city_totals += Counter({city: tallies[city] for city in self._cities})
+        if is_new[REJECTED_MESSAGES.name]:
+            self._skipped += Counter({name: tallies[name] for name in REJECT_REASONS})
 
 
 def run_consumers(runs: list[ConsumerRun], options: StreamOptions) -> list[ConsumerReport]:
@@ -127,5 +152,4 @@ def run_consumer(
     Messages that cannot be stored go to the reject table with the reason. After a stop or a crash, the same
     ``options`` resume without losing or repeating a message.
     """
-    run = GroupRun(consumer, messages, store, group, show) if group else ConsumerRun(consumer, messages, store, show)
-    return run_consumers([run], options)[0]
+    return run_consumers([ConsumerRun(consumer, messages, store, group, show)], options)[0]

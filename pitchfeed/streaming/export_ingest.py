@@ -23,7 +23,7 @@ def run_export_ingest(spark: SparkSession, folder: str, store: Store, options: S
             counts = batch.groupBy("file_name").agg(F.count("*"), *[F.count_if(name) for name in SELECTIONS])
             store.append(EXPORT_LEDGER, counts.toDF(*EXPORT_LEDGER.columns), label)
 
-    records = marked(stream_exports(spark, folder), keep=["file_name"])
+    records = marked(stream_exports(spark, folder), "file_name")
     wait_for([start_output(records, "export-ingest", options, load)], options)
 
 

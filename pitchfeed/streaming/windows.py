@@ -17,8 +17,8 @@ from pitchfeed.functions.payloads import to_message
 from pitchfeed.functions.times import epoch_seconds, period_number
 from pitchfeed.operators import windows
 from pitchfeed.operators.groups import newest_per_key
-from pitchfeed.operators.messages import WINDOW_FIELDS, decode_windows
-from pitchfeed.schemas import WINDOW_TOPIC
+from pitchfeed.operators.messages import decode_own, decode_windows
+from pitchfeed.schemas import WINDOW, WINDOW_FIELDS, WINDOW_TOPIC
 from pitchfeed.sinks.console import log_newest
 from pitchfeed.sinks.folders import FolderTable, KeyedTable
 from pitchfeed.sources.brokers import Broker, FolderBroker
@@ -27,8 +27,6 @@ from pitchfeed.workspace import cached
 
 log = logging.getLogger(__name__)
 
-WINDOW = "start_time string, end_time string, count bigint, usernames array<string>"
-
 # A snapshot message's id is the snapshot's number, then its window counted from the year 1, which fits in 35 bits.
 _WINDOW_BITS = 35
 _SECONDS_FROM_YEAR_1_TO_1970 = 62_135_596_800
@@ -49,12 +47,11 @@ def start_window_snapshots(messages: DataFrame, broker: Broker, options: StreamO
         since_year_1 = epoch_seconds("start_time") + _SECONDS_FROM_YEAR_1_TO_1970
         msg_id = period_number(since_year_1, windows.WINDOW_SECONDS) + (next(snapshot_numbers) << _WINDOW_BITS)
         snapshot = windows.window_summaries(counted).select(
-            F.lit(WINDOW_TOPIC).alias("topic"),
             msg_id.alias("msg_id"),
             F.col("start_time").alias("key"),
             to_message(*WINDOW_FIELDS).alias("payload"),
         )
-        broker.publish(snapshot.orderBy("msg_id"), label)
+        broker.send(WINDOW_TOPIC, snapshot.orderBy("msg_id"), label)
 
     counted = windows.posts_per_window_and_author(windows.verified_arrivals(messages))
     return start_output(counted, "window-snapshots", options, publish, "complete")
@@ -63,7 +60,7 @@ def start_window_snapshots(messages: DataFrame, broker: Broker, options: StreamO
 def latest_snapshot(broker: FolderBroker) -> DataFrame:
     """The windows of the last snapshot that :func:`start_window_snapshots` published."""
     first_id = broker.last_msg_id(WINDOW_TOPIC) >> _WINDOW_BITS << _WINDOW_BITS
-    return decode_windows(broker.read(WINDOW_TOPIC).where(F.col("msg_id") >= first_id)).select(*WINDOW_FIELDS)
+    return decode_own(broker.read(WINDOW_TOPIC).where(F.col("msg_id") >= first_id), WINDOW).select(*WINDOW_FIELDS)
 
 
 def run_closed_windows(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:

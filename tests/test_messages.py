@@ -37,6 +37,10 @@ def test_values_are_read_as_they_were_written(spark):
         '{"text": true}': "true",
         '{"text": 12}': "12",
         '{"text": 12.0}': "12.0",
+        '{"text": -9999999.0 }': "-9999999.0",
+        '{"text": 10000000.0}': "10000000.0",
+        '{"text":12.00}': "12.00",
+        '{"text": 12.0e0}': "12.0e0",
         '{"text": 12345678.50}': "12345678.50",
         '{"text": 1e3}': "1e3",
         '{"text": 99999999999999999999}': "99999999999999999999",

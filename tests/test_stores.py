@@ -18,6 +18,7 @@ from pitchfeed.sources.tables import SCHEMAS
 from tests.support import frame, moment, rows
 
 PAIRS = "key string, value bigint"
+REJECT = "msg_id bigint, topic string, reason string, payload binary"
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -58,6 +59,20 @@ def test_a_failed_append_stores_nothing_and_can_be_repeated(spark, any_store):
     assert any_store.append(GEO_LOCATION, located(spark, "a"), "batch-0")
 
 
+def test_one_pass_fills_several_tables_once_and_keeps_their_columns_apart(spark, any_store):
+    columns = "user_name string, text string, location string, " + REJECT
+    both = frame(spark, [("a", "x", "Delhi", 1, "t", None, b"{}"), ("b", None, "Delhi", 2, "t", "no_text", b"")], columns)
+    outcomes = [any_store.append_or_reject(GEO_LOCATION, REJECTED_MESSAGES, both, "batch-0") for _ in range(2)]
+    assert [set(outcome.values()) for outcome in outcomes] == [{True}, {False}]
+    assert rows(any_store.read(GEO_LOCATION), *GEO_LOCATION.columns) == [("a", "x", "Delhi")]
+    assert rows(any_store.read(REJECTED_MESSAGES), *REJECTED_MESSAGES.columns) == [(2, "t", "no_text", b"")]
+    assert any_store.read(GEO_LOCATION).columns == list(GEO_LOCATION.stored_columns)
+
+
+def test_a_store_says_what_it_is(any_store):
+    assert any_store.describe().startswith(("Parquet tables in /", "Apache Derby 10."))
+
+
 def test_a_reset_empties_results_keeps_history_and_reuses_no_id(spark, any_store):
     any_store.append(GEO_LOCATION, located(spark, "a"))
     any_store.append(BATCH_METRICS, spark.range(1).withColumns(dict.fromkeys(BATCH_METRICS.columns, F.lit(1.5))))
@@ -74,7 +89,7 @@ def test_a_reset_empties_results_keeps_history_and_reuses_no_id(spark, any_store
 
 def test_rejected_payloads_keep_their_bytes(spark, any_store):
     reject = (1, "topic", "bad_payload", b"\xff\x00")
-    any_store.append(REJECTED_MESSAGES, frame(spark, [reject], "msg_id bigint, topic string, reason string, payload binary"))
+    any_store.append(REJECTED_MESSAGES, frame(spark, [reject], REJECT))
     assert rows(any_store.read(REJECTED_MESSAGES), *REJECTED_MESSAGES.columns) == [reject]
 
 
