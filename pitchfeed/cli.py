@@ -3,11 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchfeed.jobs.batch_load import run_batch_job
-from pitchfeed.jobs.publisher import as_archive, publish_archive, publish_records, replay_archive
+from pitchfeed.jobs.publisher import as_archive, publish_archive, publish_records, replay_archive, republish_lost
 from pitchfeed.jobs.streaming_route import run_streaming_route
 from pitchfeed.operators import routes
 from pitchfeed.operators.archive import first_records, first_rows
@@ -27,21 +28,31 @@ from pitchfeed.streaming.runner import StreamOptions
 
 log = logging.getLogger(__name__)
 
+
+class _LiveTable(NamedTuple):
+    """A job for ``follow``. One that ``needs_order`` takes a backlog in one batch, as does one that is to forget."""
+
+    job: Callable[..., object]
+    topic: str = RAW_TOPIC
+    needs_order: bool = False
+    can_forget: bool = False
+
+
 _CONSUMERS = {"verified": routes.VERIFIED_CONSUMER, "geo": routes.GEO_CONSUMER, "team": routes.TEAM_CONSUMER}
 _LIVE_TABLES = {
-    "author-profiles": (RAW_TOPIC, live_tables.run_author_profiles),
-    "author-sessions": (RAW_TOPIC, live_tables.run_author_sessions),
-    "city-totals": (RAW_TOPIC, live_tables.run_city_totals),
-    "closed-windows": (RAW_TOPIC, windows.run_closed_windows),
-    "current-windows": (WINDOW_TOPIC, windows.run_current_windows),
-    "distinct-posts": (RAW_TOPIC, post_flows.run_distinct_posts),
-    "running-totals": (GEO_TOPIC, post_flows.run_running_totals),
-    "team-counts": (RAW_TOPIC, live_tables.run_team_sliding_counts),
-    "trending-tags": (RAW_TOPIC, live_tables.run_trending_tags),
-    "verified-authors": (RAW_TOPIC, live_tables.run_verified_authors),
-    "window-counts": (RAW_TOPIC, windows.run_live_counts),
+    "author-profiles": _LiveTable(live_tables.run_author_profiles),
+    "author-sessions": _LiveTable(live_tables.run_author_sessions, can_forget=True),
+    "city-totals": _LiveTable(live_tables.run_city_totals),
+    "closed-windows": _LiveTable(windows.run_closed_windows, needs_order=True),
+    "current-windows": _LiveTable(windows.run_current_windows, WINDOW_TOPIC),
+    "distinct-posts": _LiveTable(post_flows.run_distinct_posts, can_forget=True),
+    "running-totals": _LiveTable(post_flows.run_running_totals, GEO_TOPIC, needs_order=True),
+    "team-bursts": _LiveTable(live_tables.run_team_bursts, can_forget=True),
+    "team-counts": _LiveTable(live_tables.run_team_sliding_counts, can_forget=True),
+    "trending-tags": _LiveTable(live_tables.run_trending_tags, can_forget=True),
+    "verified-authors": _LiveTable(live_tables.run_verified_authors, can_forget=True),
+    "window-counts": _LiveTable(windows.run_live_counts, needs_order=True),
 }
-_ORDER_SENSITIVE_TABLES = ("closed-windows", "running-totals", "window-counts")
 _ARGUMENTS = {
     "--exports": {"required": True, "help": "CSV export, or folder of them"},
     "--archive": {"required": True, "help": "Parquet table of row_id and the 13 post fields"},
@@ -53,8 +64,9 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running with a batch this often, such as '10 seconds'"},
     "--first": {"type": int, "metavar": "N", "help": "trial run on the first N posts only"},
     "--rate": {"type": float, "metavar": "N", "help": "send at most N messages a second, in order"},
+    "--since": {"metavar": "TIME", "help": "only posts from this UTC time on, such as '2022-04-21 00:00:00'"},
     "--show": {"type": int, "metavar": "N", "default": 20, "help": "log the newest N rows of each batch"},
-    "--max-disorder": {"help": "forget messages once both topics have moved on by this, such as '10 minutes'"},
+    "--max-disorder": {"help": "bound the state: forget what lies this far back, such as '10 minutes'"},
     "--group": {"help": "start from this consumer group's committed offsets, and commit new ones"},
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},
 }
@@ -62,7 +74,10 @@ _ARGUMENTS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "follow" and arguments.max_disorder and not _LIVE_TABLES[arguments.live_table].can_forget:
+        parser.error(f"--max-disorder does not apply to {arguments.live_table}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pitchfeed").setLevel(logging.INFO)
     if arguments.command == "plans":
@@ -110,6 +125,12 @@ def _publish_archive(spark: SparkSession, arguments: argparse.Namespace) -> None
         replay_archive(archive, broker, arguments.rate)
 
 
+def _republish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Send the raw topic those of an archive's posts that it lacks."""
+    broker = open_broker(spark, arguments.broker)
+    republish_lost(spark.read.parquet(arguments.archive), broker.read(RAW_TOPIC), broker, arguments.since)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Route the raw topic to the verified, location, team and window-count topics."""
     broker = open_broker(spark, arguments.broker)
@@ -131,9 +152,10 @@ def _show_windows(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep one of the live tables up to date."""
-    topic, job = _LIVE_TABLES[arguments.live_table]
-    messages = open_broker(spark, arguments.broker).stream(topic, arguments.live_table in _ORDER_SENSITIVE_TABLES)
-    job(messages, arguments.table, _stream_options(arguments))
+    live = _LIVE_TABLES[arguments.live_table]
+    bound = {"max_disorder": arguments.max_disorder} if arguments.max_disorder else {}
+    messages = open_broker(spark, arguments.broker).stream(live.topic, at_once=live.needs_order or bool(bound))
+    live.job(messages, arguments.table, _stream_options(arguments), **bound)
 
 
 def _pair(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -197,11 +219,13 @@ def _parser() -> argparse.ArgumentParser:
     add("watch", _watch, "--exports", "--target", *streaming)
     add("publish", _publish, "--exports", "--broker", "--first", "--rate")
     add("publish-archive", _publish_archive, "--archive", "--broker", "--first", "--rate")
+    add("republish", _republish, "--archive", "--broker", "--since")
     add("stream", _stream, "--broker", *streaming)
     consume = add("consume", _consume, "--broker", "--target", *streaming, "--group", "--show")
     consume.add_argument("consumer", choices=_CONSUMERS)
     add("show-windows", _show_windows, "--broker", "--table", *streaming, "--show")
-    add("follow", _follow, "--broker", "--table", *streaming).add_argument("live_table", choices=_LIVE_TABLES)
+    follow = add("follow", _follow, "--broker", "--table", *streaming, "--max-disorder")
+    follow.add_argument("live_table", choices=_LIVE_TABLES)
     add("pair", _pair, "--broker", "--table", *streaming, "--max-disorder")
     add("end-to-end", _end_to_end, "--exports", "--target", "--first")
     add("reset", _reset, "--target")

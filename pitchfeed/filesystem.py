@@ -38,6 +38,12 @@ def has_children(spark: SparkSession, folder: str) -> bool:
     return system.exists(location) and system.listStatusIterator(location).hasNext()
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``; 0 if it does not exist."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
     """Rename ``source`` to ``target`` in one step. Return False, changing nothing, if ``target`` exists."""
     system, location = _locate(spark, target)

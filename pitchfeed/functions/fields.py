@@ -10,7 +10,7 @@ TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 # Exports that passed through a float column write 12 as 12.0. Fifteen digits still fit a double exactly.
-_COUNT_PATTERN = r"\A([0-9]{1,15})(?:\.0)?\z"
+_COUNT_PATTERN = r"\A[0-9]{1,15}(?:\.0)?\z"
 
 
 def is_true(flag: Column | str) -> Column:
@@ -35,7 +35,8 @@ def database_boolean(flag: Column | str) -> Column:
 
 def parse_count(text: Column | str) -> Column:
     """A follower, friend or favourite count; null for forms such as ``-1``, ``1,204`` and ``3.4K``."""
-    return F.regexp_extract(text, _COUNT_PATTERN, 1).try_cast("long")
+    # Testing first is much cheaper than a try_cast, which builds an exception for every bad value.
+    return F.when(F.rlike(text, F.lit(_COUNT_PATTERN)), F.substring_index(text, ".", 1).cast("long"))
 
 
 def fingerprint(*values: Column | str) -> Column:

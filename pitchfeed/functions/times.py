@@ -17,8 +17,8 @@ def _epoch() -> Column:
 
 def epoch_seconds(text: Column | str = "date") -> Column:
     """Seconds since 1970 of a real time written exactly ``yyyy-MM-dd HH:mm:ss``; null for anything else."""
-    written = F.regexp_extract(text, _TIME_PATTERN, 0)
-    return (written.try_cast("timestamp_ntz") - _epoch()).cast("long")
+    written = F.col(text) if isinstance(text, str) else text
+    return (F.when(written.rlike(_TIME_PATTERN), written.try_cast("timestamp_ntz")) - _epoch()).cast("long")
 
 
 def parse_time(text: Column | str = "date") -> Column:

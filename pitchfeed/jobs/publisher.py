@@ -5,8 +5,10 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchfeed.functions.times import parse_time
 from pitchfeed.operators.messages import raw_payload
 from pitchfeed.operators.ordered import with_position
+from pitchfeed.operators.topic_health import posts_not_on_topic
 from pitchfeed.schemas import POST_FIELDS, RAW_TOPIC
 from pitchfeed.sources.brokers import Broker
 from pitchfeed.workspace import materialize, materialize_counted
@@ -23,6 +25,16 @@ def publish_records(records: DataFrame, broker: Broker, topic: str = RAW_TOPIC)
     broker.send(topic, records.select(msg_id.alias("msg_id"), raw_payload().alias("payload")))
 
 
+def republish_lost(archive: DataFrame, sent: DataFrame, broker: Broker, since: str | None = None) -> None:
+    """Publish, once each and in archive order, the archived posts that none of the ``sent`` messages carries.
+
+    ``since`` is a time written like a post's date. Give it if the topic has let older messages expire.
+    """
+    if since is not None:
+        archive = archive.where(parse_time() >= parse_time(F.lit(since)))
+    publish_archive(materialize(posts_not_on_topic(archive, sent), "lost-posts"), broker)
+
+
 def replay_archive(
     archive: DataFrame, broker: Broker, per_second: float, seconds_between: float = 5, topic: str = RAW_TOPIC
 ) -> None:

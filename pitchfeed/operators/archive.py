@@ -7,7 +7,7 @@ from pitchfeed.functions.fields import is_true, is_verified, parse_count
 from pitchfeed.functions.places import city_of, city_or_other
 from pitchfeed.functions.tags import tag_list
 from pitchfeed.functions.times import day_of, parse_time
-from pitchfeed.operators.groups import task_bundle, top_per_group
+from pitchfeed.operators.groups import top_per_group
 from pitchfeed.schemas import POST_FIELDS, POST_IDENTITY
 from pitchfeed.session import parallel_tasks
 
@@ -56,16 +56,21 @@ def first_records(records: DataFrame, count: int = TRIAL_POSTS) -> DataFrame:
 def city_sample(archive: DataFrame, per_city: int = TRIAL_POSTS // 3, seed: int = 0) -> DataFrame:
     """An even random draw from Delhi, Mumbai and elsewhere; ``weight`` is the rows that each one stands for.
 
-    The rows with the smallest hash of ``row_id`` are drawn, so the draw does not depend on file layout.
+    The rows with the smallest hash of ``row_id`` are drawn, so the draw does not depend on file layout. Counting
+    the hashes by their length in bits tells how short a drawn one must be, and only such rows are ever sorted.
     """
+    ticket = F.shiftrightunsigned(F.xxhash64("row_id", F.lit(seed)), 1)
     located = archive.select("row_id", city_or_other().alias("city"), "user_name", "text")
-    lottery = [F.xxhash64("row_id", F.lit(seed)), "row_id"]
-    finalists = top_per_group(located.withColumn("bundle", task_bundle()), ["city", "bundle"], lottery, per_city)
-    drawn = top_per_group(finalists, ["city"], lottery, per_city)
-    # Three rows at most.
-    sizes = F.broadcast(located.groupBy("city").agg(F.count("*").alias("city_rows")))
+    entrants = located.withColumn("bits", F.ceil(F.log2(ticket + 1.0)))
+
+    city, rows = Window.partitionBy("city"), F.col("count")
+    shorter, city_rows = F.sum(rows).over(city.orderBy("bits")) - rows, F.sum(rows).over(city)
+    lengths = entrants.groupBy("city", "bits").count().withColumns({"shorter": shorter, "city_rows": city_rows})
+    # At most 64 lengths for each of three cities.
+    finalists = entrants.join(F.broadcast(lengths.where(F.col("shorter") < per_city)), ["city", "bits"])
     weight = F.col("city_rows") / F.least("city_rows", F.lit(per_city))
-    return drawn.join(sizes, "city").select(*located.columns, weight.alias("weight"))
+    drawn = top_per_group(finalists, ["city"], [ticket, "row_id"], per_city)
+    return drawn.select(*located.columns, weight.alias("weight"))
 
 
 def without_copies(stored: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from pitchfeed.functions.fields import is_verified, parse_count
 from pitchfeed.functions.places import city_or_other
 from pitchfeed.functions.tags import names_any_team, sole_team
-from pitchfeed.functions.times import DAY, day_of, monday_of, period_start
+from pitchfeed.functions.times import DAY, MINUTE, day_of, epoch_seconds, monday_of, period_start
 from pitchfeed.operators.columns import evaluate_once, per_team, with_author, with_event_time
 from pitchfeed.operators.folds import last_of, row_count
 from pitchfeed.operators.groups import top_per_group
-from pitchfeed.operators.ordered import with_preceding
+from pitchfeed.operators.ordered import with_nearby_sums, with_preceding
 from pitchfeed.operators.windows import WINDOW_SECONDS, verified_events
 from pitchfeed.workspace import materialize
 
@@ -136,6 +136,35 @@ def fan_retention(archive: DataFrame) -> DataFrame:
     return cohorts.withColumn("retention", F.col("active_authors") / F.col("cohort_size"))
 
 
+def shared_names(archive: DataFrame) -> DataFrame:
+    """Names that stand for several accounts, told apart by when they were created, and the busiest one's share."""
+    accounts = with_author(archive).groupBy("user_name", epoch_seconds("user_created").alias("created")).count()
+    dated_posts = F.when(F.col("created").isNotNull(), F.col("count"))
+    names = accounts.groupBy("user_name").agg(
+        F.count("created").alias("accounts"),
+        F.sum(dated_posts).alias("posts"),
+        (F.max(dated_posts) / F.sum(dated_posts)).alias("main_account_share"),
+    )
+    return names.where(F.col("accounts") > 1)
+
+
+def posting_peaks(archive: DataFrame, min_posts: int = 3, seconds: int = MINUTE) -> DataFrame:
+    """Authors who once posted ``min_posts`` times within ``seconds``, with the earliest of their busiest spans.
+
+    A span may start at any second, so a flood that straddles a window boundary counts in full.
+    """
+    per_second = (
+        with_event_time(with_author(archive)).groupBy("user_name", F.unix_seconds("event_time").alias("second")).count()
+    )
+    spans = with_nearby_sums(per_second, by=["user_name"], position="second", value="count", span=(0, seconds - 1))
+    peaks = spans.groupBy("user_name").agg(
+        F.sum("count").alias("posts"),
+        F.max("span").alias("peak_posts"),
+        F.timestamp_seconds(F.max_by("second", F.struct("span", -F.col("second")))).alias("peak_start"),
+    )
+    return peaks.where(F.col("peak_posts") >= min_posts)
+
+
 def latest_profiles(archive: DataFrame) -> DataFrame:
     """``user_name, row_id, verified`` and the three counts, from each author's last row with all three valid."""
     counts = F.struct(*[parse_count(f"user_{name}").alias(name) for name in PROFILE_COUNTS])

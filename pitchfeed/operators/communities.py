@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.operators.folds import sum_of
-from pitchfeed.operators.graphs import follow_merges, rename_ends
+from pitchfeed.operators.graphs import both_ways, follow_merges, rename_ends
 from pitchfeed.operators.groups import with_group_totals
 from pitchfeed.operators.links import Attach, laid_out
 from pitchfeed.workspace import materialize, materialize_counted
@@ -22,7 +22,7 @@ def find_communities(edges: DataFrame, sweeps: Sequence[int] = (5, 4, 3)) -> Dat
     ``sweeps``, the communities become the nodes of a smaller graph. Unlike plain label spreading, this
     charges a community for its size, so that one much-mentioned account does not swallow the network.
     """
-    links = edges.select("src", "dst").union(edges.select("dst", "src")).withColumn("weight", F.lit(1))
+    links = both_ways(edges).withColumn("weight", F.lit(1))
     total_volume = links.count()
     volumes = links.select(F.col("src").alias("community"), F.col("weight").alias("volume"))
     levels = []

@@ -70,18 +70,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into whichever of
     itself and its neighbours draws the lowest lot. The graph shrinks by a constant factor each time, so
-    even a long chain takes a logarithmic number of steps, and a hub's neighbours are never gathered.
+    even a long chain takes a logarithmic number of steps, and a hub's neighbours are never gathered. In every
+    other step a node may not choose itself, which merges all the leaves of a hub at once rather than by halves.
     """
     merges = [nodes.select("node", F.col("node").alias("component"))]
     remaining = edges.count()
     while remaining:
-        merges.append(materialize(_lowest_lots(edges, seed=len(merges)), "merges"))
+        step = len(merges)
+        merges.append(materialize(_lowest_lots(edges, seed=step, may_stay=step % 2 == 0), "merges"))
         renamed = rename_ends(edges, merges[-1])
         undirected = renamed.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         edges, remaining = materialize_counted(undirected.distinct(), "contracted-edges")
     return follow_merges(merges)
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge and its reverse, from one scan."""
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
+
+
 def rename_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
     """Rename both ends by a stored table of old and new names, dropping edges whose ends then coincide."""
     renamed = edges.join(names.toDF("src", "new_src"), "src").join(names.toDF("dst", "new_dst"), "dst")
@@ -101,9 +109,9 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
     return final.toDF(*merges[0].columns)
 
 
-def _lowest_lots(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_lots(edges: DataFrame, seed: int, may_stay: bool) -> DataFrame:
     def lot(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("lot"), F.col(name).alias("node"))
 
-    ends = edges.select("src", "dst").union(edges.select("dst", "src")).toDF("node", "neighbour")
-    return ends.groupBy("node").agg(F.least(lot("node"), F.min(lot("neighbour")))["node"].alias("component"))
+    lowest = F.least(lot("src"), F.min(lot("dst"))) if may_stay else F.min(lot("dst"))
+    return both_ways(edges).groupBy("src").agg(lowest["node"]).toDF("node", "component")

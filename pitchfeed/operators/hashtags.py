@@ -1,10 +1,10 @@
 """Hashtags: the most used, those used together, and the teams they lean to."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.tags import names_any_team, names_team, tag_set
-from pitchfeed.functions.times import HOUR, day_of, period_start
+from pitchfeed.functions.times import HOUR, day_of
 from pitchfeed.operators.cities import with_city
 from pitchfeed.operators.columns import evaluate_once, with_event_time
 from pitchfeed.operators.groups import top_per_group
@@ -28,12 +28,10 @@ def top_team_tags(posts: DataFrame, places: int = 10) -> DataFrame:
     return leaders.select("day", "city", "place", "tag", "posts", "authors")
 
 
-def hourly_tag_counts(posts: DataFrame) -> DataFrame:
-    """``hour_start, tag, posts``, of a batch or of a stream."""
-    uses = with_event_time(posts).select(
-        period_start("event_time", HOUR).alias("hour_start"), F.explode(tag_set()).alias("tag")
-    )
-    return uses.groupBy("hour_start", "tag").agg(F.count("*").alias("posts"))
+def hourly_tag_counts(events: DataFrame) -> DataFrame:
+    """``hour_start, tag, posts`` by ``event_time``, of a batch or of a stream."""
+    counted = events.withColumn("tag", F.explode(tag_set())).groupBy(F.window("event_time", "1 hour"), "tag").count()
+    return counted.select("window.start", "tag", "count").toDF("hour_start", "tag", "posts")
 
 
 def trending_board(counts: DataFrame, places: int = 5) -> DataFrame:
@@ -117,19 +115,19 @@ def _memberships(posts: DataFrame) -> DataFrame:
     """An edge from each tag (``src``) to each distinct list that holds it (``dst``).
 
     It carries the list's ``posts``, the tag's number of ``neighbours`` there, the tag's own anchor scores
-    and the sums of the anchor scores in the list.
+    and the sums of the anchor scores in the list. Store the result, as lists are numbered anew on every reading.
     """
 
-    def anchor_score(team, tag):
+    def anchor_score(team: str, tag: Column | str) -> Column:
         named = sum(names_team(other, tag).cast("double") for other in _SCORES)
         return F.when(names_team(team, tag), 1 / named).otherwise(0.0)
 
-    def anchor_total(team):
+    def anchor_total(team: str) -> Column:
         return F.aggregate("tags", F.lit(0.0), lambda total, tag: total + anchor_score(team, tag))
 
     lists = _tag_sets(posts).select(
         "*",
-        F.unhex(F.sha2(F.to_json("tags"), 256)).alias("dst"),
+        F.monotonically_increasing_id().alias("dst"),
         (F.size("tags") - 1).alias("neighbours"),
         *[anchor_total(team).alias(f"anchor_{score}") for team, score in _SCORES.items()],
     )

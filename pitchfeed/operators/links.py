@@ -10,7 +10,7 @@ from pitchfeed.operators.groups import salt
 from pitchfeed.session import shuffle_partitions
 from pitchfeed.workspace import cached
 
-# A source with fewer edges than this is not worth splitting, whatever its share.
+# Fewer edges than this are not worth dividing among tasks, be they one source's or the whole graph's.
 MIN_HUB_EDGES = 50_000
 
 Attach = Callable[..., DataFrame]
@@ -24,7 +24,7 @@ def laid_out(edges: DataFrame, edge_count: int, min_hub_edges: int = MIN_HUB_EDG
     read from a stored table, from which a lost executor's share is rebuilt. The edges of a hub, a source
     with more than a partition's share of them, are spread over all partitions and its value is sent to each.
     """
-    partitions = shuffle_partitions(edges.sparkSession)
+    partitions = min(shuffle_partitions(edges.sparkSession), edge_count // min_hub_edges + 1)
     hubs = _hubs(edges, max(min_hub_edges, edge_count / partitions)) if edge_count > min_hub_edges else []
     is_hub = F.col("src").isin(hubs)
     keys = ["src", "_shard"] if hubs else ["src"]

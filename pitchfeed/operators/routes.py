@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.fields import is_exactly_true, is_verified
+from pitchfeed.functions.fields import fingerprint, is_exactly_true, is_verified
 from pitchfeed.functions.places import city_of, names_city
 from pitchfeed.functions.tags import (
     is_tag_list,
@@ -17,25 +17,25 @@ from pitchfeed.functions.tags import (
 )
 from pitchfeed.operators.columns import evaluate_once
 from pitchfeed.operators.messages import decode, readable_posts, routed_payload
-from pitchfeed.schemas import GEO_TOPIC, QUARANTINE_TOPIC, TEAM_TOPIC, VERIFIED_TOPIC
+from pitchfeed.schemas import GEO_TOPIC, POST_FIELDS, POST_TOPICS, QUARANTINE_TOPIC, TEAM_TOPIC, VERIFIED_TOPIC
 from pitchfeed.sinks.tables import GEO_LOCATION, TEAM_MENTIONS, VERIFIED_TWEETS, Table
 
 # Why a consumer may be unable to store a message, in the order in which the reasons are tried.
 REJECT_REASONS = ("bad_payload", "no_city", "bad_list", "no_team_tag", "no_user_name", "no_text")
 
 
+def topic_tests() -> dict[str, Column]:
+    """For each post topic, whether a post belongs on it. Never null."""
+    return {VERIFIED_TOPIC: is_verified(), GEO_TOPIC: names_city(), TEAM_TOPIC: names_team_in_brackets()}
+
+
 def route(messages: DataFrame) -> DataFrame:
     """Turn raw messages into ``topic, msg_id, payload``: one row for each topic that a post fits.
 
     Unreadable messages go to the quarantine topic with their original bytes. Each message is parsed once
     and encoded at most once, however many topics it goes to.
     """
-    fits = {
-        VERIFIED_TOPIC: is_verified(),
-        GEO_TOPIC: names_city(),
-        TEAM_TOPIC: names_team_in_brackets(),
-        QUARANTINE_TOPIC: ~F.col("readable"),
-    }
+    fits = topic_tests() | {QUARANTINE_TOPIC: ~F.col("readable")}
     topics = F.array_remove(F.array(*[F.when(test, topic).otherwise("") for topic, test in fits.items()]), "")
     wanted = evaluate_once(decode(messages), "topics", topics).where(F.size("topics") > 0)
     payload = F.when(F.col("readable"), routed_payload().cast("binary")).otherwise(F.col("payload"))
@@ -136,3 +136,26 @@ def route_differences(posts: DataFrame) -> DataFrame:
     }
     routes = [F.struct(F.lit(name).alias("route"), reason.alias("reason")) for name, reason in reasons.items()]
     return posts.select("row_id", F.inline(F.array(*routes))).where(F.col("reason").isNotNull())
+
+
+def routing_faults(messages: DataFrame) -> DataFrame:
+    """Per post topic of a backlog: its messages, and how many are unreadable, strays or resends.
+
+    A stray does not belong on the topic, and a resend repeats all fields of a post that does. ``missing_posts``
+    belong on the topic but are only found on the other two.
+    """
+    posts = decode(messages.where(F.col("topic").isin(*POST_TOPICS)))
+    fits = [test.alias(f"fits_{topic}") for topic, test in topic_tests().items()]
+    copies_on = posts.groupBy("readable", fingerprint(*POST_FIELDS), *fits).agg(
+        *[F.count_if(F.col("topic") == topic).alias(topic) for topic in POST_TOPICS]
+    )
+    cells = [cell for topic in POST_TOPICS for cell in (F.lit(topic), topic, f"fits_{topic}")]
+    by_topic = copies_on.select("readable", F.stack(F.lit(len(POST_TOPICS)), *cells).alias("topic", "copies", "fits"))
+    readable, copies, belongs = F.col("readable"), F.col("copies"), F.col("fits")
+    return by_topic.groupBy("topic").agg(
+        F.sum(copies).alias("messages"),
+        F.sum(F.when(~readable, copies).otherwise(0)).alias("unreadable"),
+        F.sum(F.when(readable & ~belongs, copies).otherwise(0)).alias("strays"),
+        F.sum(F.when(belongs & (copies > 0), copies - 1).otherwise(0)).alias("resends"),
+        F.count_if(belongs & (copies == 0)).alias("missing_posts"),
+    )

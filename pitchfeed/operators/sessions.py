@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.times import MINUTE, period_number
+from pitchfeed.functions.times import MINUTE
 from pitchfeed.operators.columns import with_author, with_event_time
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 PROFILE_FIELDS = ("user_location", "user_description", "user_followers", "user_verified")
 
 
-def activity_slots(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def activity_slots(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each author's first post, last post and number of posts in every time ``slot`` as long as the gap.
 
     Posts in one slot are always in one session, so these few numbers stand for all of them. Spark's
     ``session_window`` would instead send every post of a busy author to the same task.
     """
-    slot = period_number(F.unix_seconds("event_time"), gap_seconds).alias("slot")
     return (
-        with_event_time(with_author(posts))
-        .groupBy("user_name", slot)
+        with_author(events)
+        .groupBy("user_name", F.window("event_time", f"{gap_seconds} seconds"))
         .agg(
             F.min("event_time").alias("first_post"),
             F.max("event_time").alias("last_post"),
             F.count("*").alias("posts"),
         )
+        .select("user_name", F.col("window.start").alias("slot"), "first_post", "last_post", "posts")
     )
 
 

@@ -7,7 +7,7 @@ from pitchfeed.functions.fields import is_verified, parse_count
 from pitchfeed.functions.literals import constant
 from pitchfeed.functions.places import city_or_other
 from pitchfeed.functions.tags import tag_set
-from pitchfeed.functions.times import HOUR, day_of, period_start
+from pitchfeed.functions.times import day_of
 from pitchfeed.operators.columns import evaluate_once, per_team, with_author, with_event_time
 from pitchfeed.operators.groups import task_bundle
 from pitchfeed.operators.watchlist import Watchlist, per_watched_team
@@ -54,8 +54,8 @@ def rolling_reach(summaries: DataFrame, days: int = 7) -> DataFrame:
 def hourly_authors(events: DataFrame) -> DataFrame:
     """``posts`` and estimated distinct ``authors`` per hour of ``event_time``, of a batch or of a stream."""
     authors = F.hll_sketch_estimate(F.hll_sketch_agg(_author(), _DISTINCT_PRECISION))
-    hours = events.groupBy(period_start("event_time", HOUR).alias("hour_start"))
-    return hours.agg(F.count("*").alias("posts"), authors.alias("authors"))
+    hours = events.groupBy(F.window("event_time", "1 hour")).agg(F.count("*").alias("posts"), authors.alias("authors"))
+    return hours.select(F.col("window.start").alias("hour_start"), "posts", "authors")
 
 
 def frequent_tags(posts: DataFrame, min_share: float = 0.0045) -> DataFrame:

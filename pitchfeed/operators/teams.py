@@ -15,7 +15,7 @@ from pitchfeed.operators.columns import per_team, with_event_time
 from pitchfeed.operators.folds import sum_of
 from pitchfeed.operators.groups import salt
 from pitchfeed.operators.ordered import with_nearby_sums, with_preceding
-from pitchfeed.operators.windows import WINDOW_SECONDS
+from pitchfeed.operators.windows import WINDOW_SECONDS, event_window
 from pitchfeed.workspace import materialize
 
 _HOURS_PER_DAY = DAY // HOUR
@@ -67,17 +67,18 @@ def hourly_share(posts: DataFrame) -> DataFrame:
     )
 
 
-def bursts(posts: DataFrame, min_posts: int = 3, factor: int = 5, baseline_windows: int = 30) -> DataFrame:
-    """Runs of adjacent hot 10-second windows per team.
+def window_counts(events: DataFrame) -> DataFrame:
+    """``team, window, posts`` of a batch or of a stream, with the 10-second windows numbered from 1970."""
+    counted = per_team(events).groupBy("team", event_window()).agg(F.count("*").alias("posts"))
+    return counted.withColumn("window", period_number(F.unix_seconds("window.start"), WINDOW_SECONDS))
+
+
+def bursts(counted: DataFrame, min_posts: int = 3, factor: int = 5, baseline_windows: int = 30) -> DataFrame:
+    """From :func:`window_counts`, each team's runs of adjacent hot windows.
 
     A window is hot if it has ``min_posts`` posts and ``factor`` times the mean of the ``baseline_windows``
     before it, empty ones included.
     """
-    counted = (
-        with_event_time(per_team(posts))
-        .groupBy("team", period_number(F.unix_seconds("event_time"), WINDOW_SECONDS).alias("window"))
-        .agg(F.count("*").alias("posts"))
-    )
     compared = with_nearby_sums(counted, by=["team"], position="window", value="posts", before=(-baseline_windows, -1))
     count, window = F.col("posts"), F.col("window")
     hot = compared.where((count >= min_posts) & (count * baseline_windows >= F.col("before") * factor))
@@ -121,10 +122,10 @@ def crowd_around_verified(archive: DataFrame, seconds: int = MINUTE) -> DataFram
     )
 
 
-def sliding_counts(posts: DataFrame, length: str = "5 minutes", every: str = "1 minute") -> DataFrame:
-    """Each team's posts and verified posts per sliding window, of a batch or of a stream."""
+def sliding_counts(events: DataFrame, length: str = "5 minutes", every: str = "1 minute") -> DataFrame:
+    """Each team's posts and verified posts per sliding window of ``event_time``, of a batch or of a stream."""
     counted = (
-        with_event_time(per_team(posts))
+        per_team(events)
         .withColumn("verified", is_verified())
         .groupBy(F.window("event_time", length, every), "team")
         .agg(F.count("*").alias("posts"), F.count_if("verified").alias("verified_posts"))

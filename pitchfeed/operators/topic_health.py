@@ -1,4 +1,4 @@
-"""How well topics are delivered and read: lost offsets, delays, late posts and consumer lag."""
+"""How well topics are delivered: lost offsets and posts, delays, late posts and partition load."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,6 @@ from pitchfeed.functions.fields import fingerprint
 from pitchfeed.functions.times import DAY, HOUR, MINUTE, day_of, period_start
 from pitchfeed.operators.columns import with_event_time
 from pitchfeed.operators.folds import last_of, max_of
-from pitchfeed.operators.groups import broadcast_if_small
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.ordered import with_preceding
 from pitchfeed.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS, verified_arrivals
@@ -106,41 +105,6 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     )
 
 
-def committed_positions(commits: DataFrame, order: str = "commit_id") -> DataFrame:
-    """Each group's ``next_offset`` per topic and partition: its latest commit, even if that is a rewind."""
-    return commits.groupBy("group_name", "topic", "partition_no").agg(
-        F.max_by("next_offset", order).alias("next_offset")
-    )
-
-
-def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """The unread messages of each group on every partition of the topics on which it has committed."""
-    partition = ["topic", "partition_no"]
-    reader = ["group_name", *partition]
-    backlog = F.struct(F.count("*").alias("unread"), F.min("received_at").alias("oldest_unread"))
-
-    positions = materialize(committed_positions(commits), "group-positions")
-    whole = messages.groupBy(*partition).agg(backlog.alias("whole"))
-    remaining = (
-        messages.join(broadcast_if_small(positions), partition)
-        .where(F.col("msg_offset") >= F.col("next_offset"))
-        .groupBy(*reader)
-        .agg(backlog.alias("remaining"))
-    )
-    readers = whole.join(positions.select("group_name", "topic").distinct(), "topic")
-    lag = F.when(F.col("next_offset").isNull(), F.col("whole")).otherwise(F.col("remaining"))
-    return (
-        readers.join(positions, reader, "left")
-        .join(remaining, reader, "left")
-        .select(
-            *reader,
-            "next_offset",
-            F.zeroifnull(lag["unread"]).alias("unread"),
-            lag["oldest_unread"].alias("oldest_unread"),
-        )
-    )
-
-
 def reconcile(archive: DataFrame, messages: DataFrame) -> DataFrame:
     """Per event day, how many posts the archive and the topic share, hold alone and hold repeatedly."""
 
@@ -167,6 +131,15 @@ def reconcile(archive: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def posts_not_on_topic(archive: DataFrame, messages: DataFrame) -> DataFrame:
+    """The newest archive row of every post that no message carries. Posts are compared by digest."""
+    post = fingerprint(*POST_IDENTITY).alias("post")
+    sent = readable_posts(messages, POST_IDENTITY).select(post, F.lit(True).alias("sent"))
+    sightings = archive.select(post, "row_id").unionByName(sent, allowMissingColumns=True)
+    newest = sightings.groupBy("post").agg(F.max("row_id").alias("row_id"), F.count("sent").alias("messages"))
+    return archive.join(newest.where(F.col("messages") == 0), "row_id", "left_semi")
+
+
 def _with_newest_seen(messages: DataFrame) -> DataFrame:
     """The verified posts, each with the greatest event time among those that arrived before it."""
     arrivals = materialize(verified_arrivals(messages), "verified-arrivals")

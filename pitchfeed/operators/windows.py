@@ -7,7 +7,7 @@ from pitchfeed.functions.fields import is_verified
 from pitchfeed.functions.payloads import may_say_true
 from pitchfeed.functions.times import format_time
 from pitchfeed.operators.columns import with_event_time
-from pitchfeed.operators.messages import readable_posts
+from pitchfeed.operators.messages import decode_windows, readable_posts
 
 # The window length, and how long a stream waits for posts that arrive out of order.
 WINDOW_SECONDS = 10
@@ -67,3 +67,29 @@ def window_summaries(counted: DataFrame) -> DataFrame:
 def verified_windows(posts: DataFrame) -> DataFrame:
     """The summary of every window that holds a verified post, in time order."""
     return window_summaries(posts_per_window_and_author(verified_events(posts))).orderBy("start_time")
+
+
+def revisions(window_messages: DataFrame) -> DataFrame:
+    """Per window on the window-count topic: how often it was sent, with which counts, and when it settled.
+
+    ``settled_at`` is when the last count first arrived. A ``peak_count`` above the last shows lost stream state.
+    """
+    versions = (
+        decode_windows(window_messages)
+        .dropna(subset=["start_time", "count"])
+        .groupBy("start_time", "count")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_id").alias("first_id"),
+            F.max("msg_id").alias("last_id"),
+            F.min("received_at").alias("received_at"),
+        )
+    )
+    return versions.groupBy("start_time").agg(
+        F.sum("messages").alias("messages"),
+        F.count("*").alias("distinct_counts"),
+        F.min_by("count", "first_id").alias("first_count"),
+        F.max_by("count", "last_id").alias("last_count"),
+        F.max("count").alias("peak_count"),
+        F.max_by("received_at", "last_id").alias("settled_at"),
+    )

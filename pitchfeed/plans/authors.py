@@ -87,3 +87,30 @@ SELECT team, cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, count
     cohort_size, count(*) / cohort_size AS retention
 FROM active JOIN members USING (team, user_name) JOIN sizes USING (team, cohort_week)
 GROUP BY team, cohort_week, week, cohort_size"""
+
+
+def shared_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that several accounts use, whose posts every report by author therefore mixes."""
+    return authors.shared_names(read_table(spark, data_dir, "tweets"))
+
+
+SHARED_USER_NAMES_SQL = f"""
+WITH accounts AS (
+    SELECT user_name, count(*) AS n FROM tweets
+    WHERE user_name IS NOT NULL AND {sql.time_of("user_created")} IS NOT NULL GROUP BY user_name, user_created)
+SELECT user_name, count(*) AS accounts, sum(n)::BIGINT AS posts, max(n) / sum(n) AS main_account_share
+FROM accounts GROUP BY user_name HAVING count(*) > 1"""
+
+
+def rapid_posters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors who posted three times or more within a minute, and so can make a window look busy on their own."""
+    return authors.posting_peaks(read_table(spark, data_dir, "tweets"))
+
+
+RAPID_POSTERS_SQL = f"""
+WITH spans AS (
+    SELECT user_name, event_time, count(*) OVER (
+        PARTITION BY user_name ORDER BY event_time RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n
+    FROM {_AUTHORED_EVENTS_SQL})
+SELECT user_name, count(*) AS posts, max(n) AS peak_posts, first(event_time ORDER BY n DESC, event_time) AS peak_start
+FROM spans GROUP BY user_name HAVING peak_posts >= 3"""

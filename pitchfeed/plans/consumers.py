@@ -134,11 +134,7 @@ def window_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_window_consumer(messages, new_table_path(spark), from_the_start(spark))
 
 
-WINDOW_CONSUMER_JOB_SQL = f"""
-SELECT msg_id, {sql.member("start_time")} AS start_time, {sql.member("end_time")} AS end_time,
-    CASE WHEN json_type(body, '$.count') LIKE '%BIGINT' THEN try_cast(body ->> '$.count' AS BIGINT) END AS count,
-    CASE WHEN json_type(body, '$.usernames') = 'ARRAY' THEN body ->> '$.usernames[*]' END AS usernames
-FROM {sql.json_objects("window_messages")} WHERE start_time IS NOT NULL"""
+WINDOW_CONSUMER_JOB_SQL = f"SELECT msg_id, start_time, end_time, count, usernames FROM {sql.WINDOWS}"
 
 
 def window_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +144,7 @@ def window_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_SNAPSHOT_UPSERT_SQL = f"""
-SELECT start_time, end_time, count, usernames, msg_id FROM ({WINDOW_CONSUMER_JOB_SQL})
+SELECT start_time, end_time, count, usernames, msg_id FROM {sql.WINDOWS}
 WHERE count IS NOT NULL QUALIFY msg_id = max(msg_id) OVER (PARTITION BY start_time)"""
 
 

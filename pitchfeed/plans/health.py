@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchfeed.operators import quality, topic_health
+from pitchfeed.operators import consumer_groups, quality, routes, topic_health, windows
 from pitchfeed.plans import sql
-from pitchfeed.schemas import POST_FIELDS, RAW_TOPIC
+from pitchfeed.schemas import POST_FIELDS, POST_TOPICS, RAW_TOPIC
 from pitchfeed.sources.exports import parse_exports
 from pitchfeed.sources.tables import read_table
 
@@ -18,8 +18,7 @@ FROM {sql.RAW_POSTS} WHERE verified AND event_time IS NOT NULL)"""
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind on every partition of the topics it reads."""
-    messages, commits = (read_table(spark, data_dir, name) for name in ("topic_messages", "group_offsets"))
-    return topic_health.group_lag(messages, commits)
+    return consumer_groups.group_lag(*_messages_and_commits(spark, data_dir))
 
 
 CONSUMER_LAG_SQL = f"""
@@ -36,6 +35,70 @@ SELECT group_name, topic, partition_no, next_offset, count(*) FILTER (is_unread)
 FROM judged GROUP BY ALL"""
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time that a consumer group moved back, and how many messages it then reads and stores again."""
+    return consumer_groups.rewinds(*_messages_and_commits(spark, data_dir))
+
+
+CONSUMER_REWINDS_SQL = f"""
+WITH moves AS (
+    SELECT commit_id, group_name, topic, partition_no, next_offset, {sql.utc("committed_at")} AS committed_at,
+        lag(next_offset) OVER (PARTITION BY group_name, topic, partition_no ORDER BY commit_id) AS from_offset
+    FROM group_offsets QUALIFY next_offset < from_offset)
+SELECT *, (
+    SELECT count(*) FROM topic_messages sent
+    WHERE sent.topic = moves.topic AND sent.partition_no = moves.partition_no
+        AND msg_offset >= next_offset AND msg_offset < from_offset) AS messages_again
+FROM moves"""
+
+
+def consumer_reading_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long messages wait until each consumer group has committed past them, day by day."""
+    return consumer_groups.reading_delays(*_messages_and_commits(spark, data_dir))
+
+
+CONSUMER_READING_DELAY_SQL = f"""
+WITH awaited AS (
+    SELECT group_name, topic, {sql.utc("received_at")} AS arrival,
+        min({sql.utc("committed_at")}) FILTER (next_offset > msg_offset) AS passed_at,
+        date_diff('second', date_trunc('second', arrival), date_trunc('second', passed_at)) AS waited
+    FROM topic_messages JOIN group_offsets USING (topic, partition_no) GROUP BY group_name, topic, msg_id, arrival)
+SELECT group_name, topic, arrival::DATE AS day, count(*) AS messages, count(waited) AS committed,
+    avg(waited) AS mean_seconds, max(waited) AS max_seconds
+FROM awaited GROUP BY ALL"""
+
+
+def topic_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each derived topic holds what the routing rules send it: strays, resends and missing posts."""
+    return routes.routing_faults(read_table(spark, data_dir, "topic_messages"))
+
+
+TOPIC_ROUTING_AUDIT_SQL = f"""
+WITH judged AS (
+    SELECT *, unnest({list(POST_TOPICS)}) AS audited, unnest([verified, city IS NOT NULL, bracketed_team]) AS fits
+    FROM {sql.messages("topic_messages")} WHERE topic IN {POST_TOPICS})
+SELECT audited AS topic, count(*) FILTER (here) AS messages, count(*) FILTER (here AND NOT readable) AS unreadable,
+    count(*) FILTER (here AND readable AND NOT fits) AS strays,
+    count(*) FILTER (here AND fits) - count(DISTINCT post) FILTER (here AND fits) AS resends,
+    count(DISTINCT post) FILTER (fits) - count(DISTINCT post) FILTER (here AND fits) AS missing_posts
+FROM (SELECT *, topic = audited AS here, [{sql.FIELDS}] AS post FROM judged) GROUP BY audited"""
+
+
+def window_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each window was published, how its count changed, and when a reader could have relied on it."""
+    return windows.revisions(read_table(spark, data_dir, "window_messages"))
+
+
+WINDOW_COUNT_REVISIONS_SQL = f"""
+WITH sent AS (
+    SELECT *, arg_max(count, msg_id) OVER (PARTITION BY start_time) AS last_count
+    FROM {sql.WINDOWS} WHERE count IS NOT NULL)
+SELECT start_time, count(*) AS messages, count(DISTINCT count) AS distinct_counts,
+    arg_min(count, msg_id) AS first_count, last_count, max(count) AS peak_count,
+    min(received_at) FILTER (count = last_count) AS settled_at
+FROM sent GROUP BY start_time, last_count"""
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic's lost offsets, which the stream job passes over silently."""
     return topic_health.offset_gaps(read_table(spark, data_dir, "raw_messages"))
@@ -174,3 +237,7 @@ SELECT file_name, field, count(cell) AS filled,
 FROM (SELECT DISTINCT file_name, {_FIELD_NAMES_SQL} AS field FROM tweet_files)
 LEFT JOIN (SELECT * FROM cells WHERE cell IS NOT NULL) USING (file_name, field)
 GROUP BY file_name, field"""
+
+
+def _messages_and_commits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "group_offsets")

@@ -82,6 +82,14 @@ SELECT window_start, team, window_start + INTERVAL 5 MINUTE AS window_end,
 FROM placed GROUP BY window_start, team"""
 
 
+def stream_team_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match moments found on the raw topic, without waiting for the archive."""
+    return _follow_raw_topic(spark, data_dir, live_tables.run_team_bursts)
+
+
+STREAM_TEAM_BURSTS_SQL = sql.team_bursts(sql.RAW_POSTS)
+
+
 def stream_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each hour's five most used hashtags, with their count an hour earlier."""
     return _follow_raw_topic(spark, data_dir, live_tables.run_trending_tags)

@@ -97,6 +97,11 @@ FROM (
         SELECT file_id, file_name, unnest(lines) AS record, generate_subscripts(lines, 1) - 1 AS record_no
         FROM (SELECT *, regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') AS lines FROM tweet_files))
     WHERE record_no > 0))""")
+WINDOWS = f"""(
+SELECT msg_id, received_at, {member("start_time")} AS start_time, {member("end_time")} AS end_time,
+    CASE WHEN json_type(body, '$.count') LIKE '%BIGINT' THEN try_cast(body ->> '$.count' AS BIGINT) END AS count,
+    CASE WHEN json_type(body, '$.usernames') = 'ARRAY' THEN body ->> '$.usernames[*]' END AS usernames
+FROM {json_objects("window_messages")} WHERE start_time IS NOT NULL)"""
 
 
 def window_summaries(posts: str) -> str:
@@ -107,3 +112,19 @@ SELECT strftime({WINDOW_START}, {TIME_FORMAT}) AS start_time,
     count(*) AS count,
     coalesce(list(user_name ORDER BY user_name) FILTER (user_name IS NOT NULL), []) AS usernames
 FROM {posts} WHERE verified AND event_time IS NOT NULL GROUP BY 1, 2"""
+
+
+def team_bursts(posts: str) -> str:
+    """Each team's runs of windows with at least three ``posts`` and five times the mean of the 30 before."""
+    return f"""
+WITH events AS (SELECT event_time, unnest(teams) AS team FROM {posts} WHERE event_time IS NOT NULL),
+counted AS (SELECT team, {WINDOW_START} AS start, count(*) AS n FROM events GROUP BY ALL),
+hot AS (
+    SELECT * FROM counted
+    QUALIFY n >= 3 AND 30 * n >= 5 * coalesce(sum(n) OVER (
+        PARTITION BY team ORDER BY epoch(start) RANGE BETWEEN 300 PRECEDING AND 10 PRECEDING), 0)),
+paced AS (SELECT *, epoch(start) - epoch(lag(start) OVER (PARTITION BY team ORDER BY start)) AS pause FROM hot),
+runs AS (SELECT *, count(*) FILTER (pause > 10) OVER (PARTITION BY team ORDER BY start) AS run FROM paced)
+SELECT team, min(start) AS burst_start, max(start) + INTERVAL 10 SECOND AS burst_end, sum(n)::BIGINT AS posts,
+    max(n) AS peak_posts, first(start ORDER BY n DESC, start) AS peak_start
+FROM runs GROUP BY team, run"""

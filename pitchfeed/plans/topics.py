@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.times import day_of, parse_time
+from pitchfeed.functions.times import day_of, format_time, parse_time
 from pitchfeed.jobs import streaming_route
 from pitchfeed.jobs.maintenance import write_parsed_messages
-from pitchfeed.jobs.publisher import publish_archive
+from pitchfeed.jobs.publisher import publish_archive, republish_lost
 from pitchfeed.operators import routes
 from pitchfeed.operators.messages import decode_own, decode_routed, routed_payload
 from pitchfeed.plans import sql
@@ -33,12 +33,29 @@ def archive_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every archived post to the raw topic in archive order, and read the topic back."""
     broker = new_broker(spark)
     publish_archive(read_table(spark, data_dir, "tweets"), broker)
-    return decode_own(broker.read(RAW_TOPIC), POST).select(F.col("msg_id").alias("position"), *POST_FIELDS)
+    return _raw_topic(broker)
 
 
 ARCHIVE_PUBLISH_JOB_SQL = f"SELECT row_number() OVER (ORDER BY row_id) AS position, {sql.FIELDS} FROM tweets"
 
 
+def lost_posts_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again the archived posts that the raw topic has lost since its oldest message, and read them back."""
+    broker, sent = new_broker(spark), read_table(spark, data_dir, "raw_messages")
+    since = sent.agg(format_time(F.min("received_at"))).first()[0]
+    republish_lost(read_table(spark, data_dir, "tweets"), sent, broker, since)
+    return _raw_topic(broker)
+
+
+LOST_POSTS_REPUBLISH_SQL = f"""
+WITH lost AS (
+    SELECT * FROM {sql.ARCHIVE} kept ANTI JOIN {sql.RAW_POSTS} sent
+        ON [kept.user_name, kept.date, kept.text] IS NOT DISTINCT FROM [sent.user_name, sent.date, sent.text]
+    WHERE event_time >= (SELECT date_trunc('second', min({sql.utc("received_at")})) FROM raw_messages)
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY user_name, date, text))
+SELECT row_number() OVER (ORDER BY row_id) AS position, {sql.FIELDS} FROM lost"""
+
+
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived posts in the derived topics' message format, to backfill their consumers."""
     return read_table(spark, data_dir, "tweets").select("row_id", routed_payload().alias("message"))
@@ -133,5 +150,9 @@ SELECT row_id, route,
 FROM selected WHERE reason IS NOT NULL"""
 
 
+def _raw_topic(broker: Broker) -> DataFrame:
+    return decode_own(broker.read(RAW_TOPIC), POST).select(F.col("msg_id").alias("position"), *POST_FIELDS)
+
+
 def _post_topics(broker: Broker) -> DataFrame:
     return reduce(DataFrame.union, [broker.read(topic).withColumn("topic", F.lit(topic)) for topic in POST_TOPICS])

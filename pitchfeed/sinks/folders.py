@@ -16,6 +16,8 @@ from pitchfeed import filesystem
 
 _GENERATION = "generation="
 _LOAD = "load="
+_BASE_LOAD = f"{_LOAD}base"
+_SHARE_WORTH_COMPACTING = 1 / 3
 
 
 class FolderTable:
@@ -35,6 +37,12 @@ class FolderTable:
     def load_count(self) -> int:
         return len(filesystem.child_names(self._spark, self._folder(self._generation()), _LOAD))
 
+    def appended_share(self) -> float:
+        """How much of the table's size was appended since it was last replaced, from 0 to 1."""
+        folder = self._folder(self._generation())
+        whole, base = (filesystem.size_in_bytes(self._spark, part) for part in (folder, f"{folder}/{_BASE_LOAD}"))
+        return (whole - base) / max(whole, 1)
+
     def read(self) -> DataFrame:
         """The rows stored so far, unaffected by later writes. A table never written to is empty."""
         folder = self._folder(self._generation())
@@ -58,7 +66,7 @@ class FolderTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        self._start_generation(lambda folder: self._write(rows, f"{folder}/{_LOAD}base"))
+        self._start_generation(lambda folder: self._write(rows, f"{folder}/{_BASE_LOAD}"))
 
     def clear(self) -> None:
         """Empty the table, or create it empty."""
@@ -93,7 +101,8 @@ class KeyedTable:
 
     ``merge`` reduces any stored versions to one row per key, and must give the same answer when a version
     occurs twice. An upsert then writes only the changed rows, however large the table is, and repeating it
-    changes nothing. After ``compact_after`` upserts the versions are folded together, to keep reads cheap.
+    changes nothing. To keep reads cheap the versions are folded together after ``compact_after`` upserts, but not
+    before these make up a third of the table, so that small batches never have a large table rewritten.
     """
 
     def __init__(
@@ -118,7 +127,9 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, label: str | None = None) -> None:
         """Update or insert ``changes``, which holds at most one row per key."""
         self._versions.append(changes, label)
-        if self._versions.load_count() > self._compact_after:
+        upserts = self._versions.load_count() - 1
+        is_due = upserts > 0 and upserts % self._compact_after == 0
+        if is_due and self._versions.appended_share() >= _SHARE_WORTH_COMPACTING:
             self.compact()
 
     def compact(self) -> None:

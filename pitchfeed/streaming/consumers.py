@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchfeed.functions.places import CITIES
 from pitchfeed.metrics import CostMeter, RunCost
+from pitchfeed.operators.consumer_groups import committed_positions
 from pitchfeed.operators.groups import broadcast_if_small
 from pitchfeed.operators.routes import REJECT_REASONS, Consumer
-from pitchfeed.operators.topic_health import committed_positions
 from pitchfeed.sinks.console import log_newest
 from pitchfeed.sinks.stores import Store
 from pitchfeed.sinks.tables import GROUP_OFFSETS, REJECTED_MESSAGES

@@ -1,26 +1,30 @@
 """Tables that follow the raw topic. Each job stores its changes after every batch and returns the table.
 
-None of them drops a late post, so their results do not depend on where batches end. Their state is one
-small row per result key, and partial aggregation keeps a busy key from loading one task.
+By default none of them drops a late post, so their results do not depend on where batches end. Their state is one
+small row per result key, and partial aggregation keeps a busy key from loading one task. Those that are keyed by
+time take a ``max_disorder``, such as ``"3 days"``: older periods then leave the state and are final in the table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.times import HOUR
-from pitchfeed.operators import sessions
+from pitchfeed.operators import sessions, teams
 from pitchfeed.operators.cities import city_totals
+from pitchfeed.operators.columns import with_event_time
 from pitchfeed.operators.groups import broadcast_if_small, newest_per_key
 from pitchfeed.operators.hashtags import hourly_tag_counts, trending_board
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.sketches import hourly_authors
-from pitchfeed.operators.teams import sliding_counts
 from pitchfeed.operators.windows import verified_arrivals
 from pitchfeed.sinks.folders import KeyedTable
 from pitchfeed.streaming.runner import (
     StreamOptions,
     batch_number,
     counts_table,
+    forgetting,
     start_output,
     upsert_stream,
     wait_for,
@@ -36,15 +40,31 @@ def run_city_totals(messages: DataFrame, path: str, options: StreamOptions) -> D
     return upsert_stream(totals, "city-totals", path, options, ["city"])
 
 
-def run_team_sliding_counts(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
+def run_team_sliding_counts(
+    messages: DataFrame, path: str, options: StreamOptions, max_disorder: str | None = None
+) -> DataFrame:
     """Each team's posts in five-minute windows that start every minute."""
-    counts = sliding_counts(readable_posts(messages, ("user_verified", "date", "hashtags")))
+    counts = teams.sliding_counts(_events(messages, ("user_verified", "hashtags"), max_disorder))
     return upsert_stream(counts, "team-sliding-counts", path, options, ["window_start", "team"])
 
 
-def run_verified_authors(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
+def run_team_bursts(
+    messages: DataFrame, path: str, options: StreamOptions, max_disorder: str | None = None
+) -> DataFrame:
+    """Stretches in which a team's posts jump far above the five minutes before.
+
+    The table holds counts per team and window, in which bursts are found on reading. A late post therefore
+    changes one count, even when it starts, extends or dissolves a burst.
+    """
+    counts = teams.window_counts(_events(messages, ("hashtags",), max_disorder))
+    return teams.bursts(upsert_stream(counts, "team-bursts", path, options, ["team", "window"]))
+
+
+def run_verified_authors(
+    messages: DataFrame, path: str, options: StreamOptions, max_disorder: str | None = None
+) -> DataFrame:
     """Verified posts and estimated distinct authors per hour. An hour's state is a sketch of bounded size."""
-    hours = hourly_authors(verified_arrivals(messages))
+    hours = hourly_authors(forgetting(verified_arrivals(messages), "event_time", max_disorder))
     return upsert_stream(hours, "verified-authors", path, options, ["hour_start"])
 
 
@@ -54,22 +74,26 @@ def run_author_profiles(messages: DataFrame, path: str, options: StreamOptions)
     return upsert_stream(profiles, "author-profiles", path, options, ["user_name"])
 
 
-def run_author_sessions(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
+def run_author_sessions(
+    messages: DataFrame, path: str, options: StreamOptions, max_disorder: str | None = None
+) -> DataFrame:
     """Authors' sessions, open ones included.
 
     The table holds half-hour slots of activity, which are joined into sessions on reading. A late post
     therefore changes one slot, even when it bridges two sessions.
     """
-    slots = sessions.activity_slots(readable_posts(messages, ("user_name", "date")))
+    slots = sessions.activity_slots(_events(messages, ("user_name",), max_disorder))
     return sessions.join_slots(upsert_stream(slots, "author-sessions", path, options, ["user_name", "slot"]))
 
 
-def run_trending_tags(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
+def run_trending_tags(
+    messages: DataFrame, path: str, options: StreamOptions, max_disorder: str | None = None
+) -> DataFrame:
     """Each hour's five most used tags, with their count an hour earlier.
 
     After a batch, only the hours that it touched and the hours after them are ranked again.
     """
-    counts = hourly_tag_counts(readable_posts(messages, ("date", "hashtags")))
+    counts = hourly_tag_counts(_events(messages, ("hashtags",), max_disorder))
     stored_counts = counts_table(counts, f"{path}/counts", ["hour_start", "tag"])
     board = KeyedTable(
         messages.sparkSession,
@@ -81,16 +105,26 @@ def run_trending_tags(messages: DataFrame, path: str, options: StreamOptions) ->
     def refresh(changed: DataFrame, label: str) -> None:
         with cached(changed):
             stored_counts.upsert(changed, label)
-            needed = stored_counts.read(lambda rows: _in_hours_near(rows, changed, [-1, 0, 1]))
-            ranked = _in_hours_near(trending_board(needed), changed, [0, 1])
+            hours = broadcast_if_small(_hours_around(changed))
+            needed = stored_counts.read(lambda rows: rows.join(hours, "hour_start", "left_semi"))
+            ranked = trending_board(needed).join(hours.where("rank_again"), "hour_start", "left_semi")
             board.upsert(ranked.withColumn("batch", F.lit(batch_number(label))), label)
 
     wait_for([start_output(counts, "trending-tags", options, refresh, "update")], options)
     return board.read().drop("batch")
 
 
-def _in_hours_near(rows: DataFrame, changed: DataFrame, shifts: list[int]) -> DataFrame:
-    """The rows whose hour lies one of ``shifts`` hours after a changed one."""
-    shifted = [F.timestamp_seconds(F.unix_seconds("hour_start") + shift * HOUR) for shift in shifts]
-    hours = changed.select(F.explode(F.array(*shifted)).alias("hour_start")).distinct()
-    return rows.join(broadcast_if_small(hours), "hour_start", "left_semi")
+def _events(messages: DataFrame, fields: Sequence[str], max_disorder: str | None) -> DataFrame:
+    """The ``fields`` and the ``event_time`` of the posts that have one."""
+    events = with_event_time(readable_posts(messages, ("date", *fields))).select("event_time", *fields)
+    return forgetting(events, "event_time", max_disorder)
+
+
+def _hours_around(changed: DataFrame) -> DataFrame:
+    """The changed hours and their neighbours. One that only precedes a change is needed, but not to ``rank_again``."""
+    shift = F.col("shift")
+    return (
+        changed.withColumn("shift", F.explode(F.lit([-HOUR, 0, HOUR])))
+        .groupBy(F.timestamp_seconds(F.unix_seconds("hour_start") + shift).alias("hour_start"))
+        .agg(F.bool_or(shift >= 0).alias("rank_again"))
+    )

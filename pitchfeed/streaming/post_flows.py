@@ -11,21 +11,26 @@ from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.watchlist import Watchlist, route_to_watched_teams
 from pitchfeed.schemas import POST_FIELDS, POST_IDENTITY
 from pitchfeed.sinks.folders import FolderTable
-from pitchfeed.streaming.runner import StreamOptions, append_stream, start_output, wait_for
+from pitchfeed.streaming.runner import StreamOptions, append_stream, forgetting, start_output, wait_for
 
 _ROUTED = "msg_id bigint, team string, user_name string, team_tags array<string>, route string"
 
 
-def run_distinct_posts(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
+def run_distinct_posts(
+    messages: DataFrame, path: str, options: StreamOptions, max_disorder: str | None = None
+) -> DataFrame:
     """Append each post to the table at ``path`` when first seen, however far apart its copies arrive.
 
     The state holds a digest per post, not its text. Copies are first thinned in salted groups, so that a
-    post which is resent without end does not bring all its copies to one task.
+    post which is resent without end does not bring all its copies to one task. Where resends always come
+    within a known time, give it as ``max_disorder``, and digests are only kept for that long.
     """
     posts = readable_posts(messages).select(
-        *POST_FIELDS, fingerprint(*POST_FIELDS).alias("digest"), salt(messages, "msg_id").alias("salt")
+        *POST_FIELDS, "received_at", fingerprint(*POST_FIELDS).alias("digest"), salt(messages, "msg_id").alias("salt")
     )
-    distinct = posts.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
+    distinct = forgetting(posts, "received_at", max_disorder)
+    for keys in (["digest", "salt"], ["digest"]):
+        distinct = distinct.dropDuplicatesWithinWatermark(keys) if max_disorder else distinct.dropDuplicates(keys)
     return append_stream(distinct.select(*POST_FIELDS), "distinct-posts", path, options)
 
 
@@ -71,8 +76,7 @@ def run_city_team_pairs(
 
     def arrivals(messages: DataFrame, field: str) -> DataFrame:
         posts = readable_posts(messages, (*POST_IDENTITY, field)).dropna(subset=list(POST_IDENTITY))
-        posts = posts.withColumn("post", fingerprint(*POST_IDENTITY))
-        return posts.withWatermark("received_at", max_disorder) if max_disorder else posts
+        return forgetting(posts.withColumn("post", fingerprint(*POST_IDENTITY)), "received_at", max_disorder)
 
     reachable_slots = F.sequence(slot("received_at", -within_seconds), slot("received_at", within_seconds))
     geo = with_city(arrivals(geo_messages, "user_location")).select(

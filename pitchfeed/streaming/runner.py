@@ -20,6 +20,12 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark's usual way of renaming checkpoint files starts several processes per file on a local disk.
+_ONE_MACHINE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _starting = threading.Lock()
 
 
@@ -63,6 +69,14 @@ def start_output(
         return writer.start(checkpointLocation=f"{options.checkpoint}/{name}")
 
 
+def forgetting(rows: DataFrame, time: str, max_disorder: str | None) -> DataFrame:
+    """Let later steps forget their state, and drop what still arrives, once ``time`` has moved on by that much.
+
+    Without a ``max_disorder``, such as ``"10 minutes"``, they forget nothing.
+    """
+    return rows.withWatermark(time, max_disorder) if max_disorder else rows
+
+
 def start_together(starters: Sequence[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
     """Start all of a job's queries or none: if one cannot start, those before it are stopped."""
     with ExitStack() as unless_all_start:
@@ -149,6 +163,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """
     defaults = dict(_STATE_DEFAULTS)
     if runs_on_one_machine(spark):
+        defaults |= _ONE_MACHINE_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -61,6 +61,7 @@ def tables(seed=1):
         ),
         "window_messages": _window_messages(chance),
         "group_offsets": [
+            *_wandering_commits(random.Random(seed)),
             (1, "verified_tweets_group", VERIFIED_TOPIC, 0, 90, START),
             (2, "verified_tweets_group", VERIFIED_TOPIC, 0, 40, START),
             (3, "verified_tweets_group", VERIFIED_TOPIC, 1, 10**6, START),
@@ -154,6 +155,13 @@ def _messages(chance, topics_and_posts):
     return messages
 
 
+def _wandering_commits(chance):
+    """A group that moves back as often as forward."""
+    for number in range(10, 60):
+        place = (chance.choice(POST_TOPICS), chance.randrange(3), chance.randrange(400))
+        yield (number, "wandering_group", *place, START + timedelta(seconds=number * 70.5))
+
+
 def _window_messages(chance):
     def payload():
         window = {

@@ -8,7 +8,7 @@ import pytest
 
 from pitchfeed.jobs import maintenance, publisher
 from pitchfeed.jobs.batch_load import LoadCounts, load_posts, run_batch_job
-from pitchfeed.jobs.publisher import publish_archive, replay_archive
+from pitchfeed.jobs.publisher import publish_archive, replay_archive, republish_lost
 from pitchfeed.operators.messages import decode
 from pitchfeed.schemas import POST, POST_FIELDS, RAW_TOPIC
 from pitchfeed.settings import MissingSettings
@@ -80,6 +80,16 @@ def test_publishing_again_continues_the_numbering(spark, broker):
     ]
 
 
+def test_lost_posts_are_published_once_in_their_newest_version(spark, broker):
+    sent, lost, expired = verified("sent", "10:00:00"), verified(None, "10:00:00"), verified("expired", "09:59:59")
+    posts = archive(spark, [expired, sent, lost, lost | {"user_followers": "2"}])
+    publish_archive(archive(spark, [sent | {"user_followers": "1"}]), broker)
+    for _ in range(2):
+        republish_lost(posts, broker.read(RAW_TOPIC), broker, since=at("10:00:00"))
+        on_topic = rows(decode(broker.read(RAW_TOPIC)), "msg_id", "user_name", "user_followers")
+        assert on_topic == [(1, "sent", "1"), (2, None, "2")]
+
+
 def test_a_replay_is_paced_and_whole(spark, broker, monkeypatch):
     pauses = []
     monkeypatch.setattr(publisher, "time", SimpleNamespace(sleep=pauses.append, monotonic=lambda: sum(pauses)))

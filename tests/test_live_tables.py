@@ -87,3 +87,26 @@ def test_watched_teams_are_written_apart(spark, feed, tmp_path, table_path, opti
     routed = post_flows.run_watchlist_routing(feed.send({"hashtags": "['MIPaltan', 'RCB', 'mi']"}), teams, table_path, options)
     assert rows(routed, "team", "team_tags") == [("MI", ["MIPaltan", "mi"]), ("RCB", ["RCB"])]
     assert {folder.name for folder in tmp_path.rglob("route=*")} == {"route=MI", "route=RCB"}
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_per_post"),
+    [
+        (live_tables.run_team_sliding_counts, 5),
+        (live_tables.run_verified_authors, 1),
+        (live_tables.run_author_sessions, 1),
+        (live_tables.run_trending_tags, 1),
+    ],
+)
+def test_forgotten_periods_stay_in_the_table_and_take_no_more_posts(feed, table_path, options, job, rows_per_post):
+    old, new = (verified("a", clock, hashtags="['RCB']") for clock in ("08:00:00", "12:00:00"))
+    for _ in range(2):
+        table = job(feed.send(old, new), table_path, options, max_disorder="1 hour")
+    assert rows(table, "posts") == [(1,)] * rows_per_post + [(2,)] * rows_per_post
+
+
+def test_a_post_is_only_remembered_for_as_long_as_resends_are_expected(feed, table_path, options):
+    for text, clock in [("resent", "10:00:00"), ("resent", "10:05:00"), ("other", "11:00:00"), ("resent", "11:01:00")]:
+        messages = feed.send({"text": text}, received_at=moment(clock))
+        distinct = post_flows.run_distinct_posts(messages, table_path, options, max_disorder="10 minutes")
+    assert rows(distinct, "text") == [("other",), ("resent",), ("resent",)]

@@ -32,6 +32,10 @@ def located(spark, *names):
     return frame(spark, [(name, "it's\n🏏", "Delhi") for name in names], "user_name string, text string, location string")
 
 
+def greatest_values(versions):
+    return newest_per_key(versions, ["key"], ["value"])
+
+
 def failing(result):
     return result.where(F.assert_true(F.spark_partition_id() < 0).isNull())
 
@@ -139,9 +143,19 @@ def test_a_crash_while_replacing_leaves_the_old_rows(spark, table_path, monkeypa
 
 
 def test_upserts_survive_compaction_and_old_batches(spark, table_path):
-    table = KeyedTable(spark, table_path, PAIRS, lambda both: newest_per_key(both, ["key"], ["value"]), compact_after=2)
+    table = KeyedTable(spark, table_path, PAIRS, greatest_values, compact_after=2)
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("a", 1), ("b", 1)]]
     for number, batch in enumerate(batches):
         table.upsert(frame(spark, batch, PAIRS), f"batch-{number % 3}")
     assert rows(table.read()) == [("a", 2), ("b", 1), ("c", 1)]
     assert Path(table_path, "generation=2").exists()
+
+
+def test_small_upserts_do_not_have_a_large_table_rewritten(spark, table_path):
+    table = KeyedTable(spark, table_path, PAIRS, greatest_values, compact_after=2)
+    table.upsert(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(0).alias("value")))
+    table.compact()
+    for value in (1, 2):
+        table.upsert(frame(spark, [("a", value)], PAIRS))
+    assert rows(table.read().where("value > 0")) == [("a", 2)]
+    assert not Path(table_path, "generation=3").exists()
