@@ -12,7 +12,8 @@ from pitchfeed.operators.cities import with_city
 from pitchfeed.operators.messages import decode
 from pitchfeed.operators.windows import WINDOW_SECONDS, verified_events
 from pitchfeed.schemas import POST, POST_FIELDS, POST_IDENTITY
-from pitchfeed.sinks.folders import FolderTable, KeyedTable
+from pitchfeed.sinks.folders import FolderTable
+from pitchfeed.sinks.keyed import KeyedTable
 from pitchfeed.sinks.stores import Store
 from pitchfeed.sinks.tables import GEO_LOCATION, REJECTED_RECORDS
 from pitchfeed.workspace import materialize
@@ -76,7 +77,7 @@ class MergedArchive:
     _SCHEMA = f"{POST}, version struct<exported: boolean, delivery: bigint, place: bigint>, archived boolean"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._posts = KeyedTable(spark, path, self._SCHEMA, archive_rules.merge_versions)
+        self._posts = KeyedTable(spark, path, self._SCHEMA, POST_IDENTITY, archive_rules.merge_versions)
 
     def merge_archive(self, archive: DataFrame) -> None:
         self._posts.upsert(archive_rules.merge_versions(archive_rules.archive_versions(archive)))
@@ -98,11 +99,11 @@ class WindowLedger:
     Beside the counts lies a digest of every post that was counted, so that none is counted twice.
     """
 
+    _SCHEMA = "window_start timestamp, count_before bigint, count_after bigint"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._counted = FolderTable(spark, f"{path}/counted_posts", "window_start timestamp, post binary")
-        self._windows = KeyedTable(
-            spark, f"{path}/windows", "window_start timestamp, count_before bigint, count_after bigint", _highest
-        )
+        self._windows = KeyedTable(spark, f"{path}/windows", self._SCHEMA, ["window_start"], _highest)
 
     def open_with(self, archive: DataFrame) -> None:
         """Store the archive's counts, which stay on record as ``count_before``."""

@@ -36,29 +36,29 @@ def find_themes(
     city's posts, and ``lift`` compares it with the theme's part of all posts. Retweets, which only repeat
     other posts, and posts without a word of the vocabulary have no theme.
     """
-    audience = F.array_position(F.lit([" ".join(pair) for pair in _AUDIENCES]), F.concat_ws(" ", team_class(), city_or_other()))
-    documents = posts.where(~looks_retweeted()).select(
-        F.array_distinct(plain_words()).alias("words"), (audience - 1).cast("int").alias("audience")
-    )
+    documents = _documents(posts)
     vocabulary = _commonest_words(documents, vocabulary_size)
     if not vocabulary:
         return small_frame(posts.sparkSession, [], _COLUMNS)
     encoded = materialize(_encode(documents, vocabulary), "theme-documents")
+    weights = _fit(encoded, len(vocabulary), themes, iterations, seed)
+    counts = _count_by_theme(encoded, weights, decide=True)
+    return small_frame(posts.sparkSession, _describe(counts, vocabulary), _COLUMNS)
 
-    word_count = len(vocabulary)
-    weights = np.zeros((word_count + len(_AUDIENCES), themes))
-    weights[:word_count] = np.random.default_rng(seed).normal(scale=0.1, size=(word_count, themes))
-    for _ in range(iterations):
-        counts = _count_by_theme(encoded, weights, decide=False) + _SMOOTHING
-        words, audiences = counts[:word_count], counts[word_count:]
-        weights[:word_count] = np.log(words / words.sum(axis=0))
-        weights[word_count:] = np.log(audiences.sum(axis=0) / audiences.sum())
-    return small_frame(posts.sparkSession, _describe(_count_by_theme(encoded, weights, decide=True), vocabulary), _COLUMNS)
+
+def _documents(posts: DataFrame) -> DataFrame:
+    """Each original post's distinct ``words``, and its ``audience`` as a place in the list of teams and cities."""
+    names = F.lit([" ".join(pair) for pair in _AUDIENCES])
+    audience = F.array_position(names, F.concat_ws(" ", team_class(), city_or_other())) - 1
+    return posts.where(~looks_retweeted()).select(
+        F.array_distinct(plain_words()).alias("words"), audience.cast("int").alias("audience")
+    )
 
 
 def _commonest_words(documents: DataFrame, size: int) -> list[str]:
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
     counted = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counted.where((F.col("count") > 1) & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    telling = counted.where((F.col("count") > 1) & ~F.col("word").isin(stop_words))
     return [row["word"] for row in telling.orderBy(F.desc("count"), "word").take(size)]
 
 
@@ -73,6 +73,18 @@ def _encode(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
     return numbered.select(F.array_append("numbers", F.col("audience") + len(vocabulary)).alias("features"))
 
 
+def _fit(encoded: DataFrame, word_count: int, themes: int, iterations: int, seed: int) -> np.ndarray:
+    """The log chance of each feature under each theme, starting from slight random preferences for words."""
+    weights = np.zeros((word_count + len(_AUDIENCES), themes))
+    weights[:word_count] = np.random.default_rng(seed).normal(scale=0.1, size=(word_count, themes))
+    for _ in range(iterations):
+        counts = _count_by_theme(encoded, weights, decide=False) + _SMOOTHING
+        words, audiences = counts[:word_count], counts[word_count:]
+        weights[:word_count] = np.log(words / words.sum(axis=0))
+        weights[word_count:] = np.log(audiences.sum(axis=0) / audiences.sum())
+    return weights
+
+
 def _count_by_theme(encoded: DataFrame, weights: np.ndarray, decide: bool) -> np.ndarray:
     """Posts per feature and theme. A post is shared among themes by likelihood, or given to its likeliest."""
     feature_count, themes = weights.shape
@@ -84,7 +96,8 @@ def _count_by_theme(encoded: DataFrame, weights: np.ndarray, decide: bool) -> np
             lengths = batch["features"].value_lengths().to_numpy()
             features = batch["features"].flatten().to_numpy()
             scores = np.add.reduceat(weights[features], np.cumsum(lengths) - lengths)
-            odds = np.eye(themes)[scores.argmax(axis=1)] if decide else np.exp(scores - scores.max(axis=1, keepdims=True))
+            scores -= scores.max(axis=1, keepdims=True)
+            odds = np.eye(themes)[scores.argmax(axis=1)] if decide else np.exp(scores)
             shares = odds / odds.sum(axis=1, keepdims=True)
             for theme in range(themes):
                 counts[theme] += np.bincount(features, np.repeat(shares[:, theme], lengths), feature_count)

@@ -16,28 +16,42 @@ _LEVELS_BETWEEN_MERGES = 8
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node, rank, in_degree``. The rank of nodes without outgoing edges is shared among all nodes.
 
-    A rank is a ``base`` that all nodes have in common plus what flows in along edges. Ranks add up to 1,
-    so the total inflow gives the next base, and an iteration is one join and one aggregation.
+    A rank is a ``base`` that all nodes have in common plus an ``inflow`` along edges. What a node takes in from
+    the others' bases is summed once, and only a relay, a node with edges both in and out, passes an inflow on.
+    So all iterations but the last need just the edges between relays, which in a crowd are a small part.
     """
     node_count = max(nodes.count(), 1)
-    out_degrees = materialize(edges.groupBy("src").agg(F.count("*").alias("out_degree")), "out-degrees")
-    shares, edge_count = materialize_counted(edges.join(out_degrees, "src"), "weighted-edges")
-    base = 1 / node_count
-    with laid_out(shares, edge_count) as attach:
-        sources = shares.withColumn("inflow", F.lit(0.0))
-        for _ in range(iterations):
-            passed_on = damping * (base + F.zeroifnull("inflow")) / F.col("out_degree")
+    senders, sender_count = materialize_counted(
+        edges.groupBy("src").agg((damping / F.count("*")).alias("share")), "senders"
+    )
+    shares = materialize(edges.join(senders, "src"), "shares")
+    intakes = shares.groupBy(F.col("dst").alias("src")).agg(F.sum("share").alias("intake"))
+    relays = materialize(intakes.join(senders, "src", "left_semi"), "relays")
+    to_relays = shares.join(relays.toDF("dst", "intake"), "dst", "left_semi")
+
+    def next_base(base: float, relayed: float) -> float:
+        """Ranks add up to 1, so the bases make up for all that is not passed along an edge."""
+        return (1 - damping * (base * sender_count + relayed)) / node_count
+
+    base, inflows, relayed = 1 / node_count, relays.select("src", F.lit(0.0).alias("inflow")), 0.0
+    with laid_out(*materialize_counted(to_relays.join(relays, "src", "left_semi"), "relay-edges")) as attach:
+        for _ in range(iterations - 1):
+            from_bases = relays.select("src", (base * F.col("intake")).alias("flow"))
+            flows = from_bases.union(attach(inflows).select("dst", F.col("inflow") * F.col("share")))
             inflows, totals = materialize_measured(
-                sources.groupBy(F.col("dst").alias("node")).agg(
-                    F.sum(passed_on).alias("inflow"), F.count("*").alias("in_degree")
-                ),
-                "inflows",
-                inflow=F.zeroifnull(F.sum("inflow")),
+                flows.groupBy("src").agg(F.sum("flow").alias("inflow")), "inflows", inflow=F.sum("inflow")
             )
-            base = (1 - totals["inflow"]) / node_count
-            sources = attach(inflows.select(F.col("node").alias("src"), "inflow"), "left")
-    return nodes.join(inflows, "node", "left").select(
-        "node", (base + F.zeroifnull("inflow")).alias("rank"), F.zeroifnull("in_degree").alias("in_degree")
+            base, relayed = next_base(base, relayed), totals["inflow"] or 0.0
+
+    arrivals = (
+        shares.join(inflows, "src", "left")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.sum((base + F.zeroifnull("inflow")) * F.col("share")).alias("inflow"), F.count("*").alias("in_degree"))
+    )
+    return nodes.join(arrivals, "node", "left").select(
+        "node",
+        (next_base(base, relayed) + F.zeroifnull("inflow")).alias("rank"),
+        F.zeroifnull("in_degree").alias("in_degree"),
     )
 
 

@@ -12,9 +12,9 @@ BROADCAST_ROW_LIMIT = 100_000
 _TASK_BUNDLES = 256
 
 
-def salt(rows: DataFrame, column: str) -> Column:
-    """A repeatable number by which to spread a group's rows over all shuffle partitions."""
-    return F.pmod(F.xxhash64(column), F.lit(shuffle_partitions(rows.sparkSession)))
+def salt(rows: DataFrame, column: str, ways: int | None = None) -> Column:
+    """A repeatable number below ``ways`` by which to spread a group's rows; by default over all shuffle partitions."""
+    return F.pmod(F.xxhash64(column), F.lit(ways or shuffle_partitions(rows.sparkSession)))
 
 
 def task_bundle() -> Column:

@@ -29,7 +29,7 @@ def laid_out(edges: DataFrame, edge_count: int, min_hub_edges: int = MIN_HUB_EDG
     is_hub = F.col("src").isin(hubs)
     keys = ["src", "_shard"] if hubs else ["src"]
     if hubs:
-        edges = edges.withColumn("_shard", F.when(is_hub, salt(edges, "dst")).otherwise(0).cast("int"))
+        edges = edges.withColumn("_shard", F.when(is_hub, salt(edges, "dst", partitions)).otherwise(0).cast("int"))
     edges = edges.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
     def attach(values: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,5 +1,8 @@
 """The Spark session that the command line uses, and facts about any session that jobs size themselves by."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results are the same without these settings, so the library also works in a session made elsewhere.
@@ -19,6 +22,22 @@ def build_session(name: str = "pitchfeed") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, then put back what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")

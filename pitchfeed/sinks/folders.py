@@ -1,4 +1,4 @@
-"""Parquet tables that can be appended to, replaced and updated safely when a job may crash and repeat.
+"""Parquet tables that can be appended to and replaced safely when a job may crash and repeat.
 
 A table lives in ``<path>/generation=<n>/load=<label>/``. A load is written aside and renamed into place,
 so readers see all of it or none. Replacing a table starts a new generation; older ones are left to readers
@@ -16,8 +16,8 @@ from pitchfeed import filesystem
 
 _GENERATION = "generation="
 _LOAD = "load="
-_BASE_LOAD = f"{_LOAD}base"
-_SHARE_WORTH_COMPACTING = 1 / 3
+_BASE_LABEL = "base"
+_BASE_LOAD = _LOAD + _BASE_LABEL
 
 
 class FolderTable:
@@ -45,10 +45,14 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """The rows stored so far, unaffected by later writes. A table never written to is empty."""
-        folder = self._folder(self._generation())
-        if not filesystem.has_children(self._spark, folder):
+        if not filesystem.has_children(self._spark, self._folder(self._generation())):
             return self._no_rows()
-        return self._spark.read.schema(self._schema).parquet(folder).select(*self._schema.names)
+        return self._loads().select(*self._schema.names)
+
+    def read_apart(self) -> tuple[DataFrame, DataFrame]:
+        """Of a table that has been replaced: the rows that replaced it, and those appended since."""
+        loads, is_base = self._loads(), F.col("load") == _BASE_LABEL
+        return loads.where(is_base).select(*self._schema.names), loads.where(~is_base).select(*self._schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows, unless a load of this label is there already. Return whether they were added.
@@ -84,6 +88,9 @@ class FolderTable:
         declared = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
         declared.write.parquet(folder, partitionBy=self._partition_by)
 
+    def _loads(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder(self._generation()))
+
     def _generation(self) -> int:
         names = filesystem.child_names(self._spark, self._path, _GENERATION)
         return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
@@ -94,43 +101,3 @@ class FolderTable:
     def _no_rows(self) -> DataFrame:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
         return self._spark.range(0, numPartitions=1).select(*columns)
-
-
-class KeyedTable:
-    """A table of one row per key that takes updates and inserts.
-
-    ``merge`` reduces any stored versions to one row per key, and must give the same answer when a version
-    occurs twice. An upsert then writes only the changed rows, however large the table is, and repeating it
-    changes nothing. To keep reads cheap the versions are folded together after ``compact_after`` upserts, but not
-    before these make up a third of the table, so that small batches never have a large table rewritten.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 32,
-    ) -> None:
-        self._versions = FolderTable(spark, path, schema)
-        self._merge = merge
-        self._compact_after = compact_after
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks keys before the merge, so that the others are not shuffled."""
-        versions = self._versions.read()
-        if narrow:
-            versions = narrow(versions)
-        return self._merge(versions) if self._versions.load_count() > 1 else versions
-
-    def upsert(self, changes: DataFrame, label: str | None = None) -> None:
-        """Update or insert ``changes``, which holds at most one row per key."""
-        self._versions.append(changes, label)
-        upserts = self._versions.load_count() - 1
-        is_due = upserts > 0 and upserts % self._compact_after == 0
-        if is_due and self._versions.appended_share() >= _SHARE_WORTH_COMPACTING:
-            self.compact()
-
-    def compact(self) -> None:
-        self._versions.replace(self.read())

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pitchfeed.schemas import MESSAGE
 from pitchfeed.session import bytes_per_batch, parallel_tasks
 from pitchfeed.sources.file_streams import file_stream
 
-_KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 _USUAL_MESSAGE_BYTES = 512
 
@@ -89,16 +89,21 @@ class KafkaBroker:
 
     Kafka numbers messages itself and orders them within a partition only. Spark's Kafka writer has no
     transactions, so a delivery that is repeated after a crash is sent twice.
+
+    ``prefix`` goes before every topic name. A new one starts all topics afresh without deleting any.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None, prefix: str = ""
+    ) -> None:
         self._spark = spark
+        self._prefix = prefix
         self._connection = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read_options(self, topic: str, at_once: bool = True) -> dict[str, str]:
         """The source's options. ``minPartitions`` lets many tasks share a topic of one partition, or a hot one."""
         options = {
-            "subscribe": topic,
+            "subscribe": self._prefix + topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "minPartitions": str(parallel_tasks(self._spark)),
@@ -117,7 +122,7 @@ class KafkaBroker:
         self.publish(messages.withColumn("topic", F.lit(topic)))
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        to_kafka_records(messages).write.save(format="kafka", **self._connection)
+        to_kafka_records(messages, self._prefix).write.save(format="kafka", **self._connection)
 
     def last_msg_id(self, topic: str) -> int:
         return 0
@@ -145,14 +150,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, prefix: str = "") -> DataFrame:
     """Messages in Kafka's columns. An optional ``key`` keeps messages that share it in one partition."""
     key = ["key"] if "key" in messages.columns else []
-    return messages.select("topic", *key, F.col("payload").cast("binary").alias("value"))
+    topic = F.concat(F.lit(prefix), "topic").alias("topic")
+    return messages.select(topic, *key, F.col("payload").cast("binary").alias("value"))
 
 
 def open_broker(spark: SparkSession, address: str) -> Broker:
-    """Kafka for ``kafka://host:port[,host:port]``; any other address is a folder."""
-    if address.startswith(_KAFKA_SCHEME):
-        return KafkaBroker(spark, address.removeprefix(_KAFKA_SCHEME))
-    return FolderBroker(spark, address)
+    """Kafka for ``kafka://host:port[,host:port][/prefix][?client.setting=value]``; any other address is a folder."""
+    parts = urlsplit(address)
+    if parts.scheme != "kafka":
+        return FolderBroker(spark, address)
+    client_settings = {f"kafka.{name}": value for name, value in parse_qsl(parts.query)}
+    return KafkaBroker(spark, parts.netloc, client_settings, parts.path.strip("/"))

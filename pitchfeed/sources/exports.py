@@ -19,8 +19,9 @@ _LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _FILES = {**_CELLS, **_LINES, "header": "true", "multiLine": "true"}
 _NAME_FOLDER = "export"
 
-# No file below this size is worth dividing.
+# No export below these sizes is worth dividing. One in a table is the cheaper to divide, as it is in memory already.
 LARGE_FILE_BYTES = 256 * 2**20
+LARGE_CONTENT_BYTES = 16 * 2**20
 
 
 def read_exports(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
@@ -48,14 +49,21 @@ def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _records(file_stream(spark, POST).options(**_FILES).csv(folder))
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def parse_exports(files: DataFrame, large_content_bytes: int = LARGE_CONTENT_BYTES) -> DataFrame:
     """Records of exports that are held in a table's ``content`` column, without writing them out first.
 
-    The result has the other columns of ``files``, ``record_no`` (from 1 in each file) and the 13 fields.
+    The result has the other columns of ``files``, ``record_no`` (from 1 in each file) and the 13 fields. The
+    records of a large export are dealt out to all tasks before they are cut into cells.
     """
     kept = [name for name in files.columns if name != "content"]
-    records = files.select(*kept, F.posexplode(records_in("content")).alias("record_no", "record"))
-    return _on_all_cores(records.where(F.col("record_no") > 0)).select(*kept, "record_no", _cells("record"))
+
+    def records(of_files: Column) -> DataFrame:
+        lines = files.where(of_files).select(*kept, F.posexplode(records_in("content")).alias("record_no", "record"))
+        return lines.where(F.col("record_no") > 0)
+
+    is_large = F.octet_length("content") > large_content_bytes
+    dealt_out = records(is_large).repartition(parallel_tasks(files.sparkSession))
+    return _on_all_cores(records(~is_large)).union(dealt_out).select(*kept, "record_no", _cells("record"))
 
 
 def unpack_exports(files: DataFrame, folder: str) -> None:

@@ -10,17 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchfeed.functions.places import CITIES
 from pitchfeed.functions.times import HOUR
 from pitchfeed.operators import sessions, teams
 from pitchfeed.operators.cities import city_totals
 from pitchfeed.operators.columns import with_event_time
-from pitchfeed.operators.groups import broadcast_if_small, newest_per_key
+from pitchfeed.operators.groups import broadcast_if_small
 from pitchfeed.operators.hashtags import hourly_tag_counts, trending_board
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.sketches import hourly_authors
 from pitchfeed.operators.windows import verified_arrivals
-from pitchfeed.sinks.folders import KeyedTable
+from pitchfeed.sinks.keyed import newest_wins
 from pitchfeed.streaming.runner import (
+    CALENDAR_PARTITIONS,
     StreamOptions,
     batch_number,
     counts_table,
@@ -37,7 +39,7 @@ _BOARD = "hour_start timestamp, place int, tag string, posts bigint, previous_po
 def run_city_totals(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
     """Posts and verified posts from Delhi and from Mumbai."""
     totals = city_totals(readable_posts(messages, ("user_location", "user_verified")))
-    return upsert_stream(totals, "city-totals", path, options, ["city"])
+    return upsert_stream(totals, "city-totals", path, options, ["city"], max_partitions=len(CITIES))
 
 
 def run_team_sliding_counts(
@@ -45,7 +47,7 @@ def run_team_sliding_counts(
 ) -> DataFrame:
     """Each team's posts in five-minute windows that start every minute."""
     counts = teams.sliding_counts(_events(messages, ("user_verified", "hashtags"), max_disorder))
-    return upsert_stream(counts, "team-sliding-counts", path, options, ["window_start", "team"])
+    return upsert_stream(counts, "team-sliding-counts", path, options, ["window_start", "team"], CALENDAR_PARTITIONS)
 
 
 def run_team_bursts(
@@ -57,7 +59,7 @@ def run_team_bursts(
     changes one count, even when it starts, extends or dissolves a burst.
     """
     counts = teams.window_counts(_events(messages, ("hashtags",), max_disorder))
-    return teams.bursts(upsert_stream(counts, "team-bursts", path, options, ["team", "window"]))
+    return teams.bursts(upsert_stream(counts, "team-bursts", path, options, ["team", "window"], CALENDAR_PARTITIONS))
 
 
 def run_verified_authors(
@@ -65,7 +67,7 @@ def run_verified_authors(
 ) -> DataFrame:
     """Verified posts and estimated distinct authors per hour. An hour's state is a sketch of bounded size."""
     hours = hourly_authors(forgetting(verified_arrivals(messages), "event_time", max_disorder))
-    return upsert_stream(hours, "verified-authors", path, options, ["hour_start"])
+    return upsert_stream(hours, "verified-authors", path, options, ["hour_start"], CALENDAR_PARTITIONS)
 
 
 def run_author_profiles(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
@@ -95,18 +97,13 @@ def run_trending_tags(
     """
     counts = hourly_tag_counts(_events(messages, ("hashtags",), max_disorder))
     stored_counts = counts_table(counts, f"{path}/counts", ["hour_start", "tag"])
-    board = KeyedTable(
-        messages.sparkSession,
-        f"{path}/board",
-        _BOARD,
-        lambda rows: newest_per_key(rows, ["hour_start", "place"], ["batch"]),
-    )
+    board = newest_wins(messages.sparkSession, f"{path}/board", _BOARD, ["hour_start", "place"], "batch")
 
     def refresh(changed: DataFrame, label: str) -> None:
         with cached(changed):
             stored_counts.upsert(changed, label)
             hours = broadcast_if_small(_hours_around(changed))
-            needed = stored_counts.read(lambda rows: rows.join(hours, "hour_start", "left_semi"))
+            needed = stored_counts.read_some(lambda rows: rows.join(hours, "hour_start", "left_semi"))
             ranked = trending_board(needed).join(hours.where("rank_again"), "hour_start", "left_semi")
             board.upsert(ranked.withColumn("batch", F.lit(batch_number(label))), label)
 

@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them, the same way for every job."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -8,11 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchfeed.operators.groups import newest_per_key
-from pitchfeed.session import runs_on_one_machine
-from pitchfeed.sinks.folders import FolderTable, KeyedTable
+from pitchfeed.session import runs_on_one_machine, session_settings, shuffle_partitions
+from pitchfeed.sinks.folders import FolderTable
+from pitchfeed.sinks.keyed import KeyedTable, newest_wins
+from pitchfeed.streaming.progress import FinishedBatches, OnBatch, describe
+
+log = logging.getLogger(__name__)
+
+# Enough partitions for state that is keyed by little but time, and so grows with the calendar and not the posts.
+CALENDAR_PARTITIONS = 64
 
 _POLL_SECONDS = 0.2
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # State lives on disk rather than in the executors' heap, and only its changes are uploaded after a batch.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,11 +58,15 @@ def start_output(
     options: StreamOptions,
     write: Callable[[DataFrame, str], object],
     mode: str = "append",
+    max_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``write(batch, label)`` for every batch.
 
     A batch that is repeated after a crash has the same label, by which the sinks recognise it. The label
     includes the checkpoint's own id, so batches of a new checkpoint are never mistaken for old ones.
+
+    Every partition of the state is loaded and saved for every batch, even an empty one. A query whose keys are
+    few by their nature should therefore give ``max_partitions``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +77,7 @@ def start_output(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-    with _stream_defaults(rows.sparkSession):
+    with _stream_settings(rows.sparkSession, max_partitions):
         return writer.start(checkpointLocation=f"{options.checkpoint}/{name}")
 
 
@@ -93,84 +105,71 @@ def batch_number(label: str) -> int:
     return int(label.rpartition("-")[2])
 
 
-def wait_for(
-    queries: Sequence[StreamingQuery], options: StreamOptions, meanwhile: Callable[[], None] | None = None
-) -> None:
+def wait_for(queries: Sequence[StreamingQuery], options: StreamOptions, on_batch: OnBatch | None = None) -> None:
     """Block until the job ends, then leave none of its queries running.
 
     A failure of any query ends the job and is raised. So does a mere stop, if the job runs on an interval.
-    ``meanwhile`` is called every so often, and once more at the end.
+    Spark's report of each finished batch is logged, and given to ``on_batch``.
     """
-    running = list(queries)
+    is_watched = on_batch is not None or log.isEnabledFor(logging.INFO)
+    running, finished = list(queries), FinishedBatches(queries if is_watched else [])
     try:
         while running and (len(running) == len(queries) or not options.interval):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            if meanwhile:
-                meanwhile()
+            for progress in finished.take_new():
+                log.info("%s", describe(progress))
+                if on_batch:
+                    on_batch(progress)
     finally:
         for query in running:
             query.stop()
 
 
-def append_stream(
-    rows: DataFrame, name: str, path: str, options: StreamOptions, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def append_stream(rows: DataFrame, name: str, path: str, options: StreamOptions) -> DataFrame:
     """Run a stream into the table at ``path``, each row exactly once. Return the table when the job ends."""
-    table = FolderTable(rows.sparkSession, path, rows.schema, partition_by)
+    table = FolderTable(rows.sparkSession, path, rows.schema)
     wait_for([start_output(rows, name, options, table.append)], options)
     return table.read()
 
 
 def counts_table(counts: DataFrame, path: str, keys: Sequence[str], counter: str = "posts") -> KeyedTable:
     """A table for the rows of a streaming aggregate. Its ``counter`` only grows, so it tells the newest row."""
-    return KeyedTable(counts.sparkSession, path, counts.schema, lambda rows: newest_per_key(rows, keys, [counter]))
+    return newest_wins(counts.sparkSession, path, counts.schema, keys, counter)
 
 
-def upsert_stream(counts: DataFrame, name: str, path: str, options: StreamOptions, keys: Sequence[str]) -> DataFrame:
+def upsert_stream(
+    counts: DataFrame,
+    name: str,
+    path: str,
+    options: StreamOptions,
+    keys: Sequence[str],
+    max_partitions: int | None = None,
+) -> DataFrame:
     """Run an aggregate with a ``posts`` column, storing its changed rows at ``path`` after every batch.
 
     Return the table when the job ends.
     """
     table = counts_table(counts, path, keys)
-    wait_for([start_output(counts, name, options, table.upsert, "update")], options)
+    wait_for([start_output(counts, name, options, table.upsert, "update", max_partitions)], options)
     return table.read()
 
 
-class ObservedTotal:
-    """The sum, over a query's batches, of one measure of a named ``observe`` step."""
-
-    def __init__(self, query: StreamingQuery, observation: str, measure: str) -> None:
-        self.total = 0
-        self._query = query
-        self._observation = observation
-        self._measure = measure
-        self._last_batch = -1
+@contextmanager
+def _stream_settings(spark: SparkSession, max_partitions: int | None) -> Iterator[None]:
+    """Fill in settings that the session leaves unset, just while a query starts and copies them."""
+    defaults = _STATE_DEFAULTS | (_ONE_MACHINE_DEFAULTS if runs_on_one_machine(spark) else {})
+    with _starting:
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with session_settings(spark, unset | {_PARTITIONS_SETTING: str(_state_partitions(spark, max_partitions))}):
+            yield
 
-    def catch_up(self) -> None:
-        """Add the batches finished since the last call. Spark remembers only the latest hundred."""
-        for progress in self._query.recentProgress:
-            if progress.batchId > self._last_batch and self._observation in progress.observedMetrics:
-                self.total += progress.observedMetrics[self._observation][self._measure]
-                self._last_batch = progress.batchId
 
+def _state_partitions(spark: SparkSession, at_most: int | None) -> int:
+    """Adaptive execution does not merge a stateful query's partitions, so one machine gets one per core, not 200.
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves unset, just while a query starts and copies them.
-
-    Adaptive execution does not merge a stateful query's partitions, so one machine gets a partition per
-    core instead of Spark's 200. On a cluster, size ``spark.sql.shuffle.partitions`` before the first start.
+    On a cluster, size ``spark.sql.shuffle.partitions`` before the first start, which fixes the number for good.
     """
-    defaults = dict(_STATE_DEFAULTS)
-    if runs_on_one_machine(spark):
-        defaults |= _ONE_MACHINE_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    partitions = shuffle_partitions(spark)
+    if runs_on_one_machine(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        partitions = spark.sparkContext.defaultParallelism
+    return min(partitions, at_most or partitions)

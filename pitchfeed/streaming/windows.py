@@ -7,11 +7,13 @@ windows and live counts forget a window once the lateness limit has passed it. S
 
 import itertools
 import logging
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pitchfeed.functions.payloads import to_message
 from pitchfeed.functions.times import epoch_seconds, period_number
@@ -20,9 +22,10 @@ from pitchfeed.operators.groups import newest_per_key
 from pitchfeed.operators.messages import decode_own, decode_windows
 from pitchfeed.schemas import WINDOW, WINDOW_FIELDS, WINDOW_TOPIC
 from pitchfeed.sinks.console import log_newest
-from pitchfeed.sinks.folders import FolderTable, KeyedTable
+from pitchfeed.sinks.folders import FolderTable
+from pitchfeed.sinks.keyed import newest_wins
 from pitchfeed.sources.brokers import Broker, FolderBroker
-from pitchfeed.streaming.runner import ObservedTotal, StreamOptions, counts_table, start_output, wait_for
+from pitchfeed.streaming.runner import CALENDAR_PARTITIONS, StreamOptions, counts_table, start_output, wait_for
 from pitchfeed.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -89,12 +92,17 @@ def run_live_counts(messages: DataFrame, path: str, options: StreamOptions) -> t
     def posts_counted() -> int:
         return table.read().agg(F.sum("count")).first()[0] or 0
 
+    seen: Counter[str] = Counter()
+
+    def add_up(progress: StreamingQueryProgress) -> None:
+        if "events" in progress.observedMetrics:
+            seen.update(progress.observedMetrics["events"].asDict())
+
     # Spark's own figure counts dropped partial aggregates. Posts seen less posts counted is exact.
     counted_before = posts_counted()
-    query = start_output(counts, "live-window-counts", options, table.upsert, "update")
-    seen = ObservedTotal(query, "events", "posts")
-    wait_for([query], options, seen.catch_up)
-    report = LateReport(seen.total, seen.total - (posts_counted() - counted_before))
+    query = start_output(counts, "live-window-counts", options, table.upsert, "update", CALENDAR_PARTITIONS)
+    wait_for([query], options, add_up)
+    report = LateReport(seen["posts"], seen["posts"] - (posts_counted() - counted_before))
     log.info("dropped %d of %d verified posts as late", report.posts_dropped, report.posts_seen)
     return table.read(), report
 
@@ -120,12 +128,11 @@ def run_window_consumer(messages: DataFrame, path: str, options: StreamOptions,
 
 def run_current_windows(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
     """Keep one row per window in the table at ``path``: that of its usable message with the greatest id."""
+    table = newest_wins(messages.sparkSession, path, f"{WINDOW}, msg_id bigint", ["start_time"], "msg_id")
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, ["start_time"], ["msg_id"])
+    def upsert(batch: DataFrame, label: str) -> None:
+        table.upsert(newest_per_key(batch, ["start_time"], ["msg_id"]), label)
 
-    table = KeyedTable(messages.sparkSession, path, f"{WINDOW}, msg_id bigint", newest)
     usable = decode_windows(messages).select("msg_id", *WINDOW_FIELDS).dropna(subset=["start_time", "count"])
-    query = start_output(usable, "current-windows", options, lambda batch, label: table.upsert(newest(batch), label))
-    wait_for([query], options)
+    wait_for([start_output(usable, "current-windows", options, upsert)], options)
     return table.read()

@@ -18,8 +18,8 @@ BUSY_AUTHOR = "busy_one"
 
 NAMES = [None, "", " ", "NaN", "null", "Asha", "asha", "ASHA", "o'neil", 'say "hi"', "#first", "राहुल", "🏏", "ｚ", "b_2"]
 LOCATIONS = [
-    *[None, "", "Delhi", "NEW\nDELHI", "newdelhi", "Mumbai / Delhi", "navi mumbai", "Mumbai🏏", "st. louis", "stX louis"],
-    *["mumbaikar", "old_delhi", "édelhi", "delhi6", "Bombay", "Chennai, India", "a\\E(b"],
+    *[None, "", "Delhi", "NEW\nDELHI", "newdelhi", "Mumbai / Delhi", "navi mumbai", "Mumbai🏏"],
+    *["st. louis", "stX louis", "mumbaikar", "old_delhi", "édelhi", "delhi6", "Bombay", "Chennai, India", "a\\E(b"],
 ]
 FLAGS = [None, "", "True", "True", "true", " TRUE ", "\ttrue", "False", "False", "yes", "0", "unknown"]
 COUNTS = [None, "", "0", "7", "12.0", "250", "90000", "12.5", "-1", "1,204", "3.4K", "9" * 15, "9" * 20, "١٢"]
@@ -33,16 +33,22 @@ TEXTS = [
 ]
 HASHTAGS = [
     *[None, "", "[]", "['RCB']", "['csk', 'IPL']", "['RCB', 'rcb', 'CSK', '']", "['MatchDay', 'IPL',]", "['ArcBall']"],
-    *["[\"O'RCB\", 'it\\'s', 'a\\\\']", "[ 'Whistle' ,\n'MatchDay' ]", "['Whistle', 'CSK']", "['MI', 'Paltan']", "['solo']"],
+    *["[\"O'RCB\", 'it\\'s', 'a\\\\']", "[ 'Whistle' ,\n'MatchDay' ]", "['Whistle', 'CSK']"],
+    *["['MI', 'Paltan']", "['solo']"],
     *["RCB no brackets", "['RCB'", "('csk',)", "[None, 'rcb']", "[1, 'csk']", "['a\nrcb']", "['rcb'] x", "['r', 'cb']"],
 ]
-BAD_PAYLOADS = [None, b"", b"null", b"[{}]", b'"text"', b"12", b'{"text": "cut', b'{"text": "a"} x', b'{"text": "\xff"}']
+BAD_PAYLOADS = [
+    *[None, b"", b"null", b"[{}]", b'"text"', b"12"],
+    *[b'{"text": "cut', b'{"text": "a"} x', b'{"text": "\xff"}'],
+]
 FILE_NAMES = ["plain.csv", "_hidden.csv", ".dot", "a b+c%20.csv", "x/y:z=1*?.csv", "मैच.csv", "", "plain.csv"]
 WATCH_TERMS = [
-    *[("city", "Delhi", "DELHI"), ("city", "Mumbai", "bombay"), ("city", "Mumbai", "mumbai"), ("city", "Odd", "a\\E(b")],
-    *[("city", "St Louis", "st. louis"), ("city", "Nowhere", None), ("city", "Empty", ""), ("city", "India", "india")],
+    *[("city", "Delhi", "DELHI"), ("city", "Mumbai", "bombay"), ("city", "Mumbai", "mumbai")],
+    *[("city", "Odd", "a\\E(b"), ("city", "St Louis", "st. louis")],
+    *[("city", "Nowhere", None), ("city", "Empty", ""), ("city", "India", "india")],
     *[("team", "RCB", "rcb"), ("team", "RCB", "RCB"), ("team", "CSK", "csk"), ("team", "CSK", "whistle")],
-    *[("team", "MI", "mi"), ("team", "a/b=c", "ipl"), ("team", "", "solo"), ("team", "None", "zzz"), ("team", "Null", None)],
+    *[("team", "MI", "mi"), ("team", "a/b=c", "ipl"), ("team", "", "solo")],
+    *[("team", "None", "zzz"), ("team", "Null", None)],
 ]
 
 

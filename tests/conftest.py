@@ -4,24 +4,31 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchfeed.session import session_settings
 from pitchfeed.sinks.stores import FolderStore
 from pitchfeed.sources.brokers import FolderBroker
 from pitchfeed.streaming.runner import StreamOptions
 from tests import awkward
-from tests.support import Feed, session_settings
+from tests.support import Feed
+
+# The tests run many small jobs, none of which lasts long enough to repay the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, since no result may depend on the zone."""
+    """A session that tries every task twice, in a zone far from UTC, since no result may depend on either."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("pitchfeed-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} {QUICK_START}")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from pitchfeed.schemas import MESSAGE
@@ -100,19 +101,15 @@ def crashing(options):
         yield replace(options, after_batch=crash)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def lost_once(result):
+    """The same rows, from tasks whose first attempt fails after it has handed on all of them."""
+
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned loss of a task")
+
+    return result.mapInArrow(fail_at_the_end, result.schema)
 
 
 def evaluate(spark, column, values, name="value"):

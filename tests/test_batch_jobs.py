@@ -17,10 +17,10 @@ from pitchfeed.sinks.folders import FolderTable
 from pitchfeed.sinks.jdbc import open_store
 from pitchfeed.sources.tables import SCHEMAS
 from tests.awkward import as_csv
-from tests.support import archive, at, frame, messages, moment, rows, verified
+from tests.support import archive, at, frame, lost_once, messages, moment, rows, verified
 
 POSTS = [
-    {"user_name": "all", "user_verified": " TRUE ", "user_location": "Delhi", "hashtags": "rcb", "date": at("10:00:00")},
+    verified("all", "10:00:00", user_verified=" TRUE ", user_location="Delhi", hashtags="rcb", text=None),
     {"user_name": None, "user_verified": "yes", "user_location": "Mumbai", "text": "a,\n\"b\""},
     {"user_name": "flagless", "hashtags": "['CSK']"},
     {"user_name": "rejected", "user_verified": "unknown", "hashtags": "['CSK']"},
@@ -64,6 +64,26 @@ def test_a_second_load_appends(spark, store):
     assert set(store.row_counts([*tables.BATCH_TABLES, tables.BATCH_METRICS]).values()) == {2}
 
 
+def test_tasks_that_are_lost_and_run_again_neither_store_nor_count_a_row_twice(spark, store):
+    counts, _ = load_posts(lost_once(archive(spark, POSTS * 100).repartition(3)), store)
+    ids = rows(store.read(tables.GEO_TWEETS_BATCH), "id")
+    assert (counts.rows_read, counts.geo_rows, counts.rejected_rows) == (500, 200, 100)
+    assert len(ids) == len(set(ids)) == 200
+
+
+def test_a_load_reads_its_posts_only_once(spark, store):
+    rows_handed_on = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_handed_on.add(batch.num_rows)
+            yield batch
+
+    posts = archive(spark, POSTS)
+    load_posts(posts.mapInArrow(count, posts.schema), store)
+    assert rows_handed_on.value == len(POSTS)
+
+
 def test_the_batch_job_writes_nothing_without_its_settings(spark, tmp_path):
     with pytest.raises(MissingSettings, match="input_folder"):
         run_batch_job(spark, None, str(tmp_path / "store"))
@@ -159,4 +179,8 @@ def test_a_backfill_counts_no_post_twice(spark, table_path):
     ledger.open_with(archive(spark, [known, known, untouched]))
     for _ in range(2):
         ledger.backfill(archive(spark, [known, verified(None, "10:00:09"), verified("a", "10:00:10")]))
-        assert rows(ledger.read()) == [(moment("09:00:00"), 1, 1), (moment("10:00:00"), 1, 2), (moment("10:00:10"), 0, 1)]
+        assert rows(ledger.read()) == [
+            (moment("09:00:00"), 1, 1),
+            (moment("10:00:00"), 1, 2),
+            (moment("10:00:10"), 0, 1),
+        ]

@@ -92,7 +92,10 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
 def test_overlaps_cover_every_two_teams_with_an_audience(spark):
     terms = [(1, "team", "A", "aa"), (2, "team", "A", "AA"), (3, "team", "B", "bb"), (4, "team", "C", "cc")]
     teams = Watchlist(frame(spark, [*terms, (5, "team", "Unseen", "zz")], SCHEMAS["watch_terms"]), "team")
-    tags = "concat(if(row_id < 60000, 'Aa', ''), if(row_id BETWEEN 40000 AND 99989, 'bb', ''), if(row_id >= 99990, 'cc', ''))"
+    tags = (
+        "concat(if(row_id < 60000, 'Aa', ''), if(row_id BETWEEN 40000 AND 99989, 'bb', ''), "
+        "if(row_id >= 99990, 'cc', ''))"
+    )
     posts = numbered_posts(spark, 100_000, user_name="string(row_id)", hashtags=tags)
     assert rows(sketches.audience_overlaps(posts.union(posts), teams)) == [
         ("A", "B", close_to(99_990), close_to(20_000, of=99_990)),

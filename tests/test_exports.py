@@ -16,11 +16,13 @@ from tests.support import assert_same_rows, frame, rows
 FILES = "file_name string, content string"
 
 
-@pytest.fixture(params=["whole files", "files in parts", "from a table"])
+@pytest.fixture(params=["whole files", "files in parts", "from a table", "from a table in parts"])
 def read(request, spark, tmp_path, configure):
     def records(contents):
         if request.param == "from a table":
             return parse_exports(frame(spark, contents.items(), FILES))
+        if request.param == "from a table in parts":
+            return parse_exports(frame(spark, contents.items(), FILES), large_content_bytes=10)
         for name, content in contents.items():
             (tmp_path / name).write_bytes(content.encode())
         if request.param == "whole files":

@@ -55,7 +55,10 @@ def test_only_real_times_in_the_exact_format_are_read(check):
 def test_periods_days_and_weeks_are_in_utc(check):
     check(
         lambda value: times.period_start(times.parse_time(value), 10),
-        {"2022-05-01 10:00:19": datetime(2022, 5, 1, 10, 0, 10), "1969-12-31 23:59:55": datetime(1969, 12, 31, 23, 59, 50)},
+        {
+            "2022-05-01 10:00:19": datetime(2022, 5, 1, 10, 0, 10),
+            "1969-12-31 23:59:55": datetime(1969, 12, 31, 23, 59, 50),
+        },
     )
     check(
         lambda value: times.monday_of(times.day_of(times.parse_time(value))),

@@ -1,5 +1,8 @@
 """Tables that follow a topic, across restarts, crashes and late posts."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from pitchfeed.operators.watchlist import Watchlist
@@ -9,12 +12,21 @@ from tests.support import Feed, at, crashing, frame, moment, rows, verified
 
 
 def test_city_totals_carry_on_after_a_crash(feed, table_path, options):
+    feed.send({"user_location": "Delhi"}, {"user_location": "Mumbai"})
     with crashing(options) as failing:
-        live_tables.run_city_totals(feed.send({"user_location": "Delhi"}, {"user_location": "Mumbai"}), table_path, failing)
-    totals = live_tables.run_city_totals(feed.send(verified("a", "10:00:00", user_location="delhi")), table_path, options)
+        live_tables.run_city_totals(feed.stream(), table_path, failing)
+    feed.send(verified("a", "10:00:00", user_location="delhi"))
+    totals = live_tables.run_city_totals(feed.stream(), table_path, options)
     assert rows(totals) == [("Delhi", 2, 1), ("Mumbai", 1, 0)]
 
 
+def test_two_cities_need_only_two_partitions_of_state_and_leave_the_session_as_it_was(spark, feed, table_path, options):
+    before = spark.conf.getAll
+    live_tables.run_city_totals(feed.send({"user_location": "Delhi"}), table_path, options)
+    assert len(list(Path(options.checkpoint).glob("city-totals/state/0/[0-9]*"))) == 2
+    assert spark.conf.getAll == before
+
+
 def test_running_totals_carry_on_after_a_crash(feed, table_path, options):
     delhi, mumbai = {"user_location": "Delhi"}, {"user_location": "Mumbai"}
     with crashing(options) as failing:
@@ -37,7 +49,8 @@ def test_a_late_post_joins_two_sessions(feed, table_path, options):
         messages = feed.send(*[verified("a", clock) for clock in clocks])
         return rows(live_tables.run_author_sessions(messages, table_path, options), "first_post", "posts")
 
-    assert sessions("10:00:00", "11:00:00", "11:30:01") == [(moment(at), 1) for at in ("10:00:00", "11:00:00", "11:30:01")]
+    far_apart = ("10:00:00", "11:00:00", "11:30:01")
+    assert sessions(*far_apart) == [(moment(clock), 1) for clock in far_apart]
     assert sessions("10:30:00") == [(moment("10:00:00"), 3), (moment("11:30:01"), 1)]
 
 
@@ -64,27 +77,30 @@ def test_hourly_authors_are_estimated_across_batches(feed, table_path, options):
 def test_copies_are_recognised_across_restarts_however_they_are_written(feed, table_path, options):
     post_flows.run_distinct_posts(feed.send({"text": "é", "user_friends": 12}, {}), table_path, options)
     copies = ['{"user_friends":"12", "lang": "fr", "text":"é"}', '{"text": NaN}']
-    distinct = post_flows.run_distinct_posts(feed.send(*copies, {"text": "é", "user_friends": 12.0}), table_path, options)
+    feed.send(*copies, {"text": "é", "user_friends": 12.0})
+    distinct = post_flows.run_distinct_posts(feed.stream(), table_path, options)
     assert rows(distinct, "text", "user_friends") == [(None, None), ("é", "12"), ("é", "12.0")]
 
 
 @pytest.mark.parametrize("max_disorder", [None, "10 minutes"])
 def test_messages_pair_across_batches_within_a_minute(spark, feed, tmp_path, table_path, options, max_disorder):
     post, team_feed = verified("a", "10:00:00", user_location="Delhi"), Feed(spark, tmp_path / "team")
+    pair_up = partial(post_flows.run_city_team_pairs, path=table_path, options=options, max_disorder=max_disorder)
     feed.send(post, received_at=moment("12:00:00"))
     for clock in ("11:58:59", "11:59:00"):
         team_feed.send(post, received_at=moment(clock))
-    post_flows.run_city_team_pairs(feed.stream(), team_feed.stream(), table_path, options, max_disorder=max_disorder)
+    pair_up(feed.stream(), team_feed.stream())
     for clock in ("12:01:00", "12:01:01"):
         team_feed.send(post, post | {"text": "other words"}, received_at=moment(clock))
-    pairs = post_flows.run_city_team_pairs(feed.stream(), team_feed.stream(), table_path, options, max_disorder=max_disorder)
+    pairs = pair_up(feed.stream(), team_feed.stream())
     assert rows(pairs, "geo_msg_id", "team_msg_id", "city") == [(1, 2, "Delhi"), (1, 3, "Delhi")]
 
 
 def test_watched_teams_are_written_apart(spark, feed, tmp_path, table_path, options):
     terms = [(1, "team", "MI", "paltan"), (2, "team", "MI", "MI"), (3, "team", "RCB", "rcb")]
     teams = Watchlist(frame(spark, terms, SCHEMAS["watch_terms"]), "team")
-    routed = post_flows.run_watchlist_routing(feed.send({"hashtags": "['MIPaltan', 'RCB', 'mi']"}), teams, table_path, options)
+    feed.send({"hashtags": "['MIPaltan', 'RCB', 'mi']"})
+    routed = post_flows.run_watchlist_routing(feed.stream(), teams, table_path, options)
     assert rows(routed, "team", "team_tags") == [("MI", ["MIPaltan", "mi"]), ("RCB", ["RCB"])]
     assert {folder.name for folder in tmp_path.rglob("route=*")} == {"route=MI", "route=RCB"}
 

@@ -62,7 +62,8 @@ def test_verified_authors_score_higher_than_others(season):
 
 
 def test_without_both_classes_to_learn_from_every_score_is_a_half(spark):
-    posts = [profile("a", 5, "True"), profile("a", 9), profile("a", "3.4K", "True"), profile(None, 1), profile("b", 9, "True")]
+    posts = [profile("a", 5, "True"), profile("a", 9), profile("a", "3.4K", "True")]
+    posts += [profile(None, 1), profile("b", 9, "True")]
     scores, area = score_like_verified(archive(spark, posts))
     assert rows(scores) == [("a", False, "train", 0.5), ("b", True, "test", 0.5)]
     assert area is None
@@ -104,9 +105,13 @@ def test_the_forecast_does_not_learn_from_the_week_it_predicts(spark):
 def test_planted_themes_are_found_with_their_audiences(spark):
     # The posts are made up: each team's fans draw their words from a list of their own.
     chance = random.Random(0)
-    words = {"RCB": ["six", "cover", "drive", "century", "opener"], "CSK": ["spin", "wicket", "yorker", "over", "maiden"]}
+    words = {
+        "RCB": ["six", "cover", "drive", "century", "opener"],
+        "CSK": ["spin", "wicket", "yorker", "over", "maiden"],
+    }
+    noise = " @someone #tag the"
     posts = [
-        {"text": " ".join(chance.sample(words[team], 3)) + " @someone #tag the", "hashtags": team, "user_location": "Delhi"}
+        {"text": " ".join(chance.sample(words[team], 3)) + noise, "hashtags": team, "user_location": "Delhi"}
         for team in ["RCB"] * 120 + ["CSK"] * 80
     ]
     posts += [{"text": None}, {"text": "🏏"}, {"text": "RT @a: six cover drive"}]

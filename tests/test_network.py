@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchfeed.operators import mentions
+from pitchfeed.operators.communities import find_communities
 from pitchfeed.operators.links import laid_out
+from pitchfeed.sources.tables import read_table
 from tests.support import archive, assert_same_rows, frame, rows
 
 ODD_POSTS = [
@@ -115,10 +117,20 @@ def test_close_knit_circles_stay_apart_although_all_mention_one_star(spark):
     }
 
 
-def test_a_hubs_edges_are_spread_and_still_get_its_value(spark):
+def test_the_communities_of_the_sample_are_far_denser_inside_than_chance(spark, data_root):
+    edges = mentions.mention_network(read_table(spark, f"{data_root}/sf0.01", "tweets")).edges
+    community = dict(rows(find_communities(edges)))
+    ends = [(community[src], community[dst]) for src, dst in rows(edges)]
+    volumes = Counter(end for pair in ends for end in pair)
+    by_chance = sum((volume / (2 * len(ends))) ** 2 for volume in volumes.values())
+    assert sum(one == other for one, other in ends) / len(ends) - by_chance >= 0.35
+
+
+@pytest.mark.parametrize("min_hub_edges", [10, 70])
+def test_a_hubs_edges_are_spread_and_still_get_its_value(spark, min_hub_edges):
     pairs = [("hub", f"fan{number}") for number in range(200)] + [("a", "b"), ("unvalued", "b")]
     values = frame(spark, [("hub", 1), ("a", 2), ("unlinked", 3)], "src string, value bigint")
-    with laid_out(frame(spark, pairs, "src string, dst string"), len(pairs), min_hub_edges=10) as attach:
+    with laid_out(frame(spark, pairs, "src string, dst string"), len(pairs), min_hub_edges) as attach:
         attached = rows(attach(values, "left").select("src", "dst", "value", F.spark_partition_id()))
     assert [row[:3] for row in attached] == sorted((src, dst, {"hub": 1, "a": 2}.get(src)) for src, dst in pairs)
     assert len({partition for src, _, _, partition in attached if src == "hub"}) > 1

@@ -35,7 +35,8 @@ def test_preceding_folds_equal_a_loop(spark, configure, records, partitions):
     expected, earlier = [], defaultdict(list)
     for name, place, own in sorted(records, key=lambda record: record[1]):
         known = [each for each in earlier[name] if each is not None]
-        expected.append((name, place, own, len(earlier[name]), sum(known), max(known, default=None), (known or [None])[-1]))
+        last = known[-1] if known else None
+        expected.append((name, place, own, len(earlier[name]), sum(known), max(known, default=None), last))
         earlier[name].append(own)
     assert_same_rows(rows(result), expected)
 
@@ -66,7 +67,8 @@ def test_nearby_sums_reach_across_blocks(spark, records):
 
 
 def test_group_totals_reach_every_row(spark, records):
-    result = with_group_totals(frame(spark, records, SCHEMA), "name", "place", size=row_count(), first=min_of(F.col("place")))
+    folds = {"size": row_count(), "first": min_of(F.col("place"))}
+    result = with_group_totals(frame(spark, records, SCHEMA), "name", "place", **folds)
     places = defaultdict(list)
     for name, place, _ in records:
         places[name].append(place)

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 import pytest
 
 from pitchfeed.plans.catalog import all_plans
-from pitchfeed.session import BATCH_BYTES_SETTING
-from tests.support import assert_same_rows, rows, run_sql, session_settings
+from pitchfeed.session import BATCH_BYTES_SETTING, session_settings
+from tests.support import assert_same_rows, rows, run_sql
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plan.sql]

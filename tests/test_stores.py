@@ -1,5 +1,6 @@
 """Stores and folder tables. The SQL store runs on Derby, in memory and inside Spark's own process."""
 
+import re
 import uuid
 from pathlib import Path
 
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from pitchfeed import filesystem
 from pitchfeed.operators.groups import newest_per_key
 from pitchfeed.settings import MissingSettings
-from pitchfeed.sinks.folders import FolderTable, KeyedTable
+from pitchfeed.sinks.folders import FolderTable
 from pitchfeed.sinks.jdbc import JdbcStore, open_store, postgres_store
+from pitchfeed.sinks.keyed import KeyedTable
 from pitchfeed.sinks.stores import FolderStore
 from pitchfeed.sinks.tables import BATCH_METRICS, GEO_LOCATION, REJECTED_MESSAGES, RESULT_TABLES
 from pitchfeed.sources.tables import SCHEMAS
-from tests.support import frame, moment, rows
+from tests.support import frame, moment, physical_plan, rows
 
 PAIRS = "key string, value bigint"
+LOCATED = "user_name string, text string, location string"
 REJECT = "msg_id bigint, topic string, reason string, payload binary"
 
 
@@ -29,7 +32,7 @@ def any_store(request, spark, store):
 
 
 def located(spark, *names):
-    return frame(spark, [(name, "it's\n🏏", "Delhi") for name in names], "user_name string, text string, location string")
+    return frame(spark, [(name, "it's\n🏏", "Delhi") for name in names], LOCATED)
 
 
 def greatest_values(versions):
@@ -57,15 +60,16 @@ def test_a_repeated_label_adds_nothing(spark, any_store):
 
 
 def test_a_failed_append_stores_nothing_and_can_be_repeated(spark, any_store):
+    half_failing = located(spark, "a").union(failing(located(spark, "b").repartition(1)))
     with pytest.raises(PySparkException):
-        any_store.append(GEO_LOCATION, located(spark, "a").union(failing(located(spark, "b").repartition(1))), "batch-0")
+        any_store.append(GEO_LOCATION, half_failing, "batch-0")
     assert rows(any_store.read(GEO_LOCATION)) == []
     assert any_store.append(GEO_LOCATION, located(spark, "a"), "batch-0")
 
 
 def test_one_pass_fills_several_tables_once_and_keeps_their_columns_apart(spark, any_store):
-    columns = "user_name string, text string, location string, " + REJECT
-    both = frame(spark, [("a", "x", "Delhi", 1, "t", None, b"{}"), ("b", None, "Delhi", 2, "t", "no_text", b"")], columns)
+    fit, unfit = ("a", "x", "Delhi", 1, "t", None, b"{}"), ("b", None, "Delhi", 2, "t", "no_text", b"")
+    both = frame(spark, [fit, unfit], f"{LOCATED}, {REJECT}")
     outcomes = [any_store.append_or_reject(GEO_LOCATION, REJECTED_MESSAGES, both, "batch-0") for _ in range(2)]
     assert [set(outcome.values()) for outcome in outcomes] == [{True}, {False}]
     assert rows(any_store.read(GEO_LOCATION), *GEO_LOCATION.columns) == [("a", "x", "Delhi")]
@@ -107,8 +111,10 @@ def test_restored_rows_keep_their_ids_and_new_ones_follow(spark, store):
 
 
 def test_missing_database_settings_are_named(spark):
+    # These settings are made up for the test.
+    environment = {"POSTGRES_DB": "posts", "POSTGRES_USER": "loader", "POSTGRES_HOST": "db", "POSTGRES_PORT": ""}
     with pytest.raises(MissingSettings, match="POSTGRES_PASSWORD, POSTGRES_PORT$"):
-        postgres_store(spark, {"POSTGRES_DB": "posts", "POSTGRES_USER": "loader", "POSTGRES_HOST": "db", "POSTGRES_PORT": ""})
+        postgres_store(spark, environment)
 
 
 def test_a_target_chooses_its_store(spark, table_path):
@@ -143,7 +149,7 @@ def test_a_crash_while_replacing_leaves_the_old_rows(spark, table_path, monkeypa
 
 
 def test_upserts_survive_compaction_and_old_batches(spark, table_path):
-    table = KeyedTable(spark, table_path, PAIRS, greatest_values, compact_after=2)
+    table = KeyedTable(spark, table_path, PAIRS, ["key"], greatest_values, compact_after=2)
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("a", 1), ("b", 1)]]
     for number, batch in enumerate(batches):
         table.upsert(frame(spark, batch, PAIRS), f"batch-{number % 3}")
@@ -151,11 +157,14 @@ def test_upserts_survive_compaction_and_old_batches(spark, table_path):
     assert Path(table_path, "generation=2").exists()
 
 
-def test_small_upserts_do_not_have_a_large_table_rewritten(spark, table_path):
-    table = KeyedTable(spark, table_path, PAIRS, greatest_values, compact_after=2)
-    table.upsert(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(0).alias("value")))
-    table.compact()
-    for value in (1, 2):
-        table.upsert(frame(spark, [("a", value)], PAIRS))
-    assert rows(table.read().where("value > 0")) == [("a", 2)]
-    assert not Path(table_path, "generation=3").exists()
+def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, table_path):
+    table = KeyedTable(spark, table_path, PAIRS, ["key"], greatest_values, compact_after=2)
+    table.upsert(frame(spark, [(None, 0), *[(f"key{number}", 0) for number in range(20_000)]], PAIRS))
+    table.upsert(frame(spark, [("new", 1), ("key7", 1), ("key8", -1)], PAIRS))
+    table.upsert(frame(spark, [("new", 2), (None, 2)], PAIRS))
+
+    current = table.read()
+    assert rows(current.where("value <> 0")) == [(None, 2), ("key7", 1), ("new", 2)]
+    assert current.count() == 20_002
+    assert re.search("BroadcastHashJoin.*LeftAnti", physical_plan(current))
+    assert not Path(table_path, "generation=2").exists()

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -40,6 +41,13 @@ def test_posts_reach_every_topic_they_fit_once_despite_a_crash(feed, broker, opt
     assert broker.read(WINDOW_TOPIC).count() == 1 + 2 + 2
 
 
+def test_each_batch_is_logged_once_with_its_rows_and_state(feed, broker, options, caplog):
+    caplog.set_level(logging.INFO, "pitchfeed")
+    run_stream_job(feed.send(verified("a", "10:00:00"), verified("b", "10:00:00")), broker, options)
+    logged = re.findall(r"batch (\d+): (\d+) rows in .* (\d+) rows of state", caplog.text)
+    assert sorted(logged) == [("0", "2", "0"), ("0", "2", "2")]
+
+
 def test_the_job_ends_when_any_output_stops(feed, broker, options):
     endless = replace(options, interval="1 second")
     queries = start_stream_job(feed.stream(), broker, endless)
@@ -128,9 +136,17 @@ def test_kafka_is_read_from_the_start_in_bounded_batches(spark, configure, table
     }.items()
 
 
+def test_a_kafka_address_can_carry_a_topic_prefix_and_client_settings(spark):
+    options = open_broker(spark, "kafka://one:9093/trial.?security.protocol=SSL").read_options("posts")
+    assert (options["subscribe"], options["kafka.security.protocol"]) == ("trial.posts", "SSL")
+    sent = frame(spark, [("posts", 1, "{}")], "topic string, msg_id bigint, payload string")
+    assert rows(to_kafka_records(sent, "trial.")) == [("trial.posts", b"{}")]
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     records = [(0, 1, moment("10:00:00"), b"b"), (1, 0, moment("10:00:00"), b"c"), (0, 0, moment("10:00:00"), b"a")]
-    read = from_kafka_records(frame(spark, records, "partition bigint, offset bigint, timestamp timestamp, value binary"))
+    columns = "partition bigint, offset bigint, timestamp timestamp, value binary"
+    read = from_kafka_records(frame(spark, records, columns))
     assert [row[1:] for row in rows(read, "msg_id", "partition_no", "payload")] == [(0, b"a"), (1, b"c"), (0, b"b")]
     sent = frame(spark, [("posts", 1, "k", "{}")], "topic string, msg_id bigint, key string, payload string")
     assert rows(to_kafka_records(sent), "topic", "key", "value") == [("posts", "k", b"{}")]
