@@ -2,7 +2,10 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +60,7 @@ _ARGUMENTS = {
     "--exports": {"required": True, "help": "CSV export, or folder of them"},
     "--archive": {"required": True, "help": "Parquet table of row_id and the 13 post fields"},
     "--target": {"required": True, "help": "folder, JDBC URL, or 'postgres' to use the POSTGRES_* variables"},
-    "--broker": {"required": True, "help": "kafka://host:port, or a folder that holds the topics"},
+    "--broker": {"required": True, "help": "kafka://host:port[/topic-prefix], or a folder that holds the topics"},
     "--checkpoint": {"required": True, "help": "shared folder for positions and state; reuse it to resume"},
     "--table": {"required": True, "help": "folder of the table to keep"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
@@ -84,8 +87,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, plan in sorted(all_plans().items()):
             print(f"{name}: {plan.purpose}")
         return 0
+    spark = build_session(f"pitchfeed {arguments.command}")
     try:
-        arguments.job(build_session(f"pitchfeed {arguments.command}"), arguments)
+        with _set_by_signals(arguments.stop) if "checkpoint" in arguments else nullcontext():
+            arguments.job(spark, arguments)
     except MissingSettings as error:
         log.error("%s", error)
         return 2
@@ -200,7 +205,18 @@ def _exports(spark: SparkSession, arguments: argparse.Namespace, in_order: bool
 
 
 def _stream_options(arguments: argparse.Namespace) -> StreamOptions:
-    return StreamOptions(arguments.checkpoint, arguments.interval)
+    return StreamOptions(arguments.checkpoint, arguments.interval, arguments.stop)
+
+
+@contextmanager
+def _set_by_signals(stop: threading.Event) -> Iterator[None]:
+    """Turn Ctrl-C and a scheduler's SIGTERM into a request to stop, so that a stream can end in good order."""
+    before = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -209,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, job: Callable, *flags: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, stop=threading.Event())
         for flag in flags:
             command.add_argument(flag, **_ARGUMENTS[flag])
         return command

@@ -7,8 +7,8 @@ from pitchfeed.functions.fields import is_verified
 from pitchfeed.functions.places import CITIES, city_of, names_city
 from pitchfeed.operators.columns import evaluate_once
 from pitchfeed.operators.folds import sum_of
+from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.ordered import with_preceding
-from pitchfeed.workspace import materialize
 
 RUNNING_TOTALS = {f"{city.lower()}_count": city for city in CITIES}
 
@@ -25,9 +25,13 @@ def city_totals(posts: DataFrame) -> DataFrame:
     )
 
 
-def running_city_totals(posts: DataFrame, order: str) -> DataFrame:
-    """For each post with a city, both cities' totals up to and including it along the column ``order``."""
-    located = materialize(with_city(posts).select(order, "city"), "located-posts")
+def located_messages(messages: DataFrame) -> DataFrame:
+    """``msg_id, city`` of the messages whose post has a city."""
+    return with_city(readable_posts(messages, ("user_location",))).select("msg_id", "city")
+
+
+def running_city_totals(located: DataFrame, order: str = "msg_id") -> DataFrame:
+    """Add both cities' totals up to and including each row. The rows are read several times: store or cache them."""
     own = {name: (F.col("city") == city).cast("long") for name, city in RUNNING_TOTALS.items()}
     before = with_preceding(located, order=[order], **{name: sum_of(value) for name, value in own.items()})
     return before.withColumns({name: F.col(name) + value for name, value in own.items()})

@@ -4,13 +4,15 @@ Both tables should be stored ones, as they are read more than once. Each iterati
 shared folder, so that plans stay short and a lost executor costs one iteration at most.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.operators.links import laid_out
 from pitchfeed.workspace import materialize, materialize_counted, materialize_measured
 
-_LEVELS_BETWEEN_MERGES = 8
+_LEVELS_BETWEEN_PRUNINGS = 4
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -58,25 +60,32 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, hops, origin`` for every node that a path leads to from one of the ``origins``.
 
-    The search is breadth-first, with no limit on depth. Of equally near origins the smallest is named.
+    The search is breadth-first, with no limit on depth. Of equally near origins the smallest is named. The first
+    few levels reach nearly everything. After every few, the edges into reached nodes are therefore dropped, and
+    the long thin paths that remain are followed without reading the whole graph again.
     """
     frontier, found = materialize_counted(
         origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "frontier"
     )
-    reached, hops = frontier, 0
-    with laid_out(edges, edges.count()) as attach:
-        while found:
-            hops += 1
-            neighbours = (
-                attach(frontier.select(F.col("node").alias("src"), "origin"))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-            )
-            frontier, found = materialize_counted(neighbours.join(reached, "node", "left_anti"), "frontier")
-            reached = reached.unionByName(frontier)
-            if found and hops % _LEVELS_BETWEEN_MERGES == 0:
-                reached = materialize(reached, "reached")
-    return reached
+    levels, edge_count = [frontier], edges.count()
+    while found and edge_count:
+        recent = frontier
+        with laid_out(edges, edge_count) as attach:
+            for _ in range(_LEVELS_BETWEEN_PRUNINGS):
+                neighbours = (
+                    attach(frontier.select(F.col("node").alias("src"), "origin"))
+                    .groupBy(F.col("dst").alias("node"))
+                    .agg(F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin"))
+                )
+                frontier, found = materialize_counted(neighbours.join(recent, "node", "left_anti"), "frontier")
+                if not found:
+                    break
+                levels.append(frontier)
+                recent = recent.union(frontier)
+        if found:
+            ahead = edges.join(recent.withColumnRenamed("node", "dst"), "dst", "left_anti")
+            edges, edge_count = materialize_counted(ahead, "edges-ahead")
+    return reduce(DataFrame.union, levels)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

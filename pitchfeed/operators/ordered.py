@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchfeed.functions.literals import constant
 from pitchfeed.operators.folds import Fold, row_count
-from pitchfeed.session import shuffle_partitions
+from pitchfeed.session import min_rows_per_block, shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 20_000
@@ -28,7 +28,8 @@ def with_preceding(rows: DataFrame, *, order: Sequence[str], by: Sequence[str] =
     group = F.xxhash64(*by) if by else F.lit(0)
     key = F.array("_group", *order)
     keyed = rows.withColumn("_group", group)
-    cuts = cut_points(keyed, key, min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS))
+    blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
+    cuts = cut_points(keyed, key, blocks, min_rows_per_block(rows.sparkSession))
     blocked = _with_block(keyed, key, cuts)
 
     # Only a group that holds a cut point can span blocks, which leaves at most two summaries per block.
@@ -77,13 +78,15 @@ def with_nearby_sums(
     return lent.withColumns(sums).where(F.col("_block") == block_of(here)).drop("_block")
 
 
-def cut_points(rows: DataFrame, key: Column, blocks: int) -> list[tuple[int, ...]]:
+def cut_points(rows: DataFrame, key: Column, blocks: int, min_rows: int = 1) -> list[tuple[int, ...]]:
     """Ascending values of ``key``, an array of integers, at which similar-sized blocks of ``rows`` start.
 
-    They come from a small sample, whose size depends on ``blocks`` alone. It decides only how evenly work
-    is spread, never a result.
+    There are fewer than ``blocks`` where each would have under ``min_rows``. The values come from a sample of a
+    few rows per block, which decides only how evenly work is spread, never a result.
     """
-    share = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(rows.count(), 1))
+    row_total = max(rows.count(), 1)
+    blocks = min(blocks, max(row_total // min_rows, 2))
+    share = min(1.0, blocks * _SAMPLES_PER_BLOCK / row_total)
     keys = sorted({tuple(row[0]) for row in rows.sample(share, seed=0).select(key).collect()})
     if not keys:
         return []

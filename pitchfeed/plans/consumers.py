@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchfeed.operators import routes
-from pitchfeed.operators.cities import running_city_totals
-from pitchfeed.operators.messages import readable_posts
+from pitchfeed.operators.cities import located_messages, running_city_totals
 from pitchfeed.plans import sql
 from pitchfeed.plans.scratch import from_the_start, new_broker, new_store, new_table_path
 from pitchfeed.schemas import GEO_TOPIC, TEAM_TOPIC
@@ -17,6 +16,7 @@ from pitchfeed.sources.tables import read_table, stream_backlog, stream_table
 from pitchfeed.streaming.consumers import VERIFIED_GROUP, run_consumer
 from pitchfeed.streaming.post_flows import run_running_totals
 from pitchfeed.streaming.windows import run_current_windows, run_window_consumer
+from pitchfeed.workspace import materialize
 
 _COMPLETE_POSTS_SQL = f"(SELECT * FROM {sql.TOPIC_POSTS} WHERE user_name IS NOT NULL AND text IS NOT NULL)"
 
@@ -106,7 +106,8 @@ SELECT msg_id, user_name, text, {sql.TEAM_TAGS_TEXT} AS hashtags FROM broken WHE
 
 def running_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Delhi and Mumbai totals after each message of the location topic."""
-    return running_city_totals(readable_posts(_backlog(spark, data_dir, GEO_TOPIC), ("user_location",)), "msg_id")
+    located = located_messages(_backlog(spark, data_dir, GEO_TOPIC))
+    return running_city_totals(materialize(located, "located-messages"))
 
 
 RUNNING_CITY_COUNTS_SQL = f"""

@@ -14,7 +14,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 BATCH_BYTES_SETTING = "spark.pitchfeed.bytesPerBatch"
+BLOCK_ROWS_SETTING = "spark.pitchfeed.minRowsPerBlock"
 _BATCH_BYTES_PER_TASK = 512 * 2**20
+_BLOCK_ROWS = 500
 
 
 def build_session(name: str = "pitchfeed") -> SparkSession:
@@ -55,3 +57,8 @@ def parallel_tasks(spark: SparkSession) -> int:
 def bytes_per_batch(spark: SparkSession) -> int:
     """How much input a stream takes at a time, so that a backlog is cached, and after a crash redone, in parts."""
     return int(spark.conf.get(BATCH_BYTES_SETTING, None) or parallel_tasks(spark) * _BATCH_BYTES_PER_TASK)
+
+
+def min_rows_per_block(spark: SparkSession) -> int:
+    """The fewest rows that are worth a block of their own in a calculation along an order."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, None) or _BLOCK_ROWS)

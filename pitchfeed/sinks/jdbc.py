@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ class JdbcStore(Store):
         try:
             # A shuffle, since merely merging partitions would also narrow the work that precedes the write.
             # The sort makes a retried task give its rows the same keys.
-            shares = rows.select(*table.columns).repartition(self._connections).sortWithinPartitions(*table.columns)
+            shares = _storable(rows, table).repartition(self._connections).sortWithinPartitions(*table.columns)
             writer = shares.withColumn("row_key", F.monotonically_increasing_id()).write
             writer.jdbc(self._url, staging.name, mode="append", properties=self._properties)
             return self._move_rows(staging, table, f"{table.name}/{label or staging.name}")
@@ -125,8 +126,13 @@ class JdbcStore(Store):
     def _ensure(self, *tables: Table) -> None:
         with self._creating:
             for table in tables:
-                if not self.exists(table):
-                    self.create(table)
+                try:
+                    if not self.exists(table):
+                        self.create(table)
+                except Py4JJavaError:
+                    # A job that started at the same moment may have created it first.
+                    if not self.exists(table):
+                        raise
 
     def _execute(self, statement: str) -> None:
         with self._transaction() as connection:
@@ -149,6 +155,13 @@ class JdbcStore(Store):
             connection.close()
 
 
+def _storable(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns, with U+FFFD for each NUL in a text. PostgreSQL would refuse the whole batch for one."""
+    texts = [name for name, kind in table.columns.items() if kind == "string"]
+    cleaned = rows.withColumns({name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name in texts})
+    return cleaned.select(*table.columns)
+
+
 def postgres_store(spark: SparkSession, environment: Mapping[str, str]) -> JdbcStore:
     """The PostgreSQL database that the ``POSTGRES_*`` variables describe. All five are required."""
     require(**{name: environment.get(name) for name in POSTGRES_SETTINGS})

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,11 @@ from pitchfeed.workspace import cached
 
 _LAST_ID = "_last_id-"
 _MAX_WRITE_TASKS = 2**21
+_RETRIES_FOR_IDS = 4
+
+
+class IdsTaken(OSError):
+    """Another writer claimed a table's next ids first. Nothing was added."""
 
 
 class Store(ABC):
@@ -83,7 +89,7 @@ class Store(ABC):
 
 
 class FolderStore(Store):
-    """A Parquet table per folder under ``root``. A table with ids takes one writer at a time."""
+    """A Parquet table per folder under ``root``. Of two writers that pick the same ids, the slower writes again."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
@@ -112,9 +118,10 @@ class FolderStore(Store):
 
         Files that are written together share one schema. Columns that their own table lacks are null in them.
         """
-        last_ids = {table.name: self.last_id(table) for table in tables if table.numbered}
-        generated = {"id": _ids_after(max(last_ids.values(), default=0)), "timestamp": F.current_timestamp()}
-        return self._write(tables, rows.withColumns(generated), last_ids, label)
+        for _ in range(_RETRIES_FOR_IDS):
+            with suppress(IdsTaken):
+                return self._write_new(tables, rows, label)
+        return self._write_new(tables, rows, label)
 
     def restore(self, table: Table, rows: DataFrame) -> None:
         """Add rows that were stored elsewhere, keeping their ids and insertion times."""
@@ -127,6 +134,11 @@ class FolderStore(Store):
             filesystem.make_folder(self._spark, self._mark(table.name, 0))
         return max((int(mark.removeprefix(_LAST_ID)) for mark in marks), default=0)
 
+    def _write_new(self, tables: Sequence[Table], rows: DataFrame, label: str | None) -> dict[str, bool]:
+        last_ids = {table.name: self.last_id(table) for table in tables if table.numbered}
+        generated = {"id": _ids_after(max(last_ids.values(), default=0)), "timestamp": F.current_timestamp()}
+        return self._write(tables, rows.withColumns(generated), last_ids, label)
+
     def _write(
         self, tables: Sequence[Table], rows: DataFrame, last_ids: dict[str, int], label: str | None = None
     ) -> dict[str, bool]:
@@ -156,7 +168,7 @@ class FolderStore(Store):
         if greatest > last_id:
             old, new = self._mark(table_name, last_id), self._mark(table_name, greatest)
             if not (filesystem.exists(self._spark, old) and filesystem.move_if_absent(self._spark, old, new)):
-                raise OSError(f"another job is appending to {table_name}")
+                raise IdsTaken(f"another job is appending to {table_name}")
 
     def _mark(self, table_name: str, last_id: int) -> str:
         return f"{self._root}/{table_name}/{_LAST_ID}{last_id}"

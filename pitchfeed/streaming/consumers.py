@@ -36,6 +36,11 @@ class ConsumerReport(NamedTuple):
     city_totals: dict[str, int]
     cost: RunCost
 
+    def __str__(self) -> str:
+        skipped = [f"{count} skipped as {reason}" for reason, count in self.skipped.items()]
+        totals = [f"{city} now at {count}" for city, count in self.city_totals.items()]
+        return ", ".join([f"{self.stored} stored", *skipped, *totals]) + f" ({self.cost})"
+
 
 class GroupPositions:
     """Where a consumer group stands on one topic, by the store's commit log."""

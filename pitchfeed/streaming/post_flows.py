@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import fingerprint
 from pitchfeed.functions.times import MINUTE, period_number
-from pitchfeed.operators.cities import RUNNING_TOTALS, running_city_totals, with_city
+from pitchfeed.operators.cities import RUNNING_TOTALS, located_messages, running_city_totals, with_city
 from pitchfeed.operators.groups import salt
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.watchlist import Watchlist, route_to_watched_teams
 from pitchfeed.schemas import POST_FIELDS, POST_IDENTITY
 from pitchfeed.sinks.folders import FolderTable
 from pitchfeed.streaming.runner import StreamOptions, append_stream, forgetting, start_output, wait_for
+from pitchfeed.workspace import cached
 
 _ROUTED = "msg_id bigint, team string, user_name string, team_tags array<string>, route string"
 
@@ -44,15 +45,15 @@ def run_running_totals(messages: DataFrame, path: str, options: StreamOptions) -
     greatest = [F.zeroifnull(F.max(name)).alias(name) for name in RUNNING_TOTALS]
     totals = table.read().agg(*greatest).first().asDict()
 
-    def append(posts: DataFrame, label: str) -> None:
+    def append(located: DataFrame, label: str) -> None:
         reached = Observation()
         carried_on = {name: F.col(name) + total for name, total in totals.items()}
-        counted = running_city_totals(posts, "msg_id").withColumns(carried_on)
-        if table.append(counted.observe(reached, *greatest), label):
-            totals.update({name: max(totals[name], total) for name, total in reached.get.items()})
+        with cached(located):
+            counted = running_city_totals(located).withColumns(carried_on)
+            if table.append(counted.observe(reached, *greatest), label):
+                totals.update({name: max(totals[name], total) for name, total in reached.get.items()})
 
-    posts = readable_posts(messages, ("user_location",)).select("msg_id", "user_location")
-    wait_for([start_output(posts, "running-totals", options, append)], options)
+    wait_for([start_output(located_messages(messages), "running-totals", options, append)], options)
     return table.read()
 
 

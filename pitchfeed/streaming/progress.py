@@ -29,7 +29,7 @@ def describe(progress: StreamingQueryProgress) -> str:
     """One line for the log. A state that keeps growing is the sign that a job needs a ``max_disorder``."""
     state_rows = sum(state.numRowsTotal for state in progress.stateOperators)
     return (
-        f"query {progress.id} batch {progress.batchId}: {progress.numInputRows} rows in "
+        f"{progress.name} batch {progress.batchId}: {progress.numInputRows} rows in "
         f"{progress.batchDuration / 1000:.1f} s ({progress.processedRowsPerSecond:.0f} a second), "
         f"{state_rows} rows of state"
     )

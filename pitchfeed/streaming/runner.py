@@ -4,7 +4,7 @@ import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,12 +43,13 @@ class StreamOptions:
 
     ``checkpoint`` is the shared folder for positions and state: start with the same one to resume.
     With an ``interval`` such as ``"10 seconds"`` the job runs until stopped; without, it works through what
-    is available and ends. ``after_batch`` is called with an output's name between writing a batch and
-    saving its position.
+    is available and ends. Setting ``stop`` ends it early. ``after_batch`` is called with an output's name between
+    writing a batch and saving its position.
     """
 
     checkpoint: str
     interval: str | None = None
+    stop: threading.Event = field(default_factory=threading.Event)
     after_batch: Callable[[str], None] | None = None
 
 
@@ -75,10 +76,12 @@ def start_output(
         if options.after_batch:
             options.after_batch(name)
 
+    checkpoint = f"{options.checkpoint}/{name}"
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
     with _stream_settings(rows.sparkSession, max_partitions):
-        return writer.start(checkpointLocation=f"{options.checkpoint}/{name}")
+        # Names must differ among a session's running queries, as checkpoints do.
+        return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
 
 
 def forgetting(rows: DataFrame, time: str, max_disorder: str | None) -> DataFrame:
@@ -114,7 +117,7 @@ def wait_for(queries: Sequence[StreamingQuery], options: StreamOptions, on_batch
     is_watched = on_batch is not None or log.isEnabledFor(logging.INFO)
     running, finished = list(queries), FinishedBatches(queries if is_watched else [])
     try:
-        while running and (len(running) == len(queries) or not options.interval):
+        while running and not options.stop.is_set() and (len(running) == len(queries) or not options.interval):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
             for progress in finished.take_new():
                 log.info("%s", describe(progress))

@@ -1,5 +1,9 @@
 """The command line, from exports to tables."""
 
+import os
+import shlex
+import signal
+
 import pytest
 
 from pitchfeed import cli
@@ -18,7 +22,7 @@ def run(spark, tmp_path, monkeypatch, capsys):
     (tmp_path / "posts.csv").write_text(as_csv([[post.get(name) for name in POST_FIELDS] for post in posts]))
 
     def command(line):
-        return cli.main([word.replace("~", str(tmp_path)) for word in line.split()]), capsys.readouterr().out
+        return cli.main([word.replace("~", str(tmp_path)) for word in shlex.split(line)]), capsys.readouterr().out
 
     return command
 
@@ -51,3 +55,19 @@ def test_a_missing_setting_is_named_and_fails_the_command(run, monkeypatch, capl
 def test_plans_are_listed_and_run_by_name(run, awkward_dir):
     assert "city_counts: The archive's posts" in run("plans")[1]
     assert "Mumbai" in run(f"run city_counts --data {awkward_dir}")[1]
+
+
+@pytest.mark.parametrize("signal_number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_ends_a_running_consumer_with_its_report(spark, run, caplog, signal_number):
+    def signal_after_the_first_batch(record):
+        if "so far" in record.getMessage():
+            os.kill(os.getpid(), signal_number)
+        return True
+
+    run("publish --exports ~/posts.csv --broker ~/topics")
+    run("stream --broker ~/topics --checkpoint ~/stream")
+    with caplog.filtering(signal_after_the_first_batch):
+        status, _ = run("consume geo --broker ~/topics --target ~/store --checkpoint ~/geo --interval '1 second'")
+    assert status == 0
+    assert "consumer stopped: 3 stored, Delhi now at 3" in caplog.text
+    assert not spark.streams.active

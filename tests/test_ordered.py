@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitchfeed.operators.folds import last_of, max_of, min_of, row_count, sum_of
 from pitchfeed.operators.groups import broadcast_if_small, newest_per_key, top_per_group, with_group_totals
 from pitchfeed.operators.ordered import cut_points, with_nearby_sums, with_position, with_preceding
+from pitchfeed.session import BLOCK_ROWS_SETTING
 from pitchfeed.sources.replay import deliveries
 from tests.support import assert_same_rows, frame, rows
 
@@ -27,7 +28,7 @@ def records():
 
 @pytest.mark.parametrize("partitions", [1, 50])
 def test_preceding_folds_equal_a_loop(spark, configure, records, partitions):
-    configure({"spark.sql.shuffle.partitions": partitions})
+    configure({"spark.sql.shuffle.partitions": partitions, BLOCK_ROWS_SETTING: 1})
     value = F.col("value")
     folds = {"count": row_count(), "total": sum_of(value), "greatest": max_of(value), "last": last_of(value)}
     result = with_preceding(frame(spark, records, SCHEMA), by=["name"], order=["place"], **folds)

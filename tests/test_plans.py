@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from pitchfeed.plans.catalog import all_plans
-from pitchfeed.session import BATCH_BYTES_SETTING, session_settings
+from pitchfeed.session import BATCH_BYTES_SETTING, BLOCK_ROWS_SETTING, session_settings
 from tests.support import assert_same_rows, rows, run_sql
 
 PLANS = all_plans()
@@ -37,8 +37,9 @@ def sample_results(request, spark, data_root):
 
 @pytest.fixture(scope="class")
 def awkward_results(request, spark, awkward_dir):
-    """Streams take one file per batch here, so they also show that batch boundaries change nothing."""
-    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}), running(request, spark, awkward_dir) as results:
+    """Batches and blocks are as small as can be here, to show that their boundaries change nothing."""
+    finest = {BATCH_BYTES_SETTING: "1", BLOCK_ROWS_SETTING: "1"}
+    with session_settings(spark, finest), running(request, spark, awkward_dir) as results:
         yield results
 
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -24,13 +25,16 @@ LOCATED = "user_name string, text string, location string"
 REJECT = "msg_id bigint, topic string, reason string, payload binary"
 
 
-@pytest.fixture(params=["folder", "database"])
-def any_store(request, spark, store):
-    if request.param == "folder":
-        return store
+@pytest.fixture
+def database(spark):
     return JdbcStore(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
 
+@pytest.fixture(params=["store", "database"])
+def any_store(request):
+    return request.getfixturevalue(request.param)
+
+
 def located(spark, *names):
     return frame(spark, [(name, "it's\n🏏", "Delhi") for name in names], LOCATED)
 
@@ -101,6 +105,19 @@ def test_rejected_payloads_keep_their_bytes(spark, any_store):
     assert rows(any_store.read(REJECTED_MESSAGES), *REJECTED_MESSAGES.columns) == [reject]
 
 
+def test_writers_that_append_at_once_get_different_ids(spark, store):
+    store.append(GEO_LOCATION, located(spark, "first"))
+    with ThreadPoolExecutor() as pool:
+        assert all(pool.map(lambda name: store.append(GEO_LOCATION, located(spark, name)), "abc"))
+    stored = dict(rows(store.read(GEO_LOCATION), "id", "user_name"))
+    assert sorted(stored.values()) == ["a", "b", "c", "first"]
+
+
+def test_a_nul_character_does_not_reach_the_database(spark, database):
+    database.append(GEO_LOCATION, located(spark, "a\0b"))
+    assert rows(database.read(GEO_LOCATION), "user_name") == [("a\ufffdb",)]
+
+
 def test_restored_rows_keep_their_ids_and_new_ones_follow(spark, store):
     earlier = [(-4, "a", "x", "Delhi", None), (70, "b", "y", "Mumbai", moment("10:00:00"))]
     store.restore(GEO_LOCATION, frame(spark, earlier, SCHEMAS["stored_geo_posts"]))
