@@ -17,7 +17,7 @@ from pitchfeed.operators import routes
 from pitchfeed.operators.archive import first_records, first_rows
 from pitchfeed.plans.catalog import all_plans
 from pitchfeed.schemas import GEO_TOPIC, RAW_TOPIC, TEAM_TOPIC, WINDOW_TOPIC
-from pitchfeed.session import build_session
+from pitchfeed.session import build_session, bundled_listing
 from pitchfeed.settings import MissingSettings
 from pitchfeed.sinks.jdbc import open_store
 from pitchfeed.sinks.tables import BATCH_METRICS, RESULT_TABLES
@@ -88,8 +88,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {plan.purpose}")
         return 0
     spark = build_session(f"pitchfeed {arguments.command}")
+    is_stream = "checkpoint" in arguments
     try:
-        with _set_by_signals(arguments.stop) if "checkpoint" in arguments else nullcontext():
+        with bundled_listing(spark), _set_by_signals(arguments.stop) if is_stream else nullcontext():
             arguments.job(spark, arguments)
     except MissingSettings as error:
         log.error("%s", error)

@@ -17,7 +17,7 @@ from pitchfeed.settings import require
 from pitchfeed.sinks import tables
 from pitchfeed.sinks.jdbc import open_store
 from pitchfeed.sinks.stores import Store
-from pitchfeed.sources.exports import read_exports, read_exports_in_order
+from pitchfeed.sources.exports import packing_small_files, read_exports, read_exports_in_order
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,11 @@ def run_batch_job(
     require(input_folder=input_folder, target=target)
     store = open_store(spark, target)
     if first is None:
-        return load_posts(read_exports(spark, input_folder), store)
-    return load_posts(first_records(read_exports_in_order(spark, input_folder), first), store)
+        posts = read_exports(spark, input_folder)
+    else:
+        posts = first_records(read_exports_in_order(spark, input_folder), first)
+    with packing_small_files(spark):
+        return load_posts(posts, store)
 
 
 def load_posts(posts: DataFrame, store: Store) -> LoadReport:

@@ -11,6 +11,7 @@ from pitchfeed.operators.ordered import with_position
 from pitchfeed.operators.topic_health import posts_not_on_topic
 from pitchfeed.schemas import POST_FIELDS, RAW_TOPIC
 from pitchfeed.sources.brokers import Broker
+from pitchfeed.sources.exports import packing_small_files
 from pitchfeed.workspace import materialize, materialize_counted
 
 
@@ -22,7 +23,8 @@ def publish_archive(archive: DataFrame, broker: Broker, topic: str = RAW_TOPIC)
 def publish_records(records: DataFrame, broker: Broker, topic: str = RAW_TOPIC) -> None:
     """Publish records with no shuffle. Those of one partition keep their order."""
     msg_id = F.monotonically_increasing_id() + (broker.last_msg_id(topic) + 1)
-    broker.send(topic, records.select(msg_id.alias("msg_id"), raw_payload().alias("payload")))
+    with packing_small_files(records.sparkSession):
+        broker.send(topic, records.select(msg_id.alias("msg_id"), raw_payload().alias("payload")))
 
 
 def republish_lost(archive: DataFrame, sent: DataFrame, broker: Broker, since: str | None = None) -> None:

@@ -1,19 +1,15 @@
-"""Hashtags: the most used, those used together, and the teams they lean to."""
+"""Hashtags: the most used, and those used together."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.tags import names_any_team, names_team, tag_set
+from pitchfeed.functions.tags import names_any_team, tag_set
 from pitchfeed.functions.times import HOUR, day_of
 from pitchfeed.operators.cities import with_city
 from pitchfeed.operators.columns import evaluate_once, with_event_time
 from pitchfeed.operators.groups import top_per_group
-from pitchfeed.operators.links import laid_out
 from pitchfeed.session import shuffle_partitions
-from pitchfeed.workspace import materialize, materialize_counted, materialize_measured
-
-_SCORES = {"RCB": "rcb_score", "CSK": "csk_score"}
-_STEPS_BETWEEN_WRITES = 5
+from pitchfeed.workspace import materialize, materialize_measured
 
 
 def top_team_tags(posts: DataFrame, places: int = 10) -> DataFrame:
@@ -51,11 +47,11 @@ def tags_used_together(posts: DataFrame, tags_per_task: int = 64) -> DataFrame:
 
     Pairs arise only inside one post's list, and only once per distinct list, however many posts repeat it.
     """
-    sets, totals = materialize_measured(_tag_sets(posts), "tag-sets", tagged_posts=F.zeroifnull(F.sum("posts")))
+    sets, totals = materialize_measured(distinct_tag_sets(posts), "tag-sets", tagged=F.zeroifnull(F.sum("posts")))
     uses = sets.select(F.explode("tags").alias("tag"), "posts")
     singles = materialize(uses.groupBy("tag").agg(F.sum("posts").alias("posts")), "tag-counts")
     pairs = _pairs(sets, tags_per_task).groupBy("tag_a", "tag_b").agg(F.sum("posts").alias("posts"))
-    lift = F.col("posts") * float(totals["tagged_posts"]) / (F.col("posts_a").cast("double") * F.col("posts_b"))
+    lift = F.col("posts") * float(totals["tagged"]) / (F.col("posts_a").cast("double") * F.col("posts_b"))
     return (
         pairs.join(singles.toDF("tag_a", "posts_a"), "tag_a")
         .join(singles.toDF("tag_b", "posts_b"), "tag_b")
@@ -63,33 +59,7 @@ def tags_used_together(posts: DataFrame, tags_per_task: int = 64) -> DataFrame:
     )
 
 
-def team_leanings(posts: DataFrame, steps: int = 10) -> DataFrame:
-    """Spread team scores from the tags that name a team to the tags that are used beside them.
-
-    A tag that names a team is anchored. In each step every other tag takes the mean score of its
-    neighbours, weighted by shared posts. Pairs of tags are never listed: within one tag list, a tag's
-    neighbours add up to the list's total less its own score.
-    """
-    members, member_count = materialize_counted(_memberships(posts), "tag-memberships")
-    own_scores = [F.col(f"own_{score}").alias(score) for score in _SCORES.values()]
-    anchors = members.where("anchored").select("src", "anchored", *own_scores)
-    free = members.where(~F.col("anchored"))
-    same_list = Window.partitionBy("dst")
-    with laid_out(free, member_count) as attach:
-        scored = free.withColumns(dict.fromkeys(_SCORES.values(), F.lit(0.0)))
-        for step in range(1, steps + 1):
-            neighbours = {s: F.sum(s).over(same_list) - F.col(s) + F.col(f"anchor_{s}") for s in _SCORES.values()}
-            weight = F.sum(F.col("posts") * F.col("neighbours"))
-            means = [F.zeroifnull(F.try_divide(F.sum(F.col("posts") * F.col(s)), weight)).alias(s) for s in neighbours]
-            scores = scored.withColumns(neighbours).groupBy("src").agg(*means)
-            if step % _STEPS_BETWEEN_WRITES == 0 or step == steps:
-                scores = materialize(scores, "tag-scores")
-            scored = attach(scores)
-    every_tag = anchors.distinct().unionByName(scores.withColumn("anchored", F.lit(False)))
-    return every_tag.withColumnRenamed("src", "tag")
-
-
-def _tag_sets(posts: DataFrame) -> DataFrame:
+def distinct_tag_sets(posts: DataFrame) -> DataFrame:
     """Each distinct non-empty sorted set of ``tags``, with the number of ``posts`` that have it."""
     tagged = evaluate_once(posts, "tags", F.sort_array(tag_set())).where(F.size("tags") > 0)
     return tagged.groupBy("tags").agg(F.count("*").alias("posts"))
@@ -109,28 +79,3 @@ def _pairs(sets: DataFrame, tags_per_task: int) -> DataFrame:
     )
     later = F.slice("tags", F.col("start") + F.col("offset") + 1, size)
     return firsts.select("tag_a", F.explode(later).alias("tag_b"), "posts")
-
-
-def _memberships(posts: DataFrame) -> DataFrame:
-    """An edge from each tag (``src``) to each distinct list that holds it (``dst``).
-
-    It carries the list's ``posts``, the tag's number of ``neighbours`` there, the tag's own anchor scores
-    and the sums of the anchor scores in the list. Store the result, as lists are numbered anew on every reading.
-    """
-
-    def anchor_score(team: str, tag: Column | str) -> Column:
-        named = sum(names_team(other, tag).cast("double") for other in _SCORES)
-        return F.when(names_team(team, tag), 1 / named).otherwise(0.0)
-
-    def anchor_total(team: str) -> Column:
-        return F.aggregate("tags", F.lit(0.0), lambda total, tag: total + anchor_score(team, tag))
-
-    lists = _tag_sets(posts).select(
-        "*",
-        F.monotonically_increasing_id().alias("dst"),
-        (F.size("tags") - 1).alias("neighbours"),
-        *[anchor_total(team).alias(f"anchor_{score}") for team, score in _SCORES.items()],
-    )
-    members = lists.withColumn("src", F.explode("tags")).drop("tags")
-    own = {f"own_{score}": anchor_score(team, "src") for team, score in _SCORES.items()}
-    return members.withColumns({"anchored": names_any_team("src"), **own})

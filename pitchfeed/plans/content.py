@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchfeed.operators import hashtags, spread
+from pitchfeed.operators import hashtags, leanings, spread
 from pitchfeed.plans import sql
 from pitchfeed.sources.tables import read_table
 
@@ -39,7 +39,7 @@ GROUP BY a.tag, b.tag, a.tag_posts, b.tag_posts"""
 
 def tag_team_leaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hashtag leans to RCB or CSK, including those that the team filter misses."""
-    return hashtags.team_leanings(read_table(spark, data_dir, "tweets"))
+    return leanings.team_leanings(read_table(spark, data_dir, "tweets"))
 
 
 TAG_TEAM_LEANING_SQL = f"""

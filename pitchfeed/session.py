@@ -1,7 +1,7 @@
 """The Spark session that the command line uses, and facts about any session that jobs size themselves by."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,7 @@ BATCH_BYTES_SETTING = "spark.pitchfeed.bytesPerBatch"
 BLOCK_ROWS_SETTING = "spark.pitchfeed.minRowsPerBlock"
 _BATCH_BYTES_PER_TASK = 512 * 2**20
 _BLOCK_ROWS = 500
+_MAX_LISTING_TASKS = 1000
 
 
 def build_session(name: str = "pitchfeed") -> SparkSession:
@@ -40,6 +41,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """:func:`session_settings` for only those settings that the session leaves unset."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
+
+
+def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, many paths are listed by each task. Left alone, Spark starts a task for every one."""
+    tasks = str(min(parallel_tasks(spark), _MAX_LISTING_TASKS))
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchfeed import filesystem
+from pitchfeed.session import bundled_listing
 
 _GENERATION = "generation="
 _LOAD = "load="
@@ -89,7 +90,8 @@ class FolderTable:
         declared.write.parquet(folder, partitionBy=self._partition_by)
 
     def _loads(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder(self._generation()))
+        with bundled_listing(self._spark):
+            return self._spark.read.schema(self._schema).parquet(self._folder(self._generation()))
 
     def _generation(self) -> int:
         names = filesystem.child_names(self._spark, self._path, _GENERATION)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchfeed import filesystem
 from pitchfeed.schemas import MESSAGE
-from pitchfeed.session import bytes_per_batch, parallel_tasks
+from pitchfeed.session import bundled_listing, bytes_per_batch, parallel_tasks
 from pitchfeed.sources.file_streams import file_stream
 
 _KAFKA_PARTITION_BITS = 16
@@ -51,10 +51,12 @@ class FolderBroker:
         self._root = root
 
     def read(self, topic: str) -> DataFrame:
-        return self._spark.read.schema(MESSAGE).parquet(self._folder(topic), recursiveFileLookup=True)
+        with bundled_listing(self._spark):
+            return self._spark.read.schema(MESSAGE).parquet(self._folder(topic), recursiveFileLookup=True)
 
     def stream(self, topic: str, at_once: bool = False) -> DataFrame:
-        return file_stream(self._spark, MESSAGE, at_once).parquet(self._folder(topic), recursiveFileLookup=True)
+        with bundled_listing(self._spark):
+            return file_stream(self._spark, MESSAGE, at_once).parquet(self._folder(topic), recursiveFileLookup=True)
 
     def send(self, topic: str, messages: DataFrame, label: str | None = None) -> None:
         with filesystem.staging_folder(self._spark, self._root) as staging:

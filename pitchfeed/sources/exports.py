@@ -4,11 +4,13 @@ Quoted cells may hold commas, line breaks and doubled quotes; a backslash is pla
 cells are null, extra cells and blank lines are ignored, and nothing is trimmed or converted.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchfeed.schemas import POST, POST_FIELDS
-from pitchfeed.session import parallel_tasks
+from pitchfeed.session import bundled_listing, parallel_tasks, session_defaults
 from pitchfeed.sources.csv_records import records_from_lines, records_in
 from pitchfeed.sources.file_streams import file_stream
 
@@ -30,23 +32,34 @@ def read_exports(spark: SparkSession, folder: str, large_file_bytes: int = LARGE
     Because cells can span lines, Spark's reader gives a file to one task. A large file that also exceeds a
     task's share of the folder is instead read in parts, at the price of a shuffle.
     """
-    size, cells = F.col("_metadata.file_size"), spark.read.schema(POST).options(**_FILES).csv(folder)
+    size, cells = F.col("_metadata.file_size"), _scan(spark, folder)
     if cells.where(size > large_file_bytes).isEmpty():
         return _records(cells)
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    with bundled_listing(spark):
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        lines = spark.read.options(**_LINES).text(folder)
     limit = max(large_file_bytes, files.agg(F.sum("length")).first()[0] // parallel_tasks(spark))
-    large = records_from_lines(spark.read.options(**_LINES).text(folder).where(size > limit))
+    large = records_from_lines(lines.where(size > limit))
     return _records(cells.where(size <= limit)).union(large.select(_file_name("path"), _cells("record")))
 
 
 def read_exports_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_exports`, with each file's records in one partition and in their own order."""
-    return _records(spark.read.schema(POST).options(**_FILES).csv(folder))
+    return _records(_scan(spark, folder))
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_exports_in_order`, as a stream that takes each file once. Files must appear whole."""
-    return _records(file_stream(spark, POST).options(**_FILES).csv(folder))
+    with bundled_listing(spark):
+        return _records(file_stream(spark, POST).options(**_FILES).csv(folder))
+
+
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs that read exports: a task takes up to a thousand small files, and writes its output in one piece.
+
+    Spark's own estimate of what opening a file costs would end a task after 32 of them.
+    """
+    return session_defaults(spark, {"spark.sql.files.openCostInBytes": "128k"})
 
 
 def parse_exports(files: DataFrame, large_content_bytes: int = LARGE_CONTENT_BYTES) -> DataFrame:
@@ -75,6 +88,11 @@ def unpack_exports(files: DataFrame, folder: str) -> None:
     writer.partitionBy(*names).option("maxRecordsPerFile", 1).text(folder)
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    with bundled_listing(spark):
+        return spark.read.schema(POST).options(**_FILES).csv(folder)
+
+
 def _on_all_cores(rows: DataFrame) -> DataFrame:
     """A table of many exports may be small enough for one partition and still be a lot of work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchfeed.jobs.batch_load import SELECTIONS, marked, store_selections
+from pitchfeed.session import bundled_listing
 from pitchfeed.sinks.stores import Store
 from pitchfeed.sinks.tables import Table
-from pitchfeed.sources.exports import stream_exports
+from pitchfeed.sources.exports import packing_small_files, stream_exports
 from pitchfeed.streaming.runner import StreamOptions, start_output, wait_for
 from pitchfeed.workspace import cached
 
@@ -24,7 +25,8 @@ def run_export_ingest(spark: SparkSession, folder: str, store: Store, options: S
             store.append(EXPORT_LEDGER, counts.toDF(*EXPORT_LEDGER.columns), label)
 
     records = marked(stream_exports(spark, folder), "file_name")
-    wait_for([start_output(records, "export-ingest", options, load)], options)
+    with packing_small_files(spark), bundled_listing(spark):
+        wait_for([start_output(records, "export-ingest", options, load)], options)
 
 
 def read_ledger(store: Store) -> DataFrame:

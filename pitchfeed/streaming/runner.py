@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchfeed.session import runs_on_one_machine, session_settings, shuffle_partitions
+from pitchfeed.session import runs_on_one_machine, session_defaults, session_settings, shuffle_partitions
 from pitchfeed.sinks.folders import FolderTable
 from pitchfeed.sinks.keyed import KeyedTable, newest_wins
 from pitchfeed.streaming.progress import FinishedBatches, OnBatch, describe
@@ -161,9 +161,8 @@ def upsert_stream(
 def _stream_settings(spark: SparkSession, max_partitions: int | None) -> Iterator[None]:
     """Fill in settings that the session leaves unset, just while a query starts and copies them."""
     defaults = _STATE_DEFAULTS | (_ONE_MACHINE_DEFAULTS if runs_on_one_machine(spark) else {})
-    with _starting:
-        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        with session_settings(spark, unset | {_PARTITIONS_SETTING: str(_state_partitions(spark, max_partitions))}):
+    with _starting, session_defaults(spark, defaults):
+        with session_settings(spark, {_PARTITIONS_SETTING: str(_state_partitions(spark, max_partitions))}):
             yield
 
 
