@@ -52,6 +52,7 @@ WITH lost AS (
     SELECT * FROM {sql.ARCHIVE} kept ANTI JOIN {sql.RAW_POSTS} sent
         ON [kept.user_name, kept.date, kept.text] IS NOT DISTINCT FROM [sent.user_name, sent.date, sent.text]
     WHERE event_time >= (SELECT date_trunc('second', min({sql.utc("received_at")})) FROM raw_messages)
+        OR NOT EXISTS (FROM raw_messages)
     QUALIFY row_id = max(row_id) OVER (PARTITION BY user_name, date, text))
 SELECT row_number() OVER (ORDER BY row_id) AS position, {sql.FIELDS} FROM lost"""
 
