@@ -55,13 +55,18 @@ def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
+def remove_folder(spark: SparkSession, own_folder: str) -> None:
+    """Only for a folder that this run has made under a new name of its own."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder that readers of ``parent`` do not see, and remove that same folder on leaving."""
     path = f"{parent}/_staging-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+    make_folder(spark, path)
     try:
         yield path
     finally:
-        system.delete(location, True)
+        remove_folder(spark, path)

@@ -4,15 +4,20 @@ Both tables should be stored ones, as they are read more than once. Each iterati
 shared folder, so that plans stay short and a lost executor costs one iteration at most.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.operators.links import laid_out
-from pitchfeed.workspace import materialize, materialize_counted, materialize_measured
+from pitchfeed.workspace import discard, materialize, materialize_counted, materialize_measured
 
 _LEVELS_BETWEEN_PRUNINGS = 4
+# A task holds about a hundred megabytes for so many edges.
+EDGES_AT_ONCE = 1_000_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -37,13 +42,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
     base, inflows, relayed = 1 / node_count, relays.select("src", F.lit(0.0).alias("inflow")), 0.0
     with laid_out(*materialize_counted(to_relays.join(relays, "src", "left_semi"), "relay-edges")) as attach:
+        superseded = []
         for _ in range(iterations - 1):
             from_bases = relays.select("src", (base * F.col("intake")).alias("flow"))
             flows = from_bases.union(attach(inflows).select("dst", F.col("inflow") * F.col("share")))
             inflows, totals = materialize_measured(
                 flows.groupBy("src").agg(F.sum("flow").alias("inflow")), "inflows", inflow=F.sum("inflow")
             )
-            base, relayed = next_base(base, relayed), totals["inflow"] or 0.0
+            discard(*superseded)
+            base, relayed, superseded = next_base(base, relayed), totals["inflow"] or 0.0, [inflows]
 
     arrivals = (
         shares.join(inflows, "src", "left")
@@ -67,7 +74,7 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     frontier, found = materialize_counted(
         origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "frontier"
     )
-    levels, edge_count = [frontier], edges.count()
+    levels, edge_count, superseded = [frontier], edges.count(), []
     while found and edge_count:
         recent = frontier
         with laid_out(edges, edge_count) as attach:
@@ -85,26 +92,28 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
         if found:
             ahead = edges.join(recent.withColumnRenamed("node", "dst"), "dst", "left_anti")
             edges, edge_count = materialize_counted(ahead, "edges-ahead")
+            discard(*superseded)
+            superseded = [edges]
     return reduce(DataFrame.union, levels)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node, component``, ignoring direction. A component is named after an arbitrary one of its nodes.
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """Add ``component`` to nodes that are 64-bit integers, ignoring direction. Any of its nodes names a component.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into whichever of
-    itself and its neighbours draws the lowest lot. The graph shrinks by a constant factor each time, so
-    even a long chain takes a logarithmic number of steps, and a hub's neighbours are never gathered. In every
-    other step a node may not choose itself, which merges all the leaves of a hub at once rather than by halves.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the one with the lowest
+    lot among those that a task can connect it to with a bounded bundle of edges, which include its neighbours. The
+    graph shrinks at least by a constant factor each time, so even a long chain takes a logarithmic number of steps,
+    and a hub's neighbours are never gathered.
     """
-    merges = [nodes.select("node", F.col("node").alias("component"))]
-    remaining = edges.count()
+    merges, superseded, remaining = [], [], True
     while remaining:
-        step = len(merges)
-        merges.append(materialize(_lowest_lots(edges, seed=step, may_stay=step % 2 == 0), "merges"))
+        merges.append(materialize(_lowest_lots(edges, len(merges), edges_at_once), "merges"))
         renamed = rename_ends(edges, merges[-1])
         undirected = renamed.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         edges, remaining = materialize_counted(undirected.distinct(), "contracted-edges")
-    return follow_merges(merges)
+        discard(*superseded)
+        superseded = [edges]
+    return nodes.join(follow_merges(merges), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -132,9 +141,29 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
     return final.toDF(*merges[0].columns)
 
 
-def _lowest_lots(edges: DataFrame, seed: int, may_stay: bool) -> DataFrame:
-    def lot(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("lot"), F.col(name).alias("node"))
-
-    lowest = F.least(lot("src"), F.min(lot("dst"))) if may_stay else F.min(lot("dst"))
-    return both_ways(edges).groupBy("src").agg(lowest["node"]).toDF("node", "component")
+def _lowest_lots(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    def connect(bundle: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """Nodes are numbered by lot. Each edge hooks its higher tree under the lower, until it joins no two."""
+        src, dst, *lots = (column.to_numpy() for column in pa.Table.from_batches(bundle).columns)
+        nodes, first, ends = np.unique(np.concatenate([src, dst]), return_index=True, return_inverse=True)
+        by_lot = np.argsort(np.concatenate(lots)[first])
+        ends, root = np.argsort(by_lot)[ends].reshape(2, -1), np.arange(len(nodes))
+        while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return pa.record_batch([nodes[by_lot], nodes[by_lot[root]]], ["node", "reached"])
+
+    def connect_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundle = []
+        for batch in batches:
+            bundle.append(batch)
+            if sum(map(len, bundle)) >= edges_at_once:
+                yield connect(bundle)
+                bundle = []
+        if bundle:
+            yield connect(bundle)
+
+    drawn = edges.select("src", "dst", *[F.xxhash64(end, F.lit(seed)).alias(f"{end}_lot") for end in ("src", "dst")])
+    reached = drawn.mapInArrow(connect_bundles, "node bigint, reached bigint")
+    return reached.groupBy("node").agg(F.min_by("reached", F.xxhash64("reached", F.lit(seed))).alias("component"))

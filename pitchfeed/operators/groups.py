@@ -10,6 +10,8 @@ from pitchfeed.session import shuffle_partitions
 
 BROADCAST_ROW_LIMIT = 100_000
 _TASK_BUNDLES = 256
+_SAMPLES_PER_PARTITION = 100
+_MIN_HOT_ROWS = 1000
 
 
 def salt(rows: DataFrame, column: str, ways: int | None = None) -> Column:
@@ -57,3 +59,30 @@ def with_group_totals(rows: DataFrame, by: str, spread_by: str, **folds: Fold) -
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if a count proves them few; otherwise leave them to a shuffle join."""
     return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def spread_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+    """Join ``rows``, in which one value of ``on`` may be very common, to a ``table``.
+
+    The rows of a hot value are salted by ``spread_by``, and the table's rows for it are copied to every salt. Hot
+    values are found from a sample, which decides only how work is spread, so ``rows`` should be cheap to read.
+    """
+    hot, ways = _hot_values(rows.select(F.xxhash64(on).alias("value")))
+    if not hot:
+        return rows.join(table, on, how)
+    salts = F.when(F.xxhash64(on).isin(hot), ways).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [on, "_salt"], how).drop("_salt")
+
+
+def _hot_values(values: DataFrame) -> tuple[list[int], int]:
+    """The values with over a partition's share of the rows, hence fewer than the partitions, and the ways to split."""
+    partitions, total = shuffle_partitions(values.sparkSession), values.count()
+    if total <= _MIN_HOT_ROWS:
+        return [], 1
+    share = min(1.0, _SAMPLES_PER_PARTITION * partitions / total)
+    fair = share * total / partitions
+    counts = values.sample(share, seed=0).groupBy("value").count()
+    hot = dict(counts.where(F.col("count") > max(fair, share * _MIN_HOT_ROWS)).collect())
+    return list(hot), min(partitions, int(4 * max(hot.values(), default=0) / fair))

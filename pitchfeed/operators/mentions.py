@@ -49,9 +49,12 @@ def influence(network: MentionNetwork, iterations: int = 20) -> DataFrame:
 
 def connected_groups(network: MentionNetwork) -> DataFrame:
     """Each account with the smallest name and the size of the group that mentions connect it to."""
-    components = materialize(graphs.connected_components(network.accounts, network.edges), "components")
-    named = with_group_totals(components, "component", "node", group_name=min_of(F.col("node")), group_size=row_count())
-    return named.select(F.col("node").alias("account"), "group_name", "group_size")
+    numbered = materialize(network.accounts.withColumn("number", F.monotonically_increasing_id()), "accounts")
+    edges = materialize(graphs.rename_ends(network.edges, numbered), "numbered-edges")
+    components = graphs.connected_components(numbered.toDF("account", "node"), edges)
+    totals = {"group_name": min_of(F.col("account")), "group_size": row_count()}
+    named = with_group_totals(materialize(components, "components"), "component", "node", **totals)
+    return named.select("account", *totals)
 
 
 def distance_from_verified(network: MentionNetwork) -> DataFrame:

@@ -8,14 +8,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pitchfeed import filesystem
 from pitchfeed.session import runs_on_one_machine
 from pitchfeed.settings import MissingSettings
 
 _SETTING = "spark.checkpoint.dir"
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +39,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pitchfeed/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the table's
@@ -44,8 +47,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` made and that nothing will read again, such as an earlier iteration's."""
+    for stored in tables:
+        filesystem.remove_folder(stored.sparkSession, _own_folders.pop(stored))
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:

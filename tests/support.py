@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from pitchfeed.schemas import MESSAGE
 from pitchfeed.sources.tables import SCHEMAS
@@ -148,6 +149,19 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_of_all_steps(build, monkeypatch):
+    """The physical plans of every table that ``build()`` writes on its way, and of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(physical_plan(build()))
+    return "\n".join(plans)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

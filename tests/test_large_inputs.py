@@ -10,7 +10,7 @@ from pitchfeed.operators.hashtags import tags_used_together
 from pitchfeed.operators.watchlist import Watchlist, route_to_watched_teams, watched_city_counts
 from pitchfeed.plans.catalog import all_plans
 from pitchfeed.sources.tables import read_table
-from tests.support import archive, physical_plan, rows
+from tests.support import archive, physical_plan, plans_of_all_steps, rows
 
 REPORTS = [
     name
@@ -35,9 +35,9 @@ def test_a_long_tag_list_is_dealt_out_and_gives_every_pair_once(spark):
 
 
 @pytest.mark.parametrize("name", [*REPORTS, "verified_window_counts", "running_city_counts", "balanced_city_sample"])
-def test_no_report_needs_one_task_a_cross_join_or_python(spark, awkward_dir, name):
-    plan = BLOCK_TOTALS.sub("", physical_plan(all_plans()[name].run(spark, awkward_dir)))
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan)
+def test_no_step_of_a_report_needs_one_task_a_cross_join_or_python(spark, awkward_dir, name, monkeypatch):
+    plans = plans_of_all_steps(lambda: all_plans()[name].run(spark, awkward_dir), monkeypatch)
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", BLOCK_TOTALS.sub("", plans))
 
 
 def test_routing_needs_no_shuffle_and_encodes_once(spark, awkward_dir):

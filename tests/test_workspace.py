@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitchfeed import workspace
+from pitchfeed import filesystem, workspace
 from pitchfeed.settings import MissingSettings
 from tests.support import rows
 
@@ -38,3 +38,13 @@ def test_a_cache_is_released_even_after_a_failure(spark):
         assert numbers.is_cached
         raise ZeroDivisionError
     assert not numbers.is_cached
+
+
+def test_only_a_table_that_was_materialized_here_can_be_discarded(spark, tmp_path):
+    stored = workspace.materialize(spark.range(3), "numbers")
+    [file, *_] = stored.inputFiles()
+    with pytest.raises(KeyError):
+        workspace.discard(spark.read.parquet(file))
+    assert filesystem.exists(spark, file)
+    workspace.discard(stored)
+    assert not filesystem.exists(spark, file)
