@@ -114,9 +114,9 @@ def _gradients(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray) ->
     error /= len(labels)
     back = (error @ network.output.T) * (hidden > 0)
 
-    by_byte = np.zeros_like(responses)
+    by_byte, window = np.zeros_like(responses), np.arange(len(labels))[:, None]
     for offset in range(offsets):
-        np.add.at(by_byte[offset], (np.take_along_axis(windows, best + offset, 0), np.arange(filter_count)), back)
+        np.add.at(by_byte[offset], (windows[best + offset, window], np.arange(filter_count)), back)
     embedding = (by_byte @ network.filters.transpose(0, 2, 1)).sum(axis=0)
     return [embedding, network.embedding.T @ by_byte, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
 
