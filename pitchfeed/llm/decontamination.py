@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pitchfeed.llm.documents import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, original_columns
 from pitchfeed.llm.hashing import window_hashes
 from pitchfeed.llm.ranges import SPANS, Spans, bounds_of, expand
-from pitchfeed.llm.steps import spread_join, store
+from pitchfeed.llm.steps import store
 from pitchfeed.llm.texts import ALPHANUMERIC, Texts, Words, chunks
 from pitchfeed.operators.columns import evaluate_once
+from pitchfeed.operators.groups import broadcast_if_small, spread_join
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -68,7 +69,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_contamination` finds nothing."""
     contaminated = find_contamination(docs, benchmark, **options).where(F.size("spans") > 0).select(*KEY)
-    clean = keyed_rows(docs).join(store(contaminated.distinct(), "contaminated"), KEY, "left_anti")
+    clean = keyed_rows(docs).join(broadcast_if_small(store(contaminated.distinct(), "contaminated")), KEY, "left_anti")
     return clean.select(*original_columns(docs))
 
 

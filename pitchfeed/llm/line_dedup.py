@@ -11,9 +11,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchfeed.llm.documents import KEY, key_columns, keyed_rows, original_columns
-from pitchfeed.llm.steps import spread_join, store
+from pitchfeed.llm.documents import KEY, key_columns, keyed_rows, original_columns, with_lists
+from pitchfeed.llm.steps import store
 from pitchfeed.operators.columns import evaluate_once
+from pitchfeed.operators.groups import spread_join
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _STANDARD_ERRORS = 6
@@ -74,7 +75,7 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, precision: int) -> Data
     marked = spread_join(lines.drop("site"), boilerplate, "line", "left_semi", spread_by="doc_key")
     dropped = store(marked.groupBy(*KEY).agg(F.collect_set("number").alias("dropped")), "dropped-lines")
 
-    rows = evaluate_once(keyed_rows(docs).join(dropped, KEY, "left"), "lines", _lines("text"))
+    rows = evaluate_once(with_lists(keyed_rows(docs), dropped), "lines", _lines("text"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     counts = {"n_lines": F.array_size("lines"), "n_removed": F.array_size("dropped")}

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.llm.documents import KEY, SPACE, WORD, distinct_rows, key_columns, original_columns
-from pitchfeed.llm.steps import spread_join, store, with_total_before
+from pitchfeed.llm.steps import store, with_total_before
 from pitchfeed.operators.columns import evaluate_once
+from pitchfeed.operators.groups import spread_join
 from pitchfeed.session import parallel_tasks
 
 _CELLS_PER_STRIPE = 256

@@ -20,13 +20,13 @@ from pitchfeed.llm.documents import KEY, KEY_SCHEMA, distinct_rows, keyed_texts,
 from pitchfeed.llm.hashing import combine, mix
 from pitchfeed.llm.prob_minhash import Shingles, probability_jaccard, signatures
 from pitchfeed.llm.ranges import bounds_of
-from pitchfeed.llm.steps import spread_join, store, store_counted
+from pitchfeed.llm.steps import store, store_counted
 from pitchfeed.llm.texts import Texts, chunks
 from pitchfeed.operators.graphs import connected_components
-from pitchfeed.operators.groups import top_per_group
+from pitchfeed.operators.groups import broadcast_if_small, spread_join, top_per_group
 
 _ROUNDING = 1e-9
-_PIVOT_GROWTH = 8
+_PIVOT_GROWTH = 16
 _MAX_PIVOTS_PER_ROUND = 512
 
 
@@ -91,7 +91,7 @@ def _linked_classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
     members, remaining = store_counted(members.withColumns({"class": F.col("node"), "size": F.lit(1)}), "members")
     classes = members.select("node", "class").distinct()
     wanted = store(nodes.join(classes, "node", "left_semi").select("node", "first.*").select("node", *KEY), "wanted")
-    bodies = store(texts.join(wanted, KEY).dropDuplicates(KEY).select("node", "text"), "candidate-texts")
+    bodies = store(texts.join(broadcast_if_small(wanted), KEY).select("node", "text").distinct(), "candidate-texts")
 
     pivot_count = 1
     while remaining:

@@ -1,33 +1,31 @@
-"""Spark steps that several operators share: stored tables, joins on hot keys, and running totals."""
+"""Spark steps that several operators share: stored tables and running totals."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from pitchfeed.session import session_defaults, shuffle_partitions
-from pitchfeed.workspace import new_folder
+from pitchfeed.session import session_defaults
+from pitchfeed.workspace import materialize
 
 # Once a table is in the shared folder, nothing reads the shuffle files behind it again.
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-_SAMPLES_PER_PARTITION = 100
-MIN_HOT_ROWS = 1000
+_COMPRESSION = "zstd"
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new table, compressed well, and let Spark free the shuffle files that made it."""
     with session_defaults(rows.sparkSession, _WHILE_STORING):
-        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+        rows.write.parquet(path, partitionBy=list(partition_by), compression=_COMPRESSION)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that a lost executor costs nothing before this."""
-    path = new_folder(rows.sparkSession, purpose)
-    write_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """The same into the shared folder, and read back, so that a lost executor costs nothing that came before."""
+    with session_defaults(rows.sparkSession, _WHILE_STORING):
+        return materialize(rows, purpose, _COMPRESSION)
 
 
 def store_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
@@ -37,33 +35,6 @@ def store_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
-def spread_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, spread_by: str) -> DataFrame:
-    """Join ``rows``, where one value of ``on`` may be very common, to a ``table`` with few rows per value.
-
-    The rows of a hot value are salted by ``spread_by``, and the table's rows for it are copied to every salt. Hot
-    values are found from a sample, which decides only how work is spread, so ``rows`` should be cheap to read.
-    """
-    hot, ways = _hot_values(rows.select(F.xxhash64(on).alias("value")))
-    if not hot:
-        return rows.join(table, on, how)
-    salts = F.when(F.xxhash64(on).isin(hot), ways).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [on, "_salt"], how).drop("_salt")
-
-
-def _hot_values(values: DataFrame) -> tuple[list[int], int]:
-    """The values with over a partition's share of the rows, hence fewer than the partitions, and the ways to split."""
-    partitions, total = shuffle_partitions(values.sparkSession), values.count()
-    if total <= MIN_HOT_ROWS:
-        return [], 1
-    share = min(1.0, _SAMPLES_PER_PARTITION * partitions / total)
-    fair = share * total / partitions
-    counts = values.sample(share, seed=0).groupBy("value").count()
-    hot = dict(counts.where(F.col("count") > max(fair, share * MIN_HOT_ROWS)).collect())
-    return list(hot), min(partitions, int(4 * max(hot.values(), default=0) / fair))
-
-
 def with_total_before(
     rows: DataFrame, name: str, value: Column, *, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:

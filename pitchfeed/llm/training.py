@@ -52,8 +52,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) ->
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS * F.col("count")
     early = known.join(F.broadcast(class_sizes), "label").withColumn("turn", turn)
     early = early.where(F.col("turn") <= _turns(sorted(sizes.values()), 2 * limits.rows))
-    chosen = early.orderBy("turn", "doc_id", "label").limit(limits.rows)
-    drawn = texts.join(F.broadcast(chosen), "doc_id").groupBy("turn", "doc_id", "label").agg(F.min("text").alias("text"))
+    chosen = F.broadcast(early.orderBy("turn", "doc_id", "label").limit(limits.rows))
+    drawn = texts.join(chosen, "doc_id").groupBy("turn", "doc_id", "label").agg(F.min("text").alias("text"))
     rows = _within_bytes(store(drawn.withColumn("row", F.monotonically_increasing_id()), "sample"), limits.text_bytes)
 
     names = rows["label"].to_pylist()
