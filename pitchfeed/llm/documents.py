@@ -53,12 +53,12 @@ def original_columns(docs: DataFrame, text_changed: Column | None = None, added:
     return [*(column.alias(name) for name, column in columns.items()), *map(F.col, added)]
 
 
-def with_lists(rows: DataFrame, lists: DataFrame, on: Sequence[str] = KEY) -> DataFrame:
-    """Add stored lists of findings to the rows that have any, by a join that can spill on both sides.
+def with_lists(rows: DataFrame, lists: DataFrame, on: Sequence[str] = KEY, how: str = "left") -> DataFrame:
+    """Add lists of findings to the rows that have any, by a join that can spill on both sides.
 
-    Such lists compress so well that their table's size is no ground for a broadcast.
+    Such lists compress so well that their stored or shuffled size is no ground for a broadcast.
     """
-    return rows.join(lists.hint("merge"), list(on), "left")
+    return rows.join(lists.hint("merge"), list(on), how)
 
 
 def span_total(spans: str) -> Column:

@@ -71,9 +71,9 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> D
 def _cleaned(docs: DataFrame, site: str, min_sites: int, precision: int) -> DataFrame:
     """Only the numbers of the lines to drop are gathered per document, so the texts are shuffled once and whole."""
     lines = store(line_digests(docs, site), "lines")
-    boilerplate = store(widespread_lines(lines, min_sites, precision), "boilerplate")
+    boilerplate = widespread_lines(lines, min_sites, precision)
     marked = spread_join(lines.drop("site"), boilerplate, "line", "left_semi", spread_by="doc_key")
-    dropped = store(marked.groupBy(*KEY).agg(F.collect_set("number").alias("dropped")), "dropped-lines")
+    dropped = marked.groupBy(*KEY).agg(F.collect_set("number").alias("dropped"))
 
     rows = evaluate_once(with_lists(keyed_rows(docs), dropped), "lines", _lines("text"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchfeed.llm.documents import KEY, SPACE, WORD, distinct_rows, key_columns, original_columns
+from pitchfeed.llm.documents import KEY, SPACE, WORD, distinct_rows, key_columns, original_columns, with_lists
 from pitchfeed.llm.steps import store, with_total_before
 from pitchfeed.operators.columns import evaluate_once
 from pitchfeed.operators.groups import spread_join
@@ -63,7 +63,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     sized = docs.select("doc_id", *key_columns(), source, _source_key(source), size.alias("size"))
     sized = store(sized.withColumn("place", F.monotonically_increasing_id()), "sizes")
     sources = store(_quotas(sized, recipe), "quotas")
-    documents = store(spread_join(sized, sources, "source_key", spread_by="place"), "mix-documents")
+    documents = spread_join(sized, sources, "source_key", spread_by="place")
     blocks = _blocks(documents, recipe).join(_schedule(sources), ["source_no", "block"])
     return Mix(
         documents.select("place", "doc_id", *KEY, "source", "source_no", "size", "source_size", "target"),
@@ -88,7 +88,7 @@ def mixed_texts(docs: DataFrame, recipe: Recipe) -> DataFrame:
     wanted = mix.documents.join(lists, "place").select(*KEY, _source_key(F.col("source")), "pieces")
     rows = distinct_rows(docs, source_key=_source_key(F.col("source").cast("string")))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)
-    pieces = evaluate_once(rows.join(store(wanted, "pieces"), [*KEY, "source_key"]), "all_words", words)
+    pieces = evaluate_once(with_lists(rows, wanted, [*KEY, "source_key"], "inner"), "all_words", words)
 
     def with_own_text(piece: Column) -> Column:
         own = F.slice("all_words", (piece["first_word"] + 1).cast("int"), piece["words"].cast("int"))
@@ -112,7 +112,7 @@ def _source_key(source: Column) -> Column:
 def _quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its number, size and ``target``, the ``quota`` of words that it gives, and in how many ``blocks``."""
     totals = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    numbered = with_total_before(store(totals, "sources"), "source_no", F.lit(1), order=["source_key"])
+    numbered = with_total_before(totals, "source_no", F.lit(1), order=["source_key"])
     if isinstance(recipe.weights, DataFrame):
         named = recipe.weights.groupBy(_source_key(F.col("source"))).agg(F.sum("weight").alias("weight"))
         weighted = numbered.join(named, "source_key", "left")
@@ -177,6 +177,4 @@ def _schedule(sources: DataFrame) -> DataFrame:
     points = slots.withColumn("cell", van_der_corput(F.col("slot"), bits))
     near = points.withColumn("stripe", F.expr(f"cell div {_CELLS_PER_STRIPE}")).join(parts, "stripe")
     owned = near.where((F.col("cell") - F.col("first_cell")).between(0, F.col("blocks") - 1))
-    return with_total_before(
-        store(owned.select("source_no", "slot"), "slots"), "block", F.lit(1), by=["source_no"], order=["slot"]
-    )
+    return with_total_before(owned.select("source_no", "slot"), "block", F.lit(1), by=["source_no"], order=["slot"])

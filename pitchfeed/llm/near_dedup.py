@@ -24,6 +24,7 @@ from pitchfeed.llm.steps import store, store_counted
 from pitchfeed.llm.texts import Texts, chunks
 from pitchfeed.operators.graphs import connected_components
 from pitchfeed.operators.groups import broadcast_if_small, spread_join, top_per_group
+from pitchfeed.workspace import cached, discard
 
 _ROUNDING = 1e-9
 _PIVOT_GROWTH = 16
@@ -64,17 +65,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     classes = _linked_classes(nodes, texts, similarity)
     linked = store(classes.join(nodes.select("node", "digest", "first"), "node"), "linked-texts")
-    leaders = store(linked.groupBy("class").agg(F.min("first").alias("leader")), "leaders")
+    leaders = linked.groupBy("class").agg(F.min("first").alias("leader"))
     led = spread_join(linked, leaders, "class", spread_by="node").select("digest", "leader")
     by_text = nodes.join(led, "digest", "left").select("digest", F.coalesce("leader", "first").alias("leader"))
-    rows = spread_join(signed.drop("buckets"), store(by_text, "text-leaders"), "digest", spread_by="doc_key")
+    rows = spread_join(signed.drop("buckets"), by_text, "digest", spread_by="doc_key")
     leads = F.col("leader").eqNullSafe(rank)
     return rows.select("doc_id", *KEY, F.col("leader.doc_id").alias("class_id"), leads.alias("leads"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class of :func:`near_duplicate_classes`: its leader."""
-    leaders = store(near_duplicate_classes(docs, similarity).where("leads").select(*KEY).distinct(), "leading-rows")
+    leaders = near_duplicate_classes(docs, similarity).where("leads").select(*KEY).distinct()
     return distinct_rows(docs).join(leaders, KEY, "left_semi").select(*original_columns(docs))
 
 
@@ -86,48 +87,51 @@ def _digest() -> Column:
 def _linked_classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, class`` for the distinct texts that share a bucket with another."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), "shared-buckets")
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     members = spread_join(entries, shared, "bucket", "left_semi", spread_by="node")
     members, remaining = store_counted(members.withColumns({"class": F.col("node"), "size": F.lit(1)}), "members")
     classes = members.select("node", "class").distinct()
-    wanted = store(nodes.join(classes, "node", "left_semi").select("node", "first.*").select("node", *KEY), "wanted")
+    wanted = nodes.join(classes, "node", "left_semi").select("node", "first.*").select("node", *KEY)
     bodies = store(texts.join(broadcast_if_small(wanted), KEY).select("node", "text").distinct(), "candidate-texts")
 
     pivot_count = 1
     while remaining:
         # Members of small classes go first: once the stragglers have left, a bucket's big class needs no comparing.
-        pivots = store(top_per_group(members, ["bucket"], ["size", "node"], pivot_count), "pivots")
-        links, found = store_counted(_links(members, pivots, bodies, similarity), "links")
+        pivots = top_per_group(members, ["bucket"], ["size", "node"], pivot_count)
+        links, found = _links(members, pivots, bodies, similarity)
         if found:
-            merged = connected_components(classes.select(F.col("class").alias("node")).distinct(), links)
-            renamed = spread_join(classes, store(merged.toDF("class", "merged"), "merged"), "class", spread_by="node")
-            classes = store(renamed.select("node", F.col("merged").alias("class")), "classes")
-        members, remaining = _still_mixed(members.join(pivots, ["bucket", "node"], "left_anti"), classes)
+            merged = connected_components(classes.toDF("member", "node"), links)
+            classes = store(merged.select("member", "component").toDF("node", "class"), "classes")
+        with cached(_with_classes(members.join(pivots, ["bucket", "node"], "left_anti"), classes)) as rest:
+            members, remaining = store_counted(_in_mixed_buckets(rest), "members")
         if remaining and pivot_count == 1:
             loners = _too_original(bodies.join(members.select("node").distinct(), "node"), similarity)
             members, remaining = store_counted(members.join(loners, "node", "left_anti"), "members")
         pivot_count = min(pivot_count * _PIVOT_GROWTH, _MAX_PIVOTS_PER_ROUND)
+    discard(bodies)
     return classes
 
 
-def _links(members: DataFrame, pivots: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """``src, dst``: the classes that comparing each pivot with the other classes in its bucket joins."""
+def _links(members: DataFrame, pivots: DataFrame, bodies: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """``src, dst``: the classes that comparing each pivot with the other classes in its bucket joins; and how many."""
     pivots = pivots.select("bucket", F.col("node").alias("pivot"), F.col("class").alias("dst"))
     met = spread_join(members.withColumnRenamed("class", "src"), pivots, "bucket", spread_by="node")
-    pairs = store(met.where(F.col("src") != F.col("dst")).select("node", "pivot", "src", "dst").distinct(), "pairs")
-    with_pivot = spread_join(pairs, bodies.toDF("pivot", "other"), "pivot", spread_by="node")
-    both = with_pivot.join(bodies, "node").select("src", "dst", "text", "other")
-    return both.mapInArrow(partial(_verify, similarity=similarity), "src bigint, dst bigint").distinct()
+    with cached(met.where(F.col("src") != F.col("dst")).select("node", "pivot", "src", "dst").distinct()) as pairs:
+        with_pivot = spread_join(pairs, bodies.toDF("pivot", "other"), "pivot", spread_by="node")
+        both = with_pivot.join(bodies, "node").select("src", "dst", "text", "other")
+        return store_counted(both.mapInArrow(partial(_verify, similarity=similarity), "src long, dst long"), "links")
 
 
-def _still_mixed(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, int]:
-    """The members of the buckets that hold more than one class, with their present class and its size."""
+def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``bucket, node`` with the node's present ``class`` and its ``size``."""
     sizes = classes.groupBy("class").agg(F.count("*").alias("size"))
-    sized = spread_join(classes, sizes, "class", spread_by="node")
-    current = store(members.select("bucket", "node").join(sized, "node"), "members")
-    ends = current.groupBy("bucket").agg(F.min("class").alias("lowest"), F.max("class").alias("highest"))
+    return members.select("bucket", "node").join(spread_join(classes, sizes, "class", spread_by="node"), "node")
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    ends = members.groupBy("bucket").agg(F.min("class").alias("lowest"), F.max("class").alias("highest"))
     mixed = ends.where(F.col("lowest") != F.col("highest")).select("bucket")
-    return store_counted(spread_join(current, mixed, "bucket", "left_semi", spread_by="node"), "members")
+    return spread_join(members, mixed, "bucket", "left_semi", spread_by="node")
 
 
 def _too_original(bodies: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.llm.steps import store
+from pitchfeed.workspace import cached
 
 _LOTS = 2**40
 
@@ -43,8 +44,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) ->
     with two different labels counts for both.
     """
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.col("text").cast("string"))
-    known = labels.select("doc_id", "label").dropna().distinct()
-    known = store(known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
+    known = labels.select("doc_id", "label").dropna().distinct().join(docs.select("doc_id").distinct(), "doc_id")
     class_sizes = store(known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(limits.rows), "classes")
     sizes = dict(class_sizes.collect())
 
@@ -54,7 +54,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) ->
     early = early.where(F.col("turn") <= _turns(sorted(sizes.values()), 2 * limits.rows))
     chosen = F.broadcast(early.orderBy("turn", "doc_id", "label").limit(limits.rows))
     drawn = texts.join(chosen, "doc_id").groupBy("turn", "doc_id", "label").agg(F.min("text").alias("text"))
-    rows = _within_bytes(store(drawn.withColumn("row", F.monotonically_increasing_id()), "sample"), limits.text_bytes)
+    with cached(drawn):
+        rows = _within_bytes(drawn, limits.text_bytes)
 
     names = rows["label"].to_pylist()
     counts = Counter(names)
@@ -78,14 +79,14 @@ def _turns(ascending_sizes: list[int], rows: int) -> float:
 
 def _within_bytes(drawn: DataFrame, budget: int) -> pa.Table:
     """The drawn rows in turn, leaving out each one for which the budget has no room."""
-    order, too_long = ["turn", "doc_id", "label"], []
-    for *_, row, size in sorted(drawn.select(*order, "row", F.octet_length("text")).collect()):
+    order, name, too_long = ["turn", "doc_id", "label"], "xxhash64(doc_id, label)", []
+    for *_, row, size in sorted(drawn.selectExpr(*order, name, "octet_length(text)").collect()):
         if size > budget:
-            too_long.append(row)
+            too_long.append(f"{row}L")
         else:
             budget -= size
-    fitting = drawn.where(f"row NOT IN ({', '.join(map(str, too_long or [-1]))})")
-    return fitting.toArrow().sort_by([(name, "ascending") for name in order])
+    fitting = drawn.where(f"{name} NOT IN ({', '.join(too_long)})") if too_long else drawn
+    return fitting.toArrow().sort_by([(column, "ascending") for column in order])
 
 
 def minibatches(rows: int, size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
