@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # The built-in teams, each with the letters that name it anywhere in lower-cased hashtags.
 TEAM_WORDS = {"RCB": "rcb", "CSK": "csk"}
 TEAMS = tuple(TEAM_WORDS)
-# The stream job also wants those letters between brackets, on one line.
-BRACKETED_TEAM_PATTERN = r"\[.*?(rcb|csk).*?\]"
+# The stream job also wants those letters between brackets, on one line. A line's first bracket and the first team
+# after it are the best try, so committing to them keeps matching linear.
+BRACKETED_TEAM_PATTERN = r"(?m)^(?>.*?\[)(?>.*?(?:rcb|csk)).*\]"
 
 # Possessive repeats keep matching linear, and off the stack, however long a list is.
 _QUOTED = r"""'(?:[^'\\\n\r]++|\\[^\n\r])*+'|"(?:[^"\\\n\r]++|\\[^\n\r])*+\""""

@@ -1,5 +1,6 @@
 """The column rules, value by value."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -107,6 +108,15 @@ def test_the_stream_rule_for_teams_is_stricter_than_the_batch_rule(check):
     check(tags.names_team_in_brackets, {value: value in both_rules for value in everything})
 
 
+def test_the_linear_bracket_rule_equals_the_plain_pattern(spark):
+    chance = random.Random(0)
+    pieces = ["[", "]", "rcb", "CSK", "r", "cb", " ", "\n", "\r", "\r\n", "\x85", "\u2028"]
+    values = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(20_000)]
+    plain = evaluate(spark, F.lower("value").rlike(r"\[.*?(rcb|csk).*?\]"), values)
+    assert sum(plain) > 100
+    assert evaluate(spark, tags.names_team_in_brackets("value"), values) == plain
+
+
 def test_every_post_is_in_one_team_class(check):
     check(tags.team_class, {"['RCB']": "RCB", "csk": "CSK", "['CSKvsRCB']": "both", "[]": "none", None: "none"})
 
