@@ -20,10 +20,13 @@ _WRITING = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "y
 _NAN_STAND_IN = " null"
 # Steps over whole strings, so that the letters NaN inside a string are left alone.
 _BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
-_FRACTION = r"-?\d++[.eE][-+.\deE]++"
-# A member whose fraction is not as plain as 1234.0, which is the only kind that surely comes back unchanged.
-_UNUSUAL_FRACTION = r'"\s*+:\s*+-?+(?!\d{1,7}\.0[\s,}])\d++[.eE]'
+_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+# Minus zero, or a fraction that is not as plain as 1234.0. All other numbers surely come back unchanged.
+_UNUSUAL_NUMBER = r"[:,\[]\s*+(?:-0[\s,}\]]|-?+(?!\d{1,7}\.0[\s,}\]])\d++[.eE])"
 _LONGEST_DOUBLE = 24
+_BACKSLASH = r"\\(?:\\|u005[cC])"
+# The parser writes an emoji in a nested value as two such escapes, here with the backslash escaped once more.
+_HALF_CHARACTER = r"\\(\\uD[89A-F])"
 
 
 def quick_reading(payload: Column, fields: Sequence[str]) -> Column:
@@ -47,21 +50,23 @@ def sole_object(envelope: Column, payload: Column) -> Column:
 
 
 def may_be_inexact(payload: Column, values: Sequence[Column]) -> Column:
-    """Whether any quickly read value could be a rewritten fraction, or a text that had ``NaN`` in it."""
+    """Whether any quickly read value could hold a rewritten number or emoji, or be a text that had ``NaN`` in it."""
 
-    def looks_like_fraction(value: Column) -> Column:
-        return (F.octet_length(value) <= _LONGEST_DOUBLE) & value.contains(".") & value.between("-", ":")
+    def may_hold_number(value: Column) -> Column:
+        fraction = value.between("-", ":") & (F.octet_length(value) <= _LONGEST_DOUBLE) & value.contains(".")
+        nested = value.startswith("{") | (value.startswith("[") & ~value.startswith("['"))
+        return fraction | nested | value.isin("0", '"Infinity"', '"-Infinity"')
 
-    had_nan = reduce(or_, [value.contains(_NAN_STAND_IN) for value in values])
-    has_fraction = reduce(or_, map(looks_like_fraction, values))
-    return had_nan | F.when(has_fraction, payload.cast("string").rlike(_UNUSUAL_FRACTION))
+    altered = reduce(or_, [value.contains(_NAN_STAND_IN) | value.contains("\\uD") for value in values])
+    return altered | F.when(reduce(or_, map(may_hold_number, values)), payload.cast("string").rlike(_UNUSUAL_NUMBER))
 
 
 def careful_reading(payload: Column, fields: Sequence[str]) -> Column:
-    """The fields of a valid payload, with strings untouched and fractions exactly as they were written."""
-    member = rf'("(?:{"|".join(fields)})"\s*+:\s*+)({_FRACTION})'
-    text = F.regexp_replace(_without_bare_nan(payload), member, '$1"$2"')
-    return F.from_json(text, _as_text(fields), _STRICT)
+    """The fields of a valid payload, with strings untouched and numbers, at any depth, exactly as written."""
+    marked = F.to_json(F.from_json(_with_quoted_numbers(payload), _as_text(fields), _STRICT))
+    # Written out as JSON once more, all fields can be mended in one step; nested quotes are escaped there.
+    mended = _unmarked(F.regexp_replace(marked, _HALF_CHARACTER, "$1"), payload, quote='\\"')
+    return F.from_json(mended, _as_text(fields), _STRICT)
 
 
 def typed_members(payload: Column, schema: str) -> Column:
@@ -69,6 +74,14 @@ def typed_members(payload: Column, schema: str) -> Column:
     return F.from_json(_without_bare_nan(payload), schema, _STRICT)
 
 
+def exact_texts(payload: Column, member: str, quickly_read: Column) -> Column:
+    """A list of texts that :func:`typed_members` has read, with any numbers in it exactly as written."""
+    marked = F.from_json(_with_quoted_numbers(payload), f"`{member}` array<string>", _STRICT)[member]
+    careful = F.transform(marked, lambda text: _unmarked(text, payload, quote='"'))
+    is_doubtful = quickly_read.isNotNull() & payload.cast("string").rlike(_UNUSUAL_NUMBER)
+    return F.when(is_doubtful, careful).otherwise(quickly_read)
+
+
 def member_types(payload: Column) -> Column:
     """The top-level members of a valid payload, as a map from name to JSON type. Bare ``NaN`` is a ``null``."""
     members = F.from_json(_without_bare_nan(payload), "map<string, variant>", _STRICT)
@@ -96,6 +109,28 @@ def _without_bare_nan(payload: Column) -> Column:
     return F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)
 
 
+def _marks(payload: Column) -> tuple[Column, Column]:
+    """What stands before and after a quoted number. They hold the payload's hash, which the payload cannot imitate."""
+    seal = F.hex(F.xxhash64(payload))
+    return F.concat(F.lit("<"), seal, F.lit("<")), F.concat(F.lit(">"), seal, F.lit(">"))
+
+
+def _with_quoted_numbers(payload: Column) -> Column:
+    """Every number as a marked string, which the parser leaves alone. Backslashes that are text are marked too."""
+    before, after = _marks(payload)
+    quoted = F.concat(F.lit('$1"'), before, F.lit("$2"), after, F.lit('"'))
+    text = F.regexp_replace(_without_bare_nan(payload), F.lit(_BACKSLASH), F.concat(F.lit("$0"), before))
+    return F.regexp_replace(text, F.lit(_NUMBER), quoted)
+
+
+def _unmarked(text: Column, payload: Column, quote: str) -> Column:
+    """Undo :func:`_with_quoted_numbers`. Inside a nested value, a number still has its ``quote`` on either side."""
+    before, after = _marks(payload)
+    for mark in (F.concat(F.lit(quote), before), F.concat(after, F.lit(quote)), before, after):
+        text = F.replace(text, mark)
+    return text
+
+
 def _json_type(value: Column) -> Column:
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     named = F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))

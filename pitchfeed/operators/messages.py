@@ -59,4 +59,5 @@ def decode_windows(messages: DataFrame) -> DataFrame:
     """
     typed = payloads.typed_members(F.col("payload"), "count bigint, usernames array<string>")
     decoded = evaluate_once(decode(messages, ("start_time", "end_time")), "_typed", F.when(F.col("readable"), typed))
-    return decoded.select(*messages.columns, "start_time", "end_time", "_typed.*")
+    usernames = payloads.exact_texts(F.col("payload"), "usernames", F.col("_typed.usernames"))
+    return decoded.select(*messages.columns, "start_time", "end_time", "_typed.count", usernames.alias("usernames"))

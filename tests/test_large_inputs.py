@@ -7,6 +7,7 @@ import pytest
 
 from pitchfeed.operators import routes
 from pitchfeed.operators.hashtags import tags_used_together
+from pitchfeed.operators.messages import decode
 from pitchfeed.operators.watchlist import Watchlist, route_to_watched_teams, watched_city_counts
 from pitchfeed.plans.catalog import all_plans
 from pitchfeed.sources.tables import read_table
@@ -17,8 +18,8 @@ REPORTS = [
     for name, plan in all_plans().items()
     if plan.sql and plan.run.__module__.rpartition(".")[2] in ("health", "authors", "audience", "content")
 ]
-# The one thing that may meet in a single task: a row per block of an order, of which there is a fixed number.
-BLOCK_TOTALS = re.compile(r"Exchange SinglePartition.*\n.*Aggregate\(keys?=\[_block#\d+\]")
+# What may meet in a single task: a row for each of a fixed number of blocks, and a graph that was counted as tiny.
+FEW_ROWS = re.compile(r"Exchange SinglePartition(.*\n.*Aggregate\(keys?=\[_block#\d+\]|, REPARTITION_BY_NUM)")
 
 
 @pytest.mark.parametrize(("kind", "operator"), [("city", watched_city_counts), ("team", route_to_watched_teams)])
@@ -37,13 +38,14 @@ def test_a_long_tag_list_is_dealt_out_and_gives_every_pair_once(spark):
 @pytest.mark.parametrize("name", [*REPORTS, "verified_window_counts", "running_city_counts", "balanced_city_sample"])
 def test_no_step_of_a_report_needs_one_task_a_cross_join_or_python(spark, awkward_dir, name, monkeypatch):
     plans = plans_of_all_steps(lambda: all_plans()[name].run(spark, awkward_dir), monkeypatch)
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", BLOCK_TOTALS.sub("", plans))
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", FEW_ROWS.sub("", plans))
 
 
 def test_routing_needs_no_shuffle_and_encodes_once(spark, awkward_dir):
-    plan = physical_plan(routes.route(read_table(spark, awkward_dir, "raw_messages")))
+    messages = read_table(spark, awkward_dir, "raw_messages")
+    plan = physical_plan(routes.route(messages))
     assert "Exchange" not in plan
-    assert plan.count("StructsToJson") == 1
+    assert plan.count("StructsToJson") == physical_plan(decode(messages)).count("StructsToJson") + 1
 
 
 @pytest.mark.parametrize(

@@ -45,6 +45,12 @@ def test_values_are_read_as_they_were_written(spark):
         '{"text": 1e3}': "1e3",
         '{"text": 99999999999999999999}': "99999999999999999999",
         '{"text": {"a": [1, "x"]}}': '{"a":[1,"x"]}',
+        '{"text":{"date":1.5},"user_name":"NaN"}': '{"date":1.5}',
+        '{"text": {"a": 12345678.0}}': '{"a":12345678.0}',
+        '{"text": [-0, 1E+2, NaN, "1.50 \\"2\\""]}': '[-0,1E+2,null,"1.50 \\"2\\""]',
+        '{"text": 1e999}': "1e999",
+        '{"text": -1e-999}': "-1e-999",
+        '{"text": -0}': "-0",
         '{"text": "\\u00e9\\ud83c\\udfcf\\/"}': "é🏏/",
     }
     assert decoded_texts(spark, list(expected)) == [(True, text) for text in expected.values()]
@@ -52,18 +58,21 @@ def test_values_are_read_as_they_were_written(spark):
 
 def test_random_payloads_decode_as_the_json_module_reads_them(spark):
     chance = random.Random(0)
-    pieces = ['"', "\\", "NaN", " null", "1.50", '"text": 1.0', ":", ",", "}", "\n", "é", "🏏", "a"]
+    pieces = ['"', "\\", "NaN", " null", "1.50", '"text": 1.0', ":", ",", "}", "\n", "é", "🏏", "a", "\\uD83C"]
 
     def value():
         text = "".join(chance.choices(pieces, k=chance.randrange(6)))
+        if chance.random() < 0.15:
+            return chance.choice([[value(), value()], {chance.choice([text, *POST_FIELDS]): value()}])
         return chance.choice([text, text, None, math.nan, True, chance.randrange(10**9), chance.randrange(10**9) / 4])
 
-    posts = [{name: value() for name in chance.sample(POST_FIELDS, 10)} for _ in range(400)]
+    posts = [{name: value() for name in chance.sample(POST_FIELDS, chance.choice([1, 10]))} for _ in range(1000)]
     payloads = [json.dumps(post, ensure_ascii=chance.random() < 0.5) for post in posts]
 
     def as_text(payload):
-        post = json.loads(payload, parse_float=str, parse_int=str, parse_constant=lambda _: None)
-        return tuple("true" if post.get(name) is True else post.get(name) for name in POST_FIELDS)
+        values = map(json.loads(payload, parse_constant=lambda _: None).get, POST_FIELDS)
+        compact = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+        return tuple(value if isinstance(value, str | None) else compact(value) for value in values)
 
     decoded = rows(decode(messages(spark, payloads)), "msg_id", *POST_FIELDS)
     assert [row[1:] for row in decoded] == [as_text(payload) for payload in payloads]
@@ -99,14 +108,14 @@ def test_verified_posts_are_found_however_the_flag_is_written(spark):
 
 def test_window_members_of_the_wrong_type_are_null(spark):
     payloads = [
-        {"start_time": "a", "count": 2, "usernames": ["y", "x", "y", 7]},
+        {"start_time": "a", "count": 2, "usernames": ["y", "x", "y", 7, 12345678.0, [1e-07]]},
         {"start_time": "b", "count": 2.0, "usernames": []},
         {"start_time": "c", "count": 2**63, "usernames": "x"},
         '{"start_time": "d", "count": 1',
     ]
     windows = decode_windows(messages(spark, payloads)).orderBy(F.col("msg_id"))
     assert rows(windows, "start_time", "count", "usernames", ordered=True) == [
-        ("a", 2, ["y", "x", "y", "7"]),
+        ("a", 2, ["y", "x", "y", "7", "12345678.0", "[1e-07]"]),
         ("b", None, []),
         ("c", None, None),
         (None, None, None),
