@@ -11,11 +11,12 @@ _HOURS_PER_DAY = 24
 _HOURS_PER_WEEK = 7 * _HOURS_PER_DAY
 
 
-def backtest_last_week(posts: DataFrame, history_days: int = 21) -> DataFrame:
+def backtest_last_week(posts: DataFrame) -> DataFrame:
     """``hour_start, actual, forecast`` for the seven days that end with the day of the newest post.
 
-    An hour's forecast is the median of the same hour on earlier days of the same kind, weekday or weekend,
-    over the last ``history_days`` that have posts. The median keeps one big match from setting the level.
+    An hour's forecast is a median of the same hour on all earlier days of the same kind, weekday or weekend, so that
+    one big match does not set the level. A day weighs as much as it has hours with posts, squared: one that is known
+    only from a few stray posts was not being collected, and says little.
     """
     hour = F.col("hour")
     hourly, newest = materialize_measured(
@@ -32,7 +33,7 @@ def backtest_last_week(posts: DataFrame, history_days: int = 21) -> DataFrame:
     week = _with_calendar(posts.sparkSession.range(start, end, numPartitions=1).toDF("hour"))
     return (
         week.join(hourly.where(hour >= start), "hour", "left")
-        .join(_typical_hours(hourly.where(hour < start), history_days), ["weekend", "hour_of_day"], "left")
+        .join(_typical_hours(hourly.where(hour < start)), ["weekend", "hour_of_day"], "left")
         .select(
             F.timestamp_seconds(hour * HOUR).alias("hour_start"),
             F.zeroifnull("actual").alias("actual"),
@@ -41,17 +42,15 @@ def backtest_last_week(posts: DataFrame, history_days: int = 21) -> DataFrame:
     )
 
 
-def _typical_hours(history: DataFrame, days: int) -> DataFrame:
-    recent_days = (
+def _typical_hours(history: DataFrame) -> DataFrame:
+    days = (
         _with_calendar(history)
         .groupBy("day", "weekend")
         .agg(F.map_from_entries(F.collect_list(F.struct("hour_of_day", "actual"))).alias("posts"))
-        .orderBy(F.desc("day"))
-        .limit(days)
     )
-    every_hour = recent_days.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_DAY - 1))))
-    posts = F.zeroifnull(F.try_element_at("posts", "hour_of_day"))
-    return every_hour.groupBy("weekend", "hour_of_day").agg(F.median(posts).alias("forecast"))
+    every_hour = days.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_DAY - 1))))
+    posts, weight = F.zeroifnull(F.try_element_at("posts", "hour_of_day")), F.size("posts") * F.size("posts")
+    return every_hour.groupBy("weekend", "hour_of_day").agg(F.percentile(posts, 0.5, weight).alias("forecast"))
 
 
 def _with_calendar(hours: DataFrame) -> DataFrame:

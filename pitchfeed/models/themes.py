@@ -1,137 +1,155 @@
 """The themes that posts discuss, and how they differ by team and city.
 
 Posts are short and nearly always about one thing, so each is taken to have a single theme: a mixture of
-unigrams (Nigam et al., 2000), fitted by expectation maximisation. Every iteration is one pass over the posts,
-after which only a table of vocabulary size by number of themes is collected.
+unigrams (Nigam et al., 2000), fitted by expectation maximisation. Every word counts, hashed into a fixed number of
+features. An iteration is one pass over the posts, after which only a table of features by themes is collected.
 """
 
-from collections.abc import Iterator
-from itertools import product
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.literals import small_frame
-from pitchfeed.functions.places import CITIES, OTHER_CITY, city_or_other
-from pitchfeed.functions.tags import TEAMS, team_class
+from pitchfeed.functions.places import city_or_other
+from pitchfeed.functions.tags import team_class
 from pitchfeed.functions.text import looks_retweeted, plain_words
 from pitchfeed.operators.columns import evaluate_once
+from pitchfeed.operators.groups import top_per_group
 from pitchfeed.workspace import materialize
 
-_AUDIENCES = list(product((*TEAMS, "both", "none"), (*CITIES, OTHER_CITY)))
-_COLUMNS = "theme int, top_words array<string>, team string, city string, posts bigint, share double, lift double"
+_FEATURES = 2**20
+# Among the features' totals, these rows carry each theme's posts and its part of the log likelihood.
+_POSTS, _LIKELIHOOD = -2, -1
 _SMOOTHING = 0.1
 _WORDS_SHOWN = 10
 
 
-def find_themes(
-    posts: DataFrame, themes: int = 8, vocabulary_size: int = 10_000, iterations: int = 15, seed: int = 0
-) -> DataFrame:
+class _Mixture(NamedTuple):
+    """Log chances: of each theme, and under each theme of the sorted ``features`` that occur."""
+
+    features: np.ndarray
+    prior: np.ndarray
+    weights: np.ndarray
+
+
+def find_themes(posts: DataFrame, themes: int = 8, tolerance: float = 1e-4, seed: int = 0) -> DataFrame:
     """One row per theme, team and city that have posts in common. Themes are numbered from the largest.
 
     ``top_words`` are the words most typical of the theme. ``share`` is the theme's part of that team and
-    city's posts, and ``lift`` compares it with the theme's part of all posts. Retweets, which only repeat
-    other posts, and posts without a word of the vocabulary have no theme.
+    city's posts, and ``lift`` compares it with the theme's part of all posts. Retweets, which only repeat other posts,
+    and posts with nothing but stop words are counted under a null theme. The fit ends when an iteration brings less
+    than ``tolerance`` of all that the fit has gained.
     """
-    documents = _documents(posts)
-    vocabulary = _commonest_words(documents, vocabulary_size)
-    if not vocabulary:
-        return small_frame(posts.sparkSession, [], _COLUMNS)
-    encoded = materialize(_encode(documents, vocabulary), "theme-documents")
-    weights = _fit(encoded, len(vocabulary), themes, iterations, seed)
-    counts = _count_by_theme(encoded, weights, decide=True)
-    return small_frame(posts.sparkSession, _describe(counts, vocabulary), _COLUMNS)
+    documents = materialize(_documents(posts), "theme-documents")
+    mixture = _fit(documents.where(F.size("features") > 0).select("features"), themes, tolerance, seed)
+    return _describe(materialize(_assign(documents, mixture), "themed-posts"))
 
 
 def _documents(posts: DataFrame) -> DataFrame:
-    """Each original post's distinct ``words``, and its ``audience`` as a place in the list of teams and cities."""
-    names = F.lit([" ".join(pair) for pair in _AUDIENCES])
-    audience = F.array_position(names, F.concat_ws(" ", team_class(), city_or_other())) - 1
-    return posts.where(~looks_retweeted()).select(
-        F.array_distinct(plain_words()).alias("words"), audience.cast("int").alias("audience")
-    )
+    """Each post's ``team``, ``city``, distinct telling ``words`` and their ``features``."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    telling = F.filter(F.array_distinct(plain_words()), lambda word: ~word.isin(stop_words))
+    worded = evaluate_once(posts, "words", F.when(~looks_retweeted(), telling).otherwise(F.array()))
+    features = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(_FEATURES)))
+    return worded.select(team_class().alias("team"), city_or_other().alias("city"), "words", features.alias("features"))
 
 
-def _commonest_words(documents: DataFrame, size: int) -> list[str]:
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    counted = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counted.where((F.col("count") > 1) & ~F.col("word").isin(stop_words))
-    return [row["word"] for row in telling.orderBy(F.desc("count"), "word").take(size)]
+def _fit(encoded: DataFrame, themes: int, tolerance: float, seed: int) -> _Mixture:
+    """Start from slight random preferences for words. The smoothed likelihood rises with every iteration."""
+    used = encoded.select(F.explode("features").alias("feature")).distinct().toArrow()
+    features = np.sort(used["feature"].to_numpy())
+    mixture = _Mixture(features, np.zeros(themes), np.random.default_rng(seed).normal(0, 0.1, (len(features), themes)))
+    reached = []
+    while len(features) and not _has_settled(reached[1:], tolerance):
+        totals = _expected_counts(encoded, mixture)
+        reached.append(totals[1].sum() + _SMOOTHING * (mixture.prior.sum() + mixture.weights.sum()))
+        sizes, uses = totals[0] + _SMOOTHING, totals[2:] + _SMOOTHING
+        mixture = _Mixture(features, np.log(sizes / sizes.sum()), np.log(uses / uses.sum(axis=0)))
+    return mixture
 
 
-def _encode(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each post as ``features``: the numbers of its words, then one beyond the vocabulary for its audience.
+def _has_settled(reached: list[float], tolerance: float) -> bool:
+    """The first steps away from near-equal themes are small too, so a step is held against the way gone so far."""
+    return len(reached) > 1 and reached[-1] - reached[-2] <= tolerance * (reached[-1] - reached[0])
 
-    All audience features weigh the same, namely the theme's prior. They do not steer the themes, but
-    counting them along with the words gives each theme's posts by team and city.
-    """
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "vector").transform(documents)
-    numbered = evaluate_once(vectors, "numbers", F.unwrap_udt("vector")["indices"]).where(F.size("numbers") > 0)
-    return numbered.select(F.array_append("numbers", F.col("audience") + len(vocabulary)).alias("features"))
 
+def _scorer(mixture: _Mixture) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A function from lists of features to each feature's post and row of weights, and the posts' log chances."""
+    features, prior, weights = mixture
+
+    def score(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        post = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        row = np.searchsorted(features, lists.flatten().to_numpy())
+        return post, row, prior + np.column_stack([np.bincount(post, own[row], len(lists)) for own in weights.T])
 
-def _fit(encoded: DataFrame, word_count: int, themes: int, iterations: int, seed: int) -> np.ndarray:
-    """The log chance of each feature under each theme, starting from slight random preferences for words."""
-    weights = np.zeros((word_count + len(_AUDIENCES), themes))
-    weights[:word_count] = np.random.default_rng(seed).normal(scale=0.1, size=(word_count, themes))
-    for _ in range(iterations):
-        counts = _count_by_theme(encoded, weights, decide=False) + _SMOOTHING
-        words, audiences = counts[:word_count], counts[word_count:]
-        weights[:word_count] = np.log(words / words.sum(axis=0))
-        weights[word_count:] = np.log(audiences.sum(axis=0) / audiences.sum())
-    return weights
+    return score
 
 
-def _count_by_theme(encoded: DataFrame, weights: np.ndarray, decide: bool) -> np.ndarray:
-    """Posts per feature and theme. A post is shared among themes by likelihood, or given to its likeliest."""
-    feature_count, themes = weights.shape
-    columns = [f"theme_{theme}" for theme in range(themes)]
+def _expected_counts(encoded: DataFrame, mixture: _Mixture) -> np.ndarray:
+    """By theme: the posts, the log likelihood, and then each feature's uses. A post is shared by likelihood."""
+    score, names = _scorer(mixture), np.concatenate([[_POSTS, _LIKELIHOOD], mixture.features])
+    columns = [f"theme_{theme}" for theme in range(len(mixture.prior))]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((themes, feature_count))
+        counts = np.zeros((len(columns), len(names)))
         for batch in batches:
-            lengths = batch["features"].value_lengths().to_numpy()
-            features = batch["features"].flatten().to_numpy()
-            scores = np.add.reduceat(weights[features], np.cumsum(lengths) - lengths)
-            scores -= scores.max(axis=1, keepdims=True)
-            odds = np.eye(themes)[scores.argmax(axis=1)] if decide else np.exp(scores)
-            shares = odds / odds.sum(axis=1, keepdims=True)
-            for theme in range(themes):
-                counts[theme] += np.bincount(features, np.repeat(shares[:, theme], lengths), feature_count)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, *counts[:, seen]], names=["feature", *columns])
+            post, row, scores = score(batch["features"])
+            likelihood = np.logaddexp.reduce(scores, axis=1)
+            for own, shares in zip(counts, np.exp(scores.T - likelihood)):
+                own[:2] += shares.sum(), shares @ likelihood
+                np.add.at(own[2:], row, shares[post])
+        seen = counts.any(axis=0)
+        yield pa.record_batch([names[seen], *counts[:, seen]], names=["feature", *columns])
 
     schema = ", ".join(["feature bigint", *[f"{name} double" for name in columns]])
-    totals = encoded.mapInArrow(count_partition, schema).groupBy("feature").sum(*columns).toArrow()
-    counts = np.zeros_like(weights)
-    counts[totals["feature"].to_numpy()] = np.column_stack([column.to_numpy() for column in totals.columns[1:]])
-    return counts
-
-
-def _describe(counts: np.ndarray, vocabulary: list[str]) -> list[dict]:
-    words, posts = counts[: len(vocabulary)], counts[len(vocabulary) :]
-    usual = words.sum(axis=1) / words.sum()
-    rows = []
-    for number, theme in enumerate(np.argsort(-posts.sum(axis=0), kind="stable")):
-        used = np.flatnonzero(words[:, theme])
-        chance = words[used, theme] / words[used, theme].sum()
-        typical = used[np.argsort(-chance * np.log(chance / usual[used]), kind="stable")[:_WORDS_SHOWN]]
-        overall_share = posts[:, theme].sum() / posts.sum()
-        for audience in np.flatnonzero(posts[:, theme]):
-            team, city = _AUDIENCES[audience]
-            share = posts[audience, theme] / posts[audience].sum()
-            rows.append(
-                {
-                    "theme": number,
-                    "top_words": [vocabulary[word] for word in typical],
-                    "team": team,
-                    "city": city,
-                    "posts": int(posts[audience, theme]),
-                    "share": share,
-                    "lift": share / overall_share,
-                }
-            )
-    return rows
+    feature, *sums = encoded.mapInArrow(count_partition, schema).groupBy("feature").sum(*columns).toArrow().columns
+    totals = np.zeros((len(names), len(columns)))
+    totals[np.searchsorted(names, feature.to_numpy())] = np.column_stack([column.to_numpy() for column in sums])
+    return totals
+
+
+def _assign(documents: DataFrame, mixture: _Mixture) -> DataFrame:
+    """``team, city, words, component``: each post's likeliest component of the mixture, or -1 if it has no word."""
+    score = _scorer(mixture)
+
+    @F.arrow_udf("bigint")
+    def likeliest(lists: pa.Array) -> pa.Array:
+        return pa.array(score(lists)[2].argmax(axis=1))
+
+    component = F.when(F.size("features") > 0, likeliest("features")).otherwise(-1)
+    return documents.select("team", "city", "words", component.alias("component"))
+
+
+def _describe(assigned: DataFrame) -> DataFrame:
+    """The windows here see a row for each theme, team and city, of which there is a fixed number."""
+    posts, themed = F.col("posts"), F.col("component") >= 0
+    cells = assigned.groupBy("component", "team", "city").agg(F.count("*").alias("posts"))
+    sized = cells.withColumn("size", F.sum(posts).over(Window.partitionBy("component")))
+    number = F.dense_rank().over(Window.partitionBy(themed).orderBy(F.desc("size"), "component")) - 1
+    share = posts / F.sum(posts).over(Window.partitionBy("team", "city"))
+    return sized.join(_typical_words(assigned), "component", "left").select(
+        F.when(themed, number).alias("theme"),
+        F.coalesce("top_words", F.array()).alias("top_words"),
+        "team",
+        "city",
+        posts,
+        share.alias("share"),
+        (share * assigned.count() / F.col("size")).alias("lift"),
+    )
+
+
+def _typical_words(assigned: DataFrame) -> DataFrame:
+    """``component, top_words``: the words that add most to the component's divergence from all posts."""
+    uses = F.col("count")
+    counted = assigned.select("component", F.explode("words").alias("word")).groupBy("component", "word").count()
+    counted = materialize(counted.withColumn("everywhere", F.sum(uses).over(Window.partitionBy("word"))), "theme-words")
+    totals = counted.groupBy("component").agg(F.sum(uses).alias("total"))
+    chance, usual = uses / F.col("total"), F.col("everywhere") / (counted.agg(F.sum(uses)).first()[0] or 1)
+    scored = counted.join(F.broadcast(totals), "component").withColumn("typical", chance * F.log(chance / usual))
+    leading = top_per_group(scored, ["component"], [F.desc("typical"), "word"], _WORDS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("component").agg(in_order.alias("top_words"))

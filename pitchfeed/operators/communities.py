@@ -3,7 +3,7 @@
 The volume of a node or a community is the weight of all its edges.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,53 +12,77 @@ from pitchfeed.operators.folds import sum_of
 from pitchfeed.operators.graphs import both_ways, follow_merges, rename_ends
 from pitchfeed.operators.groups import with_group_totals
 from pitchfeed.operators.links import Attach, laid_out
-from pitchfeed.workspace import materialize, materialize_counted
+from pitchfeed.workspace import discard, materialize, materialize_counted, materialize_measured
 
 
-def find_communities(edges: DataFrame, sweeps: Sequence[int] = (5, 4, 3)) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """``node, community`` for every node of the stored ``src, dst`` edges, ignoring direction.
 
-    In a sweep, nodes move to the neighbouring community that gains most by them. After each level's
-    ``sweeps``, the communities become the nodes of a smaller graph. Unlike plain label spreading, this
-    charges a community for its size, so that one much-mentioned account does not swallow the network.
+    In a sweep, nodes move to the neighbouring community that gains most by them. When moving raises the modularity by
+    less than ``min_gain``, the communities become the nodes of a smaller graph, and when a whole such level does, the
+    search ends. Unlike plain label spreading, this charges a community for its size, so that one much-mentioned
+    account does not swallow the network.
     """
     links = both_ways(edges).withColumn("weight", F.lit(1))
     total_volume = links.count()
     volumes = links.select(F.col("src").alias("community"), F.col("weight").alias("volume"))
-    levels = []
-    for sweep_count in sweeps:
-        nodes = materialize(volumes.groupBy("community").agg(F.sum("volume")).toDF("node", "volume"), "nodes")
-        links, link_count = materialize_counted(links.join(nodes.toDF("dst", "volume"), "dst"), "links")
-        members = nodes.withColumn("community", F.col("node"))
-        with laid_out(links, link_count) as attach:
-            for sweep in range(sweep_count if link_count else 0):
-                members = materialize(_sweep(members, attach, total_volume, sweep), "members")
+    levels, superseded, gain = [], [], min_gain
+    while gain >= min_gain:
+        nodes = volumes.groupBy("community").agg(F.sum("volume").alias("volume"))
+        members = materialize(nodes.withColumn("node", F.col("community")), "members")
+        sized = links.join(members.select(F.col("node").alias("dst"), "volume"), "dst")
+        stored, link_count = materialize_counted(sized, "links")
+        discard(*superseded)
+        with laid_out(stored, link_count) as attach:
+            members, gain = _settle(members, attach, total_volume, min_gain) if link_count else (members, 0.0)
         levels.append(members.select("node", "community"))
-        links = rename_ends(links, levels[-1]).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        volumes = members
+        links = rename_ends(stored, levels[-1]).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        volumes, superseded = members, [stored]
     return follow_merges(levels)
 
 
+def _settle(members: DataFrame, attach: Attach, total_volume: int, min_gain: float) -> tuple[DataFrame, float]:
+    """The best division that sweeps reach, and its gain. It takes two sweeps for every node to have had its turn."""
+    best, records = members, []
+    for sweep in count():
+        moved = _sweep(members, attach, total_volume, sweep)
+        moved, before = materialize_measured(moved, "members", modularity=F.sum("modularity"))
+        if not records or before["modularity"] > records[-1]:
+            best, members = members, best
+        if members is not best:
+            discard(members)
+        records.append(max([before["modularity"], *records]))
+        if sweep >= 2 and records[-1] - records[-3] < min_gain:
+            discard(moved)
+            return best, records[-1] - records[0]
+        members = moved
+
+
 def _sweep(members: DataFrame, attach: Attach, total_volume: int, sweep: int) -> DataFrame:
-    """The next ``node, volume, community``.
+    """The next ``node, volume, community``, with each node's part of the ``modularity`` before the moves.
 
     If all nodes moved at once, neighbours would swap places for ever. In the first sweep a node may only
-    join a heavier one; in each later sweep a different half of the nodes may move.
+    join a heavier one. After that a random half of the nodes may move, then the other half, and so on.
     """
+    members = members.select("node", "volume", "community")
     if sweep == 0:
         sized = members.withColumn("community_volume", F.col("volume"))
-        may_move = F.array("community_volume", F.xxhash64("src")) > F.array("volume", F.xxhash64("dst"))
+        may_move = F.array("community_volume", F.xxhash64("community")) > F.array("volume", F.xxhash64("node"))
     else:
         sized = with_group_totals(members, "community", "node", community_volume=sum_of(F.col("volume")))
-        may_move = F.xxhash64("dst", F.lit(sweep)) > 0
-    offers = attach(sized.select(F.col("node").alias("src"), "community", "community_volume")).where(may_move)
+        may_move = (F.xxhash64("node", F.lit((sweep + 1) // 2)) > 0) == (sweep % 2 == 1)
+    offers = attach(sized.select(F.col("node").alias("src"), "community", "community_volume"))
     choices = (
         offers.select(F.col("dst").alias("node"), "volume", "community", "community_volume", "weight")
         .unionByName(sized.withColumn("weight", F.lit(0)))
         .groupBy("node", "volume", "community", "community_volume")
         .agg(F.sum("weight").alias("weight"), (F.min("weight") == 0).alias("is_own"))
     )
-    others_volume = F.col("community_volume") - F.when(F.col("is_own"), F.col("volume")).otherwise(0)
+    is_own = F.col("is_own")
+    others_volume = F.col("community_volume") - F.when(is_own, F.col("volume")).otherwise(0)
     gain = F.col("weight") - F.col("volume") / total_volume * others_volume
-    best = F.max_by("community", F.struct(gain, "is_own", F.xxhash64("community")))
-    return choices.groupBy("node", "volume").agg(best.alias("community"))
+    best = F.max_by("community", F.struct(gain, is_own, F.xxhash64("community")))
+    # What lies inside the nodes is left out: it is the same for every division of one level.
+    modularity = F.sum(F.when(is_own, gain / total_volume))
+    allowed = choices.where(is_own | may_move)
+    return allowed.groupBy("node", "volume").agg(best.alias("community"), modularity.alias("modularity"))

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import is_verified, parse_count
-from pitchfeed.functions.literals import constant
 from pitchfeed.functions.places import city_or_other
 from pitchfeed.functions.tags import tag_set
 from pitchfeed.functions.times import day_of
 from pitchfeed.operators.columns import evaluate_once, per_team, with_author, with_event_time
-from pitchfeed.operators.groups import task_bundle
+from pitchfeed.operators.groups import salt, task_bundle
 from pitchfeed.operators.watchlist import Watchlist, per_watched_team
+from pitchfeed.workspace import materialize_counted
 
 # 2^14 slots give distinct counts a standard error of 0.8%; small counts are all but exact.
 _DISTINCT_PRECISION = 14
@@ -19,7 +19,7 @@ _QUANTILE_PRECISION = 8000
 # Frequencies are off by less than 0.03% of all uses.
 _TRACKED_TAGS = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-MAX_COMPARED_TEAMS = 2000
+_TEAMS_PER_BLOCK = 64
 
 
 def _author() -> Column:
@@ -97,26 +97,25 @@ def follower_quantiles(posts: DataFrame) -> DataFrame:
 def audience_overlaps(posts: DataFrame, teams: Watchlist) -> DataFrame:
     """For every two listed teams with an audience, the estimated authors of either and of both.
 
-    Posts are reduced to one sketch per team first. The comparisons that follow depend on the length of
-    the list, not on the posts.
+    Posts are reduced to one stored sketch per team first. The teams are then dealt into blocks, and every two blocks
+    meet once, so a list of any length is compared in parallel and no sketch travels once per pair.
     """
-    labels = [row["label"] for row in teams.labels.take(MAX_COMPARED_TEAMS + 1)]
-    if len(labels) > MAX_COMPARED_TEAMS:
-        raise ValueError(f"a table of overlaps for more than {MAX_COMPARED_TEAMS} teams is not supported")
-    audiences = (
+    audiences, count = materialize_counted(
         per_watched_team(with_author(posts).select("user_name", "hashtags"), teams, F.col("hashtags"))
         .groupBy("team", task_bundle())
         .agg(F.theta_sketch_agg(_author(), _DISTINCT_PRECISION).alias("audience"))
         .groupBy("team")
-        .agg(F.theta_union_agg("audience", _DISTINCT_PRECISION).alias("audience"))
+        .agg(F.theta_union_agg("audience", _DISTINCT_PRECISION).alias("audience")),
+        "audiences",
     )
-    compared = (
-        audiences.withColumn("rival", F.explode(F.array_remove(constant(labels, "array<string>"), F.col("team"))))
-        .groupBy(F.least("team", "rival").alias("team_a"), F.greatest("team", "rival").alias("team_b"))
-        .agg(
-            F.theta_sketch_estimate(F.theta_union_agg("audience", _DISTINCT_PRECISION)).alias("either_authors"),
-            F.theta_sketch_estimate(F.theta_intersection_agg("audience")).alias("shared_authors"),
-            F.count("*").alias("audiences"),
-        )
+    last = count // _TEAMS_PER_BLOCK
+    block = salt(audiences, "team", last + 1)
+    ones = audiences.select("*", block, F.explode(F.sequence(block, F.lit(last)))).toDF("one", "ours", "low", "high")
+    others = audiences.select("*", block, F.explode(F.sequence(F.lit(0), block))).toDF("other", "theirs", "high", "low")
+    pairs = ones.join(others, ["low", "high"]).where("if(low = high, one < other, one <> other)")
+    return pairs.select(
+        F.least("one", "other").alias("team_a"),
+        F.greatest("one", "other").alias("team_b"),
+        F.theta_sketch_estimate(F.theta_union("ours", "theirs", _DISTINCT_PRECISION)).alias("either_authors"),
+        F.theta_sketch_estimate(F.theta_intersection("ours", "theirs")).alias("shared_authors"),
     )
-    return compared.where(F.col("audiences") == 2).drop("audiences")

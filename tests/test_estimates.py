@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,16 @@ def test_overlaps_cover_every_two_teams_with_an_audience(spark):
     ]
 
 
+def test_overlaps_take_a_list_of_any_length(spark):
+    terms = [(number, "team", f"T{number:04}", f"<{number}>") for number in range(2100)]
+    posts = numbered_posts(spark, 150, user_name="string(row_id % 2)", hashtags="concat('<', row_id, '>')")
+    overlaps = sketches.audience_overlaps(posts, Watchlist(frame(spark, terms, SCHEMAS["watch_terms"]), "team"))
+    assert rows(overlaps) == [
+        (f"T{one:04}", f"T{other:04}", 1 + (other - one) % 2, 1 - (other - one) % 2)
+        for one, other in combinations(range(150), 2)
+    ]
+
+
 def test_the_city_sample_is_even_fair_and_repeatable(spark):
     places = "CASE WHEN row_id % 1000 = 0 THEN 'Delhi' WHEN row_id % 2 = 0 THEN 'Mumbai' END"
     posts = numbered_posts(spark, 20_000, user_location=places, user_name="'same'", text="string(NULL)")

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import combinations, islice, product
 
 import numpy as np
 import pytest
@@ -102,6 +103,24 @@ def test_the_forecast_does_not_learn_from_the_week_it_predicts(spark):
     assert {forecast for _, _, forecast in week} == {0}
 
 
+def test_the_forecast_learns_from_all_earlier_days_but_little_from_stray_posts(spark):
+    collected = [datetime(2021, 5, 3) + timedelta(hours=hour) for hour in range(24)] * 2
+    strays = [datetime(2022, 3, 1) + timedelta(days=day) for day in range(40)]
+    posts = [{"date": str(time)} for time in [*collected, *strays, datetime(2022, 5, 1)]]
+    monday = rows(backtest_last_week(archive(spark, posts)))[:24]
+    assert {forecast for _, _, forecast in monday} == {2}
+
+
+def test_a_theme_is_found_although_its_words_are_rarer_than_ten_thousand_others(spark):
+    # The words are made up: each of the 10,500 common ones is in more posts than any word of the planted theme.
+    common = ["q" + "".join(letters) for letters in islice(product("abcdefghijklmnopqrstuvwxyz", repeat=3), 10_500)]
+    planted = ["spin", "wicket", "yorker", "googly", "maiden"]
+    texts = [" ".join(common)] * 15 + [" ".join(words) for words in combinations(planted, 3)] * 2
+    found = rows(find_themes(archive(spark, [{"text": text} for text in texts]), themes=2), "posts", "top_words")
+    assert [posts for posts, _ in found] == [15, 20]
+    assert set(found[1][1]) == set(planted)
+
+
 def test_planted_themes_are_found_with_their_audiences(spark):
     # The posts are made up: each team's fans draw their words from a list of their own.
     chance = random.Random(0)
@@ -117,7 +136,8 @@ def test_planted_themes_are_found_with_their_audiences(spark):
     posts += [{"text": None}, {"text": "🏏"}, {"text": "RT @a: six cover drive"}]
     found = rows(find_themes(archive(spark, posts), themes=2))
     assert [(theme, team, city, count, share) for theme, _, team, city, count, share, _ in found] == [
+        (None, "none", "Other", 3, 1.0),
         (0, "RCB", "Delhi", 120, 1.0),
         (1, "CSK", "Delhi", 80, 1.0),
     ]
-    assert set(found[0][1]) == set(words["RCB"])
+    assert set(found[1][1]) == set(words["RCB"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchfeed.operators import mentions
 from pitchfeed.operators.communities import find_communities
+from pitchfeed.operators.graphs import connected_components
 from pitchfeed.operators.links import laid_out
 from pitchfeed.sources.tables import read_table
 from tests.support import archive, assert_same_rows, frame, rows
@@ -89,6 +90,22 @@ def test_groups_equal_a_flood_fill(posts, network):
     assert_same_rows(rows(mentions.connected_groups(network)), expected)
 
 
+def test_long_chains_and_a_hub_are_connected_by_tasks_that_each_see_few_edges(spark):
+    links = [(node, node + 1) for node in range(900) if node % 300 != 299] + [(-1, -leaf) for leaf in range(2, 300)]
+    random.Random(0).shuffle(links)
+    edges = frame(spark, links, "src bigint, dst bigint")
+    found = rows(connected_components(spark.range(-299, 901).toDF("node"), edges, edges_at_once=1))
+    assert len(found) == 1200
+    assert len({component for _, component in found}) == len({(node // 300, name) for node, name in found}) == 5
+
+
+def test_a_ring_of_circles_is_divided_until_nothing_more_is_gained(spark):
+    links = [(5 * circle + one, 5 * circle + two) for circle in range(8) for one, two in combinations(range(5), 2)]
+    links += [(5 * circle, (5 * circle + 6) % 40) for circle in range(8)]
+    found = rows(find_communities(frame(spark, links, "src bigint, dst bigint")))
+    assert len({community for _, community in found}) == len({(node // 5, name) for node, name in found}) == 8
+
+
 def test_hops_equal_a_search_from_each_verified_author(posts, network):
     targets = targets_by_account(posts)
     badged = [post for post in posts if (post.get("user_verified") or "").strip().lower() == "true"]
