@@ -17,8 +17,7 @@ from pitchfeed.session import bundled_listing
 
 _GENERATION = "generation="
 _LOAD = "load="
-_BASE_LABEL = "base"
-_BASE_LOAD = _LOAD + _BASE_LABEL
+_BASE_LOAD = f"{_LOAD}base"
 
 
 class FolderTable:
@@ -32,28 +31,27 @@ class FolderTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
 
+    def generation(self) -> int:
+        """Which content the table has: 0 before the first write, and one more with each replacement."""
+        names = filesystem.child_names(self._spark, self._path, _GENERATION)
+        return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
+
     def exists(self) -> bool:
-        return self._generation() > 0
+        return self.generation() > 0
 
     def load_count(self) -> int:
-        return len(filesystem.child_names(self._spark, self._folder(self._generation()), _LOAD))
+        return len(filesystem.child_names(self._spark, self._folder(self.generation()), _LOAD))
 
-    def appended_share(self) -> float:
-        """How much of the table's size was appended since it was last replaced, from 0 to 1."""
-        folder = self._folder(self._generation())
-        whole, base = (filesystem.size_in_bytes(self._spark, part) for part in (folder, f"{folder}/{_BASE_LOAD}"))
-        return (whole - base) / max(whole, 1)
+    def size_in_bytes(self) -> int:
+        return filesystem.size_in_bytes(self._spark, self._folder(self.generation()))
 
     def read(self) -> DataFrame:
         """The rows stored so far, unaffected by later writes. A table never written to is empty."""
-        if not filesystem.has_children(self._spark, self._folder(self._generation())):
+        folder = self._folder(self.generation())
+        if not filesystem.has_children(self._spark, folder):
             return self._no_rows()
-        return self._loads().select(*self._schema.names)
-
-    def read_apart(self) -> tuple[DataFrame, DataFrame]:
-        """Of a table that has been replaced: the rows that replaced it, and those appended since."""
-        loads, is_base = self._loads(), F.col("load") == _BASE_LABEL
-        return loads.where(is_base).select(*self._schema.names), loads.where(~is_base).select(*self._schema.names)
+        with bundled_listing(self._spark):
+            return self._spark.read.schema(self._schema).parquet(folder).select(*self._schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows, unless a load of this label is there already. Return whether they were added.
@@ -67,7 +65,7 @@ class FolderTable:
     def adopt(self, staged: str, label: str | None = None) -> bool:
         """Like :meth:`append`, for a folder of Parquet files that was just staged on the same file system."""
         load = _LOAD + (label or f"single-{uuid.uuid4().hex}")
-        return filesystem.move_if_absent(self._spark, staged, f"{self._folder(max(self._generation(), 1))}/{load}")
+        return filesystem.move_if_absent(self._spark, staged, f"{self._folder(max(self.generation(), 1))}/{load}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
@@ -79,7 +77,7 @@ class FolderTable:
 
     def _start_generation(self, fill: Callable[[str], None]) -> None:
         """The generation's own folder is renamed into place, so that a crash cannot leave a new but empty one."""
-        target = self._folder(self._generation() + 1)
+        target = self._folder(self.generation() + 1)
         with filesystem.staging_folder(self._spark, self._path) as staging:
             fill(f"{staging}/next")
             if not filesystem.move_if_absent(self._spark, f"{staging}/next", target):
@@ -89,14 +87,6 @@ class FolderTable:
         declared = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
         declared.write.parquet(folder, partitionBy=self._partition_by)
 
-    def _loads(self) -> DataFrame:
-        with bundled_listing(self._spark):
-            return self._spark.read.schema(self._schema).parquet(self._folder(self._generation()))
-
-    def _generation(self) -> int:
-        names = filesystem.child_names(self._spark, self._path, _GENERATION)
-        return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
-
     def _folder(self, generation: int) -> str:
         return f"{self._path}/{_GENERATION}{generation}"
 

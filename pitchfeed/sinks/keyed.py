@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from pitchfeed.operators.groups import newest_per_key
 from pitchfeed.sinks.folders import FolderTable
 
-# Changes count as few while they make up less than this share of the table's size.
-_FEW_CHANGES = 1 / 3
+# Changes count as few while they are smaller than this share of the table that they change.
+_FEW_CHANGES = 1 / 2
 # At eight bytes for the hash of each, this many changed keys can be broadcast.
 _BROADCAST_KEYS = 2_000_000
 
@@ -19,8 +19,8 @@ class KeyedTable:
     """An upsert writes only the changed rows, however large the table is, and repeating it changes nothing.
 
     ``merge`` reduces any stored versions to one row per value of ``keys``, and must give the same answer when a
-    version occurs twice. After every ``compact_after`` upserts the versions are merged for good, unless the
-    changes are still few: small batches never have a large table rewritten.
+    version occurs twice. After every ``compact_after`` upserts the changes are merged: with each other while they are
+    few, so that small batches never have a large table rewritten, and after that into the table.
     """
 
     def __init__(
@@ -32,38 +32,43 @@ class KeyedTable:
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 32,
     ) -> None:
-        self._versions = FolderTable(spark, path, schema)
+        self._base = FolderTable(spark, path, schema)
+        self._open_changes = lambda: FolderTable(spark, f"{path}/_changes-{self._base.generation()}", schema)
         self._keys = keys
         self._merge = merge
         self._compact_after = compact_after
 
+    def exists(self) -> bool:
+        return self._base.exists()
+
     def read(self) -> DataFrame:
         """The current rows. While changes are few, the rows that they leave alone are not shuffled."""
-        if self._versions.load_count() <= 1:
-            return self._versions.read()
-        if self._versions.appended_share() < _FEW_CHANGES:
-            base, changes = self._versions.read_apart()
-            if changes.count() <= _BROADCAST_KEYS:
-                return self._merge_changed_keys(base, changes)
-        return self._merge(self._versions.read())
+        changes = self._open_changes()
+        if changes.exists() and self._are_few(changes) and changes.read().count() <= _BROADCAST_KEYS:
+            return self._merge_changed_keys(self._base.read(), changes.read())
+        return self.read_some(lambda rows: rows)
 
     def read_some(self, pick_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows of the keys that ``pick_keys`` keeps. The others are not shuffled."""
-        versions = pick_keys(self._versions.read())
-        return self._merge(versions) if self._versions.load_count() > 1 else versions
-
-    def upsert(self, changes: DataFrame, label: str | None = None) -> None:
-        """Update or insert ``changes``, which holds at most one row per key."""
-        earlier_loads = self._versions.load_count()
-        if not earlier_loads:
-            self._versions.replace(changes)
+        base, changes = self._base.read(), self._open_changes()
+        return self._merge(pick_keys(base.union(changes.read()))) if changes.exists() else pick_keys(base)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Update or insert ``rows``, of which there is at most one per key."""
+        if not self._base.exists():
+            self._base.replace(rows)
+            return
+        changes = self._open_changes()
+        changes.append(rows, label)
+        if changes.load_count() < self._compact_after:
             return
-        self._versions.append(changes, label)
-        if earlier_loads % self._compact_after == 0 and self._versions.appended_share() >= _FEW_CHANGES:
-            self.compact()
+        if self._are_few(changes):
+            changes.replace(self._merge(changes.read()))
+        else:
+            self._base.replace(self.read())
 
-    def compact(self) -> None:
-        self._versions.replace(self.read())
+    def _are_few(self, changes: FolderTable) -> bool:
+        return changes.size_in_bytes() < _FEW_CHANGES * self._base.size_in_bytes()
 
     def _merge_changed_keys(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """A row whose key merely shares its hash with a changed one goes through the merge unharmed."""

@@ -14,7 +14,6 @@ from pitchfeed.sinks.tables import BATCH_METRICS, RESULT_TABLES, Table
 from pitchfeed.workspace import cached
 
 _LAST_ID = "_last_id-"
-_MAX_WRITE_TASKS = 2**21
 _RETRIES_FOR_IDS = 4
 
 
@@ -189,12 +188,11 @@ def _declared_columns(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def _ids_after(last_id: int) -> Column:
-    """Distinct ids above ``last_id``, with no shuffle and no counting pass.
+    """Distinct ids above ``last_id`` that rise within each task, with no shuffle and no counting pass.
 
-    Tasks take turns in the id range. ``monotonically_increasing_id`` as it stands would spend 2^33 ids per
-    task and append, which a long-running stream would exhaust.
+    Pairs of task and row are numbered in growing squares, so an append spends ids according to its own size.
+    ``monotonically_increasing_id`` as it stands would spend 2^33 per task, which a long-running stream would exhaust.
     """
-    task = F.spark_partition_id()
-    turn = F.when(task < _MAX_WRITE_TASKS, task).otherwise(F.raise_error("too many tasks in one append"))
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return row_in_task * _MAX_WRITE_TASKS + turn + (last_id + 1)
+    task, row = F.spark_partition_id().cast("long"), F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    side = F.greatest(task, row)
+    return side * side + side + row - task + (last_id + 1)

@@ -185,3 +185,13 @@ def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, table_pa
     assert current.count() == 20_002
     assert re.search("BroadcastHashJoin.*LeftAnti", physical_plan(current))
     assert not Path(table_path, "generation=2").exists()
+
+
+def test_many_small_upserts_are_merged_with_each_other(spark, table_path):
+    table = KeyedTable(spark, table_path, PAIRS, ["key"], greatest_values, compact_after=3)
+    table.upsert(frame(spark, [(f"key{number}", 0) for number in range(20_000)], PAIRS))
+    for number in range(1, 10):
+        table.upsert(frame(spark, [(f"key{number % 2}", number)], PAIRS))
+    assert rows(table.read().where("value > 0")) == [("key0", 8), ("key1", 9)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert not Path(table_path, "generation=2").exists()
