@@ -18,13 +18,13 @@ from pitchfeed.operators.archive import first_records, first_rows
 from pitchfeed.plans.catalog import all_plans
 from pitchfeed.schemas import GEO_TOPIC, RAW_TOPIC, TEAM_TOPIC, WINDOW_TOPIC
 from pitchfeed.session import build_session, bundled_listing
-from pitchfeed.settings import MissingSettings
+from pitchfeed.settings import BadSetting
 from pitchfeed.sinks.jdbc import open_store
 from pitchfeed.sinks.tables import BATCH_METRICS, RESULT_TABLES
 from pitchfeed.sources.brokers import open_broker
-from pitchfeed.sources.exports import read_exports, read_exports_in_order
+from pitchfeed.sources.exports import read_exports
 from pitchfeed.streaming import live_tables, post_flows, windows
-from pitchfeed.streaming.consumers import run_consumer
+from pitchfeed.streaming.consumers import GroupPositions, run_consumer
 from pitchfeed.streaming.export_ingest import run_export_ingest
 from pitchfeed.streaming.router import run_stream_job
 from pitchfeed.streaming.runner import StreamOptions
@@ -67,8 +67,11 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running with a batch this often, such as '10 seconds'"},
     "--first": {"type": int, "metavar": "N", "help": "trial run on the first N posts only"},
     "--rate": {"type": float, "metavar": "N", "help": "send at most N messages a second, in order"},
-    "--since": {"metavar": "TIME", "help": "only posts from this UTC time on, such as '2022-04-21 00:00:00'"},
-    "--show": {"type": int, "metavar": "N", "default": 20, "help": "log the newest N rows of each batch"},
+    "--since": {"metavar": "TIME", "help": "start at the first post of this UTC time, like '2022-04-21 00:00:00'"},
+    "--older-expired": {"action": "store_true", "help": "start at the first post that the topic still has"},
+    "--closed-windows": {"action": "store_true", "help": "publish each window once, a minute after its end"},
+    "--transcript": {"metavar": "FOLDER", "help": "write a line of text for every stored post to this folder"},
+    "--show": {"type": int, "metavar": "N", "default": 20, "help": "preview the newest N rows of each batch in the log"},
     "--max-disorder": {"help": "bound the state: forget what lies this far back, such as '10 minutes'"},
     "--group": {"help": "start from this consumer group's committed offsets, and commit new ones"},
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},
@@ -92,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with bundled_listing(spark), _set_by_signals(arguments.stop) if is_stream else nullcontext():
             arguments.job(spark, arguments)
-    except MissingSettings as error:
+    except BadSetting as error:
         log.error("%s", error)
         return 2
     except KeyboardInterrupt:
@@ -133,21 +136,24 @@ def _publish_archive(spark: SparkSession, arguments: argparse.Namespace) -> None
 
 def _republish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Send the raw topic those of an archive's posts that it lacks."""
-    broker = open_broker(spark, arguments.broker)
-    republish_lost(spark.read.parquet(arguments.archive), broker.read(RAW_TOPIC), broker, arguments.since)
+    archive, broker = spark.read.parquet(arguments.archive), open_broker(spark, arguments.broker)
+    republish_lost(archive, broker.read(RAW_TOPIC), broker, arguments.since, arguments.older_expired)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Route the raw topic to the verified, location, team and window-count topics."""
     broker = open_broker(spark, arguments.broker)
-    run_stream_job(broker.stream(RAW_TOPIC), broker, _stream_options(arguments))
+    messages = broker.stream(RAW_TOPIC, at_once=arguments.closed_windows)
+    run_stream_job(messages, broker, _stream_options(arguments), arguments.closed_windows)
 
 
 def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the posts of one derived topic in its table."""
     consumer, store = _CONSUMERS[arguments.consumer], open_store(spark, arguments.target)
-    messages = open_broker(spark, arguments.broker).stream(consumer.topic)
-    run_consumer(consumer, messages, store, _stream_options(arguments), arguments.group, arguments.show)
+    group, options = arguments.group, _stream_options(arguments)
+    starts = GroupPositions(store, group, consumer.topic).starts() if group else None
+    messages = open_broker(spark, arguments.broker).stream(consumer.topic, starts=starts)
+    run_consumer(consumer, messages, store, options, group, arguments.show, arguments.transcript)
 
 
 def _show_windows(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -166,9 +172,8 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _pair(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Join the location and team topics, to see which team posts come from which city."""
-    broker, disorder = open_broker(spark, arguments.broker), arguments.max_disorder
-    geo, team = (broker.stream(topic, at_once=disorder is not None) for topic in (GEO_TOPIC, TEAM_TOPIC))
-    post_flows.run_city_team_pairs(geo, team, arguments.table, _stream_options(arguments), max_disorder=disorder)
+    geo, team = map(open_broker(spark, arguments.broker).stream, (GEO_TOPIC, TEAM_TOPIC))
+    post_flows.run_city_team_pairs(geo, team, arguments.table, _stream_options(arguments))
 
 
 def _end_to_end(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -201,8 +206,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _exports(spark: SparkSession, arguments: argparse.Namespace, in_order: bool = False) -> DataFrame:
     if arguments.first is not None:
-        return first_records(read_exports_in_order(spark, arguments.exports), arguments.first)
-    return (read_exports_in_order if in_order else read_exports)(spark, arguments.exports)
+        return first_records(read_exports(spark, arguments.exports, in_order=True), arguments.first)
+    return read_exports(spark, arguments.exports, in_order)
 
 
 def _stream_options(arguments: argparse.Namespace) -> StreamOptions:
@@ -236,14 +241,14 @@ def _parser() -> argparse.ArgumentParser:
     add("watch", _watch, "--exports", "--target", *streaming)
     add("publish", _publish, "--exports", "--broker", "--first", "--rate")
     add("publish-archive", _publish_archive, "--archive", "--broker", "--first", "--rate")
-    add("republish", _republish, "--archive", "--broker", "--since")
-    add("stream", _stream, "--broker", *streaming)
-    consume = add("consume", _consume, "--broker", "--target", *streaming, "--group", "--show")
+    add("republish", _republish, "--archive", "--broker", "--since", "--older-expired")
+    add("stream", _stream, "--broker", *streaming, "--closed-windows")
+    consume = add("consume", _consume, "--broker", "--target", *streaming, "--group", "--show", "--transcript")
     consume.add_argument("consumer", choices=_CONSUMERS)
     add("show-windows", _show_windows, "--broker", "--table", *streaming, "--show")
     follow = add("follow", _follow, "--broker", "--table", *streaming, "--max-disorder")
     follow.add_argument("live_table", choices=_LIVE_TABLES)
-    add("pair", _pair, "--broker", "--table", *streaming, "--max-disorder")
+    add("pair", _pair, "--broker", "--table", *streaming)
     add("end-to-end", _end_to_end, "--exports", "--target", "--first")
     add("reset", _reset, "--target")
     add("status", _status, "--target")

@@ -17,7 +17,7 @@ from pitchfeed.settings import require
 from pitchfeed.sinks import tables
 from pitchfeed.sinks.jdbc import open_store
 from pitchfeed.sinks.stores import Store
-from pitchfeed.sources.exports import packing_small_files, read_exports, read_exports_in_order
+from pitchfeed.sources.exports import packing_small_files, read_exports
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def run_batch_job(
     if first is None:
         posts = read_exports(spark, input_folder)
     else:
-        posts = first_records(read_exports_in_order(spark, input_folder), first)
+        posts = first_records(read_exports(spark, input_folder, in_order=True), first)
     with packing_small_files(spark):
         return load_posts(posts, store)
 

@@ -10,6 +10,7 @@ from pitchfeed.operators.messages import raw_payload
 from pitchfeed.operators.ordered import with_position
 from pitchfeed.operators.topic_health import posts_not_on_topic
 from pitchfeed.schemas import POST_FIELDS, RAW_TOPIC
+from pitchfeed.settings import BadSetting
 from pitchfeed.sources.brokers import Broker
 from pitchfeed.sources.exports import packing_small_files
 from pitchfeed.workspace import materialize, materialize_counted
@@ -27,14 +28,21 @@ def publish_records(records: DataFrame, broker: Broker, topic: str = RAW_TOPIC)
         broker.send(topic, records.select(msg_id.alias("msg_id"), raw_payload().alias("payload")))
 
 
-def republish_lost(archive: DataFrame, sent: DataFrame, broker: Broker, since: str | None = None) -> None:
+def republish_lost(
+    archive: DataFrame, sent: DataFrame, broker: Broker, since: str | None = None, older_expired: bool = False
+) -> None:
     """Publish, once each and in archive order, the archived posts that none of the ``sent`` messages carries.
 
-    ``since`` is a time written like a post's date. Give it if the topic has let older messages expire.
+    If the topic lets messages expire, start with the first post that it still has (``older_expired``), or with the
+    first one dated ``since``, a time written like a post's date. From there on every row counts, whatever its date.
     """
     if since is not None:
-        archive = archive.where(parse_time() >= parse_time(F.lit(since)))
-    publish_archive(materialize(posts_not_on_topic(archive, sent), "lost-posts"), broker)
+        start = parse_time(F.lit(since))
+        if archive.sparkSession.range(1).where(start.isNotNull()).isEmpty():
+            raise BadSetting(f"since must be a time written like '2022-04-21 00:00:00', not {since!r}")
+        first_row_id = archive.where(parse_time() >= start).agg(F.min("row_id")).first()[0]
+        archive = archive.where(F.col("row_id") >= first_row_id)
+    publish_archive(materialize(posts_not_on_topic(archive, sent, older_expired), "lost-posts"), broker)
 
 
 def replay_archive(

@@ -10,6 +10,7 @@ from pitchfeed.functions.literals import small_frame
 from pitchfeed.jobs.batch_load import load_posts
 from pitchfeed.jobs.publisher import publish_records
 from pitchfeed.metrics import CostMeter
+from pitchfeed.operators.archive import first_rows
 from pitchfeed.operators.routes import CONSUMERS
 from pitchfeed.schemas import RAW_TOPIC
 from pitchfeed.sinks.stores import FolderStore, Store
@@ -19,7 +20,7 @@ from pitchfeed.sources.replay import deliveries
 from pitchfeed.streaming.consumers import ConsumerRun, run_consumers
 from pitchfeed.streaming.router import run_stream_job, start_stream_job
 from pitchfeed.streaming.runner import StreamOptions
-from pitchfeed.workspace import new_folder
+from pitchfeed.workspace import materialize, new_folder
 
 _COST_COLUMNS = (
     "route string, rows_read bigint, verified_rows bigint, geo_rows bigint, team_rows bigint, "
@@ -60,15 +61,16 @@ def run_recovery_drill(messages: DataFrame) -> FolderBroker:
 
 
 def compare_routes(posts: DataFrame) -> DataFrame:
-    """Run the same posts through both routes into scratch stores. One row per route: rows stored and cost.
+    """Run the same archived posts through both routes into scratch stores. Per route: rows stored and cost.
 
-    The streaming figure includes publishing, routing, window counts and the consumers. The batch route runs
-    first, so in a new session it also pays for warming up.
+    The streaming figure includes publishing, routing, window counts and the consumers. Each route first runs
+    unmeasured on a trial slice, so that neither pays for compiling what the other then uses.
     """
     spark = posts.sparkSession
-    rows_read = posts.count()
+    rows_read, trial = posts.count(), materialize(first_rows(posts), "trial-posts")
 
     def measure(route: str, run: Callable[[DataFrame, Store], object], tables: Sequence[Table]) -> dict:
+        run(trial, FolderStore(spark, new_folder(spark, "warm-up")))
         store = FolderStore(spark, new_folder(spark, f"{route}-route"))
         meter = CostMeter(spark)
         run(posts, store)

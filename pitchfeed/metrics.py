@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from pitchfeed.session import runs_on_one_machine
+
 
 class RunCost(NamedTuple):
     execution_time: float
@@ -15,26 +17,60 @@ class RunCost(NamedTuple):
         return f"{self.execution_time:.2f} s, {self.cpu_percent:.0f}% CPU, {self.memory_usage_mb:.0f} MB"
 
 
+class TaskUse(NamedTuple):
+    """The CPU time of tasks, and the working memory that those of one stage needed at once."""
+
+    cpu_seconds: float
+    memory_bytes: float
+
+
 class CostMeter:
-    """Measures from its creation until :meth:`read`.
+    """Measures the whole application, from the meter's creation until :meth:`read`.
 
-    CPU is that of the application's own JVM and Python process, 100% being one busy core; memory is the
-    JVM heap in use. On one machine this includes every task. On a cluster the executors are other
-    processes, and only the wall time covers them.
+    CPU is that of the application's own JVM and Python process and of all tasks, wherever they run, 100% being one
+    busy core. Memory is the own JVM's heap in use together with the tasks' peak working memory. Spark remembers only
+    its latest thousand stages, so read the meter after every batch of a long run.
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._java = spark._jvm.java.lang
+        self._spark = spark
+        self._context = spark.sparkContext._jsc.sc()
+        self._first_stage = self._context.dagScheduler().nextStageId()
+        self._open_stages: set[int] = set()
+        self._tasks = TaskUse(0.0, 0.0)
         self._started = time.perf_counter()
-        self._cpu_at_start = self._cpu_seconds()
+        self._cpu_at_start = self._own_cpu_seconds()
 
     def read(self) -> RunCost:
-        cpu_seconds = self._cpu_seconds() - self._cpu_at_start
-        seconds = time.perf_counter() - self._started
-        runtime = self._java.Runtime.getRuntime()
-        heap_bytes = runtime.totalMemory() - runtime.freeMemory()
-        return RunCost(seconds, 100 * cpu_seconds / seconds, heap_bytes / 2**20)
-
-    def _cpu_seconds(self) -> float:
-        jvm_time = self._java.ProcessHandle.current().info().totalCpuDuration()
+        own_cpu, seconds = self._own_cpu_seconds() - self._cpu_at_start, time.perf_counter() - self._started
+        runtime, tasks = self._spark._jvm.java.lang.Runtime.getRuntime(), self.read_tasks()
+        # On one machine the tasks run inside the own JVM, and must not be counted twice.
+        together = max if runs_on_one_machine(self._spark) else sum
+        memory_bytes = together([runtime.totalMemory() - runtime.freeMemory(), tasks.memory_bytes])
+        return RunCost(seconds, 100 * together([own_cpu, tasks.cpu_seconds]) / seconds, memory_bytes / 2**20)
+
+    def read_tasks(self) -> TaskUse:
+        """From the task metrics of the stages that have ended so far."""
+        self._context.listenerBus().waitUntilEmpty()
+        next_stage = self._context.dagScheduler().nextStageId()
+        waiting, self._open_stages = [*self._open_stages, *range(self._first_stage, next_stage)], set()
+        self._first_stage = next_stage
+        for stage_id in waiting:
+            if self._context.statusTracker().getStageInfo(stage_id).isDefined():
+                self._count(stage_id)
+        return self._tasks
+
+    def _count(self, stage_id: int) -> None:
+        stage = self._context.statusStore().lastStageAttempt(stage_id)
+        if stage.status().toString() in ("ACTIVE", "PENDING"):
+            self._open_stages.add(stage_id)
+            return
+        running_share = min(self._context.defaultParallelism() / max(stage.numTasks(), 1), 1)
+        self._tasks = TaskUse(
+            self._tasks.cpu_seconds + stage.executorCpuTime() / 1e9,
+            max(self._tasks.memory_bytes, stage.peakExecutionMemory() * running_share),
+        )
+
+    def _own_cpu_seconds(self) -> float:
+        jvm_time = self._spark._jvm.java.lang.ProcessHandle.current().info().totalCpuDuration()
         return (jvm_time.get().toMillis() / 1000 if jvm_time.isPresent() else 0.0) + time.process_time()

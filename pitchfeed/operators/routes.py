@@ -66,9 +66,9 @@ class Consumer:
         """Add ``reason`` and the column to store."""
         return posts.withColumns({"reason": self.reason(), self.column: self.value()})
 
-    def judge_messages(self, messages: DataFrame) -> DataFrame:
+    def judge_messages(self, messages: DataFrame, *more_fields: str) -> DataFrame:
         """Decode the messages and judge their posts. Unreadable ones get the reason ``bad_payload``."""
-        judged = self.judge_posts(decode(messages, ("user_name", "text", self.field)))
+        judged = self.judge_posts(decode(messages, ("user_name", "text", self.field, *more_fields)))
         return judged.withColumn("reason", _unless_unreadable(F.col("reason")))
 
 

@@ -13,7 +13,7 @@ from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.ordered import with_preceding
 from pitchfeed.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS, verified_arrivals
 from pitchfeed.schemas import POST_IDENTITY
-from pitchfeed.workspace import materialize
+from pitchfeed.workspace import materialize, materialize_measured
 
 TRIAL_LIMITS = (10, MINUTE, 5 * MINUTE, HOUR, 6 * HOUR, DAY)
 
@@ -131,13 +131,22 @@ def reconcile(archive: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def posts_not_on_topic(archive: DataFrame, messages: DataFrame) -> DataFrame:
-    """The newest archive row of every post that no message carries. Posts are compared by digest."""
+def posts_not_on_topic(archive: DataFrame, messages: DataFrame, older_expired: bool = False) -> DataFrame:
+    """The newest archive row of every post that no message carries. Posts are compared by digest.
+
+    If the topic's ``older_expired`` messages are gone by design, only rows from the first post that it still has count.
+    That is judged by archive order, since a post may have any date or none.
+    """
     post = fingerprint(*POST_IDENTITY).alias("post")
     sent = readable_posts(messages, POST_IDENTITY).select(post, F.lit(True).alias("sent"))
     sightings = archive.select(post, "row_id").unionByName(sent, allowMissingColumns=True)
-    newest = sightings.groupBy("post").agg(F.max("row_id").alias("row_id"), F.count("sent").alias("messages"))
-    return archive.join(newest.where(F.col("messages") == 0), "row_id", "left_semi")
+    newest = sightings.groupBy("post").agg(F.max("row_id").alias("row_id"), (F.count("sent") > 0).alias("sent"))
+    newest, on_topic = materialize_measured(
+        newest.drop("post"), "posts-sent", first_row_id=F.min(F.when(F.col("sent"), F.col("row_id")))
+    )
+    if older_expired and on_topic["first_row_id"] is not None:
+        archive = archive.where(F.col("row_id") >= on_topic["first_row_id"])
+    return archive.join(newest.where(~F.col("sent")), "row_id", "left_semi")
 
 
 def _with_newest_seen(messages: DataFrame) -> DataFrame:

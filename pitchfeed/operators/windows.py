@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import is_verified
 from pitchfeed.functions.payloads import may_say_true
-from pitchfeed.functions.times import format_time
+from pitchfeed.functions.times import DAY, format_time
 from pitchfeed.operators.columns import with_event_time
 from pitchfeed.operators.messages import decode_windows, readable_posts
 
 # The window length, and how long a stream waits for posts that arrive out of order.
 WINDOW_SECONDS = 10
 LATENESS_SECONDS = 60
+# Whole days, and so whole windows, from the last day before the year 1 to 1970.
+SECONDS_BEFORE_1970 = 719_163 * DAY
 
 
 def verified_events(posts: DataFrame) -> DataFrame:
@@ -30,7 +32,14 @@ def verified_arrivals(messages: DataFrame) -> DataFrame:
 
 
 def with_lateness_limit(events: DataFrame) -> DataFrame:
-    return events.withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
+    """Spark's watermark starts in 1970, so times are moved past that. :func:`with_true_windows` moves them back."""
+    moved = events.withColumn("event_time", _moved("event_time", SECONDS_BEFORE_1970))
+    return moved.withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
+
+
+def with_true_windows(counted: DataFrame) -> DataFrame:
+    bounds = [_moved(f"window.{bound}", -SECONDS_BEFORE_1970).alias(bound) for bound in ("start", "end")]
+    return counted.withColumn("window", F.struct(*bounds))
 
 
 def event_window() -> Column:
@@ -93,3 +102,7 @@ def revisions(window_messages: DataFrame) -> DataFrame:
         F.max("count").alias("peak_count"),
         F.max_by("received_at", "last_id").alias("settled_at"),
     )
+
+
+def _moved(time: str, seconds: int) -> Column:
+    return F.timestamp_seconds(F.unix_seconds(time) + seconds)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchfeed.functions.times import day_of, format_time, parse_time
+from pitchfeed.functions.times import day_of, parse_time
 from pitchfeed.jobs import streaming_route
 from pitchfeed.jobs.maintenance import write_parsed_messages
 from pitchfeed.jobs.publisher import publish_archive, republish_lost
@@ -42,19 +42,16 @@ ARCHIVE_PUBLISH_JOB_SQL = f"SELECT row_number() OVER (ORDER BY row_id) AS positi
 def lost_posts_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish again the archived posts that the raw topic has lost since its oldest message, and read them back."""
     broker, sent = new_broker(spark), read_table(spark, data_dir, "raw_messages")
-    since = sent.agg(format_time(F.min("received_at"))).first()[0]
-    republish_lost(read_table(spark, data_dir, "tweets"), sent, broker, since)
+    republish_lost(read_table(spark, data_dir, "tweets"), sent, broker, older_expired=True)
     return _raw_topic(broker)
 
 
 LOST_POSTS_REPUBLISH_SQL = f"""
-WITH lost AS (
-    SELECT * FROM {sql.ARCHIVE} kept ANTI JOIN {sql.RAW_POSTS} sent
-        ON [kept.user_name, kept.date, kept.text] IS NOT DISTINCT FROM [sent.user_name, sent.date, sent.text]
-    WHERE event_time >= (SELECT date_trunc('second', min({sql.utc("received_at")})) FROM raw_messages)
-        OR NOT EXISTS (FROM raw_messages)
-    QUALIFY row_id = max(row_id) OVER (PARTITION BY user_name, date, text))
-SELECT row_number() OVER (ORDER BY row_id) AS position, {sql.FIELDS} FROM lost"""
+WITH newest AS (
+    SELECT *, to_json([user_name, date, text]) IN (SELECT to_json([user_name, date, text]) FROM {sql.RAW_POSTS}) AS sent
+    FROM tweets QUALIFY row_id = max(row_id) OVER (PARTITION BY user_name, date, text))
+SELECT row_number() OVER (ORDER BY row_id) AS position, {sql.FIELDS} FROM newest
+WHERE NOT sent AND row_id >= coalesce((SELECT min(row_id) FROM newest WHERE sent), row_id)"""
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:

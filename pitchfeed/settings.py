@@ -1,7 +1,11 @@
 """Checks that stop a job before it has written anything."""
 
 
-class MissingSettings(ValueError):
+class BadSetting(ValueError):
+    """A setting has a value that no job can work with."""
+
+
+class MissingSettings(BadSetting):
     """Raised with the names of all required settings that have no value."""
 
     def __init__(self, names: list[str]) -> None:

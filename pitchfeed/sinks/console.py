@@ -1,14 +1,29 @@
-"""Showing a stream's rows to whoever watches the job."""
+"""Showing a stream's rows to whoever watches the job: all of them in text files, and a few in the log."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchfeed import filesystem
+
 log = logging.getLogger(__name__)
 
 
+def write_transcript(rows: DataFrame, folder: str, label: str) -> None:
+    """Have the executors write a line for every row into ``<folder>/<label>/``, unless that batch is there already."""
+    spark = rows.sparkSession
+    with filesystem.staging_folder(spark, folder) as staging:
+        rows.sortWithinPartitions("msg_id").select(_line(rows)).write.text(f"{staging}/lines")
+        filesystem.move_if_absent(spark, f"{staging}/lines", f"{folder}/{label}")
+
+
 def log_newest(rows: DataFrame, count: int) -> None:
-    """Log the ``count`` rows with the greatest ``msg_id``, oldest first. The job's table holds all of them."""
-    for row in reversed(rows.orderBy(F.desc("msg_id")).take(count) if count else []):
-        log.info(" | ".join(f"{name}: {value}" for name, value in row.asDict().items()))
+    """As a preview, log the ``count`` rows with the greatest ``msg_id``, oldest first."""
+    for (line,) in reversed(rows.orderBy(F.desc("msg_id")).select(_line(rows)).take(count) if count else []):
+        log.info("%s", line)
+
+
+def _line(rows: DataFrame) -> Column:
+    pattern = " | ".join(f"{name}: %s" for name in rows.columns)
+    return F.regexp_replace(F.format_string(pattern, *[rows[name].cast("string") for name in rows.columns]), r"\R", " ")

@@ -1,7 +1,9 @@
 """Topics, on Kafka or in folders that stand for it. Jobs use either through the same few methods."""
 
+import json
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -12,9 +14,14 @@ from pitchfeed import filesystem
 from pitchfeed.schemas import MESSAGE
 from pitchfeed.session import bundled_listing, bytes_per_batch, parallel_tasks
 from pitchfeed.sources.file_streams import file_stream
+from pitchfeed.sources.replay import deliveries
+from pitchfeed.workspace import discard, materialize_counted
 
 _KAFKA_PARTITION_BITS = 16
 _USUAL_MESSAGE_BYTES = 512
+_POSITION_HEADER = "msg_id"
+# Kafka's way of saying "the earliest offset".
+_EARLIEST = -2
 
 
 class Broker(Protocol):
@@ -23,14 +30,15 @@ class Broker(Protocol):
     def read(self, topic: str) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self, topic: str, at_once: bool = False) -> DataFrame:
+    def stream(self, topic: str, at_once: bool = False, starts: Mapping[int, int] | None = None) -> DataFrame:
         """The topic from its earliest message, passing over offsets that are lost.
 
-        A backlog is taken in batches of bounded size, unless it is wanted ``at_once``.
+        A backlog is taken in batches of bounded size, unless it is wanted ``at_once``. ``starts`` has, by partition,
+        the offset before which the reader will drop all messages anyway, for a source that a filter cannot reach.
         """
 
     def send(self, topic: str, messages: DataFrame, label: str | None = None) -> None:
-        """Add ``msg_id, payload`` rows to one topic. ``label`` names the delivery, should it be repeated."""
+        """Add ``msg_id, payload`` rows to one topic, in that order. ``label`` tells a repeated delivery."""
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Like :meth:`send`, to all the topics that a ``topic`` column names, in one pass."""
@@ -54,7 +62,7 @@ class FolderBroker:
         with bundled_listing(self._spark):
             return self._spark.read.schema(MESSAGE).parquet(self._folder(topic), recursiveFileLookup=True)
 
-    def stream(self, topic: str, at_once: bool = False) -> DataFrame:
+    def stream(self, topic: str, at_once: bool = False, starts: Mapping[int, int] | None = None) -> DataFrame:
         with bundled_listing(self._spark):
             return file_stream(self._spark, MESSAGE, at_once).parquet(self._folder(topic), recursiveFileLookup=True)
 
@@ -89,8 +97,8 @@ class FolderBroker:
 class KafkaBroker:
     """Topics on Kafka. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    Kafka numbers messages itself and orders them within a partition only. Spark's Kafka writer has no
-    transactions, so a delivery that is repeated after a crash is sent twice.
+    Kafka orders messages within a partition only, so each carries its ``msg_id`` in a header. Spark's Kafka writer has
+    no transactions, so a delivery that is repeated after a crash is sent twice.
 
     ``prefix`` goes before every topic name. A new one starts all topics afresh without deleting any.
     """
@@ -102,32 +110,55 @@ class KafkaBroker:
         self._prefix = prefix
         self._connection = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def read_options(self, topic: str, at_once: bool = True) -> dict[str, str]:
+    def read_options(self, topic: str, at_once: bool = True, starts: Mapping[int, int] | None = None) -> dict[str, str]:
         """The source's options. ``minPartitions`` lets many tasks share a topic of one partition, or a hot one."""
         options = {
             "subscribe": self._prefix + topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "includeHeaders": "true",
             "minPartitions": str(parallel_tasks(self._spark)),
         }
+        if starts:
+            offsets = {number: starts.get(number, _EARLIEST) for number in range(self.partition_count(topic))}
+            options["startingOffsets"] = json.dumps({self._prefix + topic: offsets})
         if not at_once:
-            options["maxOffsetsPerTrigger"] = str(max(bytes_per_batch(self._spark) // _USUAL_MESSAGE_BYTES, 1))
+            options["maxOffsetsPerTrigger"] = str(self._messages_per_batch())
         return options | self._connection
 
     def read(self, topic: str) -> DataFrame:
         return from_kafka_records(self._spark.read.load(format="kafka", **self.read_options(topic)))
 
-    def stream(self, topic: str, at_once: bool = False) -> DataFrame:
-        return from_kafka_records(self._spark.readStream.load(format="kafka", **self.read_options(topic, at_once)))
+    def stream(self, topic: str, at_once: bool = False, starts: Mapping[int, int] | None = None) -> DataFrame:
+        options = self.read_options(topic, at_once, starts)
+        return from_kafka_records(self._spark.readStream.load(format="kafka", **options))
 
     def send(self, topic: str, messages: DataFrame, label: str | None = None) -> None:
-        self.publish(messages.withColumn("topic", F.lit(topic)))
+        """Consecutive ranges of ``msg_id`` go in turn, and in each one task feeds each partition, in order."""
+        stored, count = materialize_counted(messages.withColumn("topic", F.lit(topic)), "outbox")
+        spread_by = "key" if "key" in messages.columns else "msg_id"
+        partition = F.pmod(F.xxhash64(spread_by), F.lit(max(self.partition_count(topic), 1))).cast("int")
+        for delivery in deliveries(stored, "msg_id", count // self._messages_per_batch() + 1):
+            dealt = delivery.withColumn("partition", partition).repartition("partition")
+            self.publish(dealt.sortWithinPartitions("msg_id"))
+        discard(stored)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         to_kafka_records(messages, self._prefix).write.save(format="kafka", **self._connection)
 
     def last_msg_id(self, topic: str) -> int:
-        return 0
+        return (self.partition_count(topic) and self.read(topic).agg(F.max("msg_id")).first()[0]) or 0
+
+    def partition_count(self, topic: str) -> int:
+        """As the connector's own client reports it; 0 for a topic that does not exist."""
+        kafka = self._spark._jvm.org.apache.kafka
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        settings = {name.removeprefix("kafka."): value for name, value in self._connection.items()}
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            return len(client.partitionsFor(self._prefix + topic))
+
+    def _messages_per_batch(self) -> int:
+        return max(bytes_per_batch(self._spark) // _USUAL_MESSAGE_BYTES, 1)
 
 
 def _as_received(messages: DataFrame, *keep: str) -> DataFrame:
@@ -142,9 +173,11 @@ def _as_received(messages: DataFrame, *keep: str) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns as messages. ``msg_id`` is unique in the topic and rises within each partition."""
+    """Kafka's columns as messages. One without a ``msg_id`` header gets an id that rises within its partition."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == _POSITION_HEADER), 0)
+    by_offset = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("msg_id"),
+        F.coalesce(header["value"].cast("string").try_cast("long"), by_offset).alias("msg_id"),
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
@@ -153,10 +186,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame, prefix: str = "") -> DataFrame:
-    """Messages in Kafka's columns. An optional ``key`` keeps messages that share it in one partition."""
-    key = ["key"] if "key" in messages.columns else []
-    topic = F.concat(F.lit(prefix), "topic").alias("topic")
-    return messages.select(topic, *key, F.col("payload").cast("binary").alias("value"))
+    """Messages in Kafka's columns. An optional ``partition``, or else ``key``, decides where each one goes."""
+    routing = [name for name in ("partition", "key") if name in messages.columns]
+    position = F.struct(F.lit(_POSITION_HEADER), F.col("msg_id").cast("string").cast("binary"))
+    return messages.select(
+        F.concat(F.lit(prefix), "topic").alias("topic"),
+        *routing,
+        F.col("payload").cast("binary").alias("value"),
+        F.array(position.cast("struct<key: string, value: binary>")).alias("headers"),
+    )
 
 
 def open_broker(spark: SparkSession, address: str) -> Broker:

@@ -1,50 +1,82 @@
-"""Finding where CSV records end when quoted cells may span lines, without giving a whole file to one task."""
+"""Where CSV records end: one grammar, applied to the whole text of a file or to its lines in parallel.
 
-from pyspark.sql import Column, DataFrame, Window
+A record runs to the first line feed outside a quoted cell. Only a quote at the start of a cell opens one, and inside it
+a doubled quote is text. A carriage return before that line feed belongs to the line end, and blank lines are no
+records. Records are numbered from 0 in each file, so the header has the number 0.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A record runs to the first line end outside quotes.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
+_OPEN_CELL = r'(?<![^,\n])"(?:[^"]++|"")*+'
+_RECORD = rf'(?!\r?(?:\n|\z))(?:[^"\n]++|{_OPEN_CELL}"?+|")++'
+_ENDS_IN_A_CELL = rf'\A(?:[^"]++|{_OPEN_CELL}"|(?<=[^,])")*+"'
+_BYTE_ORDER_MARK = "﻿"
 
 
-def records_in(content: Column | str) -> Column:
-    """The records in the text of a file, header first, without blank lines."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+def records_of_texts(files: DataFrame) -> DataFrame:
+    """The other columns of ``files`` with ``record_no, record`` for every record in their ``content``."""
+    content = F.col("content")
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    found = F.posexplode(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)).alias("record_no", "record")
+    # Only a cell that is never closed takes in the file's last line feed.
+    return files.select("*", found).drop("content").withColumn("record", _less(_less(F.col("record"), "\n"), "\r"))
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """``path, record`` for every record but the header, from a scan of text files that were cut at LF.
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """``path, record_no, record`` from ``path, part, line``, straight from a scan that cut files into parts anywhere.
 
-    Spark splits such a scan into parts anywhere. A line with an odd number of quotes flips between outside
-    and inside a cell, so each part needs to know just how many flips came before it. Only the lines of
-    records that span several are then brought together.
+    Whether a line ends inside a quoted cell depends on whether it starts in one. So each part is worked through for
+    both cases, and only those two outcomes are chained along the file to settle which case holds for each part.
     """
-    line, flips, flips_before = F.col("line"), F.col("flips"), F.col("flips_before")
-    lines = lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("part"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    ).withColumn("flips", (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2)
-
-    earlier_parts = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = lines.groupBy("path", "part").agg(F.zeroifnull(F.sum(F.sum(flips)).over(earlier_parts)).alias("carried"))
-    earlier_lines = Window.partitionBy("path", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    is_header = (F.col("part") == 0) & (F.count_if(~line.isin("", "\r")).over(earlier_lines) == 0)
-    placed = (
-        lines.withColumns({"flips_before": F.zeroifnull(F.sum(flips).over(earlier_lines)), "is_header": is_header})
-        .join(parts, ["path", "part"])
-        .withColumn("flips_before", flips_before + F.col("carried"))
+    line = F.col("line")
+    lines = lines.withColumns(
+        {
+            "place": F.monotonically_increasing_id(),
+            "blank": line.isin("", "\r"),
+            "from_outside": line.rlike(_ENDS_IN_A_CELL),
+            "from_inside": F.concat(F.lit('"'), line).rlike(_ENDS_IN_A_CELL),
+        }
     )
+    in_part, in_file = Window.partitionBy("path", "part").orderBy("place"), Window.partitionBy("path").orderBy("part")
+    earlier = (Window.unboundedPreceding, -1)
+    lines, cases = _chained(lines, in_part), ("from_outside", "from_inside")
+
+    def actual(prefix: str = "") -> Column:
+        return F.when(F.col("starts_inside"), F.col(f"{prefix}from_inside")).otherwise(F.col(f"{prefix}from_outside"))
 
-    # Two flips enclose a record, so their number halved tells which record a line belongs to.
-    spans_lines = (flips == 1) | (flips_before % 2 == 1)
+    outcomes = lines.groupBy("path", "part").agg(
+        *[F.max_by(case, "place").alias(case) for case in cases],
+        *[F.count_if(~F.col(case) & ~F.col("blank")).alias(f"records_{case}") for case in cases],
+    )
+    parts = (
+        _chained(outcomes, in_file)
+        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
+        .withColumn("records_before", F.zeroifnull(F.sum(actual("records_")).over(in_file.rowsBetween(*earlier))))
+        .select("path", "part", "starts_inside", "records_before")
+    )
+    record_no = F.col("records_before") + F.count_if(~actual()).over(in_part.rowsBetween(*earlier))
+    placed = lines.join(parts.hint("shuffle_hash"), ["path", "part"])
+    numbered = placed.where(actual() | ~F.col("blank")).withColumn("record_no", record_no)
     in_order = F.sort_array(F.collect_list(F.struct("part", "place", "line")))["line"]
-    joined = (
-        placed.where(spans_lines)
-        .groupBy("path", F.floor(flips_before / 2))
-        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("is_header").alias("is_header"))
+    records = numbered.groupBy("path", "record_no").agg(F.array_join(in_order, "\n").alias("record"))
+    return records.withColumn("record", _less(F.col("record"), "\r"))
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each step's ``from_outside, from_inside`` into the outcomes of all the steps up to it.
+
+    A step keeps the state, flips it, or sets it whatever it was. So only the last setting and the flips since count.
+    """
+    from_outside, from_inside, flipped, setting = map(F.col, ("from_outside", "from_inside", "flipped", "setting"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        steps.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
+        .withColumn("setting", F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(so_far))
+        .withColumn("from_outside", F.coalesce(setting, F.lit(False)) != flipped)
+        .withColumn("from_inside", F.coalesce(setting, F.lit(True)) != flipped)
     )
-    whole = placed.where(~spans_lines).unionByName(joined, allowMissingColumns=True)
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return whole.where(~F.col("is_header") & (record != "")).select("path", record.alias("record"))
+
+
+def _less(text: Column, ending: str) -> Column:
+    return F.when(text.endswith(ending), F.left(text, F.length(text) - 1)).otherwise(text)

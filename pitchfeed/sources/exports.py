@@ -2,56 +2,58 @@
 
 Quoted cells may hold commas, line breaks and doubled quotes; a backslash is plain text. Empty and missing
 cells are null, extra cells and blank lines are ignored, and nothing is trimmed or converted.
+
+Spark's own multi-line reader rewrites or keeps carriage returns by guesswork. So every reader here finds records by the
+grammar in :mod:`~pitchfeed.sources.csv_records` and only then cuts cells, and no answer depends on a file's size.
 """
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from pitchfeed.schemas import POST, POST_FIELDS
-from pitchfeed.session import bundled_listing, parallel_tasks, session_defaults
-from pitchfeed.sources.csv_records import records_from_lines, records_in
+from pitchfeed.schemas import POST
+from pitchfeed.session import bundled_listing, session_defaults
+from pitchfeed.sources.csv_records import records_of_lines, records_of_texts
 from pitchfeed.sources.file_streams import file_stream
 
+WHOLE_FILE_SETTING = "spark.pitchfeed.maxWholeFileBytes"
+
 _CELLS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
-# Left to guess the line end, Spark rewrites CRLF inside quoted cells and trips over files that mix both
-# kinds. With LF fixed, a CRLF record only leaves its CR on the last cell, where _records takes it off.
-_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_FILES = {**_CELLS, **_LINES, "header": "true", "multiLine": "true"}
 _NAME_FOLDER = "export"
-
-# No export below these sizes is worth dividing. One in a table is the cheaper to divide, as it is in memory already.
-LARGE_FILE_BYTES = 256 * 2**20
-LARGE_CONTENT_BYTES = 16 * 2**20
+_WHOLE_FILE_BYTES = 64 * 2**20
 
 
-def read_exports(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def read_exports(spark: SparkSession, folder: str, in_order: bool = False) -> DataFrame:
     """``file_name`` and the 13 fields of every record under ``folder``.
 
-    Because cells can span lines, Spark's reader gives a file to one task. A large file that also exceeds a
-    task's share of the folder is instead read in parts, at the price of a shuffle.
+    A file that a task can hold in memory needs no shuffle. A larger one is read in parts by many tasks, and its records
+    come out in their own order only if they are wanted ``in_order``.
     """
-    size, cells = F.col("_metadata.file_size"), _scan(spark, folder)
-    if cells.where(size > large_file_bytes).isEmpty():
-        return _records(cells)
     with bundled_listing(spark):
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-        lines = spark.read.options(**_LINES).text(folder)
-    limit = max(large_file_bytes, files.agg(F.sum("length")).first()[0] // parallel_tasks(spark))
-    large = records_from_lines(lines.where(size > limit))
-    return _records(cells.where(size <= limit)).union(large.select(_file_name("path"), _cells("record")))
+        files, lines = _small_files(spark, spark.read, folder), _large_files(spark, spark.read, folder)
+    records = records_of_texts(files)
+    if not lines.isEmpty():
+        joined = records_of_lines(lines)
+        records = records.union(joined.orderBy("path", "record_no") if in_order else joined)
+    return _posts(records)
 
 
-def read_exports_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_exports`, with each file's records in one partition and in their own order."""
-    return _records(_scan(spark, folder))
+def stream_small_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_exports`, as a stream that takes each of the smaller files once. Files must appear whole."""
+    with bundled_listing(spark):
+        return _posts(records_of_texts(_small_files(spark, file_stream(spark, "value string"), folder)))
 
 
-def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_exports_in_order`, as a stream that takes each file once. Files must appear whole."""
+def stream_large_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the other files. A batch has all the lines of its files, for :func:`posts_in_lines`."""
     with bundled_listing(spark):
-        return _records(file_stream(spark, POST).options(**_FILES).csv(folder))
+        return _large_files(spark, file_stream(spark, "value string"), folder)
+
+
+def posts_in_lines(lines: DataFrame) -> DataFrame:
+    return _posts(records_of_lines(lines))
 
 
 def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -62,21 +64,14 @@ def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, {"spark.sql.files.openCostInBytes": "128k"})
 
 
-def parse_exports(files: DataFrame, large_content_bytes: int = LARGE_CONTENT_BYTES) -> DataFrame:
+def parse_exports(files: DataFrame) -> DataFrame:
     """Records of exports that are held in a table's ``content`` column, without writing them out first.
 
-    The result has the other columns of ``files``, ``record_no`` (from 1 in each file) and the 13 fields. The
-    records of a large export are dealt out to all tasks before they are cut into cells.
+    The result has the other columns of ``files``, ``record_no`` (from 1 in each file) and the 13 fields. Exports
+    differ greatly in size, so the records are dealt out evenly before they are cut into cells.
     """
-    kept = [name for name in files.columns if name != "content"]
-
-    def records(of_files: Column) -> DataFrame:
-        lines = files.where(of_files).select(*kept, F.posexplode(records_in("content")).alias("record_no", "record"))
-        return lines.where(F.col("record_no") > 0)
-
-    is_large = F.octet_length("content") > large_content_bytes
-    dealt_out = records(is_large).repartition(parallel_tasks(files.sparkSession))
-    return _on_all_cores(records(~is_large)).union(dealt_out).select(*kept, "record_no", _cells("record"))
+    records = records_of_texts(files).where(F.col("record_no") > 0).hint("rebalance")
+    return records.select("*", _cells()).drop("record")
 
 
 def unpack_exports(files: DataFrame, folder: str) -> None:
@@ -88,36 +83,32 @@ def unpack_exports(files: DataFrame, folder: str) -> None:
     writer.partitionBy(*names).option("maxRecordsPerFile", 1).text(folder)
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    with bundled_listing(spark):
-        return spark.read.schema(POST).options(**_FILES).csv(folder)
+def _small_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True).where(_fits_in_memory(spark))
+    return files.selectExpr("_metadata.file_path AS path", "value AS content")
 
 
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """A table of many exports may be small enough for one partition and still be a lot of work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+def _large_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True).where(~_fits_in_memory(spark))
+    return lines.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS part", "value AS line")
 
 
-def _cells(record: str) -> Column:
-    return F.inline(F.array(F.from_csv(record, POST, _CELLS)))
+def _fits_in_memory(spark: SparkSession) -> Column:
+    return F.col("_metadata.file_size") <= int(spark.conf.get(WHOLE_FILE_SETTING, None) or _WHOLE_FILE_BYTES)
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    blank_crlf_line = F.col(POST_FIELDS[0]).eqNullSafe("\r") & _is_last_cell(POST_FIELDS[0])
-    cells = [_without_line_end(name).alias(name) for name in POST_FIELDS]
-    return lines.where(~blank_crlf_line).select(_file_name("_metadata.file_path"), *cells)
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """A table of many exports may be small enough for one partition and still be a lot of work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def _without_line_end(name: str) -> Column:
-    cell = F.col(name)
-    shortened = F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))
-    return F.when(cell.endswith("\r") & _is_last_cell(name), shortened).otherwise(cell)
+def _posts(records: DataFrame) -> DataFrame:
+    return records.where(F.col("record_no") > 0).select(_file_name("path"), _cells())
 
 
-def _is_last_cell(name: str) -> Column:
-    later = POST_FIELDS[POST_FIELDS.index(name) + 1 :]
-    return F.coalesce(*later).isNull() if later else F.lit(True)
+def _cells() -> Column:
+    return F.inline(F.array(F.from_csv("record", POST, _CELLS)))
 
 
 def _file_name(full_path: str) -> Column:

@@ -5,12 +5,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pitchfeed.session import bytes_per_batch
 
+# By default Spark ignores a file that is a week older than the newest, as one is that was moved in or copied late.
+_ANY_AGE = "1000000d"
+
 
 def file_stream(spark: SparkSession, schema: str, at_once: bool = False) -> DataStreamReader:
-    """A reader that works through a backlog in batches of bounded size.
+    """A reader that takes every file, however old, and works through a backlog in batches of bounded size.
 
     Files that appeared together are taken in no particular order. A job with a lateness limit would mistake
     that for late posts, and asks for everything that is waiting ``at_once`` instead.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     return reader if at_once else reader.option("maxBytesPerTrigger", bytes_per_batch(spark))

@@ -7,20 +7,20 @@ from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchfeed.functions.places import CITIES
 from pitchfeed.metrics import CostMeter, RunCost
+from pitchfeed.operators.cities import RUNNING_TOTALS, running_city_totals
 from pitchfeed.operators.consumer_groups import committed_positions
-from pitchfeed.operators.groups import broadcast_if_small
 from pitchfeed.operators.routes import REJECT_REASONS, Consumer
-from pitchfeed.sinks.console import log_newest
+from pitchfeed.sinks.console import log_newest, write_transcript
 from pitchfeed.sinks.stores import Store
 from pitchfeed.sinks.tables import GROUP_OFFSETS, REJECTED_MESSAGES
 from pitchfeed.streaming.runner import StreamOptions, start_output, start_together, wait_for
-from pitchfeed.workspace import cached, materialize
+from pitchfeed.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -50,16 +50,17 @@ class GroupPositions:
         self._group = group
         self._topic = topic
 
-    def unread(self, messages: DataFrame) -> DataFrame:
-        """The messages from the group's latest commits on. A partition without a commit is read whole."""
+    def starts(self) -> dict[int, int]:
+        """The next offset by the group's latest commit, for each of the topic's partitions that has one."""
         own = (F.col("group_name") == self._group) & (F.col("topic") == self._topic)
         positions = committed_positions(self._store.read(GROUP_OFFSETS).where(own), "id")
-        starts = materialize(positions.select("partition_no", "next_offset"), "starts")
-        return (
-            messages.join(broadcast_if_small(starts), "partition_no", "left")
-            .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
-            .drop("next_offset")
-        )
+        return dict(positions.select("partition_no", "next_offset").dropna().collect())
+
+    def unread(self, messages: DataFrame) -> DataFrame:
+        """The messages from :meth:`starts` on, by a filter that reaches the scan. Other partitions are read whole."""
+        partition = F.col("partition_no")
+        tests = [~partition.eqNullSafe(no) | (F.col("msg_offset") >= start) for no, start in self.starts().items()]
+        return messages.where(_all_of(tests))
 
     def commit(self, batch: DataFrame, label: str) -> None:
         """Move the group past every message of the batch, skipped ones included."""
@@ -72,11 +73,18 @@ class ConsumerRun:
     """One run of a consumer, which stores each batch exactly once and keeps count.
 
     Posts, rejects and counts all come from a single pass over a batch. It is cached only if a ``group`` has to
-    commit its position afterwards, or if the ``show`` newest posts are to be logged.
+    commit its position afterwards, or if posts are to be shown: all of them in text files in the folder ``transcript``,
+    or the ``show`` newest in the log. A post is shown with its date and, if it has a city, the cities' totals up to it.
     """
 
     def __init__(
-        self, consumer: Consumer, messages: DataFrame, store: Store, group: str | None = None, show: int = 0
+        self,
+        consumer: Consumer,
+        messages: DataFrame,
+        store: Store,
+        group: str | None = None,
+        show: int = 0,
+        transcript: str | None = None,
     ) -> None:
         self._consumer = consumer
         self._messages = messages
@@ -94,14 +102,14 @@ class ConsumerRun:
             positions = GroupPositions(store, group, consumer.topic)
             self._messages = positions.unread(messages)
             self._follow_ups.append(positions.commit)
-        if show:
-            shown = ["msg_id", *consumer.table.columns]
-            self._follow_ups.append(lambda batch, _: log_newest(batch.where("reason IS NULL").select(shown), show))
+        self._only_shown = ["date"] if show or transcript else []
+        if self._only_shown:
+            self._follow_ups.append(partial(self._show, count=show, transcript=transcript))
 
     def start(self, options: StreamOptions) -> StreamingQuery:
         table, reason = self._consumer.table, F.col("reason")
-        judged = self._consumer.judge_messages(self._messages).select(
-            *dict.fromkeys(["msg_id", "partition_no", "msg_offset", "reason", *table.columns]),
+        judged = self._consumer.judge_messages(self._messages, *self._only_shown).select(
+            *dict.fromkeys(["msg_id", "partition_no", "msg_offset", "reason", *self._only_shown, *table.columns]),
             F.lit(self._consumer.topic).alias("topic"),
             F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
         )
@@ -117,6 +125,16 @@ class ConsumerRun:
                 follow_up(batch, label)
         log.info("%s so far: %s", self._consumer.table.name, self.report())
 
+    def _show(self, batch: DataFrame, label: str, count: int, transcript: str | None) -> None:
+        posts = batch.where("reason IS NULL").select("msg_id", *self._only_shown, *self._consumer.table.columns)
+        if self._cities:
+            before = self._city_totals - Counter(dict(posts.groupBy("location").count().collect()))
+            running = running_city_totals(posts.withColumnRenamed("location", "city"))
+            posts = running.withColumns({name: F.col(name) + before[city] for name, city in RUNNING_TOTALS.items()})
+        if transcript:
+            write_transcript(posts, transcript, label)
+        log_newest(posts, count)
+
     def _store_and_count(self, batch: DataFrame, label: str) -> None:
         table, reason = self._consumer.table, F.col("reason")
         tests = {"stored": reason.isNull()} | {name: reason == name for name in REJECT_REASONS}
@@ -151,10 +169,18 @@ def run_consumer(
     options: StreamOptions,
     group: str | None = None,
     show: int = 0,
+    transcript: str | None = None,
 ) -> ConsumerReport:
     """Store the posts of the consumer's topic, from its earliest message or from where ``group`` left off.
 
     Messages that cannot be stored go to the reject table with the reason. After a stop or a crash, the same
     ``options`` resume without losing or repeating a message.
     """
-    return run_consumers([ConsumerRun(consumer, messages, store, group, show)], options)[0]
+    return run_consumers([ConsumerRun(consumer, messages, store, group, show, transcript)], options)[0]
+
+
+def _all_of(tests: list[Column]) -> Column:
+    """As a balanced tree, since a chain over thousands of partitions would be too deep to plan."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(True)
+    return _all_of(tests[::2]) & _all_of(tests[1::2])

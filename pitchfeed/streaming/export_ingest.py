@@ -7,8 +7,8 @@ from pitchfeed.jobs.batch_load import SELECTIONS, marked, store_selections
 from pitchfeed.session import bundled_listing
 from pitchfeed.sinks.stores import Store
 from pitchfeed.sinks.tables import Table
-from pitchfeed.sources.exports import packing_small_files, stream_exports
-from pitchfeed.streaming.runner import StreamOptions, start_output, wait_for
+from pitchfeed.sources.exports import packing_small_files, posts_in_lines, stream_large_exports, stream_small_exports
+from pitchfeed.streaming.runner import StreamOptions, start_output, start_together, wait_for
 from pitchfeed.workspace import cached
 
 _COUNTS = ("records", *[f"{name}_records" for name in SELECTIONS])
@@ -24,9 +24,17 @@ def run_export_ingest(spark: SparkSession, folder: str, store: Store, options: S
             counts = batch.groupBy("file_name").agg(F.count("*"), *[F.count_if(name) for name in SELECTIONS])
             store.append(EXPORT_LEDGER, counts.toDF(*EXPORT_LEDGER.columns), label)
 
-    records = marked(stream_exports(spark, folder), "file_name")
+    def load_large(lines: DataFrame, label: str) -> None:
+        if not lines.isEmpty():
+            load(marked(posts_in_lines(lines), "file_name"), label)
+
+    records, lines = marked(stream_small_exports(spark, folder), "file_name"), stream_large_exports(spark, folder)
+    outputs = [
+        lambda: start_output(records, "export-ingest", options, load),
+        lambda: start_output(lines, "large-export-ingest", options, load_large),
+    ]
     with packing_small_files(spark), bundled_listing(spark):
-        wait_for([start_output(records, "export-ingest", options, load)], options)
+        wait_for(start_together(outputs), options)
 
 
 def read_ledger(store: Store) -> DataFrame:

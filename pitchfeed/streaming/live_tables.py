@@ -20,12 +20,12 @@ from pitchfeed.operators.hashtags import hourly_tag_counts, trending_board
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.sketches import hourly_authors
 from pitchfeed.operators.windows import verified_arrivals
+from pitchfeed.sinks.days import DailyTable
 from pitchfeed.sinks.keyed import newest_wins
 from pitchfeed.streaming.runner import (
     CALENDAR_PARTITIONS,
     StreamOptions,
     batch_number,
-    counts_table,
     forgetting,
     start_output,
     upsert_stream,
@@ -93,19 +93,21 @@ def run_trending_tags(
 ) -> DataFrame:
     """Each hour's five most used tags, with their count an hour earlier.
 
-    After a batch, only the hours that it touched and the hours after them are ranked again.
+    The counts are stored by day. After a batch, only the hours that it touched and the hours after them are ranked
+    again, and only their days are read.
     """
     counts = hourly_tag_counts(_events(messages, ("hashtags",), max_disorder))
-    stored_counts = counts_table(counts, f"{path}/counts", ["hour_start", "tag"])
+    versions = DailyTable(counts, f"{path}/counts", "hour_start")
     board = newest_wins(messages.sparkSession, f"{path}/board", _BOARD, ["hour_start", "place"], "batch")
 
     def refresh(changed: DataFrame, label: str) -> None:
         with cached(changed):
-            stored_counts.upsert(changed, label)
-            hours = broadcast_if_small(_hours_around(changed))
-            needed = stored_counts.read_some(lambda rows: rows.join(hours, "hour_start", "left_semi"))
-            ranked = trending_board(needed).join(hours.where("rank_again"), "hour_start", "left_semi")
-            board.upsert(ranked.withColumn("batch", F.lit(batch_number(label))), label)
+            if days := versions.append(changed, label):
+                hours = broadcast_if_small(_hours_around(changed))
+                needed = versions.read_around(days, HOUR).join(hours, "hour_start", "left_semi")
+                current = needed.groupBy("hour_start", "tag").agg(F.max("posts").alias("posts"))
+                ranked = trending_board(current).join(hours.where("rank_again"), "hour_start", "left_semi")
+                board.upsert(ranked.withColumn("batch", F.lit(batch_number(label))), label)
 
     wait_for([start_output(counts, "trending-tags", options, refresh, "update")], options)
     return board.read().drop("batch")

@@ -1,19 +1,25 @@
 """Streams that pass posts on: without copies, with running totals, joined, or routed by a watch list."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitchfeed.functions.fields import fingerprint
 from pitchfeed.functions.times import MINUTE, period_number
 from pitchfeed.operators.cities import RUNNING_TOTALS, located_messages, running_city_totals, with_city
-from pitchfeed.operators.groups import salt
+from pitchfeed.operators.groups import broadcast_if_small, spread_join
 from pitchfeed.operators.messages import readable_posts
 from pitchfeed.operators.watchlist import Watchlist, route_to_watched_teams
 from pitchfeed.schemas import POST_FIELDS, POST_IDENTITY
+from pitchfeed.sinks.days import DailyTable
 from pitchfeed.sinks.folders import FolderTable
-from pitchfeed.streaming.runner import StreamOptions, append_stream, forgetting, start_output, wait_for
+from pitchfeed.streaming.runner import StreamOptions, append_stream, batch_number, forgetting, start_output, wait_for
 from pitchfeed.workspace import cached
 
+_PAIRS = "geo_msg_id bigint, team_msg_id bigint, user_name string, city string, hashtags string"
 _ROUTED = "msg_id bigint, team string, user_name string, team_tags array<string>, route string"
 
 
@@ -22,17 +28,20 @@ def run_distinct_posts(
 ) -> DataFrame:
     """Append each post to the table at ``path`` when first seen, however far apart its copies arrive.
 
-    The state holds a digest per post, not its text. Copies are first thinned in salted groups, so that a
+    The state holds one digest per post, not its text. Copies are thinned before the only shuffle, so that a
     post which is resent without end does not bring all its copies to one task. Where resends always come
     within a known time, give it as ``max_disorder``, and digests are only kept for that long.
     """
-    posts = readable_posts(messages).select(
-        *POST_FIELDS, "received_at", fingerprint(*POST_FIELDS).alias("digest"), salt(messages, "msg_id").alias("salt")
-    )
-    distinct = forgetting(posts, "received_at", max_disorder)
-    for keys in (["digest", "salt"], ["digest"]):
-        distinct = distinct.dropDuplicatesWithinWatermark(keys) if max_disorder else distinct.dropDuplicates(keys)
-    return append_stream(distinct.select(*POST_FIELDS), "distinct-posts", path, options)
+
+    # A streaming aggregate could do this too, but would keep every post's fields in its state for ever.
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["digest"].dictionary_encode().indices, return_index=True)[1])
+
+    posts = readable_posts(messages).select(*POST_FIELDS, "received_at", fingerprint(*POST_FIELDS).alias("digest"))
+    thinned = forgetting(posts.mapInArrow(first_copies, posts.schema), "received_at", max_disorder)
+    drop_copies = thinned.dropDuplicatesWithinWatermark if max_disorder else thinned.dropDuplicates
+    return append_stream(drop_copies(["digest"]).select(*POST_FIELDS), "distinct-posts", path, options)
 
 
 def run_running_totals(messages: DataFrame, path: str, options: StreamOptions) -> DataFrame:
@@ -58,45 +67,36 @@ def run_running_totals(messages: DataFrame, path: str, options: StreamOptions) -
 
 
 def run_city_team_pairs(
-    geo_messages: DataFrame,
-    team_messages: DataFrame,
-    path: str,
-    options: StreamOptions,
-    within_seconds: int = MINUTE,
-    max_disorder: str | None = None,
+    geo_messages: DataFrame, team_messages: DataFrame, path: str, options: StreamOptions, within_seconds: int = MINUTE
 ) -> DataFrame:
     """Append a row for each location and team message that carry the same post and arrived close together.
 
-    By default all messages are remembered, so no pair is lost in whatever order they are read. For a live
-    run, give ``max_disorder``, such as ``"10 minutes"``: messages are then forgotten once both topics have
-    moved on by that much. The join key includes a time slot, which spreads the copies of a much-resent post.
+    No pair is lost, in whatever order messages are read, and nothing is kept in the stream's state. The arrivals are
+    stored by day beside the checkpoint, and a batch is joined only with those of its own posts and stretch of time.
     """
 
-    def slot(time: str, shift: int = 0) -> Column:
-        return period_number(F.unix_seconds(time) + shift, 4 * within_seconds + 1)
-
     def arrivals(messages: DataFrame, field: str) -> DataFrame:
-        posts = readable_posts(messages, (*POST_IDENTITY, field)).dropna(subset=list(POST_IDENTITY))
-        return forgetting(posts.withColumn("post", fingerprint(*POST_IDENTITY)), "received_at", max_disorder)
+        posts = readable_posts(messages, (*POST_IDENTITY, field)).dropna(subset=[*POST_IDENTITY, "received_at"])
+        return posts.withColumns({"post": fingerprint(*POST_IDENTITY), "micros": F.unix_micros("received_at")})
 
-    reachable_slots = F.sequence(slot("received_at", -within_seconds), slot("received_at", within_seconds))
-    geo = with_city(arrivals(geo_messages, "user_location")).select(
-        "post", F.explode(reachable_slots).alias("slot"), "received_at", "msg_id", "city"
-    )
-    team = arrivals(team_messages, "hashtags").select(
-        "post", slot("received_at").alias("slot"), "received_at", "msg_id", "user_name", "hashtags"
-    )
-    margin = f"INTERVAL {within_seconds} SECONDS"
-    same_post_nearby = F.expr(
-        "geo.post = team.post AND geo.slot = team.slot"
-        f" AND team.received_at >= geo.received_at - {margin} AND team.received_at <= geo.received_at + {margin}"
-    )
-    pairs = (
-        geo.alias("geo")
-        .join(team.alias("team"), same_post_nearby)
-        .selectExpr("geo.msg_id AS geo_msg_id", "team.msg_id AS team_msg_id", "user_name", "city", "hashtags")
-    )
-    return append_stream(pairs, "city-team-pairs", path, options)
+    shared = ["post", "received_at", "micros", "msg_id"]
+    geo = with_city(arrivals(geo_messages, "user_location")).select(*shared, "city")
+    team = arrivals(team_messages, "hashtags").select(*shared, "user_name", "hashtags")
+    both = geo.unionByName(team, allowMissingColumns=True)
+    stored = DailyTable(both.withColumn("batch", F.lit(0)), f"{options.checkpoint}/arrivals", "received_at")
+    pairs, reach = FolderTable(both.sparkSession, path, _PAIRS), within_seconds * 10**6
+
+    def pair_up(batch: DataFrame, label: str) -> None:
+        is_new, micros = F.col("batch") == batch_number(label), F.col("micros")
+        if days := stored.append(batch.withColumn("batch", F.lit(batch_number(label))), label):
+            around = stored.read_around(days, within_seconds)
+            first, last = around.where(is_new).agg(F.min(micros), F.max(micros)).first()
+            posts = broadcast_if_small(around.where(is_new).select("post").distinct())
+            partners = around.where(micros.between(first - reach, last + reach)).join(posts, "post", "left_semi")
+            pairs.append(_close_pairs(partners.withColumn("is_new", is_new), reach), label)
+
+    wait_for([start_output(both, "city-team-pairs", options, pair_up)], options)
+    return pairs.read()
 
 
 def run_watchlist_routing(messages: DataFrame, teams: Watchlist, path: str, options: StreamOptions) -> DataFrame:
@@ -110,3 +110,20 @@ def run_watchlist_routing(messages: DataFrame, teams: Watchlist, path: str, opti
     posts = readable_posts(messages, ("user_name", "hashtags")).select("msg_id", "user_name", "hashtags")
     wait_for([start_output(posts, "watchlist-routing", options, append)], options)
     return table.read().drop("route")
+
+
+def _close_pairs(arrivals: DataFrame, reach: int) -> DataFrame:
+    """The pairs with a new message in them. A post's copies meet by time slot, and a crowded slot is salted."""
+
+    def slot(shift: int) -> Column:
+        return F.struct("post", period_number(F.col("micros") + shift, 4 * reach + 1).alias("period"))
+
+    geo = (
+        arrivals.where(F.col("city").isNotNull())
+        .select(F.explode(F.array_distinct(F.array(slot(-reach), slot(reach)))), "msg_id", "micros", "is_new", "city")
+        .toDF("slot", "geo_msg_id", "then", "was_new", "city")
+    )
+    team = arrivals.where(F.col("city").isNull()).withColumn("slot", slot(0)).drop("city")
+    joined = spread_join(geo, team, "slot", spread_by="geo_msg_id")
+    close = joined.where((F.abs(F.col("micros") - F.col("then")) <= reach) & (F.col("is_new") | F.col("was_new")))
+    return close.withColumnRenamed("msg_id", "team_msg_id")

@@ -6,23 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchfeed.operators.routes import route
 from pitchfeed.sources.brokers import Broker
 from pitchfeed.streaming.runner import StreamOptions, start_output, start_together, wait_for
-from pitchfeed.streaming.windows import start_window_snapshots
+from pitchfeed.streaming.windows import start_closed_windows, start_window_snapshots
 
 
-def start_stream_job(messages: DataFrame, broker: Broker, options: StreamOptions) -> list[StreamingQuery]:
+def start_stream_job(
+    messages: DataFrame, broker: Broker, options: StreamOptions, closed_windows: bool = False
+) -> list[StreamingQuery]:
     """Start all outputs on a stream of raw messages.
 
-    The three post topics and the quarantine share one query, which needs no shuffle, cache or state.
-    The window counts keep state and have a query of their own.
+    The three post topics and the quarantine share one query, which needs no shuffle, cache or state. The window counts
+    have a query of their own. It publishes all windows after every batch, or with ``closed_windows`` each one once.
     """
+    start_windows = start_closed_windows if closed_windows else start_window_snapshots
     return start_together(
         [
             lambda: start_output(route(messages), "routing", options, broker.publish),
-            lambda: start_window_snapshots(messages, broker, options),
+            lambda: start_windows(messages, broker, options),
         ]
     )
 
 
-def run_stream_job(messages: DataFrame, broker: Broker, options: StreamOptions) -> None:
+def run_stream_job(messages: DataFrame, broker: Broker, options: StreamOptions, closed_windows: bool = False) -> None:
     """Run the stream job until its input is used up or any of its outputs stops."""
-    wait_for(start_stream_job(messages, broker, options), options)
+    wait_for(start_stream_job(messages, broker, options, closed_windows), options)

@@ -1,8 +1,7 @@
 """Verified posts per 10-second window on a stream, and the readers of the window-count topic.
 
 The three writers trade completeness against memory. Snapshots count every post and forget nothing; closed
-windows and live counts forget a window once the lateness limit has passed it. Spark's watermark starts in
-1970, so those two treat anything dated earlier as late.
+windows and live counts forget a window once the lateness limit has passed it.
 """
 
 import itertools
@@ -10,7 +9,7 @@ import logging
 from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -18,21 +17,28 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pitchfeed.functions.payloads import to_message
 from pitchfeed.functions.times import epoch_seconds, period_number
 from pitchfeed.operators import windows
-from pitchfeed.operators.groups import newest_per_key
+from pitchfeed.operators.groups import broadcast_if_small, newest_per_key
 from pitchfeed.operators.messages import decode_own, decode_windows
 from pitchfeed.schemas import WINDOW, WINDOW_FIELDS, WINDOW_TOPIC
-from pitchfeed.sinks.console import log_newest
+from pitchfeed.sinks.console import log_newest, write_transcript
 from pitchfeed.sinks.folders import FolderTable
-from pitchfeed.sinks.keyed import newest_wins
+from pitchfeed.sinks.keyed import KeyedTable, newest_wins
 from pitchfeed.sources.brokers import Broker, FolderBroker
-from pitchfeed.streaming.runner import CALENDAR_PARTITIONS, StreamOptions, counts_table, start_output, wait_for
+from pitchfeed.streaming.runner import (
+    CALENDAR_PARTITIONS,
+    StreamOptions,
+    batch_number,
+    counts_table,
+    start_output,
+    wait_for,
+)
 from pitchfeed.workspace import cached
 
 log = logging.getLogger(__name__)
 
 # A snapshot message's id is the snapshot's number, then its window counted from the year 1, which fits in 35 bits.
 _WINDOW_BITS = 35
-_SECONDS_FROM_YEAR_1_TO_1970 = 62_135_596_800
+_STORED_MESSAGE = "start_time string, payload string, batch bigint"
 
 
 class LateReport(NamedTuple):
@@ -43,21 +49,30 @@ class LateReport(NamedTuple):
 
 
 def start_window_snapshots(messages: DataFrame, broker: Broker, options: StreamOptions) -> StreamingQuery:
-    """After every batch, publish all windows so far to the window-count topic, in time order."""
+    """After every batch, publish all windows so far to the window-count topic, in time order.
+
+    The windows' messages are kept ready beside the checkpoint, and a batch rebuilds only those that it has posts for.
+    """
+    spark = messages.sparkSession
+    ready = newest_wins(spark, f"{options.checkpoint}/windows", _STORED_MESSAGE, ["start_time"], "batch")
     snapshot_numbers = itertools.count((broker.last_msg_id(WINDOW_TOPIC) >> _WINDOW_BITS) + 1)
 
-    def publish(counted: DataFrame, label: str) -> None:
-        since_year_1 = epoch_seconds("start_time") + _SECONDS_FROM_YEAR_1_TO_1970
-        msg_id = period_number(since_year_1, windows.WINDOW_SECONDS) + (next(snapshot_numbers) << _WINDOW_BITS)
-        snapshot = windows.window_summaries(counted).select(
-            msg_id.alias("msg_id"),
-            F.col("start_time").alias("key"),
-            to_message(*WINDOW_FIELDS).alias("payload"),
-        )
+    def publish(events: DataFrame, label: str) -> None:
+        _add_to_messages(ready, windows.window_summaries(windows.posts_per_window_and_author(events)), label)
+        snapshot = _addressed(ready.read(), next(snapshot_numbers), F.col("payload"))
         broker.send(WINDOW_TOPIC, snapshot.orderBy("msg_id"), label)
 
-    counted = windows.posts_per_window_and_author(windows.verified_arrivals(messages))
-    return start_output(counted, "window-snapshots", options, publish, "complete")
+    return start_output(windows.verified_arrivals(messages), "window-snapshots", options, publish)
+
+
+def start_closed_windows(messages: DataFrame, broker: Broker, options: StreamOptions) -> StreamingQuery:
+    """Publish each window once, when the lateness limit has passed it, so that no batch's work grows with the past."""
+
+    def publish(closed: DataFrame, label: str) -> None:
+        with cached(_addressed(windows.window_summaries(closed), 0, to_message(*WINDOW_FIELDS))) as finished:
+            broker.send(WINDOW_TOPIC, finished.orderBy("msg_id"), label)
+
+    return start_output(_closing_counts(messages), "closed-window-messages", options, publish)
 
 
 def latest_snapshot(broker: FolderBroker) -> DataFrame:
@@ -73,20 +88,15 @@ def run_closed_windows(messages: DataFrame, path: str, options: StreamOptions) -
     def append(closed: DataFrame, label: str) -> None:
         table.append(windows.window_summaries(closed), label)
 
-    counted = windows.posts_per_window_and_author(windows.with_lateness_limit(windows.verified_arrivals(messages)))
-    wait_for([start_output(counted, "closed-windows", options, append)], options)
+    wait_for([start_output(_closing_counts(messages), "closed-windows", options, append)], options)
     return table.read()
 
 
 def run_live_counts(messages: DataFrame, path: str, options: StreamOptions) -> tuple[DataFrame, LateReport]:
     """Keep ``window_start, count`` current in the table at ``path``, dropping posts that come too late."""
     events = windows.verified_arrivals(messages).observe("events", F.count(F.lit(1)).alias("posts"))
-    counts = (
-        windows.with_lateness_limit(events)
-        .groupBy(windows.event_window())
-        .count()
-        .select(F.col("window.start").alias("window_start"), "count")
-    )
+    counted = windows.with_lateness_limit(events).groupBy(windows.event_window()).count()
+    counts = windows.with_true_windows(counted).select(F.col("window.start").alias("window_start"), "count")
     table = counts_table(counts, path, ["window_start"], "count")
 
     def posts_counted() -> int:
@@ -107,10 +117,11 @@ def run_live_counts(messages: DataFrame, path: str, options: StreamOptions) -> t
     return table.read(), report
 
 
-def run_window_consumer(messages: DataFrame, path: str, options: StreamOptions, show: int = 20) -> DataFrame:
+def run_window_consumer(messages: DataFrame, path: str, options: StreamOptions, show: int = 0) -> DataFrame:
     """Decode every window-count message into the table at ``path``, skipping bad ones.
 
-    After each batch, the log has the number that was skipped and the ``show`` newest windows.
+    Every window is shown, as it arrives, by a line in ``<path>/_shown``. After each batch, the log has the number of
+    messages that were skipped, and a preview of the ``show`` newest windows.
     """
     table = FolderTable(messages.sparkSession, path, f"msg_id bigint, {WINDOW}")
     usable = F.col("start_time").isNotNull()
@@ -118,6 +129,7 @@ def run_window_consumer(messages: DataFrame, path: str, options: StreamOptions,
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch):
             table.append(batch.where(usable), label)
+            write_transcript(batch.where(usable), f"{path}/_shown", label)
             log.info("skipped %d bad window messages", batch.where(~usable).count())
             log_newest(batch.where(usable), show)
 
@@ -136,3 +148,37 @@ def run_current_windows(messages: DataFrame, path: str, options: StreamOptions)
     usable = decode_windows(messages).select("msg_id", *WINDOW_FIELDS).dropna(subset=["start_time", "count"])
     wait_for([start_output(usable, "current-windows", options, upsert)], options)
     return table.read()
+
+
+def _closing_counts(messages: DataFrame) -> DataFrame:
+    limited = windows.with_lateness_limit(windows.verified_arrivals(messages))
+    return windows.with_true_windows(windows.posts_per_window_and_author(limited))
+
+
+def _add_to_messages(ready: KeyedTable, arrived: DataFrame, label: str) -> None:
+    """Add a batch's window summaries to the stored messages, except to those that this batch has reached before."""
+
+    def encoded(summaries: DataFrame) -> DataFrame:
+        return summaries.select("start_time", to_message(*WINDOW_FIELDS).alias("payload"), "batch")
+
+    arrived = arrived.withColumn("batch", F.lit(batch_number(label)))
+    if not ready.exists():
+        ready.upsert(encoded(arrived), label)
+        return
+    with cached(arrived):
+        touched = broadcast_if_small(arrived.select("start_time"))
+        earlier = ready.read_some(lambda rows: rows.join(touched, "start_time", "left_semi")).drop("start_time")
+        both = arrived.union(decode_own(earlier, WINDOW).select(*arrived.columns)).groupBy("start_time", "end_time")
+        merged = both.agg(
+            F.sum("count").alias("count"),
+            F.sort_array(F.flatten(F.collect_list("usernames"))).alias("usernames"),
+            F.max("batch").alias("batch"),
+            F.count_if(F.col("batch") == batch_number(label)).alias("deliveries"),
+        )
+        ready.upsert(encoded(merged.where(F.col("deliveries") == 1)), label)
+
+
+def _addressed(rows: DataFrame, snapshot: int, payload: Column) -> DataFrame:
+    """``msg_id, key, payload`` for the window-count topic."""
+    window = period_number(epoch_seconds("start_time") + windows.SECONDS_BEFORE_1970, windows.WINDOW_SECONDS)
+    return rows.select(window + (snapshot << _WINDOW_BITS), "start_time", payload).toDF("msg_id", "key", "payload")

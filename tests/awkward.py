@@ -61,7 +61,7 @@ def tables(seed=1):
     return {
         "tweets": [post | {"row_id": 3 * number - 20} for number, post in enumerate([*posts, ancient])],
         "tweet_files": _exports(chance, posts),
-        "raw_messages": _messages(chance, [(None, post) for post in posts]),
+        "raw_messages": _messages(chance, [(None, post) for post in [ancient, *posts]]),
         "topic_messages": _messages(
             chance, [(topic, post) for post in posts for topic in chance.sample([*POST_TOPICS, "Other"], 2)]
         ),

@@ -9,9 +9,10 @@ import pytest
 from pitchfeed.jobs import maintenance, publisher
 from pitchfeed.jobs.batch_load import LoadCounts, load_posts, run_batch_job
 from pitchfeed.jobs.publisher import publish_archive, replay_archive, republish_lost
+from pitchfeed.metrics import CostMeter
 from pitchfeed.operators.messages import decode
 from pitchfeed.schemas import POST, POST_FIELDS, RAW_TOPIC
-from pitchfeed.settings import MissingSettings
+from pitchfeed.settings import BadSetting, MissingSettings
 from pitchfeed.sinks import tables
 from pitchfeed.sinks.folders import FolderTable
 from pitchfeed.sinks.jdbc import open_store
@@ -110,6 +111,28 @@ def test_lost_posts_are_published_once_in_their_newest_version(spark, broker):
         assert on_topic == [(1, "sent", "1"), (2, None, "2")]
 
 
+@pytest.mark.parametrize("start", [{"since": at("10:00:00")}, {"older_expired": True}], ids=["since", "older expired"])
+def test_lost_posts_are_found_by_archive_order_whatever_their_date(spark, broker, start):
+    expired, sent = {"user_name": "expired", "date": "never"}, verified("sent", "10:00:00")
+    lost = [{"user_name": "bad date", "date": "never"}, verified("collected late", "08:00:00")]
+    republish_lost(archive(spark, [expired, sent, *lost]), messages(spark, [sent]), broker, **start)
+    assert rows(decode(broker.read(RAW_TOPIC)), "msg_id", "user_name") == [(1, "bad date"), (2, "collected late")]
+
+
+def test_an_unreadable_start_time_is_refused(spark, broker):
+    with pytest.raises(BadSetting, match="not '2022-04-21'"):
+        republish_lost(archive(spark, []), messages(spark, []), broker, since="2022-04-21")
+
+
+def test_the_meter_counts_the_tasks_since_its_creation_once(spark):
+    meter = CostMeter(spark)
+    assert meter.read_tasks() == (0, 0)
+    spark.range(200_000).selectExpr("sha2(string(id), 256)").distinct().count()
+    used = meter.read_tasks()
+    assert used.cpu_seconds > 0.01 and used.memory_bytes > 2**20
+    assert meter.read_tasks() == used
+
+
 def test_a_replay_is_paced_and_whole(spark, broker, monkeypatch):
     pauses = []
     monkeypatch.setattr(publisher, "time", SimpleNamespace(sleep=pauses.append, monotonic=lambda: sum(pauses)))

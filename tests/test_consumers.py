@@ -1,15 +1,21 @@
 """The consumers and the folder watcher: what they store, what they skip, and how they resume."""
 
 import logging
+import os
+import time
+
+import pytest
 
 from pitchfeed.operators.routes import GEO_CONSUMER, TEAM_CONSUMER, VERIFIED_CONSUMER
 from pitchfeed.schemas import POST_FIELDS, VERIFIED_TOPIC
 from pitchfeed.sinks import tables
-from pitchfeed.streaming.consumers import run_consumer
+from pitchfeed.sources.exports import WHOLE_FILE_SETTING
+from pitchfeed.sources.tables import read_table
+from pitchfeed.streaming.consumers import GroupPositions, run_consumer
 from pitchfeed.streaming.export_ingest import read_ledger, run_export_ingest
 from pitchfeed.streaming.runner import StreamOptions
 from tests.awkward import as_csv
-from tests.support import crashing, frame, rows
+from tests.support import crashing, frame, physical_plan, rows
 
 COMMIT = "group_name string, topic string, partition_no bigint, next_offset bigint"
 
@@ -68,15 +74,41 @@ def test_a_group_starts_at_its_latest_commit_and_commits_past_bad_messages(spark
     assert rows(store.read(tables.GROUP_OFFSETS), "partition_no", "next_offset") == [(0, 2), (0, 3), (0, 4), (1, 5)]
 
 
-def test_a_watched_folder_loads_each_file_once(spark, store, options, tmp_path):
+def test_a_groups_offsets_reach_the_scan(spark, store, awkward_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    store.append(tables.GROUP_OFFSETS, frame(spark, [("readers", VERIFIED_TOPIC, 0, 40)], COMMIT))
+    unread = GroupPositions(store, "readers", VERIFIED_TOPIC).unread(read_table(spark, awkward_dir, "topic_messages"))
+    assert "GreaterThanOrEqual(msg_offset,40)" in physical_plan(unread)
+
+
+def test_every_stored_post_is_shown_once_with_its_date_and_the_totals_so_far(feed, store, options, tmp_path):
+    delhi, mumbai = post("d", user_location="Delhi", date="now"), post("m", user_location="Mumbai", text="a\nb")
+    transcript = tmp_path / "transcript"
+    with crashing(options) as failing:
+        run_consumer(GEO_CONSUMER, feed.send(*[delhi] * 30), store, failing, transcript=str(transcript))
+    run_consumer(GEO_CONSUMER, feed.send(post("nowhere"), mumbai), store, options, transcript=str(transcript))
+
+    shown = [line for file in transcript.glob("*/*.txt") for line in file.read_text().splitlines()]
+    in_delhi = "msg_id: {0} | date: now | user_name: d | text: words | city: Delhi | delhi_count: {0} | mumbai_count: 0"
+    in_mumbai = "msg_id: 32 | date: null | user_name: m | text: a b | city: Mumbai | delhi_count: 30 | mumbai_count: 1"
+    assert sorted(shown) == sorted([*map(in_delhi.format, range(1, 31)), in_mumbai])
+
+
+@pytest.mark.parametrize("whole_bytes", ["1000", "10"])
+def test_a_watched_folder_loads_each_file_once_however_old(spark, store, options, tmp_path, configure, whole_bytes):
+    configure({WHOLE_FILE_SETTING: whole_bytes})
     folder = tmp_path / "exports"
     folder.mkdir()
     content = as_csv([[post("a", user_verified="True").get(name) for name in POST_FIELDS], ["b"]])
     (folder / "first.csv").write_text(content)
     with crashing(options) as failing:
         run_export_ingest(spark, str(folder), store, failing)
-    (folder / "same again.csv").write_text(content)
     run_export_ingest(spark, str(folder), store, options)
+    (folder / "same again.csv").write_text(content)
+    a_month_ago = time.time() - 30 * 86400
+    os.utime(folder / "same again.csv", (a_month_ago, a_month_ago))
+    for _ in range(2):
+        run_export_ingest(spark, str(folder), store, options)
 
     assert rows(read_ledger(store)) == [("first.csv", 2, 1, 0, 0), ("same again.csv", 2, 1, 0, 0)]
     assert rows(store.read(tables.VERIFIED_TWEETS_BATCH), "user_name") == [("a",), ("a",)]

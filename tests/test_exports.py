@@ -8,31 +8,51 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchfeed.operators.archive import first_records
-from pitchfeed.schemas import POST_FIELDS
-from pitchfeed.sources.exports import parse_exports, read_exports, read_exports_in_order, unpack_exports
+from pitchfeed.schemas import POST, POST_FIELDS
+from pitchfeed.sinks.folders import FolderTable
+from pitchfeed.sources import exports
+from pitchfeed.sources.exports import WHOLE_FILE_SETTING, parse_exports, read_exports, unpack_exports
+from pitchfeed.streaming.runner import start_output, wait_for
 from tests.awkward import FILE_NAMES, as_csv
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, physical_plan, rows
 
 FILES = "file_name string, content string"
+IN_PARTS = {WHOLE_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "37", "spark.sql.files.maxPartitionNum": "8"}
 
 
-@pytest.fixture(params=["whole files", "files in parts", "from a table", "from a table in parts"])
-def read(request, spark, tmp_path, configure):
+@pytest.fixture(params=["files", "files in parts", "table", "stream", "stream in parts"])
+def read(request, spark, tmp_path, configure, options, table_path):
+    def streamed(folder):
+        table = FolderTable(spark, table_path, f"file_name string, {POST}")
+        small, large = exports.stream_small_exports(spark, folder), exports.stream_large_exports(spark, folder)
+        queries = [
+            start_output(small, "small", options, table.append),
+            start_output(large, "large", options, lambda lines, _: table.append(exports.posts_in_lines(lines))),
+        ]
+        wait_for(queries, options)
+        return table.read()
+
     def records(contents):
-        if request.param == "from a table":
+        if request.param == "table":
             return parse_exports(frame(spark, contents.items(), FILES))
-        if request.param == "from a table in parts":
-            return parse_exports(frame(spark, contents.items(), FILES), large_content_bytes=10)
+        folder = tmp_path / "exports"
+        folder.mkdir()
         for name, content in contents.items():
-            (tmp_path / name).write_bytes(content.encode())
-        if request.param == "whole files":
-            return read_exports(spark, str(tmp_path))
-        configure({"spark.sql.files.maxPartitionBytes": "37", "spark.sql.files.maxPartitionNum": "8"})
-        return read_exports(spark, str(tmp_path), large_file_bytes=0)
+            (folder / name).write_bytes(content.encode())
+        configure(IN_PARTS if "parts" in request.param else {})
+        return streamed(str(folder)) if "stream" in request.param else read_exports(spark, str(folder))
 
     return records
 
 
+def as_the_csv_module_reads(contents):
+    return [
+        (name, *[cell or None for cell in (cells + [""] * 13)[:13]])
+        for name, content in contents.items()
+        for cells in list(filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))))[1:]
+    ]
+
+
 def test_cells_are_kept_as_written(read):
     content = 'header\r\n"a,""b""\r\nc\\", NaN ,"",12.0\r\n\r\n#x,"ends\r",null\n\nlast'
     assert rows(read({"a.csv": content}), *POST_FIELDS[:5]) == [
@@ -50,12 +70,34 @@ def test_random_files_read_as_the_csv_module_reads_them(read):
         return ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(chance.randrange(2, 16))]
 
     contents = {f"{n}.csv": as_csv([record() for _ in range(60)], chance.choice(["\n", "\r\n"])) for n in range(6)}
-    expected = [
-        (name, *[cell or None for cell in (cells + [""] * 13)[:13]])
-        for name, content in contents.items()
-        for cells in list(csv.reader(io.StringIO(content, newline="")))[1:]
-    ]
-    assert_same_rows(rows(read(contents), "file_name", *POST_FIELDS), expected)
+    assert_same_rows(rows(read(contents), "file_name", *POST_FIELDS), as_the_csv_module_reads(contents))
+
+
+def test_stray_quotes_quoted_returns_and_leading_blank_lines_read_as_the_csv_module_reads_them(read):
+    contents = {
+        "inches.csv": 'h\na,6" tall\nb,plain\nc,5" tall\n',
+        "inches and lines.csv": 'h\n1" a,"x\n\n"",\n2"" y",3" b\n4"" c,"\n"\nlast\n',
+        "returns.csv": 'h\r\n"ends\r",,\r\n"ends\r"\na,"\r"\r\nplain\r\n"ends\r"',
+        "blank first.csv": "\r\n" * 40 + "\nuser_name\r\nasha\r\n",
+        "marked.csv": '\ufeff"user\nname"\nasha',
+    }
+    assert_same_rows(rows(read(contents), "file_name", *POST_FIELDS), as_the_csv_module_reads(contents))
+
+
+def test_even_nonsense_reads_the_same_whatever_its_size(spark, tmp_path, configure):
+    chance = random.Random(1)
+    for number in range(30):
+        (tmp_path / f"{number}.csv").write_bytes("".join(chance.choices('"",,\n\n\rab ', k=300)).encode())
+    whole = rows(read_exports(spark, str(tmp_path)))
+    configure(IN_PARTS)
+    assert len(whole) > 500
+    assert rows(read_exports(spark, str(tmp_path))) == whole
+
+
+def test_small_files_need_no_shuffle_and_a_table_is_scanned_once(spark, tmp_path, awkward_dir):
+    (tmp_path / "a.csv").write_text("h\nasha")
+    assert "Exchange" not in physical_plan(read_exports(spark, str(tmp_path)))
+    assert physical_plan(parse_exports(spark.read.parquet(f"{awkward_dir}/tweet_files.parquet"))).count("FileScan") == 1
 
 
 def test_a_broken_or_empty_file_does_not_affect_the_others(read):
@@ -64,11 +106,12 @@ def test_a_broken_or_empty_file_does_not_affect_the_others(read):
     assert rows(records, "file_name", "user_name") == [("good.csv", "asha")]
 
 
-def test_only_a_file_far_larger_than_the_others_is_divided(spark, tmp_path, configure):
+def test_only_a_large_file_is_divided(spark, tmp_path, configure):
+    configure({WHOLE_FILE_SETTING: "10000"})
     configure({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     for name, count in [("large.csv", 20_000), ("small.csv", 500)]:
         (tmp_path / name).write_text(as_csv([[number, "two\nlines" * (number % 9 == 0)] for number in range(count)]))
-    records = read_exports(spark, str(tmp_path), large_file_bytes=1000).withColumn("task", F.spark_partition_id())
+    records = read_exports(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
     tasks = records.groupBy("file_name").agg(F.count("*"), F.count_distinct("task") > 1)
     assert rows(tasks) == [("large.csv", 20_000, True), ("small.csv", 500, False)]
 
@@ -78,8 +121,10 @@ def test_unpacked_files_keep_any_name(spark, table_path):
     assert rows(read_exports(spark, table_path), "file_name") == sorted((name,) for name in FILE_NAMES)
 
 
-def test_a_trial_takes_the_first_records_in_file_order(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, IN_PARTS], ids=["whole", "in parts"])
+def test_a_trial_takes_the_first_records_in_file_order(spark, tmp_path, configure, settings):
+    configure(settings)
     (tmp_path / "b.csv").write_text(as_csv([[f"b{n}"] for n in range(50)]))
     (tmp_path / "a.csv").write_text(as_csv([["z"], ["y"]]))
-    trial = first_records(read_exports_in_order(spark, str(tmp_path)), 4)
+    trial = first_records(read_exports(spark, str(tmp_path), in_order=True), 4)
     assert rows(trial, "user_name", ordered=True) == [("z",), ("y",), ("b0",), ("b1",)]

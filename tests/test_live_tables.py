@@ -1,5 +1,7 @@
 """Tables that follow a topic, across restarts, crashes and late posts."""
 
+import logging
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -82,10 +84,55 @@ def test_copies_are_recognised_across_restarts_however_they_are_written(feed, ta
     assert rows(distinct, "text", "user_friends") == [(None, None), ("é", "12"), ("é", "12.0")]
 
 
-@pytest.mark.parametrize("max_disorder", [None, "10 minutes"])
-def test_messages_pair_across_batches_within_a_minute(spark, feed, tmp_path, table_path, options, max_disorder):
+def test_a_post_is_remembered_by_one_row_of_state(feed, table_path, options, caplog):
+    caplog.set_level(logging.INFO, "pitchfeed")
+    post_flows.run_distinct_posts(feed.send(*[{"text": "resent"}] * 500, {"text": "other"}), table_path, options)
+    assert " 2 rows of state" in caplog.text
+
+
+def test_a_late_post_starts_a_burst_after_a_crash(feed, table_path, options):
+    cheer = verified("a", "10:00:05", hashtags="rcb")
+    with crashing(options) as failing:
+        live_tables.run_team_bursts(feed.send(cheer, cheer), table_path, failing)
+    assert rows(live_tables.run_team_bursts(feed.send(cheer | {"date": at("23:00:00")}), table_path, options)) == []
+    bursts = live_tables.run_team_bursts(feed.send(cheer), table_path, options)
+    assert rows(bursts, "team", "burst_start", "posts") == [("RCB", moment("10:00:00"), 3)]
+
+
+def spoil_day(folder, day):
+    """Corrupt a stored day on purpose, so that any job that still reads it fails."""
+    files = list(Path(folder).rglob(f"day={(moment('00:00:00', day) - datetime(1970, 1, 1)).days}/*/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt")
+
+
+def test_the_board_reads_only_the_days_around_a_batch(feed, table_path, options):
+    def board(*dates):
+        messages = feed.send(*[{"date": date, "hashtags": "['a']"} for date in dates])
+        return rows(live_tables.run_trending_tags(messages, table_path, options), "posts", "previous_posts")
+
+    board(at("10:00:00", "2022-04-01"), at("23:59:59", "2022-04-30"))
+    spoil_day(table_path, "2022-04-01")
+    assert board(at("00:00:00"), at("00:00:00")) == [(1, 0), (1, 0), (2, 1)]
+
+
+def test_pairing_reads_only_the_days_around_a_batch_and_survives_a_crash(spark, feed, tmp_path, table_path, options):
+    post, team_feed = verified("a", "10:00:00", user_location="Delhi"), Feed(spark, tmp_path / "team")
+    feed.send(post, received_at=moment("10:00:00", "2022-04-01"))
+    feed.send(*[post] * 1500, received_at=moment("23:59:30", "2022-04-30"))
+    post_flows.run_city_team_pairs(feed.stream(), team_feed.stream(), table_path, options)
+    spoil_day(options.checkpoint, "2022-04-01")
+    team_feed.send(post, post, received_at=moment("00:00:30"))
+    with crashing(options) as failing:
+        post_flows.run_city_team_pairs(feed.stream(), team_feed.stream(), table_path, failing)
+    pairs = post_flows.run_city_team_pairs(feed.stream(), team_feed.stream(), table_path, options)
+    assert rows(pairs, "geo_msg_id", "team_msg_id") == [(geo, team) for geo in range(2, 1502) for team in (1, 2)]
+
+
+def test_messages_pair_across_batches_within_a_minute(spark, feed, tmp_path, table_path, options):
     post, team_feed = verified("a", "10:00:00", user_location="Delhi"), Feed(spark, tmp_path / "team")
-    pair_up = partial(post_flows.run_city_team_pairs, path=table_path, options=options, max_disorder=max_disorder)
+    pair_up = partial(post_flows.run_city_team_pairs, path=table_path, options=options)
     feed.send(post, received_at=moment("12:00:00"))
     for clock in ("11:58:59", "11:59:00"):
         team_feed.send(post, received_at=moment(clock))

@@ -3,11 +3,13 @@
 import json
 import logging
 import re
+import time
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pitchfeed.operators.messages import decode
 from pitchfeed.schemas import GEO_TOPIC, QUARANTINE_TOPIC, TEAM_TOPIC, VERIFIED_TOPIC, WINDOW_TOPIC
@@ -43,9 +45,10 @@ def test_posts_reach_every_topic_they_fit_once_despite_a_crash(feed, broker, opt
 
 def test_each_batch_is_logged_once_with_its_rows_and_state(feed, broker, options, caplog):
     caplog.set_level(logging.INFO, "pitchfeed")
-    run_stream_job(feed.send(verified("a", "10:00:00"), verified("b", "10:00:00")), broker, options)
+    messages = feed.send(verified("a", "10:00:00"), verified("b", "10:00:00"))
+    run_stream_job(messages, broker, options, closed_windows=True)
     logged = re.findall(r"batch (\d+): (\d+) rows in .* (\d+) rows of state", caplog.text)
-    assert sorted(logged) == [("0", "2", "0"), ("0", "2", "2")]
+    assert sorted(logged) == [("0", "2", "0"), ("0", "2", "2"), ("1", "0", "2")]
 
 
 def test_the_job_ends_when_any_output_stops(feed, broker, options):
@@ -88,6 +91,46 @@ def test_a_window_is_stored_once_when_the_limit_has_passed_it(feed, table_path,
     ]
 
 
+def test_a_batch_rebuilds_only_the_windows_that_it_touches(spark, feed, broker, options):
+    run_stream_job(feed.send(*[verified("b", f"10:{minute}:00") for minute in range(10, 40)]), broker, options)
+    run_stream_job(feed.send(verified("a", "10:20:05")), broker, options)
+    rebuilt = spark.read.parquet(f"{options.checkpoint}/windows/_changes-1/generation=1")
+    assert rows(rebuilt, "start_time") == [(at("10:20:00"),)]
+    assert len(snapshot(broker)) == 30
+    assert snapshot(broker)[10] == (at("10:20:00"), 2, ["a", "b"])
+
+
+def test_a_first_snapshot_that_is_repeated_after_a_crash_counts_no_post_twice(feed, broker, options):
+    with crashing(options) as failing:
+        wait_for([windows.start_window_snapshots(feed.send(verified("a", "10:00:00")), broker, failing)], failing)
+    wait_for([windows.start_window_snapshots(feed.send(verified("b", "10:00:01")), broker, options)], options)
+    assert snapshot(broker) == [(at("10:00:00"), 2, ["a", "b"])]
+
+
+def test_the_stream_job_can_publish_each_window_once_instead(feed, broker, options):
+    for clock in ("10:00:00", "10:01:10", "10:02:20"):
+        run_stream_job(feed.send(verified("a", clock)), broker, options, closed_windows=True)
+    assert snapshot(broker) == [(at("10:00:00"), 1, ["a"]), (at("10:01:10"), 1, ["a"])]
+
+
+def test_a_huge_unclosed_tag_list_does_not_hold_up_the_stream(feed, broker, options):
+    unclosed, started = "[rcb" * 25_000, time.monotonic()
+    posts = [{"user_name": "open", "hashtags": unclosed}, {"user_name": "closed", "hashtags": f"{unclosed}]"}]
+    run_stream_job(feed.send(*posts), broker, options)
+    assert names_on(broker, TEAM_TOPIC) == ["closed"]
+    assert time.monotonic() - started < 60
+
+
+def test_posts_from_before_1970_are_not_late_for_that(feed, tmp_path, options):
+    dates = ["0001-01-01 00:00:00", "1969-12-31 23:59:45", at("10:00:00")]
+    messages = feed.send(*[verified("a", "", date=date) for date in dates])
+    closed = windows.run_closed_windows(messages, str(tmp_path / "closed"), options)
+    assert rows(closed, "start_time", "count") == [("0001-01-01 00:00:00", 1), ("1969-12-31 23:59:40", 1)]
+    counts, report = windows.run_live_counts(messages, str(tmp_path / "live"), options)
+    assert (moment("23:59:40", "1969-12-31"), 1) in rows(counts)
+    assert report == windows.LateReport(posts_seen=3, posts_dropped=0)
+
+
 def test_live_counts_drop_only_late_posts_and_report_them(feed, table_path, options):
     windows.run_live_counts(feed.send(verified("a", "10:00:01"), verified("a", "10:05:00")), table_path, options)
     arrivals = [verified("late", "10:00:02")] * 2 + [verified("in time", "10:04:00"), verified("a", "10:05:09")]
@@ -96,13 +139,16 @@ def test_live_counts_drop_only_late_posts_and_report_them(feed, table_path, opti
     assert report == windows.LateReport(posts_seen=4, posts_dropped=2)
 
 
-def test_the_window_consumer_shows_windows_and_skips_bad_messages(feed, table_path, options, caplog):
+def test_the_window_consumer_shows_every_window_and_skips_bad_messages(feed, table_path, options, caplog):
     caplog.set_level(logging.INFO, "pitchfeed")
     window = {"start_time": at("10:00:00"), "end_time": at("10:00:10"), "count": 1, "usernames": ["asha"]}
-    stored = windows.run_window_consumer(feed.send(window, "{", {"count": 1}, window), table_path, options)
-    assert rows(stored, "msg_id") == [(1,), (4,)]
+    stored = windows.run_window_consumer(feed.send("{", {"count": 1}, *[window] * 50), table_path, options, show=2)
+    assert rows(stored, "msg_id") == [(number,) for number in range(3, 53)]
+    shown = [line for file in Path(table_path).glob("_shown/*/*.txt") for line in file.read_text().splitlines()]
+    described = f"start_time: {at('10:00:00')} | end_time: {at('10:00:10')} | count: 1 | usernames: [asha]"
+    assert shown == [f"msg_id: {number} | {described}" for number in range(3, 53)]
     assert "skipped 2 bad window messages" in caplog.text
-    assert caplog.text.count("usernames: ['asha']") == 2
+    assert caplog.text.count(described) == 2
 
 
 def test_an_older_message_never_overwrites_a_newer_window(feed, table_path, options):
@@ -140,13 +186,46 @@ def test_a_kafka_address_can_carry_a_topic_prefix_and_client_settings(spark):
     options = open_broker(spark, "kafka://one:9093/trial.?security.protocol=SSL").read_options("posts")
     assert (options["subscribe"], options["kafka.security.protocol"]) == ("trial.posts", "SSL")
     sent = frame(spark, [("posts", 1, "{}")], "topic string, msg_id bigint, payload string")
-    assert rows(to_kafka_records(sent, "trial.")) == [("trial.posts", b"{}")]
+    assert rows(to_kafka_records(sent, "trial."), "topic", "value") == [("trial.posts", b"{}")]
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
     records = [(0, 1, moment("10:00:00"), b"b"), (1, 0, moment("10:00:00"), b"c"), (0, 0, moment("10:00:00"), b"a")]
     columns = "partition bigint, offset bigint, timestamp timestamp, value binary"
-    read = from_kafka_records(frame(spark, records, columns))
+    no_headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    read = from_kafka_records(frame(spark, records, columns).withColumn("headers", no_headers))
     assert [row[1:] for row in rows(read, "msg_id", "partition_no", "payload")] == [(0, b"a"), (1, b"c"), (0, b"b")]
     sent = frame(spark, [("posts", 1, "k", "{}")], "topic string, msg_id bigint, key string, payload string")
     assert rows(to_kafka_records(sent), "topic", "key", "value") == [("posts", "k", b"{}")]
+
+
+class KafkaWithoutServer(KafkaBroker):
+    """Has three partitions per topic, and keeps what would be written, in the order of writing."""
+
+    def __init__(self, spark):
+        super().__init__(spark, "nowhere:9092")
+        self.writes = []
+
+    def partition_count(self, topic):
+        return 3
+
+    def publish(self, messages, label=None):
+        given_by_kafka = {"offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}
+        received = from_kafka_records(to_kafka_records(messages).withColumns(given_by_kafka))
+        self.writes.append(rows(received, "partition_no", "msg_id", ordered=True))
+
+
+def test_kafka_gets_consecutive_ranges_in_turn_and_gives_the_positions_back(spark, configure):
+    configure({BATCH_BYTES_SETTING: "51200"})
+    kafka = KafkaWithoutServer(spark)
+    kafka.send("posts", spark.range(250).repartition(5).selectExpr("id AS msg_id", "'{}' AS payload"))
+    assert len(kafka.writes) == 3
+    assert [msg_id for write in kafka.writes for msg_id in sorted(row[1] for row in write)] == list(range(250))
+    for partition in range(3):
+        ids = [msg_id for write in kafka.writes for number, msg_id in write if number == partition]
+        assert ids and ids == sorted(ids)
+
+
+def test_kafka_starts_at_a_groups_offsets(spark):
+    options = KafkaWithoutServer(spark).read_options("posts", starts={1: 40})
+    assert json.loads(options["startingOffsets"]) == {"posts": {"0": -2, "1": 40, "2": -2}}
