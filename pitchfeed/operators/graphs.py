@@ -105,9 +105,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_at_once: int
     graph shrinks at least by a constant factor each time, so even a long chain takes a logarithmic number of steps,
     and a hub's neighbours are never gathered.
     """
-    merges, superseded, remaining = [], [], True
-    while remaining:
-        merges.append(materialize(_lowest_lots(edges, len(merges), edges_at_once), "merges"))
+    merges, superseded, remaining = [], [], edges.count()
+    while remaining or not merges:
+        full_bundles = edges.coalesce(remaining // edges_at_once + 1)
+        merges.append(materialize(_lowest_lots(full_bundles, len(merges), edges_at_once), "merges"))
         renamed = rename_ends(edges, merges[-1])
         undirected = renamed.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         edges, remaining = materialize_counted(undirected.distinct(), "contracted-edges")
