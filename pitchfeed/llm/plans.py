@@ -146,7 +146,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that ten or more sources have."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    return cleaned.select("row.doc_id", "n_lines", "n_removed", "row.text")
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
 BOILERPLATE_LINES_SQL = r"""
