@@ -1,10 +1,10 @@
 """Group near-duplicate documents: ProbMinHash signatures, banding, exact verification, connected components.
 
 Exact copies are one text from the start. Two texts are candidates if they agree in all registers of some band, which
-puts them in one *bucket*. A bucket may hold a third of the corpus, so its pairs are never listed. Instead it is worked
-off in rounds: a few *pivots* are compared with the members outside their own class, and then leave. A bucket is done
-when its remaining members are of one class, which for a crowd of near copies takes one pivot. No link that could
-join two classes is skipped.
+puts them in one *bucket*. A bucket may hold a third of the corpus, so its pairs are never listed. Each member is
+compared with the bucket's *pivot*, which settles a crowd of near copies in linear time. Only if the pivot's partners
+are still of several classes is the search for links among them carried on, in tiles of bounded size, by matrix
+products and never inside their largest class. No link that could join two classes is skipped.
 """
 
 from collections.abc import Iterator
@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 
 from pitchfeed.llm.documents import KEY, KEY_SCHEMA, distinct_rows, keyed_texts, original_columns
 from pitchfeed.llm.hashing import combine, mix
-from pitchfeed.llm.prob_minhash import Shingles, probability_jaccard, signatures
+from pitchfeed.llm.prob_minhash import Shingles, probability_jaccard, signatures, similarity_bounds
 from pitchfeed.llm.ranges import bounds_of
 from pitchfeed.llm.steps import store, store_counted
 from pitchfeed.llm.texts import Texts, chunks
 from pitchfeed.operators.graphs import connected_components
 from pitchfeed.operators.groups import broadcast_if_small, spread_join, top_per_group
-from pitchfeed.workspace import cached, discard
+from pitchfeed.workspace import discard
 
 _ROUNDING = 1e-9
-_PIVOT_GROWTH = 16
-_MAX_PIVOTS_PER_ROUND = 512
+# A tile has two blocks, each with about so many texts, or fewer if they are longer than usual.
+_BLOCK_TEXTS = 500
+_USUAL_TEXT_BYTES = 4096
 
 
 class Similarity(NamedTuple):
@@ -86,52 +87,64 @@ def _digest() -> Column:
 
 def _linked_classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, class`` for the distinct texts that share a bucket with another."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = spread_join(entries, shared, "bucket", "left_semi", spread_by="node")
-    members, remaining = store_counted(members.withColumns({"class": F.col("node"), "size": F.lit(1)}), "members")
-    classes = members.select("node", "class").distinct()
-    wanted = nodes.join(classes, "node", "left_semi").select("node", "first.*").select("node", *KEY)
+    entries = nodes.select("node", "first.text_key", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min_by("node", "text_key").alias("pivot"), F.count("*").alias("members"))
+    members = spread_join(entries, buckets.where(F.col("members") > 1), "bucket", spread_by="node")
+    members = store(members.select("pivot", "node").distinct(), "candidates")
+    keys = nodes.select("node", "first.*").select("node", *KEY)
+    wanted = store(keys.join(members.select("node").distinct(), "node"), "candidate-keys")
     bodies = store(texts.join(broadcast_if_small(wanted), KEY).select("node", "text").distinct(), "candidate-texts")
 
-    pivot_count = 1
-    while remaining:
-        # Members of small classes go first: once the stragglers have left, a bucket's big class needs no comparing.
-        pivots = top_per_group(members, ["bucket"], ["size", "node"], pivot_count)
-        links, found = _links(members, pivots, bodies, similarity)
-        if found:
-            merged = connected_components(classes.toDF("member", "node"), links)
-            classes = store(merged.select("member", "component").toDF("node", "class"), "classes")
-        with cached(_with_classes(members.join(pivots, ["bucket", "node"], "left_anti"), classes)) as rest:
-            members, remaining = store_counted(_in_mixed_buckets(rest), "members")
-        if remaining and pivot_count == 1:
-            loners = _too_original(bodies.join(members.select("node").distinct(), "node"), similarity)
-            members, remaining = store_counted(members.join(loners, "node", "left_anti"), "members")
-        pivot_count = min(pivot_count * _PIVOT_GROWTH, _MAX_PIVOTS_PER_ROUND)
+    partners = members.where(F.col("node") != F.col("pivot"))
+    classes = _merged(wanted.select("node", "node"), _links_to_pivots(partners, bodies, similarity))
+    unsettled, any_unsettled = store_counted(_of_several_classes(partners, classes), "unsettled")
+    if any_unsettled:
+        classes = _merged(classes, _links_among_partners(unsettled, bodies, similarity))
     discard(bodies)
     return classes
 
 
-def _links(members: DataFrame, pivots: DataFrame, bodies: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """``src, dst``: the classes that comparing each pivot with the other classes in its bucket joins; and how many."""
-    pivots = pivots.select("bucket", F.col("node").alias("pivot"), F.col("class").alias("dst"))
-    met = spread_join(members.withColumnRenamed("class", "src"), pivots, "bucket", spread_by="node")
-    with cached(met.where(F.col("src") != F.col("dst")).select("node", "pivot", "src", "dst").distinct()) as pairs:
-        with_pivot = spread_join(pairs, bodies.toDF("pivot", "other"), "pivot", spread_by="node")
-        both = with_pivot.join(bodies, "node").select("src", "dst", "text", "other")
-        return store_counted(both.mapInArrow(partial(_verify, similarity=similarity), "src long, dst long"), "links")
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, class`` after joining the classes that ``links`` connect."""
+    merged = connected_components(classes.toDF("member", "node"), store(links, "links"))
+    return store(merged.select("member", "component").toDF("node", "class"), "classes")
 
 
-def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """``bucket, node`` with the node's present ``class`` and its ``size``."""
-    sizes = classes.groupBy("class").agg(F.count("*").alias("size"))
-    return members.select("bucket", "node").join(spread_join(classes, sizes, "class", spread_by="node"), "node")
+def _links_to_pivots(partners: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = spread_join(partners, bodies.toDF("pivot", "other"), "pivot", spread_by="node").join(bodies, "node")
+    named = pairs.select("node", "pivot", "text", "other").toDF("src", "dst", "text", "other")
+    return named.mapInArrow(partial(_verify, similarity=similarity), "src bigint, dst bigint")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    ends = members.groupBy("bucket").agg(F.min("class").alias("lowest"), F.max("class").alias("highest"))
-    mixed = ends.where(F.col("lowest") != F.col("highest")).select("bucket")
-    return spread_join(members, mixed, "bucket", "left_semi", spread_by="node")
+def _of_several_classes(partners: DataFrame, classes: DataFrame) -> DataFrame:
+    """``pivot, node, class`` for the pivots whose partners are not all of one class."""
+    ends = partners.join(classes, "node").groupBy("pivot").agg((F.min("class") != F.max("class")).alias("mixed"))
+    return spread_join(partners, ends.where("mixed"), "pivot", "left_semi", spread_by="node").join(classes, "node")
+
+
+def _links_among_partners(partners: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal each pivot's partners into blocks, those of the largest class last, and let the first blocks meet all."""
+    bodies = bodies.join(partners.select("node").distinct(), "node")
+    bulk, per_block = F.greatest(F.octet_length("text"), F.lit(_USUAL_TEXT_BYTES)), _BLOCK_TEXTS * _USUAL_TEXT_BYTES
+    hopeful = bodies.select("node", bulk.alias("bulk")).join(_too_original(bodies, similarity), "node", "left_anti")
+    partners = store(partners.join(hopeful, "node"), "unsettled")
+    by_class = partners.groupBy("pivot", "class").agg(F.sum("bulk").alias("bulk"))
+    layouts = by_class.groupBy("pivot").agg(
+        F.max_by("class", F.struct("bulk", "class")).alias("largest"),
+        F.ceil((F.sum("bulk") - F.max("bulk")) / per_block).alias("first_blocks"),
+        F.ceil(F.max("bulk") / per_block).alias("last_blocks"),
+    )
+    first, last, is_last = F.col("first_blocks"), F.col("last_blocks"), F.col("class") == F.col("largest")
+    block = F.when(is_last, first + F.pmod(F.xxhash64("node"), last)).otherwise(F.pmod(F.xxhash64("node"), first))
+    dealt = spread_join(partners, layouts.where(first > 0), "pivot", spread_by="node").withColumn("block", block)
+    met = F.explode(F.sequence(F.lit(0), F.when(is_last, first).otherwise(first + last) - 1))
+    placed = dealt.join(bodies, "node").select("pivot", "class", "block", "text", met.alias("met"))
+    tiles = placed.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, similarity)
+
+    return tiles.groupBy("pivot", "low", "high").applyInArrow(link, "src bigint, dst bigint")
 
 
 def _too_original(bodies: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,6 +179,22 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         yield chunk.select(["src", "dst"]).filter(scores >= similarity.threshold - _ROUNDING)
 
 
+def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Links between the tile's two blocks. A pair is verified if its bound allows and its classes are not yet one."""
+    shingles = Shingles.of(Texts.of(tile["text"].combine_chunks()), similarity.shingle_words)
+    ones, others = (tile["block"].to_numpy() == tile[side][0].as_py() for side in ("low", "high"))
+    possible = similarity_bounds(shingles, ones, others) >= similarity.threshold - 2 * _ROUNDING
+    classes, links = tile["class"].to_numpy().copy(), []
+    for one, allowed in zip(np.flatnonzero(ones), possible):
+        open_others = np.flatnonzero(others)[allowed]
+        while len(open_others := open_others[classes[open_others] != classes[one]]):
+            other, open_others = open_others[0], open_others[1:]
+            if probability_jaccard(shingles.at(one), shingles.at(other)) >= similarity.threshold - _ROUNDING:
+                links.append((classes[one], classes[other]))
+                classes[classes == classes[other]] = classes[one]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
+
+
 def _weigh(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     """Each distinct shingle of a chunk: how many texts hold it, one of them, and its share of that text's weight."""
     for chunk in chunks(batches):

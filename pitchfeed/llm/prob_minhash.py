@@ -15,6 +15,7 @@ from pitchfeed.llm.ranges import expand, runs
 from pitchfeed.llm.texts import NOT_SPACE, Texts
 
 _MAX_ARRIVALS_AT_ONCE = 2**18
+_COLUMNS_AT_ONCE = 2048
 
 
 class Shingles(NamedTuple):
@@ -81,3 +82,22 @@ def probability_jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndar
     x_after = one[1].sum() - np.cumsum(x)
     y_up_to = other[1].sum() - y.sum() + np.cumsum(y)
     return float((1 / (x_after / x + y_up_to / y)).sum())
+
+
+def similarity_bounds(shingles: Shingles, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Upper bounds on the similarity of each text that ``ones`` marks to each that ``others`` does, by matrix products.
+
+    With weights that add up to 1, let ``c`` be the sum of ``sqrt(x * y)``. A minimum is at most a geometric mean, so
+    each term of the similarity is at most ``sqrt(x[i] * y[i]) / (2 - c)``. For two sets of one size the bound is exact.
+    """
+    row, shingle = shingles.rows, np.unique(shingles.hashes, return_inverse=True)[1]
+    roots = np.sqrt(shingles.weights / np.bincount(row, shingles.weights)[row])
+    shared = (np.bincount(shingle) > 1) & (np.bincount(shingle, ones[row]) * np.bincount(shingle, others[row]) > 0)
+    stripe, column = np.divmod(np.where(shared, np.cumsum(shared) - 1, -1)[shingle], _COLUMNS_AT_ONCE)
+    overlap = np.zeros((ones.sum(), others.sum()))
+    for number in range(stripe.max() + 1):
+        inside = stripe == number
+        dense = np.zeros((len(ones), column[inside].max() + 1))
+        dense[row[inside], column[inside]] = roots[inside]
+        overlap += dense[ones] @ dense[others].T
+    return overlap / (2 - overlap)

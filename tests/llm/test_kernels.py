@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitchfeed.llm.hashing import window_hashes, window_minima
-from pitchfeed.llm.prob_minhash import Shingles, probability_jaccard, signatures
+from pitchfeed.llm.prob_minhash import Shingles, probability_jaccard, signatures, similarity_bounds
 from pitchfeed.llm.ranges import Spans
 from pitchfeed.llm.texts import ALPHANUMERIC, CHUNK_BYTES, NOT_SPACE, Texts, chunks
 from tests.llm import brute_force
@@ -82,6 +82,14 @@ def test_signatures_agree_as_often_as_the_exact_similarity_says(words, vocabular
     assert (signatures(Shingles.of(texts_of(text), 5), 4096) == one).all()
 
 
+@examples
+@given(st.lists(st.lists(st.sampled_from("abcd"), min_size=1, max_size=12), min_size=2, max_size=5))
+def test_no_similarity_exceeds_its_bound(word_lists):
+    shingles, is_first = Shingles.of(texts_of(*map(" ".join, word_lists)), 1), np.arange(len(word_lists)) == 0
+    for other, bound in enumerate(similarity_bounds(shingles, is_first, ~is_first)[0], 1):
+        assert probability_jaccard(shingles.at(0), shingles.at(other)) <= bound + 1e-12 < 1 + 1e-9
+
+
 def test_a_shingle_wins_registers_in_proportion_to_its_weight():
     shingles = Shingles.of(texts_of("a a a a a a b b b c"), 1)
     shares = [np.mean(signatures(shingles, 8192) == shingle) for shingle in shingles.hashes]

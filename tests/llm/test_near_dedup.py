@@ -2,6 +2,7 @@
 
 from pitchfeed.llm import near_dedup
 from pitchfeed.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from pitchfeed.llm.steps import store
 from tests.llm import brute_force
 from tests.llm.corpus import Writer, bag, documents, odd_documents
 from tests.support import lost_once
@@ -20,7 +21,8 @@ def test_a_link_needs_exactly_the_threshold_and_weighs_repeats(spark):
     assert classes(documents(spark, docs)) == bag(expected)
 
 
-def test_chains_loose_families_and_odd_rows_equal_brute_force(spark):
+def test_chains_loose_families_and_odd_rows_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_TEXTS", 8)
     writer = Writer(1)
     texts, family = [writer.prose(200)], writer.prose(200)
     for _ in range(25):
@@ -30,7 +32,8 @@ def test_chains_loose_families_and_odd_rows_equal_brute_force(spark):
     assert classes(documents(spark, docs)) == bag(brute_force.near_duplicate_classes(docs))
 
 
-def test_pairs_are_found_behind_many_pivots_that_resemble_neither(spark):
+def test_pairs_are_found_in_any_tile_behind_a_pivot_that_resembles_neither(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_TEXTS", 3)
     writer = Writer(2)
     parts = [writer.prose(40) for _ in range(12)]
     texts = [" ".join(writer.sample(parts, 6)) for _ in range(60)]
@@ -40,20 +43,21 @@ def test_pairs_are_found_behind_many_pivots_that_resemble_neither(spark):
 
 
 def test_crowds_of_copies_and_of_templated_pages_are_not_compared_pair_by_pair(spark, monkeypatch):
-    writer, compared, store = Writer(3), [], near_dedup.store
+    writer, stored = Writer(3), {}
     original, template = writer.prose(150), writer.prose(80)
     texts = [original] * 1200 + [writer.edited(original, 1) for _ in range(1200)]
     texts += [f"{template} {writer.prose(25)}" for _ in range(1200)]
 
-    def store_and_count(table, purpose):
-        stored = store(table, purpose)
-        compared.append(stored.count() if purpose == "pairs" else 0)
-        return stored
+    def store_and_count(rows, purpose):
+        table = store(rows, purpose)
+        stored[purpose] = table.count()
+        return table
 
     monkeypatch.setattr(near_dedup, "store", store_and_count)
     expected = [(doc_id, 0 if doc_id < 2400 else doc_id) for doc_id in range(3600)]
     assert classes(documents(spark, list(enumerate(texts)))) == bag(expected)
-    assert 0 < sum(compared) < 10 * len(texts)
+    assert 1200 < stored["candidates"] < 10 * len(texts)
+    assert stored["unsettled"] == 0
 
 
 def test_one_whole_row_of_each_class_stays_although_tasks_are_lost(spark):
