@@ -5,6 +5,8 @@ works on all that the stage before it kept. All but the last return the columns
 docstring says what becomes of nulls, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchfeed.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from pitchfeed.llm.near_dedup import drop_near_duplicates
 from pitchfeed.llm.plans import READABLE, RECIPE, read_ratings, read_table
 from pitchfeed.llm.quality import fit_quality_model, keep_good_documents
 from pitchfeed.llm.steps import store
+from pitchfeed.session import build_session
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into a training mix.")
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mix, in training order")
+    folders = parser.parse_args()
+    run(build_session("corpus pipeline"), folders.data).orderBy("slot", "offset").write.parquet(folders.output)

@@ -39,10 +39,10 @@ class OrdinalModel(NamedTuple):
     weights: np.ndarray
 
     def probabilities(self, texts: Texts) -> np.ndarray:
-        """Of each grade, for each text."""
+        """Of each grade, for each text. One without words lies below every threshold."""
         counts, feature, value = _features(texts)
         scores = np.bincount(expand(counts)[0], self.weights[feature] * value, len(counts))
-        return np.diff(sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
+        return np.diff(sigmoid(self.thresholds - np.where(counts, scores, -np.inf)[:, None]), prepend=0, append=1)
 
 
 def fit_quality_model(
@@ -89,10 +89,7 @@ def keep_good_documents(docs: DataFrame, model: OrdinalModel, min_grade: float,
 def _rate(chunk: pa.RecordBatch, model: OrdinalModel, min_grade: float) -> np.ndarray:
     if not len(model.grades):
         return np.tile([[np.nan], [1.0]], len(chunk))
-    texts = Texts.of(chunk["text"])
-    probabilities = model.probabilities(texts)
-    wordless = np.diff(bounds_of(texts.translated(NOT_SPACE))[texts.bounds]) == 0
-    probabilities[wordless] = model.grades == model.grades[0]
+    probabilities = model.probabilities(Texts.of(chunk["text"]))
     return np.stack([probabilities @ model.grades, probabilities @ (model.grades >= min_grade)])
 
 

@@ -16,10 +16,10 @@ _WHILE_STORING = {
 _COMPRESSION = "zstd"
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_table(rows: DataFrame, path: str) -> None:
     """Write a new table, compressed well, and let Spark free the shuffle files that made it."""
     with session_defaults(rows.sparkSession, _WHILE_STORING):
-        rows.write.parquet(path, partitionBy=list(partition_by), compression=_COMPRESSION)
+        rows.write.parquet(path, compression=_COMPRESSION)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

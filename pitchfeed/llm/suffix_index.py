@@ -53,7 +53,8 @@ class Level(NamedTuple):
 class SuffixIndex(NamedTuple):
     """The index as a value: :meth:`add` returns a new one, and a failed batch leaves the old one usable.
 
-    Choose ``shards`` for the corpus that the index will grow to, at about ``BYTES_PER_SHARD`` of text each.
+    Choose ``shards`` for the corpus that the index will grow to, at about ``BYTES_PER_SHARD`` of text each. The value
+    holds only numbers and paths, so keeping those is enough to go on in another session.
     """
 
     shards: int

@@ -78,28 +78,28 @@ def top_inner_products(
 class SortedLists:
     """The lists of a matrix of candidates, with what reading them reveals at each of a few growing depths.
 
-    All queries read in the same order, so the lists are read once and a round's bounds are two matrix products.
+    All queries read in the same order, so the lists are read once and the bounds at a depth are two matrix products.
     """
 
-    def __init__(self, candidates: np.ndarray, rounds: int = 4):
+    def __init__(self, candidates: np.ndarray, depths: int = 4):
         self.candidates = candidates
         count, dimensions = candidates.shape
         lists = np.argsort(-np.abs(candidates), axis=0, kind="stable")
         seen, dimension = np.zeros(candidates.shape, bool), np.arange(dimensions)
-        self.rounds, depth = [], 0
-        for unread in [count >> halvings for halvings in range(1, rounds)] + [0]:
+        self.readings, depth = [], 0
+        for unread in [count >> halvings for halvings in range(1, depths)] + [0]:
             seen[lists[depth : count - unread], dimension] = True
             depth = count - unread
             frontier = np.abs(candidates[lists[depth - 1], dimension])
-            self.rounds.append(((candidates * seen).T, (frontier * ~seen).T))
+            self.readings.append(((candidates * seen).T, (frontier * ~seen).T))
 
     def best(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each round that is needed, the queries that stop in it, paired with each of their best candidates.
+        """For each depth that is needed, the queries that stop there, paired with each of their best candidates.
 
         Of candidates with equal scores the first ones win.
         """
         reading, k = np.arange(len(queries)), min(k, len(self.candidates))
-        for known, unknown in self.rounds:
+        for known, unknown in self.readings:
             partial = np.where(allowed[reading], _saturated(queries[reading] @ known), -np.inf)
             slack = np.abs(queries[reading]) @ unknown
             lower = partial - slack

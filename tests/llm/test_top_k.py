@@ -54,5 +54,5 @@ def test_without_queries_or_candidates_there_is_no_result(spark, vectors):
 def test_reading_stops_as_soon_as_no_outsider_can_qualify():
     candidates = np.random.default_rng(2).integers(-3, 4, (1000, 4)).astype(float)
     candidates[[17, 400]] = 100
-    rounds = list(SortedLists(candidates).best(np.ones((1, 4)), np.ones((1, 1000), bool), 2))
-    assert [best.tolist() for _, best in rounds] == [[17, 400]]
+    stops = list(SortedLists(candidates).best(np.ones((1, 4)), np.ones((1, 1000), bool), 2))
+    assert [best.tolist() for _, best in stops] == [[17, 400]]
