@@ -71,7 +71,7 @@ _ARGUMENTS = {
     "--older-expired": {"action": "store_true", "help": "start at the first post that the topic still has"},
     "--closed-windows": {"action": "store_true", "help": "publish each window once, a minute after its end"},
     "--transcript": {"metavar": "FOLDER", "help": "write a line of text for every stored post to this folder"},
-    "--show": {"type": int, "metavar": "N", "default": 20, "help": "preview the newest N rows of each batch in the log"},
+    "--show": {"type": int, "metavar": "N", "default": 20, "help": "log each batch's newest N rows as a preview"},
     "--max-disorder": {"help": "bound the state: forget what lies this far back, such as '10 minutes'"},
     "--group": {"help": "start from this consumer group's committed offsets, and commit new ones"},
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _OPEN_CELL = r'(?<![^,\n])"(?:[^"]++|"")*+'
 _RECORD = rf'(?!\r?(?:\n|\z))(?:[^"\n]++|{_OPEN_CELL}"?+|")++'
 _ENDS_IN_A_CELL = rf'\A(?:[^"]++|{_OPEN_CELL}"|(?<=[^,])")*+"'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
