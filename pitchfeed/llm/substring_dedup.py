@@ -23,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchfeed.llm.documents import KEY, KEY_SCHEMA, keyed_texts
+from pitchfeed.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_lists
 from pitchfeed.llm.hashing import combine, window_hashes, window_minima
 from pitchfeed.llm.ranges import SPANS, Spans, bounds_of, expand, flatten, runs, whole
-from pitchfeed.llm.steps import store, store_counted
+from pitchfeed.llm.steps import store_counted
 from pitchfeed.llm.texts import NOT_SPACE, Texts, Words, chunks
 
 
@@ -48,9 +48,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shortest: int =
         candidates, survivors = _level(candidates, length, window)
         if not survivors:
             break
-    removed = store(candidates.select(*KEY, "spans").dropDuplicates(KEY), "repeated-passages")
+    removed = candidates.select(*KEY, "spans").distinct()
     schema = f"doc_id bigint, n_words bigint, removed {SPANS}, text binary"
-    return texts.join(removed, KEY, "left").mapInArrow(_cut, schema).withColumn("text", F.col("text").cast("string"))
+    return with_lists(texts, removed).mapInArrow(_cut, schema).withColumn("text", F.col("text").cast("string"))
 
 
 def level_lengths(window: int, shortest: int) -> list[int]:
@@ -72,7 +72,7 @@ def _level(candidates: DataFrame, length: int, window: int) -> tuple[DataFrame,
         # The first holder of a shared part stays in, as the evidence against the later ones.
         holders = holders.where(F.col("first") == F.col("last"))
     cleared = holders.groupBy(F.col("first").alias("doc_key")).agg(F.collect_list("hash").alias("cleared"))
-    answered = candidates.join(store(cleared, "cleared-windows"), "doc_key", "left")
+    answered = with_lists(candidates, cleared, ["doc_key"])
     narrow = partial(_keep_repeated, length=length, window=window)
     return store_counted(answered.mapInArrow(narrow, f"{KEY_SCHEMA}, spans {SPANS}, text binary"), "candidates")
 
