@@ -15,7 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchfeed.llm.documents import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, original_columns
@@ -50,16 +50,14 @@ def find_contamination(
     if not 0 < containment <= 1 or not 0 < shingle_words <= window:
         raise ValueError("containment must be in (0, 1], and shingle_words between 1 and window")
     texts = keyed_texts(docs)
-    windows = store(_item_windows(benchmark, window, shingle_words), "item-windows")
-    tokens = store(_tokens(windows, containment), "window-shingles")
+    tokens = _tokens(store(_item_windows(benchmark, window, shingle_words), "item-windows"), containment)
     widths = [row["width"] for row in tokens.select("width").distinct().collect()]
     prefixes = store(_prefixes(tokens, _corpus_counts(texts, tokens, widths)), "prefixes")
 
     probe = partial(_probe, bloom=_bloom_filter(prefixes), widths=widths, window=window)
     schema = f"doc_id bigint, {KEY_SCHEMA}, n_words bigint, shingle bigint, position bigint, lead bigint, near binary"
     probed = store(texts.mapInArrow(probe, schema), "probed-documents")
-    occurrences = store(_verified(probed.where(F.col("shingle").isNotNull()), prefixes), "occurrences")
-    findings = store(_findings(occurrences, windows), "contaminated")
+    findings = _findings(_verified(probed.where(F.col("shingle").isNotNull()), prefixes))
 
     rows = probed.where(F.col("shingle").isNull()).join(findings, KEY, "left")
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")]
@@ -87,9 +85,10 @@ def _item_windows(benchmark: DataFrame, window: int, shingle_words: int) -> Data
 
 
 def _tokens(windows: DataFrame, containment: float) -> DataFrame:
-    """A row for each shingle of each distinct window, with the number of shingles that may be ``missing``."""
+    """A row for each shingle of each window, with the number of shingles that may be ``missing``."""
     length, count = F.size(F.split("window", " ")), F.size("shingles")
-    return windows.dropDuplicates(["window"]).select(
+    return windows.select(
+        "item_id",
         "window",
         length.alias("length"),
         (length - count + 1).alias("width"),
@@ -102,19 +101,22 @@ def _corpus_counts(texts: DataFrame, tokens: DataFrame, widths: Sequence[int]) -
     """How often each shingle of the benchmark occurs in all documents."""
     count = partial(_count, bloom=_bloom_filter(tokens), widths=widths)
     counts = texts.select("text").mapInArrow(count, "shingle bigint, frequency bigint")
-    return store(counts.groupBy("shingle").agg(F.sum("frequency").alias("frequency")), "shingle-counts")
+    return counts.groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
 
 
 def _prefixes(tokens: DataFrame, counts: DataFrame) -> DataFrame:
     """Each window's rarest shingles, one more than may be missing. Those that no document has need no join."""
-    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
-    counted = spread_join(tokens, counts, "shingle", "left", spread_by="window")
-    ranked = counted.withColumn("rank", F.row_number().over(rarest_first))
-    return ranked.where((F.col("rank") <= F.col("missing") + 1) & (F.col("frequency") > 0)).select(*tokens.columns)
+    counted = spread_join(tokens, counts, "shingle", "left", spread_by="window").fillna(0, "frequency")
+    windows = counted.groupBy("window", "length", "width", "missing").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set(F.struct("frequency", "shingle", "offset"))).alias("rarest_first"),
+    )
+    prefixes = windows.select("*", F.inline(F.slice("rarest_first", 1, F.col("missing").cast("int") + 1)))
+    return prefixes.where(F.col("frequency") > 0).drop("rarest_first", "frequency")
 
 
 def _verified(places: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``KEY, window, length, starts``: each window that occurs in a document, and at which words."""
+    """``KEY, start, length, item_ids`` for each occurrence of a window in a document."""
     joined = spread_join(places, prefixes, "shingle", spread_by="doc_key")
     start = F.col("position") - F.col("offset")
     long_enough = F.col("length") <= F.col("n_words")
@@ -126,23 +128,22 @@ def _verified(places: DataFrame, prefixes: DataFrame) -> DataFrame:
         lambda first: F.array_contains(F.slice("same", first, F.col("width")), False),
     )
     contained = compared.where(F.size(absent) <= F.col("missing"))
-    return contained.groupBy(*KEY, "window", "length").agg(F.collect_set(start).alias("starts"))
+    return contained.select(*KEY, start.alias("start"), "length", "item_ids")
 
 
-def _findings(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+def _findings(occurrences: DataFrame) -> DataFrame:
     """``KEY, spans, item_ids`` of the documents with an occurrence."""
-    covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + F.col("length") - 1)))
-    words = F.array_distinct(F.flatten(F.collect_list(F.array_distinct(covered))))
-    hit = occurrences.groupBy(*KEY).agg(F.sort_array(words).alias("hit"))
+
+    def union_of(lists: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
 
     def edges(step: int) -> Column:
         return F.filter("hit", lambda word, index: ~F.get("hit", index + step).eqNullSafe(word + step))
 
+    words = F.sequence("start", F.col("start") + F.col("length") - 1)
+    found = occurrences.groupBy(*KEY).agg(union_of(words).alias("hit"), union_of(F.col("item_ids")).alias("item_ids"))
     spans = F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first, last + 1)).cast(SPANS)
-    owners = windows.select("window", "item_id").distinct()
-    quoted = spread_join(occurrences.select(*KEY, "window"), owners, "window", spread_by="doc_key")
-    items = quoted.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return hit.select(*KEY, spans.alias("spans")).join(items, KEY)
+    return evaluate_once(found, "hit", F.col("hit")).select(*KEY, spans.alias("spans"), "item_ids")
 
 
 def _bloom_filter(tokens: DataFrame) -> np.ndarray:
