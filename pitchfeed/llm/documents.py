@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchfeed.session import shuffle_partitions
+
 KEY = ["doc_key", "text_key"]
 KEY_SCHEMA = "doc_key bigint, text_key bigint"
 
@@ -56,9 +58,10 @@ def original_columns(docs: DataFrame, text_changed: Column | None = None, added:
 def with_lists(rows: DataFrame, lists: DataFrame, on: Sequence[str] = KEY, how: str = "left") -> DataFrame:
     """Add lists of findings to the rows that have any, by a join that can spill on both sides.
 
-    Such lists compress so well that their stored or shuffled size is no ground for a broadcast.
+    Such lists compress so well that their stored or shuffled size is no ground for a broadcast. The coalesce makes
+    Spark forget how the lists were grouped: it splits a much-repeated key only in a join that shuffles both sides.
     """
-    return rows.join(lists.hint("merge"), list(on), how)
+    return rows.join(lists.coalesce(shuffle_partitions(rows.sparkSession)).hint("merge"), list(on), how)
 
 
 def span_total(spans: str) -> Column:
