@@ -6,17 +6,20 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchfeed.jobs.batch_load import run_batch_job
+from pitchfeed.jobs.match_report import report_matches
 from pitchfeed.jobs.publisher import as_archive, publish_archive, publish_records, replay_archive, republish_lost
 from pitchfeed.jobs.streaming_route import run_streaming_route
 from pitchfeed.operators import routes
 from pitchfeed.operators.archive import first_records, first_rows
 from pitchfeed.plans.catalog import all_plans
-from pitchfeed.schemas import GEO_TOPIC, RAW_TOPIC, TEAM_TOPIC, WINDOW_TOPIC
+from pitchfeed.schemas import GEO_TOPIC, POST_TOPICS, RAW_TOPIC, TEAM_TOPIC, WINDOW_TOPIC
 from pitchfeed.session import build_session, bundled_listing
 from pitchfeed.settings import BadSetting
 from pitchfeed.sinks.jdbc import open_store
@@ -24,7 +27,9 @@ from pitchfeed.sinks.tables import BATCH_METRICS, RESULT_TABLES
 from pitchfeed.sources.brokers import open_broker
 from pitchfeed.sources.exports import read_exports
 from pitchfeed.streaming import live_tables, post_flows, windows
+from pitchfeed.streaming.archiver import open_archive, run_archiver
 from pitchfeed.streaming.consumers import GroupPositions, run_consumer
+from pitchfeed.streaming.display import run_display
 from pitchfeed.streaming.export_ingest import run_export_ingest
 from pitchfeed.streaming.router import run_stream_job
 from pitchfeed.streaming.runner import StreamOptions
@@ -64,6 +69,8 @@ _ARGUMENTS = {
     "--checkpoint": {"required": True, "help": "shared folder for positions and state; reuse it to resume"},
     "--table": {"required": True, "help": "folder of the table to keep"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
+    "--terms": {"required": True, "help": "Parquet watch list of term_id, kind, label and term"},
+    "--topic": {"default": RAW_TOPIC, "help": "topic of posts to read; by default the raw one"},
     "--interval": {"help": "keep running with a batch this often, such as '10 seconds'"},
     "--first": {"type": int, "metavar": "N", "help": "trial run on the first N posts only"},
     "--rate": {"type": float, "metavar": "N", "help": "send at most N messages a second, in order"},
@@ -140,6 +147,13 @@ def _republish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     republish_lost(archive, broker.read(RAW_TOPIC), broker, arguments.since, arguments.older_expired)
 
 
+def _keep_archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep a table that begins as a copy of an archive and gains every post that only a topic has."""
+    archive = open_archive(arguments.table, spark.read.parquet(arguments.archive))
+    messages = open_broker(spark, arguments.broker).stream(arguments.topic, at_once=True)
+    run_archiver(messages, archive, f"{arguments.table}/_unreadable", _stream_options(arguments))
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Route the raw topic to the verified, location, team and window-count topics."""
     broker = open_broker(spark, arguments.broker)
@@ -156,6 +170,13 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_consumer(consumer, messages, store, options, group, arguments.show, arguments.transcript)
 
 
+def _show_posts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show every post of the verified, location and team topics, in order."""
+    broker = open_broker(spark, arguments.broker)
+    topics = [broker.stream(topic, at_once=True).withColumn("topic", F.lit(topic)) for topic in POST_TOPICS]
+    run_display(reduce(DataFrame.union, topics), arguments.table, _stream_options(arguments))
+
+
 def _show_windows(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Decode, store and show the messages of the window-count topic."""
     messages = open_broker(spark, arguments.broker).stream(WINDOW_TOPIC)
@@ -182,6 +203,12 @@ def _end_to_end(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_streaming_route(_exports(spark, arguments), store)
 
 
+def _matches(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Recover the match schedule from an archive into a table, and report each match's audience."""
+    posts, terms = spark.read.parquet(arguments.archive), spark.read.parquet(arguments.terms)
+    _deliver(report_matches(posts, terms, arguments.table), arguments)
+
+
 def _reset(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Create missing tables and empty the six result tables, keeping the run history."""
     open_store(spark, arguments.target).reset()
@@ -197,7 +224,10 @@ def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named plan on a folder of Parquet tables."""
-    result = all_plans()[arguments.plan].run(spark, arguments.data)
+    _deliver(all_plans()[arguments.plan].run(spark, arguments.data), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -242,14 +272,17 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, "--exports", "--broker", "--first", "--rate")
     add("publish-archive", _publish_archive, "--archive", "--broker", "--first", "--rate")
     add("republish", _republish, "--archive", "--broker", "--since", "--older-expired")
+    add("keep-archive", _keep_archive, "--archive", "--broker", "--topic", "--table", *streaming)
     add("stream", _stream, "--broker", *streaming, "--closed-windows")
     consume = add("consume", _consume, "--broker", "--target", *streaming, "--group", "--show", "--transcript")
     consume.add_argument("consumer", choices=_CONSUMERS)
+    add("show-posts", _show_posts, "--broker", "--table", *streaming)
     add("show-windows", _show_windows, "--broker", "--table", *streaming, "--show")
     follow = add("follow", _follow, "--broker", "--table", *streaming, "--max-disorder")
     follow.add_argument("live_table", choices=_LIVE_TABLES)
     add("pair", _pair, "--broker", "--table", *streaming)
     add("end-to-end", _end_to_end, "--exports", "--target", "--first")
+    add("matches", _matches, "--archive", "--terms", "--table", "--output")
     add("reset", _reset, "--target")
     add("status", _status, "--target")
     add("run", _run, "--data", "--output").add_argument("plan", choices=sorted(all_plans()), metavar="plan")

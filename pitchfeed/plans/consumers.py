@@ -14,6 +14,7 @@ from pitchfeed.sinks.tables import GROUP_OFFSETS, REJECTED_MESSAGES, VERIFIED_TW
 from pitchfeed.sources.replay import deliveries
 from pitchfeed.sources.tables import read_table, stream_backlog, stream_table
 from pitchfeed.streaming.consumers import VERIFIED_GROUP, run_consumer
+from pitchfeed.streaming.display import run_display
 from pitchfeed.streaming.post_flows import run_running_totals
 from pitchfeed.streaming.windows import run_current_windows, run_window_consumer
 from pitchfeed.workspace import materialize
@@ -51,6 +52,24 @@ SELECT user_name, text, {sql.TEAM_TAGS_TEXT} AS hashtags
 FROM {_COMPLETE_POSTS_SQL} WHERE topic = 'TeamSpecific' AND len(team_tags) > 0"""
 
 
+def consumer_display_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every post that the verified, location and team consumers take, in order and with each one's details."""
+    messages = stream_table(spark, data_dir, "topic_messages", at_once=True)
+    return run_display(messages, new_table_path(spark), from_the_start(spark))
+
+
+CONSUMER_DISPLAY_JOB_SQL = f"""
+WITH shown AS (
+    SELECT *, if(topic = 'GeoLocation', city, NULL) AS location FROM {sql.TOPIC_POSTS}
+    WHERE topic = 'VerifiedUserCheck' OR location IS NOT NULL OR (topic = 'TeamSpecific' AND len(team_tags) > 0))
+SELECT msg_id, topic, user_name, text, if(topic = 'VerifiedUserCheck', NULL, date) AS date,
+    if(topic = 'VerifiedUserCheck', strictly_verified, NULL) AS user_verified, location,
+    if(location IS NULL, NULL, count(*) FILTER (location = 'Delhi') OVER (ORDER BY msg_id)) AS delhi_count,
+    if(location IS NULL, NULL, count(*) FILTER (location = 'Mumbai') OVER (ORDER BY msg_id)) AS mumbai_count,
+    if(topic = 'TeamSpecific', {sql.TEAM_TAGS_TEXT}, NULL) AS hashtags
+FROM shown"""
+
+
 def verified_consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the verified consumer from its group's committed offsets, storing only what it has not read."""
     commits = read_table(spark, data_dir, "group_offsets")

@@ -18,6 +18,7 @@ from pitchfeed.sinks.tables import STREAM_TABLES
 from pitchfeed.sources.brokers import Broker
 from pitchfeed.sources.exports import read_exports
 from pitchfeed.sources.tables import read_table, stream_table
+from pitchfeed.streaming.archiver import open_archive, run_archiver
 from pitchfeed.streaming.router import run_stream_job
 from pitchfeed.streaming.windows import latest_snapshot
 
@@ -54,6 +55,20 @@ SELECT row_number() OVER (ORDER BY row_id) AS position, {sql.FIELDS} FROM newest
 WHERE NOT sent AND row_id >= coalesce((SELECT min(row_id) FROM newest WHERE sent), row_id)"""
 
 
+def topic_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to a copy of the archive the posts that only the raw topic has, and read back what was added."""
+    archive = open_archive(new_table_path(spark), read_table(spark, data_dir, "tweets"))
+    messages = stream_table(spark, data_dir, "raw_messages", at_once=True)
+    return run_archiver(messages, archive, new_table_path(spark), from_the_start(spark)).where("msg_id IS NOT NULL")
+
+
+TOPIC_ARCHIVE_JOB_SQL = f"""
+WITH firsts AS (SELECT * FROM {sql.RAW_POSTS} QUALIFY msg_id = min(msg_id) OVER (PARTITION BY user_name, date, text))
+SELECT msg_id, (SELECT coalesce(max(row_id), 0) FROM tweets) + row_number() OVER (ORDER BY msg_id) AS row_id,
+    {sql.FIELDS}
+FROM firsts WHERE to_json([user_name, date, text]) NOT IN (SELECT to_json([user_name, date, text]) FROM tweets)"""
+
+
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived posts in the derived topics' message format, to backfill their consumers."""
     return read_table(spark, data_dir, "tweets").select("row_id", routed_payload().alias("message"))

@@ -42,6 +42,9 @@ class FolderTable:
     def load_count(self) -> int:
         return len(filesystem.child_names(self._spark, self._folder(self.generation()), _LOAD))
 
+    def has_load(self, label: str) -> bool:
+        return filesystem.exists(self._spark, f"{self._folder(self.generation())}/{_LOAD}{label}")
+
     def size_in_bytes(self) -> int:
         return filesystem.size_in_bytes(self._spark, self._folder(self.generation()))
 

@@ -33,7 +33,7 @@ TEXTS = [
 ]
 HASHTAGS = [
     *[None, "", "[]", "['RCB']", "['csk', 'IPL']", "['RCB', 'rcb', 'CSK', '']", "['MatchDay', 'IPL',]", "['ArcBall']"],
-    *["[\"O'RCB\", 'it\\'s', 'a\\\\']", "[ 'Whistle' ,\n'MatchDay' ]", "['Whistle', 'CSK']"],
+    *["[\"O'RCB\", 'it\\'s', 'a\\\\']", "[ 'Whistle' ,\n'MatchDay' ]", "['Whistle', 'CSK', 'CSKvsMI']"],
     *["['MI', 'Paltan']", "['solo']"],
     *["RCB no brackets", "['RCB'", "('csk',)", "[None, 'rcb']", "[1, 'csk']", "['a\nrcb']", "['rcb'] x", "['r', 'cb']"],
 ]

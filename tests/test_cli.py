@@ -36,6 +36,18 @@ def test_the_streaming_route_runs_piece_by_piece(spark, run, store, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "totals")), "city", "posts") == [("Delhi", 2)]
 
 
+def test_a_topic_is_archived_and_shown_and_the_archive_gives_the_matches(spark, run, awkward_dir, tmp_path):
+    run("publish --exports ~/posts.csv --broker ~/topics")
+    run("stream --broker ~/topics --checkpoint ~/stream")
+    run("show-posts --broker ~/topics --table ~/shown --checkpoint ~/display")
+    run(f"keep-archive --archive {awkward_dir}/tweets.parquet --broker ~/topics --table ~/kept --checkpoint ~/keeper")
+    run(f"matches --archive ~/kept --terms {awkward_dir}/watch_terms.parquet --table ~/schedule --output ~/report")
+    shown, kept, report = (spark.read.parquet(str(tmp_path / name)) for name in ("shown", "kept", "report"))
+    assert rows(shown.groupBy("topic").count()) == [("GeoLocation", 3), ("VerifiedUserCheck", 3)]
+    assert rows(kept.where("msg_id IS NOT NULL"), "user_name") == [("a",), ("b",), ("c",)]
+    assert ("CSK", "MI") in rows(report, "team_a", "team_b")
+
+
 def test_a_batch_load_shows_in_the_status_until_a_reset(run):
     run("batch --exports ~/posts.csv --target ~/store")
     assert "geo_tweets_batch: 3" in run("status --target ~/store")[1]
