@@ -1,52 +1,73 @@
 """Close-knit groups in a graph, found by raising modularity (Blondel et al., 2008) with nodes in parallel.
 
-The volume of a node or a community is the weight of all its edges.
+The volume of a node or a community is the weight of all its edges. A community offers a node the ``weight`` of the
+links between them, at a ``cost``: the weight that chance would give those links.
 """
 
+from collections.abc import Callable
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchfeed.operators.folds import sum_of
-from pitchfeed.operators.graphs import both_ways, follow_merges, rename_ends
-from pitchfeed.operators.groups import with_group_totals
-from pitchfeed.operators.links import Attach, laid_out
-from pitchfeed.workspace import discard, materialize, materialize_counted, materialize_measured
+from pitchfeed.operators.graphs import EDGES_AT_ONCE, both_ways, follow_merges, rename_ends
+from pitchfeed.operators.groups import spread_join
+from pitchfeed.operators.link_blocks import Arrays, LinkBlocks, in_blocks, parcels_of, unpacked
+from pitchfeed.workspace import cached, discard, materialize, materialize_counted, materialize_measured
 
+_MEMBER = ("node", "volume", "community")
+_OFFERS = (
+    "block int, node array<bigint>, volume array<bigint>, community array<bigint>, is_own array<boolean>, "
+    "weight array<bigint>, cost array<double>, modularity double"
+)
+_UNDECIDED = -1
 
-def find_communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
+
+def find_communities(edges: DataFrame, min_gain: float = 0.002, links_per_block: int = EDGES_AT_ONCE) -> DataFrame:
     """``node, community`` for every node of the stored ``src, dst`` edges, ignoring direction.
 
     In a sweep, nodes move to the neighbouring community that gains most by them. When moving raises the modularity by
     less than ``min_gain``, the communities become the nodes of a smaller graph, and when a whole such level does, the
     search ends. Unlike plain label spreading, this charges a community for its size, so that one much-mentioned
-    account does not swallow the network.
+    account does not swallow the network. ``links_per_block`` sizes a task's work, and does not affect the result.
     """
-    links = both_ways(edges).withColumn("weight", F.lit(1))
-    total_volume = links.count()
-    volumes = links.select(F.col("src").alias("community"), F.col("weight").alias("volume"))
+    # Nodes are numbered in the order of their hashes, so that comparing numbers breaks ties at random but repeatably.
+    degrees = both_ways(edges).groupBy(F.col("src").alias("name")).agg(F.count("*").alias("volume"))
+    numbered = degrees.orderBy(F.xxhash64("name"), "name").withColumn("node", F.monotonically_increasing_id())
+    nodes, total = materialize_measured(numbered, "nodes", volume=F.sum("volume"))
+    names = nodes.select("name", "node")
+    ends = edges.join(names.toDF("src", "one"), "src").join(names.toDF("dst", "other"), "dst")
+    links = both_ways(ends.select("one", "other").toDF("src", "dst")).withColumn("weight", F.lit(1))
     levels, superseded, gain = [], [], min_gain
     while gain >= min_gain:
-        nodes = volumes.groupBy("community").agg(F.sum("volume").alias("volume"))
-        members = materialize(nodes.withColumn("node", F.col("community")), "members")
-        sized = links.join(members.select(F.col("node").alias("dst"), "volume"), "dst")
-        stored, link_count = materialize_counted(sized, "links")
+        stored, link_count = materialize_counted(links, "links")
         discard(*superseded)
-        with laid_out(stored, link_count) as attach:
-            members, gain = _settle(members, attach, total_volume, min_gain) if link_count else (members, 0.0)
-        levels.append(members.select("node", "community"))
-        links = rename_ends(stored, levels[-1]).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        volumes, superseded = members, [stored]
-    return follow_merges(levels)
+        if not link_count:
+            break
+        if levels:
+            volumes = levels[-1].groupBy(F.col("community").alias("node")).agg(F.sum("volume").alias("volume"))
+            linked = volumes.join(stored.select(F.col("dst").alias("node")).distinct(), "node")
+            nodes = materialize(linked.join(names, "node"), "nodes")
+        with in_blocks(nodes, stored, link_count, links_per_block) as graph:
+            members, gain = _settle(nodes, graph, total["volume"], min_gain)
+        levels.append(materialize(unpacked(members, *_MEMBER), "level"))
+        merged = rename_ends(stored, levels[-1].drop("volume"))
+        links, superseded = merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), [stored, members]
+    if not levels:
+        return names.select("name", "name").toDF("node", "community")
+    found = materialize(follow_merges([level.drop("volume") for level in levels]).join(names, "node"), "communities")
+    named = spread_join(found, names.toDF("community_name", "community"), "community", spread_by="node")
+    return named.select("name", "community_name").toDF("node", "community")
 
 
-def _settle(members: DataFrame, attach: Attach, total_volume: int, min_gain: float) -> tuple[DataFrame, float]:
+def _settle(nodes: DataFrame, graph: LinkBlocks, total_volume: int, min_gain: float) -> tuple[DataFrame, float]:
     """The best division that sweeps reach, and its gain. It takes two sweeps for every node to have had its turn."""
+    members = materialize(graph.sent_home(nodes.withColumn("community", F.col("node")).select(*_MEMBER)), "members")
     best, records = members, []
     for sweep in count():
-        moved = _sweep(members, attach, total_volume, sweep)
-        moved, before = materialize_measured(moved, "members", modularity=F.sum("modularity"))
+        moved, before = _sweep(members, graph, total_volume, sweep)
         if not records or before["modularity"] > records[-1]:
             best, members = members, best
         if members is not best:
@@ -58,31 +79,75 @@ def _settle(members: DataFrame, attach: Attach, total_volume: int, min_gain: flo
         members = moved
 
 
-def _sweep(members: DataFrame, attach: Attach, total_volume: int, sweep: int) -> DataFrame:
-    """The next ``node, volume, community``, with each node's part of the ``modularity`` before the moves.
+def _sweep(members: DataFrame, graph: LinkBlocks, total_volume: int, sweep: int) -> tuple[DataFrame, dict]:
+    """Stored parcels of the next ``node, volume, community``, and the ``modularity`` before the moves.
 
     If all nodes moved at once, neighbours would swap places for ever. In the first sweep a node may only
     join a heavier one. After that a random half of the nodes may move, then the other half, and so on.
     """
-    members = members.select("node", "volume", "community")
     if sweep == 0:
-        sized = members.withColumn("community_volume", F.col("volume"))
-        may_move = F.array("community_volume", F.xxhash64("community")) > F.array("volume", F.xxhash64("node"))
+        volumes = members.select("block", F.col("community").alias("key"), F.col("volume").alias("total"))
+        may_move = F.array_repeat(F.lit(True), F.size("node"))
     else:
-        sized = with_group_totals(members, "community", "node", community_volume=sum_of(F.col("volume")))
-        may_move = (F.xxhash64("node", F.lit((sweep + 1) // 2)) > 0) == (sweep % 2 == 1)
-    offers = attach(sized.select(F.col("node").alias("src"), "community", "community_volume"))
-    choices = (
-        offers.select(F.col("dst").alias("node"), "volume", "community", "community_volume", "weight")
-        .unionByName(sized.withColumn("weight", F.lit(0)))
-        .groupBy("node", "volume", "community", "community_volume")
-        .agg(F.sum("weight").alias("weight"), (F.min("weight") == 0).alias("is_own"))
+        volumes = graph.group_totals(members, "community", "volume")
+        may_move = F.transform("name", lambda name: (F.xxhash64(name, F.lit((sweep + 1) // 2)) > 0) == (sweep % 2 == 1))
+    choose = _chooser(graph.block_count, graph.hubs, total_volume, only_heavier=sweep == 0)
+    offers = graph.visit(members, "community", volumes, choose, _OFFERS, may_move=may_move)
+    undecided = F.col("block") == _UNDECIDED
+    moved = offers.where(~undecided).select("block", *_MEMBER, "modularity")
+    if not graph.hubs:
+        return materialize_measured(moved, "members", modularity=F.sum("modularity"))
+    with cached(offers):
+        moved = moved.unionByName(_moved_hubs(offers.where(undecided), graph.block_count, total_volume))
+        return materialize_measured(moved, "members", modularity=F.sum("modularity"))
+
+
+def _chooser(block_count: int, hubs: list[int], total_volume: int, only_heavier: bool) -> Callable[..., pa.RecordBatch]:
+    def choose(block: Arrays, end_communities: np.ndarray, end_volumes: np.ndarray) -> pa.RecordBatch:
+        """Each node's best offer. A block sees only a part of a hub's links, so it passes on all of a hub's offers."""
+        communities, labels = np.unique(end_communities, return_inverse=True)
+        community_volumes = np.empty_like(communities)
+        community_volumes[labels] = end_volumes
+        own, offered, dst = labels[block["position"]], labels[block["src"]], block["dst"]
+        open_to = block["may_move"][dst] | (offered == own[dst])
+        # Staying is always on offer, also to a node that has no link into its own community.
+        pairs = np.append(dst[open_to], np.arange(len(own))) * len(communities) + np.append(offered[open_to], own)
+        order = np.argsort(pairs)
+        starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        weight = np.add.reduceat(np.append(block["weight"][open_to], np.zeros_like(own))[order], starts)
+        target, offered = np.divmod(pairs[order[starts]], len(communities))
+
+        is_own, volume = offered == own[target], block["volume"][target]
+        others_volume = community_volumes[offered] - is_own * volume
+        cost = volume / total_volume * others_volume
+        gain = weight - cost
+        if only_heavier:
+            heavier = (others_volume > volume) | ((others_volume == volume) & (offered > own[target]))
+            gain[~(is_own | heavier)] = -np.inf
+        firsts = np.flatnonzero(np.diff(target, prepend=-1))
+        is_greatest = gain == np.maximum.reduceat(gain, firsts)[target]
+        best = np.where(is_greatest[is_own], own, np.maximum.reduceat(np.where(is_greatest, offered, -1), firsts))
+
+        is_hub = np.isin(block["node"], hubs)
+        kept = np.flatnonzero(np.where(is_hub[target], np.isfinite(gain), offered == best[target]))
+        node = block["node"][target[kept]]
+        columns = [node, volume[kept], communities[offered[kept]], is_own[kept], weight[kept], cost[kept]]
+        offers = pa.record_batch(columns, [*_MEMBER, "is_own", "weight", "cost"])
+        parcels = parcels_of(offers, np.where(is_hub[target[kept]], _UNDECIDED, node % block_count))
+        # What lies inside the nodes is left out: it is the same for every division of one level.
+        modularity = gain[is_own][~is_hub].sum() / total_volume
+        return parcels.append_column("modularity", pa.array(modularity * (parcels["block"].to_numpy() != _UNDECIDED)))
+
+    return choose
+
+
+def _moved_hubs(parcels: DataFrame, block_count: int, total_volume: int) -> DataFrame:
+    """Add up the blocks' parts of each offer, and take the best: on a tie the own community, else the highest."""
+    parts = unpacked(parcels, *_MEMBER, "is_own", "weight", "cost")
+    offers = parts.groupBy(*_MEMBER, "is_own").agg((F.sum("weight") - F.max("cost")).alias("gain"))
+    moved = offers.groupBy("node", "volume").agg(
+        F.max_by("community", F.struct("gain", "is_own", "community")).alias("community"),
+        F.sum(F.when(F.col("is_own"), F.col("gain") / total_volume)).alias("modularity"),
     )
-    is_own = F.col("is_own")
-    others_volume = F.col("community_volume") - F.when(is_own, F.col("volume")).otherwise(0)
-    gain = F.col("weight") - F.col("volume") / total_volume * others_volume
-    best = F.max_by("community", F.struct(gain, is_own, F.xxhash64("community")))
-    # What lies inside the nodes is left out: it is the same for every division of one level.
-    modularity = F.sum(F.when(is_own, gain / total_volume))
-    allowed = choices.where(is_own | may_move)
-    return allowed.groupBy("node", "volume").agg(best.alias("community"), modularity.alias("modularity"))
+    home = (F.col("node") % block_count).cast("int")
+    return moved.select(home.alias("block"), *[F.array(name).alias(name) for name in _MEMBER], "modularity")

@@ -25,7 +25,7 @@ def laid_out(edges: DataFrame, edge_count: int, min_hub_edges: int = MIN_HUB_EDG
     with more than a partition's share of them, are spread over all partitions and its value is sent to each.
     """
     partitions = min(shuffle_partitions(edges.sparkSession), edge_count // min_hub_edges + 1)
-    hubs = _hubs(edges, max(min_hub_edges, edge_count / partitions)) if edge_count > min_hub_edges else []
+    hubs = hubs_of(edges, max(min_hub_edges, edge_count / partitions)) if edge_count > min_hub_edges else []
     is_hub = F.col("src").isin(hubs)
     keys = ["src", "_shard"] if hubs else ["src"]
     if hubs:
@@ -42,6 +42,6 @@ def laid_out(edges: DataFrame, edge_count: int, min_hub_edges: int = MIN_HUB_EDG
         yield attach
 
 
-def _hubs(edges: DataFrame, share: float) -> list:
+def hubs_of(edges: DataFrame, share: float) -> list:
     """Sources with more than ``share`` edges. For a partition's share, they are fewer than the partitions."""
     return [row["src"] for row in edges.groupBy("src").count().where(F.col("count") > share).collect()]

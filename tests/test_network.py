@@ -3,14 +3,15 @@
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, count
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitchfeed.operators import mentions
 from pitchfeed.operators.communities import find_communities
-from pitchfeed.operators.graphs import connected_components
+from pitchfeed.operators.graphs import both_ways, connected_components
+from pitchfeed.operators.link_blocks import in_blocks
 from pitchfeed.operators.links import laid_out
 from pitchfeed.sources.tables import read_table
 from tests.support import archive, assert_same_rows, frame, rows
@@ -67,6 +68,42 @@ def distances_from(start, targets):
     return distances
 
 
+def plain_communities(edges, lots, min_gain):
+    """The same moves, worked out node by node. ``lots`` has a node's own hash, then one for each pair of sweeps."""
+    links = Counter([*edges, *[(dst, src) for src, dst in edges]])
+    volumes, total = Counter(end for edge in edges for end in edge), 2 * len(edges)
+    found, gained = {node: node for node in volumes}, min_gain
+    while links and gained >= min_gain:
+        divisions, scores = [{node: node for node in volumes}], []
+        for sweep in count():
+            own, sizes, moved, score = divisions[-1], Counter(), {}, 0
+            offers = {node: Counter({own[node]: 0}) for node in volumes}
+            for (src, dst), weight in links.items():
+                offers[dst][own[src]] += weight
+            for node, volume in volumes.items():
+                sizes[own[node]] += volume
+            for node, volume in volumes.items():
+                choices = []
+                for community, weight in offers[node].items():
+                    stays = community == own[node]
+                    gain = weight - volume / total * (sizes[community] - stays * volume)
+                    heavier = (sizes[community], lots[community][0]) > (volume, lots[node][0])
+                    has_turn = (lots[node][(sweep + 1) // 2] > 0) == (sweep % 2 == 1)
+                    if stays or (has_turn if sweep else heavier):
+                        choices.append((gain, stays, lots[community][0], community))
+                    score += stays * gain / total
+                moved[node] = max(choices)[-1]
+            divisions.append(moved)
+            scores.append(score)
+            if sweep >= 2 and max(scores) - max(scores[:-2]) < min_gain:
+                break
+        best, gained = divisions[scores.index(max(scores))], max(scores) - scores[0]
+        found = {node: best[community] for node, community in found.items()}
+        volumes = Counter(best[node] for node in volumes.elements())
+        links = Counter((best[src], best[dst]) for src, dst in links.elements() if best[src] != best[dst])
+    return found
+
+
 def test_influence_equals_plain_page_rank(posts, network):
     targets = targets_by_account(posts)
     ranks = dict.fromkeys(targets, 1 / len(targets))
@@ -106,6 +143,45 @@ def test_a_ring_of_circles_is_divided_until_nothing_more_is_gained(spark):
     assert len({community for _, community in found}) == len({(node // 5, name) for node, name in found}) == 8
 
 
+@pytest.mark.parametrize("links_per_block", [10_000, 400, 90], ids=["one block", "whole hubs", "divided hubs"])
+def test_communities_equal_plain_moves_however_the_links_are_divided(spark, links_per_block):
+    chance = random.Random(0)
+    links = {tuple(f"fan{number}" for number in chance.sample(range(150), 2)) for _ in range(250)}
+    links |= {(f"fan{number}", hub) for hub in ("star", "club") for number in chance.sample(range(170), 110)}
+    links = sorted(links | {("star", "club"), ("club", "star"), ("", "राहुल 🏏"), ("fan1", "fan1")})
+    edges = frame(spark, links, "src string, dst string")
+    hashes = F.array(F.xxhash64("node"), *[F.xxhash64("node", F.lit(pair)) for pair in range(1, 30)])
+    lots = dict(edges.select(F.explode(F.array("src", "dst")).alias("node")).select("node", hashes).collect())
+    found = rows(find_communities(edges, 0.002, links_per_block))
+    assert_same_rows(found, list(plain_communities(links, lots, 0.002).items()))
+
+
+def test_a_hubs_links_are_divided_and_blocks_may_be_empty(spark):
+    for leaves, links_per_block, most_links in [(range(1, 201), 100, 100), (range(6, 25, 6), 1, 2)]:
+        nodes = frame(spark, [(node, 1, node) for node in (0, *leaves)], "node bigint, volume bigint, name bigint")
+        star = frame(spark, [(0, leaf) for leaf in leaves], "src bigint, dst bigint")
+        links = both_ways(star).withColumn("weight", F.lit(1))
+        with in_blocks(nodes, links, 2 * len(leaves), links_per_block) as graph:
+            sizes = [size for (size,) in rows(graph.blocks.select(F.size("src")))]
+        assert graph.hubs == [0] and sum(sizes) == 2 * len(leaves) and max(sizes) == most_links
+    found = dict(rows(find_communities(frame(spark, [(1, 2), (3, 4)], "src bigint, dst bigint"), links_per_block=1)))
+    assert found[1] == found[2] != found[3] == found[4]
+
+
+def test_sweeps_do_not_shuffle_the_links_again(spark):
+    chance = random.Random(0)
+    links = sorted({tuple(chance.sample(range(1500), 2)) for _ in range(5000)})
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    found = rows(find_communities(frame(spark, links, "src bigint, dst bigint")))
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    ran = [stage for stage in map(stages.apply, range(stages.size())) if stage.stageId() >= first_stage]
+    assert len(found) == len({end for link in links for end in link})
+    assert len(links) < sum(stage.shuffleWriteRecords() for stage in ran) < 20 * len(links)
+
+
 def test_hops_equal_a_search_from_each_verified_author(posts, network):
     targets = targets_by_account(posts)
     badged = [post for post in posts if (post.get("user_verified") or "").strip().lower() == "true"]
