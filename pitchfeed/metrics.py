@@ -3,6 +3,7 @@
 import time
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from pitchfeed.session import runs_on_one_machine
@@ -61,7 +62,13 @@ class CostMeter:
         return self._tasks
 
     def _count(self, stage_id: int) -> None:
-        stage = self._context.statusStore().lastStageAttempt(stage_id)
+        try:
+            stage = self._context.statusStore().lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            # Spark forgets stages in the background, so one that it has just reported may be gone.
+            if error.java_exception.getClass().getName() == "java.util.NoSuchElementException":
+                return
+            raise
         if stage.status().toString() in ("ACTIVE", "PENDING"):
             self._open_stages.add(stage_id)
             return

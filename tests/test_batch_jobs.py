@@ -133,6 +133,12 @@ def test_the_meter_counts_the_tasks_since_its_creation_once(spark):
     assert meter.read_tasks() == used
 
 
+def test_the_meter_passes_over_a_stage_that_spark_no_longer_knows(spark):
+    meter = CostMeter(spark)
+    meter._count(2**31 - 1)
+    assert meter.read_tasks() == (0, 0)
+
+
 def test_a_replay_is_paced_and_whole(spark, broker, monkeypatch):
     pauses = []
     monkeypatch.setattr(publisher, "time", SimpleNamespace(sleep=pauses.append, monotonic=lambda: sum(pauses)))
