@@ -17,10 +17,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pitchfeed.operators.links import MIN_HUB_EDGES, hubs_of
+from pitchfeed.operators.links import hubs_of
 from pitchfeed.workspace import cached
 
 Arrays = dict[str, np.ndarray]
+# Fewer links than this take a task less time than the shuffles that dividing them would need.
+_MIN_BLOCK_LINKS = 250_000
 _TOTALS = "block int, sender int, key array<bigint>, total array<bigint>"
 
 # The helpers travel inside the tasks, so executors need NumPy and PyArrow but no copy of this package.
@@ -104,7 +106,7 @@ def in_blocks(nodes: DataFrame, links: DataFrame, link_count: int, links_per_blo
 
     There must be a link. Both should be read from stored tables, from which a lost executor's blocks are rebuilt.
     """
-    busy_cores = min(links.sparkSession.sparkContext.defaultParallelism, link_count // MIN_HUB_EDGES + 1)
+    busy_cores = min(links.sparkSession.sparkContext.defaultParallelism, link_count // _MIN_BLOCK_LINKS + 1)
     block_count = busy_cores * math.ceil(link_count / (busy_cores * links_per_block))
     hubs = hubs_of(links, link_count / block_count) if block_count > 1 else []
 
@@ -127,7 +129,7 @@ def in_blocks(nodes: DataFrame, links: DataFrame, link_count: int, links_per_blo
                 yield parcels_of(pa.record_batch({"key": ends.values}), ends.values.to_numpy() % block_count, block)
 
     def kept(rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(block_count, "block").sortWithinPartitions("block")
+        return _delivered(rows, block_count).sortWithinPartitions("block")
 
     home = F.array((F.col("node") % block_count).cast("int"))
     homes = F.when(F.col("node").isin(hubs), F.sequence(F.lit(0), F.lit(block_count - 1))).otherwise(home)
@@ -165,8 +167,13 @@ def _answers(parcels: pa.Table, values: Arrays) -> pa.Table:
     return pa.table({"block": parcels["sender"], "sender": parcels["block"]} | lists)
 
 
+def _delivered(rows: DataFrame, block_count: int) -> DataFrame:
+    """A partition for each block. A graph that has shrunk to one block needs no shuffle."""
+    return rows.repartitionById(block_count, "block") if block_count > 1 else rows.coalesce(1)
+
+
 def _by_block(rows: DataFrame, block_count: int) -> GroupedData:
-    return rows.repartitionById(block_count, "block").groupBy("block")
+    return _delivered(rows, block_count).groupBy("block")
 
 
 def _opened(lists: pa.ChunkedArray) -> np.ndarray:
